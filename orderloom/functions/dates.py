@@ -5,8 +5,6 @@ A date is *readable* if it is exactly a real day `YYYY-MM-DD`, alone (midnight)
 result depends on the session's time zone.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +43,3 @@ def month_number(day: Column | str) -> Column:
 def month_label(number: Column) -> Column:
     """`YYYY-MM` of a `month_number`."""
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
-
-
-def month_start(day: date, months_later: int = 0) -> date:
-    """The first day of the month that lies `months_later` after the month of `day`."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
-    return date(year, month + 1, 1)

@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from orderloom.operators.frames import materialize_observed
 from orderloom.operators.heavy_keys import MIN_SHARE, heavy_keys
@@ -33,6 +33,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         size = F.aggregate(value, header, lambda sum_, item: sum_ + _value_bytes(item, data_type.elementType))
         return F.coalesce(size, header)
+    if isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        return _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
     if isinstance(data_type, StringType):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _SLOT_BYTES
     return F.lit(_SLOT_BYTES)

@@ -13,13 +13,14 @@ from orderloom.plans.fx import queries as fx
 from orderloom.plans.identity import queries as identity
 from orderloom.plans.incremental import queries as incremental
 from orderloom.plans.load import queries as load
+from orderloom.plans.models import queries as models
 from orderloom.plans.quality import queries as quality
 from orderloom.plans.value import queries as value
 from orderloom.streaming import queries as streaming
 
 Query = Callable[..., DataFrame]
 
-SUBJECTS = (load, quality, value, fx, identity, incremental, streaming, estimates)
+SUBJECTS = (load, quality, value, fx, identity, incremental, streaming, estimates, models)
 
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
