@@ -1,17 +1,21 @@
 """Errors that stop a job because its result would otherwise be wrong."""
 
 
-class SourceNotFoundError(FileNotFoundError):
+class OrderloomError(Exception):
+    """The base of all errors that the jobs raise on purpose."""
+
+
+class SourceNotFoundError(OrderloomError, FileNotFoundError):
     """A source table does not exist at the given location."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(OrderloomError, ValueError):
     """A source table lacks columns that its role requires."""
 
 
-class RepeatedKeyError(ValueError):
+class RepeatedKeyError(OrderloomError, ValueError):
     """Rows that must be unique by a key repeat it."""
 
 
-class IncompleteTableError(RuntimeError):
+class IncompleteTableError(OrderloomError, RuntimeError):
     """A stored table is absent, or the job that was writing it has not finished."""

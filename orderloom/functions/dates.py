@@ -12,12 +12,26 @@ from orderloom.functions import as_column
 
 # Spark's cast alone would also take padded text, `2023-5-1`, `2023-05` and zone offsets.
 _READABLE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
+_DAY_LENGTH = len("YYYY-MM-DD")
+
+
+def _if_readable(text: Column | str) -> Column:
+    """The text if it has a readable shape, else null. A cast then decides whether the day and time exist."""
+    text = as_column(text)
+    # Nearly all dates are plain days. For these, a few cheap tests leave the cast only one way to read them.
+    day_shape = (
+        (F.octet_length(text) == _DAY_LENGTH)
+        & (text >= "1")
+        & (F.instr(text, "-") == 5)
+        & (F.substring(text, 8, 1) == "-")
+        & F.substring(text, 10, 1).between("0", "9")
+    )
+    return F.when(day_shape | text.rlike(_READABLE_SHAPE), text)
 
 
 def parse_time(text: Column | str) -> Column:
     """A readable date as a `timestamp_ntz`."""
-    text = as_column(text)
-    return F.when(text.rlike(_READABLE_SHAPE), text.try_cast("timestamp_ntz"))
+    return _if_readable(text).try_cast("timestamp_ntz")
 
 
 def parse_day(text: Column | str) -> Column:
@@ -32,7 +46,7 @@ def parse_month(text: Column | str) -> Column:
 
 def is_plain_day(text: Column | str) -> Column:
     """Whether the text is a readable date without a time. Never null."""
-    return parse_time(text).isNotNull() & (F.octet_length(text) == len("YYYY-MM-DD"))
+    return parse_time(text).isNotNull() & (F.octet_length(text) == _DAY_LENGTH)
 
 
 def month_number(day: Column | str) -> Column:

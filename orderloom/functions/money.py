@@ -34,7 +34,7 @@ def nan_to_null(number: Column | str) -> Column:
 def rounded_to_cent(amount: Column) -> Column:
     """The amount scaled by 100, taken to the nearest whole number (half to even) and scaled back.
 
-    Spark's `round` and `bround` work on the decimal text of a double and differ on amounts such as 1.015.
+    Spark's rounding functions work on the decimal text of a double and differ on amounts such as 1.015.
     """
     return F.rint(amount * 100) / 100
 

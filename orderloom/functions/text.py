@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions import as_column
+
 # The characters with the Unicode property White_Space. Spark's own `trim` removes only U+0020.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680"
@@ -13,7 +15,10 @@ WHITE_SPACE = (
 
 def stripped(text: Column | str) -> Column:
     """The text without Unicode white space at both ends; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    text = as_column(text)
+    # Most values have visible ASCII at both ends, and testing for that takes a third of the time of `btrim`.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def bracketed(text: Column | str) -> Column:

@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     graph, edge_count = _simple_graph(edges)
     while edge_count or not merges:
-        merge = Lookup.stored(_choose_roots(graph, seed=len(merges)))
+        choices = Lookup.stored(_choose_roots(graph, seed=len(merges)))
+        # Going on to the root's own choice collapses a hub with all its neighbours in a single pass.
+        merge = Lookup.stored(_follow(choices.rows, "root", choices))
         merges.append(merge)
         graph, edge_count = _simple_graph(_follow(_follow(graph, "a", merge), "b", merge))
 

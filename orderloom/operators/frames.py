@@ -37,6 +37,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column and keep the rows in which it is not null, computing it only once per row.
+
+    After a plain `withColumn` the optimizer would copy the expression into every filter on the column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+
+
 def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the rows. A plain sort puts all rows of a tie in one task; this splits them by input partition."""
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")

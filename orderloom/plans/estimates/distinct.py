@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from orderloom.functions.dates import parse_month
+from orderloom.operators.frames import with_required
 from orderloom.plans.load.orders import valid_orders
 from orderloom.plans.quality.tables import per_column, value_of
 
@@ -30,9 +31,8 @@ def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
 def monthly_summaries(orders: DataFrame) -> DataFrame:
     """Per month: the number of valid orders that have a customer id, and a sketch of these ids."""
     return (
-        valid_orders(orders)
-        .select(parse_month("order_date").alias("order_month"), "customer_id")
-        .dropna()
+        with_required(valid_orders(orders), "order_month", parse_month("order_date"))
+        .dropna(subset="customer_id")
         .groupBy("order_month")
         .agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("customers"))
     )

@@ -71,8 +71,8 @@ def gap_ranges(orders: DataFrame, rates: DataFrame) -> DataFrame:
         F.max(F.least(F.date_sub("next_day", 1), "last_order")).alias("gap_end"),
         F.sum(F.when(quoted, 0).otherwise(order_count)).alias("order_count"),
     )
-    gap_days = (F.datediff("gap_end", "gap_start") + 1).cast("bigint")
-    return stretches.where(gap_days > 0).select("currency", "gap_start", "gap_end", gap_days.alias("gap_days"), order_count)
+    gap_days = (F.datediff("gap_end", "gap_start") + 1).cast("bigint").alias("gap_days")
+    return stretches.select("currency", "gap_start", "gap_end", gap_days, order_count).where(F.col("gap_days") > 0)
 
 
 def spikes(rates: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:

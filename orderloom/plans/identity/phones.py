@@ -48,12 +48,13 @@ def international_phones(customers: DataFrame, home_code: str, home_length: int)
 
     is_home = ~number.rlike(r"\A\D*\+") & digits.rlike(rf"\A0?\d{{0,{home_length}}}\z")
     with_home_code = F.concat(F.lit(home_code), F.right(digits, F.lit(home_length)))
+    with_own_code = F.regexp_replace(digits, r"\A(?:00|011)", "")
     parts = (
         customers.withColumn("_text", _in_ascii(stripped("phone")))
         .withColumn("_number", F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _BRACKETED_TRUNK, ""))
         .withColumn("_digits", F.regexp_replace(number, r"\D+", ""))
         .withColumn("_home", is_home)
-        .withColumn("_whole", F.when(F.col("_home"), with_home_code).otherwise(F.regexp_replace(digits, r"\A(?:00|011)", "")))
+        .withColumn("_whole", F.when(F.col("_home"), with_home_code).otherwise(with_own_code))
         .withColumn("_code", F.regexp_extract(whole, _COUNTRY_CODE, 0))
         .withColumn("_national", F.substr(whole, F.length(code) + 1))
     )

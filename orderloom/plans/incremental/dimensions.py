@@ -29,7 +29,7 @@ def merge_customers(dimension: Table, feed: DataFrame) -> DataFrame:
 def merge_rates(rates: Table, feed: DataFrame) -> Lookup:
     """Merge new, backfilled and restated rates into the stored ones. Unusable feed rows are ignored.
 
-    Returns the whole table with its keys checked. `previous_rate` and `change` say what this merge did.
+    In the table, `previous_rate` and `change` say what this merge did. Returns its rates with their keys checked.
     """
     stored = checked_rates(rates.read_for_update().select(*RATE_KEY, "rate_to_usd")).rows
     merged = _merged(stored, prepare_rates(feed, keep=FEED_ORDER), RATE_KEY)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import quoted
 from orderloom.operators.frames import materialize_observed
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes
 from orderloom.operators.keys import latest_per_key
@@ -40,9 +39,7 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup) -> DataFrame:
         affected = facts.read(months)
     else:
         months, affected = None, from_snapshot(stored)
-    kept = lookup_join(affected, changed_ids, ["order_id"], "left_anti")
-    merged = kept.unionByName(facts.grouped(added), allowMissingColumns=True)
-    facts.rewrite(merged.select(*map(quoted, kept.columns)), months)
+    facts.rewrite(lookup_join(affected, changed_ids, ["order_id"], "left_anti"), months, added)
     return facts.read()
 
 

@@ -34,7 +34,9 @@ def fct_orders_upsert(spark: SparkSession, source: str, target: str | None = Non
 
 def rates_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge new, backfilled and restated exchange rates into the stored ones, keeping one rate per key."""
-    return _merge_rate_feed(Shop(spark, source), Warehouse(spark, target)).rows
+    warehouse = Warehouse(spark, target)
+    _merge_rate_feed(Shop(spark, source), warehouse)
+    return warehouse.table(RATES).read()
 
 
 def fx_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

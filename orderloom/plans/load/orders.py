@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_time
 from orderloom.functions.money import USD, is_positive, normalized_currency, rounded_to_cent
+from orderloom.operators.frames import with_required
 from orderloom.operators.joins import Lookup, lookup_join
 from orderloom.sources.schemas import ROLE_COLUMNS
 
@@ -38,7 +39,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders or facts with a readable date, which is added as `order_time` and `order_day`."""
-    timed = orders.withColumn("order_time", parse_time("order_date")).where(F.col("order_time").isNotNull())
+    timed = with_required(orders, "order_time", parse_time("order_date"))
     return timed.withColumn("order_day", F.col("order_time").cast("date"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import RepeatedKeyError
 from orderloom.functions.dates import parse_time
 from orderloom.functions.money import is_positive, normalized_currency
+from orderloom.operators.frames import with_required
 from orderloom.operators.joins import Lookup, total_bytes
 from orderloom.operators.keys import repeated_keys
 
@@ -21,16 +22,8 @@ def prepare_rates(raw_rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     `rate_date` keeps its time of day. Other source columns are dropped unless `keep` names them.
     """
-    return (
-        raw_rates.where(is_positive("rate_to_usd"))
-        .select(
-            normalized_currency("currency").alias("currency"),
-            parse_time("date").alias("rate_date"),
-            "rate_to_usd",
-            *keep,
-        )
-        .dropna(subset=RATE_KEY)
-    )
+    rates = with_required(raw_rates.where(is_positive("rate_to_usd")), "currency", normalized_currency("currency"))
+    return with_required(rates, "rate_date", parse_time("date")).select(*RATE_KEY, "rate_to_usd", *keep)
 
 
 def repeated_rate_keys(rates: DataFrame) -> DataFrame:
@@ -45,10 +38,11 @@ def checked_rates(rates: DataFrame) -> Lookup:
     The check runs now, because the optimizer may drop one that is part of a lazy plan. The same pass measures
     the rates, which decides whether they are broadcast.
     """
-    per_key = rates.groupBy(*RATE_KEY).count()
+    per_key = rates.groupBy(*RATE_KEY).agg(F.max("rate_to_usd").alias("rate_to_usd"), F.count("*").alias("count"))
     repeated, size = per_key.agg(F.count_if(F.col("count") > 1), total_bytes(per_key)).first()
     if repeated:
         examples = repeated_rate_keys(rates).orderBy(*RATE_KEY).take(_KEYS_NAMED_IN_ERROR)
         named = ", ".join(f"{row.currency} at {row.rate_date}" for row in examples)
         raise RepeatedKeyError(f"{repeated} exchange-rate keys repeat and would multiply orders: {named}")
-    return Lookup(rates, size)
+    # Grouped rows are known to be unique, so the optimizer drops the join from plans that use no rate.
+    return Lookup(per_key.drop("count"), size)

@@ -18,8 +18,8 @@ def shown_amount() -> Column:
 
 def bad_amounts(orders: DataFrame) -> DataFrame:
     """The orders that cleaning drops, from missing amounts through negative ones to zero."""
-    dropped = orders.where(~is_positive("total_amount"))
-    return sorted_evenly(dropped.select("order_id", "customer_id", shown_amount(), "currency", "status"), "total_amount")
+    columns = ["order_id", "customer_id", shown_amount(), "currency", "status"]
+    return sorted_evenly(orders.where(~is_positive("total_amount")).select(columns), "total_amount")
 
 
 def status_breakdown(orders: DataFrame) -> DataFrame:

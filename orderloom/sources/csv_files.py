@@ -11,11 +11,11 @@ from orderloom.sources.files import MARK_SUCCESS
 QUOTING = {"quote": '"', "escape": '"'}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder of CSV files at `path`. Null and empty text both become an empty field."""
+def write_csv(rows: DataFrame, path: str, mode: str) -> None:
+    """Write a folder of CSV files, in one of Spark's save modes. Null and empty text both become an empty field."""
     rows.write.options(**QUOTING, **MARK_SUCCESS).csv(
         path,
-        mode="overwrite",
+        mode=mode,
         header=True,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,

@@ -49,7 +49,7 @@ def load_table(rows: DataFrame, table: Table, key: str, csv_path: str) -> LoadRe
             log.info("%s now holds %d rows", table.path, keys.row_count)
             return LoadResult(keys, table.path)
 
-    write_csv(rows, csv_path)
+    write_csv(rows, csv_path, mode="overwrite")
     log.warning("%d rows for %s went to %s, because %s", keys.row_count, table.path, csv_path, reason)
     return LoadResult(keys, csv_path, reason)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import IncompleteTableError
+from orderloom.functions import quoted
 from orderloom.sources import files
 
 PARTITION_COLUMN = "partition_label"
@@ -59,25 +60,26 @@ class Table:
         """The labels of the partitions to which these rows belong."""
         return sorted(label for (label,) in rows.select(self.partition_by).distinct().collect())
 
-    def grouped(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that they make few, well-sized files. A large partition is split across tasks."""
-        if self.partition_by is None:
-            return rows
-        return self._labelled(rows).hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that can be computed again without it."""
         if self._pending() is not None:
             files.write_text(self.spark, self._note, "")
-        self._save(self._labelled(self.grouped(rows)), self.path)
+        self._save(self._grouped(rows), self.path)
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Replace the table, or only `partitions`, by rows that were derived from the table itself.
+    def rewrite(
+        self, rows: DataFrame, partitions: Sequence[str] | None = None, added: DataFrame | None = None
+    ) -> None:
+        """Replace the table, or only `partitions`, by `rows` derived from it and any `added` ones.
 
         A stop must not lose such rows. They are first staged beside the table, and a note then marks them as
         pending. Until the note is written the table is untouched; from then on the copy can be repeated.
         """
-        self._save(self._labelled(rows), self._staged)
+        # Rows from the table already lie together by partition, so only the added ones are shuffled.
+        staged = self._labelled(rows)
+        if added is not None:
+            columns = map(quoted, staged.columns)
+            staged = staged.unionByName(self._grouped(added), allowMissingColumns=True).select(*columns)
+        self._save(staged, self._staged)
         files.write_text(self.spark, self._note, json.dumps({"partitions": partitions}))
         self._publish()
 
@@ -115,6 +117,10 @@ class Table:
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows if self.partition_by is None else rows.withColumn(PARTITION_COLUMN, self.partition_by)
 
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Label and shuffle rows so that they make few, well-sized files. A large partition is split."""
+        return rows if self.partition_by is None else self._labelled(rows).hint("rebalance", PARTITION_COLUMN)
+
     def _save(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
         writer = rows.write.mode("overwrite").options(**files.MARK_SUCCESS)
         if self.partition_by is None:

@@ -31,11 +31,15 @@ _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a source folder. Tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name, columns in TABLE_COLUMNS.items():
         schema = pyarrow.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
         records = [dict(zip(columns, row, strict=True)) for row in tables.pop(name, [])]
-        pyarrow.parquet.write_table(pyarrow.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        table = pyarrow.Table.from_pylist(records, schema)
+        # Three files, so that even a small table is read in several partitions.
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        size = max(1, math.ceil(len(table) / 3))
+        for start in range(0, max(1, len(table)), size):
+            pyarrow.parquet.write_table(table.slice(start, size), folder / f"{name}.parquet" / f"{start:06}.parquet")
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
 
@@ -44,7 +48,8 @@ def run_sql(source: str, statement: str) -> tuple[list[tuple[str, str]], list[tu
     """The columns, with Spark's type names, and the rows of a DuckDB statement over a source folder."""
     with duckdb.connect() as connection:
         for name in TABLE_COLUMNS:
-            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+            path = Path(source, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -54,6 +59,21 @@ def sql_rows(source: str, statement: str) -> list[tuple]:
     return run_sql(source, statement)[1]
 
 
+def order(order_id=1, customer_id=1, day="2024-05-01", amount=10.0, currency="USD", status="COMPLETED") -> tuple:
+    """A raw order in which a test names only what matters to it."""
+    return order_id, customer_id, day, amount, currency, status
+
+
+def customer(customer_id=1, name="Ann", email=None, phone=None, signup="2024-01-01") -> tuple:
+    """A customer record, without its position in the source."""
+    return customer_id, name, email, phone, signup
+
+
+def numbered(rows: Iterable[Sequence]) -> list[tuple]:
+    """The rows with their position in front, as `source_seq`, `feed_seq` or `line_id`."""
+    return [(position, *row) for position, row in enumerate(rows)]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
