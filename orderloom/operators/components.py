@@ -1,12 +1,11 @@
 """Connected components by randomized contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node merges into the member of its neighbourhood with the lowest hash. That shrinks any graph by a
-constant factor on average, so a chain of n nodes takes about log n passes, and all passes together cost a small
-multiple of the first.
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each pass hashes the nodes
+anew and merges every node into a nearby one with a low hash. That leaves a constant share of the nodes on average,
+so a chain of n nodes takes about log n passes, each over a smaller graph than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import materialize_observed
@@ -22,9 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     graph, edge_count = _simple_graph(edges)
     while edge_count or not merges:
-        choices = Lookup.stored(_choose_roots(graph, seed=len(merges)))
-        # Going on to the root's own choice collapses a hub with all its neighbours in a single pass.
-        merge = Lookup.stored(_follow(choices.rows, "root", choices))
+        merge = _choose_roots(graph, seed=len(merges))
         merges.append(merge)
         graph, edge_count = _simple_graph(_follow(_follow(graph, "a", merge), "b", merge))
 
@@ -44,11 +41,21 @@ def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     return graph, observed["edges"]
 
 
-def _choose_roots(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"))
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), lower_end["node"].alias("root"))
-    return offers.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root"))
+def _choose_roots(graph: DataFrame, seed: int) -> Lookup:
+    """The `root` into which each `node` merges.
+
+    A node's partner is its neighbour with the lowest hash, and its root is the lower of its partner and the
+    partner's own. All leaves of a hub thus get the same root, however many there are.
+    """
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    neighbours = graph.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "partner"))
+    partners = Lookup.stored(neighbours.groupBy("node").agg(F.min_by("partner", priority("partner")).alias("partner")))
+    onward = partners.select(F.col("node").alias("partner"), F.col("partner").alias("second"))
+    root = F.when(priority("partner") < priority("second"), F.col("partner")).otherwise(F.col("second"))
+    return Lookup.stored(lookup_join(partners.rows, onward, ["partner"]).select("node", root.alias("root")))
 
 
 def _follow(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from orderloom.operators.frames import materialize_observed
 from orderloom.operators.heavy_keys import MIN_SHARE, heavy_keys
@@ -26,19 +26,15 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema)), F.lit(0))
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    header = F.lit(_HEADER_BYTES).cast("bigint")
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, ArrayType | MapType):
+        raise TypeError(f"Cannot measure a value of type {data_type.simpleString()}")
     if isinstance(data_type, StructType):
+        header = F.lit(_HEADER_BYTES).cast("bigint")
         return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), header)
-    if isinstance(data_type, ArrayType):
-        size = F.aggregate(value, header, lambda sum_, item: sum_ + _value_bytes(item, data_type.elementType))
-        return F.coalesce(size, header)
-    if isinstance(data_type, MapType):
-        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
-        return _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _SLOT_BYTES
-    return F.lit(_SLOT_BYTES)
+    return _SLOT_BYTES
 
 
 @dataclass(frozen=True)
@@ -59,10 +55,6 @@ class Lookup:
         """Measure rows that are cheap to compute again."""
         return cls(rows, rows.agg(total_bytes(rows)).first()[0])
 
-    @property
-    def is_empty(self) -> bool:
-        return self.size_bytes == 0
-
     @property
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))

@@ -47,13 +47,14 @@ class OrderedGroups:
         self,
         *,
         running_sums: Mapping[str, Column] | None = None,
+        running_maxima: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
     ) -> Self:
         """Add named columns, each from an expression that is never null.
 
-        `running_sums` add it up from the start of the group through the row. `previous` and `following` take
-        it from the row before or after, and are null at the ends of the group.
+        `running_sums` and `running_maxima` cover the group from its start through the row. `previous` and
+        `following` come from the row before or after, and are null at the ends of the group.
         """
         inside = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
         across = Window.partitionBy(self.key).orderBy("_slice")
@@ -64,6 +65,9 @@ class OrderedGroups:
         for name, value in (running_sums or {}).items():
             handed.append(F.sum(F.sum(value)).over(across.rowsBetween(start, -1)).alias(f"_{name}"))
             combined[name] = F.sum(value).over(inside.rowsBetween(start, 0)) + F.coalesce(f"_{name}", F.lit(0))
+        for name, value in (running_maxima or {}).items():
+            handed.append(F.max(F.max(value)).over(across.rowsBetween(start, -1)).alias(f"_{name}"))
+            combined[name] = F.greatest(F.max(value).over(inside.rowsBetween(start, 0)), f"_{name}")
         for name, value in (previous or {}).items():
             handed.append(F.lag(F.max_by(value, position)).over(across).alias(f"_{name}"))
             combined[name] = F.coalesce(F.lag(value).over(inside), f"_{name}")

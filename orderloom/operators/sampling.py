@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import quoted
+from orderloom.operators.joins import Lookup, with_match_flag
 
+# Rows with more copies than this are rare enough to be listed.
+_FEW_COPIES = 4
 # Copies of one row are handed out in runs of this many, so that no task has to write them all.
 _RUN = 10_000
 
@@ -13,13 +16,22 @@ def repeatable_sample(rows: DataFrame, chance: Column, seed: int) -> DataFrame:
     """Draw each row with its `chance`, without replacement, however the input is ordered or split.
 
     A hash of the row stands in for a random number. That alone would draw all copies of a repeated row or
-    none, so copies are counted first, and the whole number just below or above `copies * chance` is drawn.
+    none, so copies are counted, and the whole number just below or above `copies * chance` is drawn.
     """
     columns = [quoted(name) for name in rows.columns]
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *columns))
+    uniform = F.shiftrightunsigned("_hash", 11) / 2**53
+
+    def drawn_of(copies: Column | int) -> Column:
+        return F.floor(copies * chance + uniform)
+
+    # Only the hashes of all rows are shuffled. Whole rows follow only if they can be drawn at all.
+    frequent = Lookup.stored(hashed.groupBy("_hash").count().where(F.col("count") > _FEW_COPIES).drop("count"))
+    candidates = with_match_flag(hashed, frequent, "_frequent").where(F.col("_frequent") | (drawn_of(_FEW_COPIES) > 0))
+    counted = candidates.groupBy("_hash", *columns).agg(F.count("*").alias("_copies"))
+
     drawn, first = F.col("_drawn"), F.col("_first")
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    chosen = counted.withColumn("_drawn", F.floor(F.col("_copies") * chance + uniform)).where(drawn > 0)
+    chosen = counted.withColumn("_drawn", drawn_of(F.col("_copies"))).where(drawn > 0)
     runs = chosen.withColumn("_first", F.explode(F.sequence(F.lit(1), drawn, F.lit(_RUN))))
     copies = F.explode(F.sequence(first, F.least(first + _RUN - 1, drawn)))
-    return runs.repartition(*columns, first).withColumn("_copy", copies).select(*columns)
+    return runs.repartition("_hash", first).withColumn("_copy", copies).select(*columns)

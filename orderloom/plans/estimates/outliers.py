@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import normalized_currency
-from orderloom.operators.frames import materialize, materialize_observed
+from orderloom.operators.frames import materialize, materialize_observed, union_all
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes
 from orderloom.plans.load.orders import valid_orders
 
@@ -20,7 +20,7 @@ def amount_bounds(orders: DataFrame) -> DataFrame:
 
     Each pass removes for good the amounts that lie outside the range of those still kept, until a pass removes
     nothing. The orders are read once; the passes work on the counts of distinct amounts, for all currencies
-    together.
+    together that are not finished.
     """
     amounts = materialize(
         valid_orders(orders)
@@ -30,16 +30,18 @@ def amount_bounds(orders: DataFrame) -> DataFrame:
         .select("currency", F.ln("total_amount").alias("log"), "orders")
     )
     ranged = amounts.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "mean": F.lit(0.0)})
+    finished = []
     while True:
         summary = _summarize_kept(ranged)
         summary, observed = materialize_observed(summary, clipping=F.count_if("clips"), size=total_bytes(summary))
+        finished.append(summary.where(~F.col("clips")))
         if not observed["clipping"]:
             break
-        ranges = Lookup(summary.select("currency", "low", "high", "mean"), observed["size"])
-        ranged = lookup_join(amounts, ranges, ["currency"], null_safe=True)
+        ranges = Lookup(summary.where(F.col("clips")).select("currency", "low", "high", "mean"), observed["size"])
+        ranged = lookup_join(amounts, ranges, ["currency"], "inner", null_safe=True)
 
     mean, reach = F.col("mean"), SIGMAS * F.col("deviation")
-    return summary.select(
+    return union_all(finished).select(
         "currency",
         "order_count",
         (F.col("order_count") - F.col("kept")).alias("outlier_count"),
@@ -49,6 +51,26 @@ def amount_bounds(orders: DataFrame) -> DataFrame:
     )
 
 
+def implausible_orders(orders: DataFrame) -> DataFrame:
+    """The valid orders outside the `amount_bounds` of their currency.
+
+    `likely_amount` is the amount with its decimal point moved two places, if that brings it inside them.
+    """
+    amount, low, high = F.col("total_amount"), F.col("lower_bound"), F.col("upper_bound")
+    bounds = Lookup.stored(amount_bounds(orders).drop("order_count", "outlier_count"))
+    keyed = valid_orders(orders).withColumn("currency", normalized_currency("currency"))
+
+    def plausible(value: Column) -> Column:
+        return value.between(low * (1 - _SLACK), high * (1 + _SLACK))
+
+    shifted = F.when(amount > high, amount / 100).otherwise(amount * 100)
+    return (
+        lookup_join(keyed, bounds, ["currency"], "inner", null_safe=True)
+        .where(~plausible(amount))
+        .withColumn("likely_amount", F.when(plausible(shifted), shifted))
+    )
+
+
 def _summarize_kept(ranged: DataFrame) -> DataFrame:
     """Mean and deviation of the values between `low` and `high`, the narrowed range, and whether it `clips`."""
     kept_log = F.when(F.col("log").between(F.col("low"), F.col("high")), F.col("log"))

@@ -1,11 +1,10 @@
 """Quantiles of order and customer values, from mergeable summaries."""
 
-import json
 import math
 from bisect import bisect_right
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import materialize
@@ -35,11 +34,16 @@ def value_percentiles(values: DataFrame) -> DataFrame:
     quantiles, so the bound also holds beside it. Customers are neither sorted nor joined.
     """
     values = materialize(values.select("customer_id", "value_cents"))
-    steps = [step / _STEPS for step in range(1, _STEPS + 1)]
-    quantiles = values.approxQuantile("value_cents", steps, 1 / _ACCURACY) or [0.0]
+    steps = _doubles([step / _STEPS for step in range(1, _STEPS + 1)])
+    quantiles = values.agg(F.percentile_approx("value_cents", steps, _ACCURACY)).first()[0] or [0]
     cuts = sorted(set(quantiles))
     shares = [0.0, *(bisect_right(quantiles, cut) / _STEPS for cut in cuts)]
     splits = [-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf]
     placed = Bucketizer(splits=splits, inputCol="value_cents", outputCol="cuts_below").transform(values)
-    share = F.from_json(F.lit(json.dumps(shares)), "array<double>")[F.col("cuts_below").cast("int")]
+    share = _doubles(shares)[F.col("cuts_below").cast("int")]
     return placed.select("customer_id", value_usd(), share.alias("value_percentile"))
+
+
+def _doubles(numbers: list[float]) -> Column:
+    """A long array literal, made in one call to the JVM where `lit` takes several per element."""
+    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")

@@ -33,7 +33,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_clv_percentile(spark: SparkSession, source: str) -> DataFrame:
     """Give every customer an approximate lifetime value percentile, which is cheaper than the exact rank."""
-    return quantiles.value_percentiles(Shop(spark, source).customer_values)
+    return quantiles.value_percentiles(Shop(spark, source).customer_values())
 
 
 def approx_heavy_customers(spark: SparkSession, source: str, min_share: float = 0.0015) -> DataFrame:
@@ -54,3 +54,8 @@ def audit_sample_orders(spark: SparkSession, source: str, seed: int = 42) -> Dat
 def amount_outlier_bounds(spark: SparkSession, source: str) -> DataFrame:
     """Find a plausible amount range per currency, to catch mistyped amounts that are above zero."""
     return outliers.amount_bounds(Shop(spark, source).raw_orders)
+
+
+def amount_outlier_orders(spark: SparkSession, source: str) -> DataFrame:
+    """List the orders outside the plausible range of their currency, with the amount that was likely meant."""
+    return outliers.implausible_orders(Shop(spark, source).raw_orders)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.fx import asof, diagnostics
+from orderloom.plans.fx import asof, constant_currency, diagnostics
 from orderloom.plans.shop import Shop
 
 
@@ -15,7 +15,7 @@ def fct_orders_asof(spark: SparkSession, source: str) -> DataFrame:
 def clv_asof_impact(spark: SparkSession, source: str) -> DataFrame:
     """Show how far counting orders without a rate as dollars distorts each customer's value and rank."""
     shop = Shop(spark, source)
-    return asof.value_impact(shop.accounts, shop.facts, shop.rates)
+    return asof.value_impact(shop.accounts(), shop.facts, shop.rates)
 
 
 def assumed_fx_causes(spark: SparkSession, source: str) -> DataFrame:
@@ -34,3 +34,9 @@ def rate_spike_impact(spark: SparkSession, source: str, factor: float = diagnost
     """Find inverted or mistyped exchange rates, and total the orders that were converted with them."""
     shop = Shop(spark, source)
     return diagnostics.with_converted_orders(diagnostics.spikes(shop.rates.rows, factor), shop.facts)
+
+
+def constant_currency_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Restate monthly revenue at the rates of a year before, to tell growth from exchange-rate moves."""
+    shop = Shop(spark, source)
+    return constant_currency.monthly_revenue(asof.bridge_rate_gaps(shop.facts, shop.rates), shop.rates.rows)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.identity import clusters, duplicates, phones, records
-from orderloom.plans.load.customers import newest_records
 from orderloom.plans.load.warehouse import Warehouse
 from orderloom.plans.shop import Shop
 
@@ -18,15 +17,20 @@ def duplicate_customer_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return records.conflicts(Shop(spark, source).raw_customers)
 
 
+def customer_best_records(spark: SparkSession, source: str) -> DataFrame:
+    """Recover the names, contacts and first signups that keeping only the newest record loses."""
+    return records.completed_records(Shop(spark, source).raw_customers)
+
+
 def phone_country_normalize(spark: SparkSession, source: str, home_code: str = "1", home_length: int = 10) -> DataFrame:
     """Bring each customer's phone to one international form, and flag those that cannot be dialled."""
-    customers = newest_records(Shop(spark, source).raw_customers, keep=["phone"]).select("customer_id", "phone")
+    customers = Shop(spark, source).accounts("phone").select("customer_id", "phone")
     return phones.international_phones(customers, home_code, home_length)
 
 
 def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
     """Find people who signed up twice on one day under different ids, with the same or a mistyped name."""
-    return duplicates.similar_names(Shop(spark, source).accounts)
+    return duplicates.similar_names(Shop(spark, source).accounts("full_name"))
 
 
 def suspected_double_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -42,4 +46,4 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 def identity_clv(spark: SparkSession, source: str) -> DataFrame:
     """Report lifetime value per person instead of per id, joining accounts that share contact details."""
     shop = Shop(spark, source)
-    return clusters.value_per_person(shop.customer_values, clusters.identity_clusters(shop.raw_customers))
+    return clusters.value_per_person(shop.customer_values(), clusters.identity_clusters(shop.raw_customers))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import phone_digits
+from orderloom.functions.contacts import PLACEHOLDER_EMAIL, phone_digits
 from orderloom.functions.dates import month_number, parse_day, parse_time
 from orderloom.functions.text import stripped
-from orderloom.operators.keys import latest_per_key
+from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.operators.keys import latest_per_key, repeated_keys
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.plans.load.customers import clean_contacts, record_order, with_source_order
 
@@ -35,37 +36,52 @@ def history(records: DataFrame) -> DataFrame:
     return versions.rows.select("customer_id", "version", *DETAILS, "valid_from", "valid_to")
 
 
+def completed_records(records: DataFrame) -> DataFrame:
+    """One record per customer with the best that any of theirs offers, where the dimension keeps one whole.
+
+    Name, email and phone each come from the newest record that has one, cleaned but without a placeholder.
+    `first_signup` is the earliest readable signup time, which saving a record again does not move.
+    """
+    email = stripped("email")
+    details = {
+        "full_name": stripped("full_name"),
+        "email": F.when(email != PLACEHOLDER_EMAIL, email),
+        "phone": phone_digits("phone"),
+    }
+    cleaned = with_source_order(records).dropna(subset="customer_id").withColumns(details)
+    newest = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("age_order"))).alias(name) for name in details)
+    return (
+        cleaned.withColumn("age_order", F.struct(*record_order()))
+        .groupBy("customer_id")
+        .agg(*newest, F.min(parse_time("signup_date")).alias("first_signup"), F.count("*").alias("record_count"))
+    )
+
+
 def conflicts(records: DataFrame) -> DataFrame:
     """For each id with several records: how far they disagree, and what keeping only the newest loses.
 
     A contact is lost if the newest record lacks it and another has it. The cohort has moved if the newest
     record is dated in a later month than the earliest. Blank values count as absent.
     """
-    present = (
-        with_source_order(records)
-        .dropna(subset="customer_id")
-        .select(
-            "customer_id",
-            stripped("full_name").alias("name"),
-            stripped("email").alias("email"),
-            phone_digits("phone").alias("phone"),
-            month_number(parse_day("signup_date")).alias("month"),
-            F.struct(*record_order()).alias("age_order"),
-        )
+    # Three distinct counts copy each row four times, so the customers with a single record are left out first.
+    repeated = Lookup.stored(repeated_keys(records, ["customer_id"], "records").drop("records"))
+    present = lookup_join(with_source_order(records), repeated, ["customer_id"], "left_semi").select(
+        "customer_id",
+        stripped("full_name").alias("name"),
+        stripped("email").alias("email"),
+        phone_digits("phone").alias("phone"),
+        month_number(parse_day("signup_date")).alias("month"),
+        F.struct(*record_order()).alias("age_order"),
     )
 
     def lost(contact: str) -> Column:
         absent = F.col(contact).isNull()
         return (F.max_by(absent, "age_order") & F.bool_or(~absent)).alias(f"{contact}_lost")
 
-    return (
-        present.groupBy("customer_id")
-        .agg(
-            F.count("*").alias("record_count"),
-            *(F.count_distinct(value).alias(f"distinct_{value}s") for value in ("name", "email", "phone")),
-            lost("email"),
-            lost("phone"),
-            F.coalesce(F.max("month") > F.min("month"), F.lit(False)).alias("cohort_moved"),
-        )
-        .where(F.col("record_count") > 1)
+    return present.groupBy("customer_id").agg(
+        F.count("*").alias("record_count"),
+        *(F.count_distinct(value).alias(f"distinct_{value}s") for value in ("name", "email", "phone")),
+        lost("email"),
+        lost("phone"),
+        F.coalesce(F.max("month") > F.min("month"), F.lit(False)).alias("cohort_moved"),
     )

@@ -53,7 +53,7 @@ def fx_restatement(spark: SparkSession, source: str, target: str | None = None)
 def clv_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the customer and order feeds, update the stored value report, and show what it said before."""
     shop, warehouse = Shop(spark, source), Warehouse(spark, target)
-    report = warehouse.table(REPORT).or_create(lambda: ranked_values(shop.accounts, shop.facts))
+    report = warehouse.table(REPORT).or_create(lambda: ranked_values(shop.accounts("full_name"), shop.facts))
     return refresh_report(report, _merge_customer_feed(shop, warehouse), _merge_order_feed(shop, warehouse))
 
 

@@ -1,8 +1,8 @@
-"""Predicting an order's currency from its customer's habits and the size of its amount."""
+"""Predicting an order's currency from its customer's habit and the size of its amount."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_day
@@ -11,74 +11,70 @@ from orderloom.operators.frames import materialize
 from orderloom.operators.joins import Lookup, lookup_join
 from orderloom.plans.load.orders import valid_orders
 
-# Only three-letter codes are learned, which also bounds the lists of currencies below.
+# Only three-letter codes are learned. With the 2,100 powers of two in a double, that bounds the table of sizes.
 _CODE_SHAPE = r"\A[A-Z]{3}\z"
-# The habits of all customers count as this many orders of the customer's own.
-_PRIOR_ORDERS = 0.5
-# How likely a size of amount is, relative to all orders, in a currency that never had one of that size.
-_UNSEEN_LIFT = 0.02
+# Every customer is taken to have strayed from their usual currency this many times more than was seen.
+_PRIOR_STRAYS = 0.5
 
 
 def predict_currencies(orders: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the valid orders before `cutoff` that have a currency, and predict it for all other valid ones.
 
-    The model is naive Bayes: how often the customer used each currency, times how typical the amount's order of
-    magnitude is for it. A new customer is judged by the amount alone. `known_currency` is returned only so that
-    the predictions can be checked.
+    A customer either pays in their usual currency, or strays and then pays like anyone else. Bayes' rule weighs
+    the two by how often the customer did each and by how well the size of the amount fits. A new customer is
+    judged by the amount alone. `known_currency` is returned only so that the predictions can be checked.
     """
-    code = normalized_currency("currency")
-    labelled = valid_orders(orders).withColumns(
-        {"currency": F.when(code.rlike(_CODE_SHAPE), code), "band": F.rint(F.log2("total_amount"))}
+    code = F.col("currency")
+    labelled = (
+        valid_orders(orders)
+        .withColumn("currency", normalized_currency(code))
+        .withColumns({"currency": F.when(code.rlike(_CODE_SHAPE), code), "size": F.rint(F.log2("total_amount"))})
     )
-    for_training = F.coalesce(F.col("currency").isNotNull() & (parse_day("order_date") < cutoff), F.lit(False))
+    for_training = F.coalesce((parse_day("order_date") < cutoff) & code.isNotNull(), F.lit(False))
     counts = materialize(
         labelled.where(for_training)
-        .groupingSets([["currency", "customer_id"], ["currency", "band"]], "currency", "customer_id", "band")
+        .groupingSets([["currency", "customer_id"], ["currency", "size"]], "currency", "customer_id", "size")
         .agg(F.count("*").alias("orders"))
     )
-    by_band = counts.dropna(subset="band")
-    habits = counts.dropna(subset="customer_id").groupBy("customer_id")
-    habits = habits.agg(F.collect_list(F.struct("currency", "orders")).alias("habits"))
-    commonest, total = (
-        by_band.groupBy("currency")
-        .agg(F.sum("orders").alias("orders"))
-        .agg(F.max_by("currency", F.struct("orders", "currency")), F.sum("orders"))
-        .first()
-    )
+    sizes = Lookup.stored(_size_profiles(counts.dropna(subset="size")))
+    commonest, total = sizes.rows.agg(F.max_by(code, F.struct("of_currency", code)), F.sum("orders")).first()
 
-    scored = lookup_join(labelled.where(~for_training), Lookup.stored(habits), ["customer_id"])
-    scored = lookup_join(scored, Lookup.stored(_band_profiles(by_band, total)), ["band"])
+    fits = sizes.select("size", code.alias("usual"), (F.col("share") * total / F.col("of_currency")).alias("fit"))
+    favourites = sizes.where(F.col("place") == 1).select("size", code.alias("favourite"), "share")
+    scored = lookup_join(labelled.where(~for_training), _habits(counts), ["customer_id"])
+    scored = lookup_join(lookup_join(scored, fits, ["size", "usual"]), favourites, ["size"])
+    stays = F.col("usual_orders") * F.col("fit") >= (F.col("strays") + _PRIOR_STRAYS) * F.col("share")
     return scored.select(
         "order_id",
         "customer_id",
         "order_date",
         "total_amount",
-        F.col("currency").alias("known_currency"),
-        F.coalesce(_most_likely(), F.lit(commonest)).alias("predicted_currency"),
+        code.alias("known_currency"),
+        F.coalesce(F.when(stays, F.col("usual")), "favourite", "usual", F.lit(commonest)).alias("predicted_currency"),
     )
 
 
-def _band_profiles(by_band: DataFrame, total: int | None) -> DataFrame:
-    """Per size of amount: its `favourite` currency, and how much commoner each is there than overall."""
-    share_in_band = F.col("orders") / F.sum("orders").over(Window.partitionBy("band"))
-    share_overall = F.sum("orders").over(Window.partitionBy("currency")) / F.lit(total)
-    return (
-        by_band.withColumns({"score": _PRIOR_ORDERS * share_in_band, "lift": share_in_band / share_overall})
-        .groupBy("band")
+def _habits(counts: DataFrame) -> Lookup:
+    """Per customer: their `usual` currency, and how many of their orders were and were not in it."""
+    habits = (
+        counts.dropna(subset="customer_id")
+        .groupBy("customer_id")
         .agg(
-            F.max(F.struct("score", "currency")).alias("favourite"),
-            F.map_from_entries(F.collect_list(F.struct("currency", "lift"))).alias("lifts"),
+            F.max_by("currency", F.struct("orders", "currency")).alias("usual"),
+            F.max("orders").alias("usual_orders"),
+            (F.sum("orders") - F.max("orders")).alias("strays"),
         )
     )
+    return Lookup.stored(habits)
 
 
-def _most_likely() -> Column:
-    """The best of the customer's own currencies and the favourite for the amount."""
-    favourite = F.col("favourite")
-
-    def scored(habit: Column) -> Column:
-        lift = F.coalesce(F.try_element_at("lifts", habit["currency"]), F.lit(_UNSEEN_LIFT))
-        prior = F.when(habit["currency"] == favourite["currency"], favourite["score"]).otherwise(0.0)
-        return F.struct((habit["orders"] * lift + prior).alias("score"), habit["currency"].alias("currency"))
-
-    return F.greatest(F.array_max(F.transform("habits", scored)), favourite)["currency"]
+def _size_profiles(counts: DataFrame) -> DataFrame:
+    """Each currency's `share` and `place` among the orders of one size, and its orders of any size."""
+    of_size = Window.partitionBy("size")
+    return counts.withColumns(
+        {
+            "share": F.col("orders") / F.sum("orders").over(of_size),
+            "place": F.row_number().over(of_size.orderBy(F.desc("orders"), "currency")),
+            "of_currency": F.sum("orders").over(Window.partitionBy("currency")),
+        }
+    )

@@ -40,7 +40,7 @@ def lifetime_value_projection(
     """Project each customer's remaining lifetime value and their chance of still being active."""
     shop = Shop(spark, source)
     facts = bridge_rate_gaps(shop.facts, shop.rates)
-    return projection.project_values(shop.accounts, facts, as_of, months, discount)
+    return projection.project_values(shop.accounts(), facts, as_of, months, discount)
 
 
 def recency_state_value(

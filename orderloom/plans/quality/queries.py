@@ -6,9 +6,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.load.warehouse import Warehouse
-from orderloom.plans.quality import customers, defects, orders, rates, tables
+from orderloom.plans.quality import customers, defects, feeds, orders, rates, tables
 from orderloom.plans.shop import Shop
 from orderloom.sources.readers import Source
+from orderloom.sources.schemas import FEED_TABLES
 
 
 def dq_column_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -147,5 +148,15 @@ def dq_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return defects.monthly_scorecard(_flagged_orders(Shop(spark, source)))
 
 
+def dq_feed_delivery(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how often and how late each change feed delivers rows out of order."""
+    return feeds.lateness({table: Source(spark, source).feed(role) for role, table in FEED_TABLES.items()})
+
+
+def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Count how orders in the feed move from status to status, and how long each step takes."""
+    return feeds.status_transitions(Source(spark, source).feed("orders"))
+
+
 def _flagged_orders(shop: Shop) -> DataFrame:
     return defects.flag_defects(shop.raw_orders, shop.raw_customers, shop.usable_rates)

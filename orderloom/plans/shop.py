@@ -44,16 +44,14 @@ class Shop:
     def dimension(self) -> DataFrame:
         return build_dimension(self.raw_customers)
 
-    @cached_property
-    def accounts(self) -> DataFrame:
-        """The dimension without contact details, which value reports need not read."""
-        return newest_records(self.raw_customers, keep=["full_name"])
-
     @cached_property
     def facts(self) -> DataFrame:
         return build_facts(self.raw_orders, self.rates)
 
-    @cached_property
-    def customer_values(self) -> DataFrame:
-        """Each customer's cohort, orders and lifetime value in cents."""
-        return customer_values(self.accounts, self.facts)
+    def accounts(self, *details: str) -> DataFrame:
+        """The id, signup date and uncleaned `details` of each customer's newest record. Nothing else is read."""
+        return newest_records(self.raw_customers, keep=details)
+
+    def customer_values(self, *details: str) -> DataFrame:
+        """Each customer's `details`, cohort, orders and lifetime value in cents."""
+        return customer_values(self.accounts(*details), self.facts, details)

@@ -1,5 +1,7 @@
 """Customer lifetime value: the dollars of a customer's completed orders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +39,18 @@ def totals_in_dollars(totals: DataFrame) -> DataFrame:
     return totals.select("customer_id", "total_orders_placed", value_usd(), assumed_usd())
 
 
-def customer_values(dimension: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every customer with name, signup cohort and `order_totals`; zeros without orders. Orphans drop out.
+def customer_values(dimension: DataFrame, facts: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Every customer with some `details`, signup cohort and `order_totals`; zeros without orders. Orphans drop out.
 
     The facts are totalled before the join, so both sides have one row per customer, however large an account.
     """
-    customers = dimension.select("customer_id", "full_name", parse_month("signup_date").alias("customer_cohort"))
+    customers = dimension.select("customer_id", *details, parse_month("signup_date").alias("customer_cohort"))
     return customers.join(order_totals(facts), "customer_id", "left").fillna(0, TOTALS)
 
 
 def ranked_values(dimension: DataFrame, facts: DataFrame) -> DataFrame:
     """The rows of the lifetime value report, in no order. Values that are equal to the cent tie."""
-    return with_ranks(customer_values(dimension, facts), clv_rank="value_cents").select(
+    return with_ranks(customer_values(dimension, facts, ["full_name"]), clv_rank="value_cents").select(
         "customer_id", "full_name", "total_orders_placed", value_usd(), "customer_cohort", assumed_usd(), "clv_rank"
     )
 

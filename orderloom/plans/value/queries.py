@@ -31,29 +31,29 @@ def customer_order_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def clv_rank(spark: SparkSession, source: str) -> DataFrame:
     """Rank all customers by lifetime value, straight from the raw sources."""
-    values = Shop(spark, source).customer_values.select("customer_id", "value_cents")
+    values = Shop(spark, source).customer_values().select("customer_id", "value_cents")
     return with_ranks(values, clv_rank="value_cents").select("customer_id", lifetime.value_usd(), "clv_rank")
 
 
 def clv_pareto_classes(spark: SparkSession, source: str) -> DataFrame:
     """Class the customers as A, B or C by their place in the cumulative share of lifetime value."""
-    return lifetime.pareto_classes(Shop(spark, source).customer_values)
+    return lifetime.pareto_classes(Shop(spark, source).customer_values())
 
 
 def cohort_value_summary(spark: SparkSession, source: str) -> DataFrame:
     """Compare the signup cohorts by size, orders and lifetime value."""
-    return cohorts.value_summary(Shop(spark, source).customer_values)
+    return cohorts.value_summary(Shop(spark, source).customer_values())
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Follow each signup cohort month by month: how many still buy, and how their value builds up."""
     shop = Shop(spark, source)
-    return cohorts.retention(shop.accounts, shop.facts)
+    return cohorts.retention(shop.accounts(), shop.facts)
 
 
 def top_customers_per_cohort(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
     """List the most valuable customers of each signup cohort."""
-    return cohorts.top_customers(Shop(spark, source).customer_values, places)
+    return cohorts.top_customers(Shop(spark, source).customer_values("full_name"), places)
 
 
 def rfm_scores(spark: SparkSession, source: str, as_of: date = rfm.REPORT_DAY) -> DataFrame:

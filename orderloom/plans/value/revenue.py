@@ -1,5 +1,7 @@
 """Revenue over time and by currency and status."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from orderloom.functions.dates import parse_month
 from orderloom.functions.money import sum_cents, to_dollars
 from orderloom.plans.load.orders import is_assumed, sales
 
+CUBE_DIMENSIONS = ("order_month", "currency", "status")
+
 WEEK = 7
 FOUR_WEEKS = 28
 
@@ -15,28 +19,36 @@ def cube(facts: DataFrame) -> DataFrame:
     """Orders, customers and dollars for every subset of month, currency and status.
 
     `grouping_level` adds 4 if the month is totalled over, 2 for the currency and 1 for the status, which tells
-    a total from a real null. Facts are totalled per customer and cell before the cube copies them eight times.
+    a total from a real null.
+
+    Customers are counted exactly, as bits: 64 neighbouring ids share one word, so far fewer rows are copied into
+    the eight levels than a distinct count would need.
     """
-    dimensions = ["order_month", "currency", "status"]
-    per_customer = (
-        facts.withColumn("order_month", parse_month("order_date"))
-        .groupBy(*dimensions, "customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            sum_cents("usd_amount").alias("cents"),
-            sum_cents("usd_amount", is_assumed()).alias("assumed_cents"),
-        )
-    )
-    totals = {
-        "order_count": F.sum("orders"),
-        "customer_count": F.count_distinct("customer_id"),
-        "usd_total": to_dollars(F.sum("cents")),
-        "assumed_usd_total": to_dollars(F.sum("assumed_cents")),
+    measures = {
+        "order_count": F.count("*"),
+        "cents": sum_cents("usd_amount"),
+        "assumed_cents": sum_cents("usd_amount", is_assumed()),
     }
-    cells = per_customer.cube(*dimensions).agg(
-        F.grouping_id().alias("grouping_level"), *(total.alias(name) for name, total in totals.items())
+    sums = [F.sum(name).alias(name) for name in measures]
+    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
+    customer_bit = F.expr("shiftleft(1L, CAST(customer_id & 63 AS INT))")
+    return (
+        facts.withColumns({"order_month": parse_month("order_date"), "word": F.shiftright("customer_id", 6)})
+        .groupBy("word", *CUBE_DIMENSIONS)
+        .agg(F.bit_or(customer_bit).alias("bits"), *(measure.alias(name) for name, measure in measures.items()))
+        .groupingSets([["word", *subset] for subset in subsets], "word", *CUBE_DIMENSIONS)
+        .agg(F.grouping_id().alias("grouping_level"), F.bit_count(F.bit_or("bits")).alias("customers"), *sums)
+        .groupBy("grouping_level", *CUBE_DIMENSIONS)
+        .agg(F.coalesce(F.sum("customers"), F.lit(0)).alias("customer_count"), *sums)
+        .select(
+            "grouping_level",
+            *CUBE_DIMENSIONS,
+            "order_count",
+            "customer_count",
+            to_dollars("cents").alias("usd_total"),
+            to_dollars("assumed_cents").alias("assumed_usd_total"),
+        )
     )
-    return cells.select("grouping_level", *dimensions, *totals)
 
 
 def daily_trend(facts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.plans.estimates import queries
 from orderloom.plans.estimates.quantiles import ORDER_QUANTILES
 from orderloom.registry import queries_of, sql_of
 from orderloom.sources.schemas import SNAPSHOT_TABLES
-from tests.support import order, sql_rows
+from tests.support import assert_same_rows, order, sql_rows
 
 
 @pytest.fixture(params=[("spark", "larger_sample"), ("strained", "messy")], ids=lambda names: names[1])
@@ -112,6 +112,13 @@ def test_equal_amounts_give_equal_bounds(spark, make_source):
         assert row.lower_bound == row.typical_amount == row.upper_bound == pytest.approx(amount)
 
 
+def test_outlying_orders_are_listed_with_the_likely_amount(spark, make_source):
+    amounts = [40.0, 50.0, 60.0] * 40 + [5500.0, 0.5, 900.0]
+    orders = [order(amount=amount, currency=" usd") for amount in amounts] + [order(amount=5500.0, currency=None)]
+    listed = queries.amount_outlier_orders(spark, make_source(raw_orders=orders))
+    assert_same_rows(listed.select("total_amount", "likely_amount"), [(5500.0, 55.0), (0.5, 50.0), (900.0, None)])
+
+
 @pytest.mark.parametrize("query", queries_of(queries).values())
 def test_empty_sources_give_nothing_to_estimate(spark, empty, query):
     rows = query(spark, empty).collect()

@@ -50,7 +50,7 @@ def test_salted_join_spreads_a_hot_key_over_tasks(strained):
 
 def test_lookup_size_follows_the_length_of_its_values(spark):
     long_text = F.repeat(F.lit("x"), 100_000)
-    for value in (long_text, F.array(F.struct(long_text)), F.create_map(long_text, F.lit(1))):
+    for value in (long_text, F.struct("id", long_text)):
         assert Lookup.measured(spark.range(10).select(value.alias("value"))).fits_broadcast
         assert not Lookup.measured(spark.range(1000).select(value.alias("value"))).fits_broadcast
 

@@ -57,9 +57,9 @@ def test_the_key_check_of_the_facts_needs_no_conversion(large, sample, plan_of):
 
 
 def test_customer_values_read_each_source_once_and_only_what_they_need(large, sample, plan_of):
-    plan = plan_of(Shop(large, sample).customer_values)
+    plan = plan_of(Shop(large, sample).customer_values())
     [customers], [orders] = scans(plan, "raw_customers"), scans(plan, "raw_orders")
-    assert not {"email", "phone", "order_id"} & (columns_read(customers) | columns_read(orders))
+    assert not {"full_name", "email", "phone", "order_id"} & (columns_read(customers) | columns_read(orders))
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id", plan)) == 2
 
 
