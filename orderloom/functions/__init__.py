@@ -9,6 +9,6 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def quoted(name: str) -> Column:
+def named(name: str) -> Column:
     """The column of exactly this name. Extra source columns can have dots or backticks in theirs."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -57,3 +57,9 @@ def month_number(day: Column | str) -> Column:
 def month_label(number: Column) -> Column:
     """`YYYY-MM` of a `month_number`."""
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
+def epoch_micros(time: Column | str) -> Column:
+    """A `timestamp_ntz` as microseconds since 1970. Spark's `unix_micros` would apply the session's time zone."""
+    since_epoch = as_column(time) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since_epoch.cast("decimal(20, 6)") * 1_000_000).cast("bigint")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import quoted
+from orderloom.functions import named
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -15,7 +15,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     This is an aggregate, not a window: each input partition sends at most one row per key into the
     shuffle, however often the key occurs, and it also works on a stream.
     """
-    others = [quoted(name) for name in rows.columns if name not in keys]
+    others = [named(name) for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
     return latest.select(
         *(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns)

@@ -1,0 +1,57 @@
+"""Following the latest version of each key in a stream, and saying which version it replaces.
+
+A streaming aggregate gives the new version only. Totals further downstream also need the old one, to take it back,
+which is why this operator keeps state of its own.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# 2**13 neighbouring keys share one entry of state. That bounds an entry, and lets Python work on arrays of keys.
+_BLOCK_BITS = 13
+
+
+def latest_with_retractions(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """A stream of the versions that become their key's latest, with `sign` 1, and those they replace, with -1.
+
+    All columns are non-null whole numbers, and `order` tells the versions of a key apart. A version that arrives
+    after a later one gives nothing. A batch touches only the state of its own keys. Needs the output mode `update`.
+    """
+    sort_columns = [key, *order]
+    columns = sort_columns + [name for name in versions.columns if name not in sort_columns]
+
+    # These functions are nested so that they are sent to the executors whole, which need not have this package.
+    def latest(rows: np.ndarray) -> np.ndarray:
+        """The positions of the latest row of each key; the first of equal ones."""
+        newest_first = np.lexsort(~rows[:, : len(sort_columns)].T[::-1])
+        return newest_first[np.unique(rows[newest_first, 0], return_index=True)[1]]
+
+    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            yield chunk.iloc[latest(chunk.to_numpy())]
+
+    def supersede(_block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(columns))
+        current, is_new = held, np.zeros(len(held), bool)
+        for chunk in chunks:
+            current = np.concatenate([current, chunk[columns].to_numpy(np.int64)])
+            winners = latest(current)
+            current, is_new = current[winners], np.append(is_new, np.ones(len(chunk), bool))[winners]
+        state.update((current.tobytes(),))
+        added = current[is_new]
+        replaced = held[np.isin(held[:, 0], added[:, 0])]
+        signs = np.repeat([1, -1], [len(added), len(replaced)])
+        yield pd.DataFrame(np.column_stack([np.concatenate([added, replaced]), signs]), columns=[*columns, "sign"])
+
+    numbers = versions.select(*(F.col(name).cast("bigint") for name in columns))
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    # Each chunk of input is thinned out before the shuffle, so a hot key sends few rows to its task.
+    blocks = numbers.mapInPandas(thin_out, schema).withColumn("_block", F.shiftright(key, _BLOCK_BITS))
+    return blocks.groupBy("_block").applyInPandasWithState(
+        supersede, f"{schema}, sign bigint", "rows binary", "update", GroupStateTimeout.NoTimeout
+    )

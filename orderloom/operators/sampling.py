@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import quoted
+from orderloom.functions import named
 from orderloom.operators.joins import Lookup, with_match_flag
 
 # Rows with more copies than this are rare enough to be listed.
@@ -18,7 +18,7 @@ def repeatable_sample(rows: DataFrame, chance: Column, seed: int) -> DataFrame:
     A hash of the row stands in for a random number. That alone would draw all copies of a repeated row or
     none, so copies are counted, and the whole number just below or above `copies * chance` is drawn.
     """
-    columns = [quoted(name) for name in rows.columns]
+    columns = [named(name) for name in rows.columns]
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *columns))
     uniform = F.shiftrightunsigned("_hash", 11) / 2**53
 

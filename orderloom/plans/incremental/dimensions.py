@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import quoted
+from orderloom.functions import named
 from orderloom.functions.dates import parse_time
 from orderloom.operators.joins import Lookup
 from orderloom.plans.load.customers import clean_contacts
@@ -43,7 +43,7 @@ def _merged(stored: DataFrame, feed: DataFrame, keys: Sequence[str], precedence:
     Stored rows have no place in the feed order and so lose every tie. One aggregate does the work of choosing
     the latest feed record and of an outer join, and it reduces a hot key before the shuffle.
     """
-    record = F.struct(*(quoted(name) for name in stored.columns if name not in keys))
+    record = F.struct(*(named(name) for name in stored.columns if name not in keys))
     current, previous = F.col("_current"), F.col("_previous")
     versions = (
         stored.unionByName(feed, allowMissingColumns=True)

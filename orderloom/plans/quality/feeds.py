@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import epoch_micros
 from orderloom.operators.frames import union_all
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.sources.schemas import FEED_ORDER
 
 
 def _hours_between(start: str, end: str) -> Column:
-    seconds = (F.col(end) - F.col(start)).cast("decimal(20, 6)")
-    return seconds.cast("double") / 3600
+    return (epoch_micros(end) - epoch_micros(start)) / 3.6e9
 
 
 def lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from orderloom.functions import quoted
+from orderloom.functions import named
 from orderloom.functions.money import nan_to_null
 from orderloom.operators.frames import union_all
 
@@ -15,7 +15,7 @@ PREVIEW_ROWS = 10
 
 def value_of(field: StructField) -> Column:
     """The column of this field, with NaN read as null."""
-    column = quoted(field.name)
+    column = named(field.name)
     return nan_to_null(column) if isinstance(field.dataType, DoubleType | FloatType) else column
 
 

@@ -1,86 +1,102 @@
-"""The table that a stream keeps current, stored as one Parquet folder of changed rows per batch."""
+"""The tables that streams write, stored as one Parquet folder per batch.
+
+A batch writes only its own rows, never the whole table. It owns its folder and reads a table as it was `before`
+itself, so running it again after a stop gives the same table.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import literal_frame
-from orderloom.operators.joins import Lookup, lookup_join, total_bytes
+from orderloom.operators.joins import Lookup, lookup_join
 from orderloom.operators.keys import latest_per_key
 from orderloom.sources import files
 
 
-@dataclass(frozen=True)
+class BatchLog:
+    """A table that only grows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the rows of a batch, in place of those from an earlier attempt at it."""
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        typed.write.options(**files.MARK_SUCCESS).parquet(self._folder(batch_id), mode="overwrite")
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The completely written batches, in order."""
+        markers = files.matches(self.spark, f"{self._folder('*')}/{files.SUCCESS_MARKER}")
+        numbers = sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
+
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of the batches from `since` up to, but without, `before`."""
+        folders = [self._folder(number) for number in self.batches(before) if number >= since]
+        if not folders:
+            return literal_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _folder(self, batch_id: int | str) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+
 class ChangeLog:
     """A keyed table whose current row for each key is the one from the latest batch that changed it.
 
-    A batch writes only its changes, not the whole table. It reads the table as it was `before` itself and owns
-    its folder, so running it again after a stop gives the same table. Every `snapshot_every` batches the whole
-    table is written instead. Folders older than the last snapshot are not read again and can be expired.
+    Every `snapshot_every` batches the whole table is saved as well. Changes and snapshots older than the last
+    snapshot of a committed batch are not read again and can be expired.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    snapshot_every: int = 50
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 50):
+        self.keys = keys
+        self.snapshot_every = snapshot_every
+        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, _batch bigint, _deleted boolean")
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", self._changes.schema)
 
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
         """The current rows, or those as they were `before` a batch; `only` for some values of key columns."""
-        return self._current(self.entries(before, only)).drop("_batch", "_deleted")
-
-    def entries(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """Like `read`, but without a shuffle, and so with any rows that later batches changed or repeated."""
-        schema = f"{self.schema}, _batch bigint, _deleted boolean"
-        folders = self._folders(before)
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        entries = self.spark.read.schema(schema).parquet(*folders)
-        return entries if only is None else lookup_join(entries, only, only.rows.columns, "left_semi")
-
-    def upsert(self, batch_id: int, rows: DataFrame, delete_where: Column | None = None) -> Lookup:
-        """Store a batch's rows, at most one per key, and return them as stored, with their size.
-
-        A row that meets `delete_where` removes its key from the table instead.
-        """
-        struct = StructType.fromDDL(self.schema)
-        changes = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in struct),
-            F.lit(batch_id).cast("bigint").alias("_batch"),
-            (F.lit(False) if delete_where is None else delete_where).alias("_deleted"),
-        )
-        folder, observation = self._folder(batch_id, "changes"), Observation()
-        self._write(changes.observe(observation, total_bytes(changes).alias("size")), folder)
+        entries = self._entries(before)
+        if only is not None:
+            entries = lookup_join(entries, only, only.rows.columns, "left_semi")
+        return self._current(entries).drop("_batch", "_deleted")
+
+    def upsert(self, batch_id: int, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Store a batch's rows, at most one per key. A row that meets `delete_where` removes its key instead."""
+        deleted = F.lit(False) if delete_where is None else delete_where
+        self._changes.append(batch_id, rows.withColumns({"_batch": F.lit(batch_id), "_deleted": deleted}))
         if (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshot(batch_id)
-        return Lookup(self.spark.read.schema(struct).parquet(folder), observation.get["size"])
+            entries = self._entries(before=batch_id).unionByName(self._changes.read(batch_id + 1, since=batch_id))
+            self._snapshots.append(batch_id, self._current(entries))
+
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._changes.read(batch_id + 1, since=batch_id).where(~F.col("_deleted")).drop("_batch", "_deleted")
 
-    def _snapshot(self, batch_id: int) -> None:
-        changes = self.spark.read.parquet(self._folder(batch_id, "changes"))
-        whole = self._current(self.entries(before=batch_id).unionByName(changes))
-        self._write(whole, self._folder(batch_id, "snapshot"))
+    def _entries(self, before: int | None) -> DataFrame:
+        """The last snapshot and the changes after it."""
+        snapshots = self._snapshots.batches(before)
+        if not snapshots:
+            return self._changes.read(before)
+        last = snapshots[-1]
+        return self._snapshots.read(before, since=last).unionByName(self._changes.read(before, since=last + 1))
 
     def _current(self, entries: DataFrame) -> DataFrame:
         return latest_per_key(entries, self.keys, ["_batch"]).where(~F.col("_deleted"))
 
-    def _folder(self, batch_id: int, kind: str) -> str:
-        return f"{self.path}/{batch_id:012d}.{kind}"
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The last complete snapshot and the complete folders of changes after it."""
-        folders = []
-        for marker in files.matches(self.spark, f"{self.path}/*/{files.SUCCESS_MARKER}"):
-            number, kind = marker.split("/")[-2].split(".")
-            if before is not None and int(number) >= before:
-                break
-            if kind == "snapshot":
-                folders.clear()
-            folders.append(self._folder(int(number), kind))
-        return folders
-
-    @staticmethod
-    def _write(rows: DataFrame, folder: str) -> None:
-        rows.write.options(**files.MARK_SUCCESS).parquet(folder, mode="overwrite")
+
+class Ledger(ChangeLog):
+    """A table of totals, to which the rows of each batch are added. A key whose totals are all zero is gone."""
+
+    def _current(self, entries: DataFrame) -> DataFrame:
+        totals = entries.drop(*self.keys, "_batch", "_deleted").columns
+        summed = entries.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in totals), F.max("_batch").alias("_batch")
+        )
+        all_zero = F.least(F.lit(True), *(F.col(name) == 0 for name in totals))
+        return summed.withColumn("_deleted", all_zero).where(~F.col("_deleted"))

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions import quoted
+from orderloom.functions import named
 from orderloom.sources.files import MARK_SUCCESS
 
 # Spark's own default escapes quotes with a backslash, which other tools do not read.
@@ -26,4 +26,4 @@ def write_csv(rows: DataFrame, path: str, mode: str) -> None:
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read CSV files by their header. Columns that `types` does not name are text; empty fields are null."""
     text = spark.read.options(**QUOTING).csv(path, header=True, multiLine=True)
-    return text.select(*(quoted(name).cast(types.get(name, "string")).alias(name) for name in text.columns))
+    return text.select(*(named(name).cast(types.get(name, "string")).alias(name) for name in text.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import IncompleteTableError
-from orderloom.functions import quoted
+from orderloom.functions import named
 from orderloom.sources import files
 
 PARTITION_COLUMN = "partition_label"
@@ -77,7 +77,7 @@ class Table:
         # Rows from the table already lie together by partition, so only the added ones are shuffled.
         staged = self._labelled(rows)
         if added is not None:
-            columns = map(quoted, staged.columns)
+            columns = map(named, staged.columns)
             staged = staged.unionByName(self._grouped(added), allowMissingColumns=True).select(*columns)
         self._save(staged, self._staged)
         files.write_text(self.spark, self._note, json.dumps({"partitions": partitions}))

@@ -4,25 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.functions.dates import epoch_micros
 from orderloom.functions.money import is_positive, to_cents
 from orderloom.operators.joins import Lookup
-from orderloom.plans.incremental.facts import latest_versions
+from orderloom.operators.retractions import latest_with_retractions
 from orderloom.plans.load.orders import convert_orders, is_assumed, is_completed
 from orderloom.plans.value.lifetime import TOTALS, totals_in_dollars
-from orderloom.sources.schemas import FEED_COLUMNS, FEED_ORDER, ddl
+from orderloom.sources.change_log import Ledger
+from orderloom.sources.schemas import ddl
 from orderloom.streaming.job import FeedJob
 
-# A customer's totals, and equally the share that one order has in them.
-_TOTALS = ddl(dict.fromkeys(["customer_id", *TOTALS], "bigint"))
-_VERSION = ddl({name: FEED_COLUMNS[name] for name in FEED_ORDER})
-_ORDERS = f"order_id bigint, version struct<{_VERSION}>, share struct<{_TOTALS}>, replaces struct<{_TOTALS}>"
-
 
 class LiveCustomerValue(FeedJob):
     """Totals the latest version of every order per customer, converted with the given `checked_rates`.
 
-    The job remembers the share that each order has in the totals. A newer version takes that share back and adds
-    its own, even under another customer. Only the orders and customers that a batch touches are written.
+    Spark's state holds the share that each order has in the totals. A newer version takes that share back and adds
+    its own, even under another customer. A batch stores only the net change of each customer that it touches.
     """
 
     roles = ("orders",)
@@ -30,55 +27,35 @@ class LiveCustomerValue(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, rates: Lookup):
         super().__init__(spark, target)
         self.rates = rates
-        self.orders = self.table("order_shares", _ORDERS, ["order_id"])
-        self.totals = self.table("customer_totals", _TOTALS, ["customer_id"])
+        schema = ddl(dict.fromkeys(["customer_id", *TOTALS], "bigint"))
+        self.totals = Ledger(spark, f"{self.target}/customer_totals", schema, ["customer_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        return orders.writeStream.foreachBatch(self.apply)
+        shares = _shares(convert_orders(orders.dropna(subset="order_id"), self.rates))
+        changes = latest_with_retractions(shares, "order_id", ["changed_micros", "feed_seq"])
+        return changes.writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._adjust_totals(self._supersede_orders(batch, batch_id), batch_id)
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        net = changes.groupBy("customer_id").agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in TOTALS))
+        self.totals.upsert(batch_id, net)
 
     def result(self) -> DataFrame:
         return totals_in_dollars(self.totals.read())
 
-    def _supersede_orders(self, batch: DataFrame, batch_id: int) -> Lookup:
-        """Store the versions that are newer than those held, each with the share that it `replaces`."""
-        converted = convert_orders(latest_versions(batch), self.rates)
-        arrived = Lookup.stored(
-            converted.select("order_id", F.struct(*FEED_ORDER).alias("version"), _share().alias("share"))
-        )
-        held = self.orders.read(before=batch_id, only=arrived.select("order_id")).select(
-            "order_id", F.col("version").alias("held_version"), F.col("share").alias("replaces")
-        )
-        is_newer = F.col("held_version").isNull() | (F.col("version") > F.col("held_version"))
-        return self.orders.upsert(batch_id, arrived.rows.join(held, "order_id", "left").where(is_newer))
-
-    def _adjust_totals(self, superseding: Lookup, batch_id: int) -> None:
-        added = superseding.rows.select("share.*")
-        taken_back = superseding.rows.select("replaces.*").withColumns({name: -F.col(name) for name in TOTALS})
-        adjustments = added.unionByName(taken_back).dropna(subset="customer_id")
-        # Two customer ids take less room than the order row that names them.
-        customers = Lookup(adjustments.select("customer_id").distinct(), superseding.size_bytes)
-        totals = (
-            self.totals.read(before=batch_id, only=customers)
-            .unionByName(adjustments)
-            .groupBy("customer_id")
-            .agg(*(F.sum(name).alias(name) for name in TOTALS))
-        )
-        self.totals.upsert(batch_id, totals, delete_where=F.col("total_orders_placed") == 0)
 
-
-def _share() -> Column:
-    """What a converted order adds to its customer's totals; null if the order is void."""
+def _shares(versions: DataFrame) -> DataFrame:
+    """What each converted version would add to its customer's totals: nothing without an amount or a customer."""
+    live = is_positive("total_amount") & F.col("customer_id").isNotNull()
 
     def cents_if(condition: Column) -> Column:
-        return F.when(condition, to_cents("usd_amount")).otherwise(0)
-
-    share = F.struct(
-        "customer_id",
-        F.lit(1).alias("total_orders_placed"),
+        return F.when(live & condition, to_cents("usd_amount")).otherwise(0)
+
+    return versions.select(
+        "order_id",
+        epoch_micros("changed_at").alias("changed_micros"),
+        "feed_seq",
+        F.coalesce("customer_id", F.lit(0)).alias("customer_id"),
+        live.cast("int").alias("total_orders_placed"),
         cents_if(is_completed()).alias("value_cents"),
         cents_if(is_completed() & is_assumed()).alias("assumed_cents"),
     )
-    return F.when(is_positive("total_amount"), share)

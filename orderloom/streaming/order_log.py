@@ -1,10 +1,12 @@
 """A log of all order changes in US dollars."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.operators.joins import Lookup
 from orderloom.plans.load.orders import FACT_COLUMNS, convert_orders, valid_orders
+from orderloom.sources.change_log import BatchLog
 from orderloom.sources.schemas import ddl
 from orderloom.streaming.job import FeedJob
 
@@ -13,7 +15,7 @@ class OrderLog(FeedJob):
     """Appends each change with a valid amount once, converted with the given `checked_rates`.
 
     Rows that differ only in `feed_seq` are one change that was delivered again. Spark's state remembers the
-    changes seen, and its file sink commits each batch exactly once.
+    changes seen, however long ago.
     """
 
     roles = ("orders",)
@@ -21,11 +23,25 @@ class OrderLog(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, rates: Lookup):
         super().__init__(spark, target)
         self.rates = rates
-        self.path = f"{self.target}/order_log"
+        self.log = BatchLog(spark, f"{self.target}/order_log", f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        changes = valid_orders(orders).drop("feed_seq").dropDuplicates()
-        return convert_orders(changes, self.rates).writeStream.format("parquet").option("path", self.path)
+        changes = _first_deliveries(valid_orders(orders).drop("feed_seq"))
+        return convert_orders(changes, self.rates).writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        self.log.append(batch_id, changes)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}").parquet(self.path)
+        return self.log.read()
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch in which it first arrives.
+
+    On a stream `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them before
+    the shuffle. The current timestamp identifies the batch, and stays the same if that batch is run again.
+    """
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns).agg(in_one_batch.alias("_new"))
+    return seen.where(F.col("_new")).drop("_new")

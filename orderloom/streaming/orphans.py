@@ -46,12 +46,13 @@ class OrphanWatch(FeedJob):
     def _record_arrivals(self, sightings: DataFrame, strangers: Lookup, batch_id: int) -> Lookup:
         """The earliest record so far of each customer that the batch concerns."""
         earliest = (
-            self.arrivals.entries(before=batch_id, only=strangers)
+            self.arrivals.read(before=batch_id, only=strangers)
             .unionByName(sightings.dropna(subset="customer_seen"), allowMissingColumns=True)
             .groupBy("customer_id")
             .agg(F.min("customer_seen").alias("customer_seen"))
         )
-        return self.arrivals.upsert(batch_id, earliest)
+        self.arrivals.upsert(batch_id, earliest)
+        return Lookup.measured(self.arrivals.changed_in(batch_id))
 
     def _revise_verdicts(self, sightings: DataFrame, strangers: Lookup, arrivals: Lookup, batch_id: int) -> None:
         """Store the verdicts that are new or whose times have changed."""

@@ -1,18 +1,19 @@
 """Alerts on orders that stay pending for too long."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.operators.frames import materialize_observed
 from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.sources.change_log import BatchLog
 from orderloom.streaming.job import FeedJob
 
 PENDING = "PENDING"
 SETTLED = ("COMPLETED", "CANCELLED", "SYSTEM_ERROR")
 TIMEOUT_HOURS = 72
 
-_CLOCK = "feed_time timestamp_ntz"
-_EVENTS = "order_id bigint, changed_at timestamp_ntz, settles boolean"
+_SETTLEMENTS = "order_id bigint, settled_at timestamp_ntz"
 _CASES = "order_id bigint, pending_since timestamp_ntz, settled_at timestamp_ntz, alert boolean"
 
 
@@ -21,8 +22,11 @@ class PendingTimeouts(FeedJob):
 
     Time is the latest `changed_at` of the feed, never the real clock. An order that is still open is a case,
     which becomes an alert as that time passes. A late row can move the start or settle the order, and so
-    withdraw an alert. That takes all status changes of an order, which are kept as rows of a table, so that no
-    order is too large for them.
+    withdraw an alert.
+
+    Spark's state holds three times per order: first pending, first settled and last settled. They tell when the
+    order was settled, unless that happened both before and after it was pending. Only for such an order is the
+    log of all settlements searched.
     """
 
     roles = ("orders",)
@@ -30,52 +34,61 @@ class PendingTimeouts(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, hours: int = TIMEOUT_HOURS):
         super().__init__(spark, target)
         self.hours = hours
-        self.clock = self.table("feed_clock", _CLOCK, [])
-        self.events = self.table("status_changes", _EVENTS, ["order_id", "changed_at", "settles"])
+        self.settlements = BatchLog(spark, f"{self.target}/settlements", _SETTLEMENTS)
         self.cases = self.table("pending_cases", _CASES, ["order_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        return orders.select("order_id", "changed_at", "status").writeStream.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deadline = F.col("pending_since") + F.make_dt_interval(hours=F.lit(self.hours))
-        overdue = F.coalesce("settled_at", self._advance_clock(batch, batch_id)) > deadline
-
-        starts = self._pending_starts(batch, batch_id)
-        expiring = self.cases.read(before=batch_id).where(overdue & ~F.col("alert")).drop("alert")
-        untouched = lookup_join(expiring, starts.select("order_id"), ["order_id"], "left_anti")
-        cases = self._with_settlements(starts, batch_id).unionByName(untouched).withColumn("alert", overdue)
-        self.cases.upsert(batch_id, cases, delete_where=F.col("settled_at").isNotNull() & ~F.col("alert"))
+        return _running_summaries(orders).writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def apply(self, summaries: DataFrame, batch_id: int) -> None:
+        # The time is passed as text, because a Python datetime would come back as one in the session's zone.
+        summaries, observed = materialize_observed(summaries, now=F.max("last_change").cast("string"))
+        self.settlements.append(batch_id, summaries.dropna(subset="settled_at"))
+
+        now = F.lit(observed["now"]).cast("timestamp_ntz")
+        overdue = F.coalesce("settled_at", now) > F.col("pending_since") + F.make_dt_interval(hours=F.lit(self.hours))
+        changed = summaries.where(F.col("order_id").isNotNull() & F.col("pending_since").isNotNull())
+        expired = self.cases.read(before=batch_id).where(overdue & ~F.col("alert")).drop("alert")
+        cases = self._settled(changed, batch_id).unionByName(expired.join(changed, "order_id", "left_anti"))
+        self.cases.upsert(
+            batch_id, cases.withColumn("alert", overdue), delete_where=F.col("settled_at").isNotNull() & ~overdue
+        )
 
     def result(self) -> DataFrame:
         return self.cases.read().where(F.col("alert")).drop("alert")
 
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> Column:
-        """The latest `changed_at` so far."""
-        times = self.clock.read(before=batch_id).union(batch.select("changed_at"))
-        now = self.clock.upsert(batch_id, times.agg(F.max("feed_time").alias("feed_time"))).rows
-        # A Python datetime would come back as a time in the session's zone; text does not.
-        return F.lit(now.select(F.col("feed_time").cast("string")).first()[0]).cast("timestamp_ntz")
-
-    def _pending_starts(self, batch: DataFrame, batch_id: int) -> Lookup:
-        """Record the batch's status changes, and find since when each order among them has been pending."""
-        changes = (
-            batch.where(F.col("order_id").isNotNull() & F.col("status").isin(PENDING, *SETTLED))
-            .select("order_id", "changed_at", (F.col("status") != PENDING).alias("settles"))
-            .distinct()
+    def _settled(self, orders: DataFrame, batch_id: int) -> DataFrame:
+        """Each pending order with its first settlement at or after `pending_since`."""
+        since, first, last = F.col("pending_since"), F.col("first_settled"), F.col("last_settled")
+        on_both_sides = first.isNotNull() & (first < since) & (since <= last)
+        first_if_later = F.when(first >= since, first).alias("settled_at")
+        plain = orders.where(~on_both_sides).select("order_id", since, first_if_later)
+        unclear = Lookup.measured(orders.where(on_both_sides).select("order_id", since))
+        if not unclear.size_bytes:
+            return plain
+        settlements = self.settlements.read(before=batch_id + 1)
+        later = lookup_join(settlements, unclear, ["order_id"], "inner", condition=F.col("settled_at") >= since)
+        return plain.unionByName(later.groupBy("order_id", since).agg(F.min("settled_at").alias("settled_at")))
+
+
+def _running_summaries(orders: DataFrame) -> DataFrame:
+    """Running aggregates at three levels: the whole feed (no `order_id`), each order, and each `settled_at` of one.
+
+    A query without a watermark can have only one aggregate, so every row is counted at all of its levels in this one.
+    """
+    time, has_id = F.col("changed_at"), F.col("order_id").isNotNull()
+    settled_time = F.when(has_id & F.col("status").isin(*SETTLED), time)
+    level = F.explode(F.sequence(F.lit(0), has_id.cast("int") + settled_time.isNotNull().cast("int")))
+    return (
+        orders.withColumns({"settled_time": settled_time, "level": level})
+        .groupBy(
+            F.when(F.col("level") >= 1, F.col("order_id")).alias("order_id"),
+            F.when(F.col("level") == 2, F.col("settled_time")).alias("settled_at"),
         )
-        recorded = self.events.upsert(batch_id, changes)
-        touched = Lookup(recorded.rows.select("order_id").distinct(), recorded.size_bytes)
-        pendings = self.events.entries(before=batch_id + 1, only=touched).where(~F.col("settles"))
-        return Lookup.stored(pendings.groupBy("order_id").agg(F.min("changed_at").alias("pending_since")))
-
-    def _with_settlements(self, starts: Lookup, batch_id: int) -> DataFrame:
-        """Add the first settlement at or after each start."""
-        settlements = self.events.entries(before=batch_id + 1).where(F.col("settles"))
-        in_time = F.col("changed_at") >= F.col("pending_since")
-        return (
-            lookup_join(settlements, starts, ["order_id"], "inner", condition=in_time)
-            .unionByName(starts.rows, allowMissingColumns=True)
-            .groupBy("order_id", "pending_since")
-            .agg(F.min("changed_at").alias("settled_at"))
+        .agg(
+            F.max(time).alias("last_change"),
+            F.min(F.when(F.col("status") == PENDING, time)).alias("pending_since"),
+            F.min("settled_time").alias("first_settled"),
+            F.max("settled_time").alias("last_settled"),
         )
+    )

@@ -36,6 +36,7 @@ def strained(spark: SparkSession) -> SparkSession:
         BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ansi.enabled": "false",
     }

@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -99,6 +99,13 @@ def test_months(check):
     check(lambda day: dates.month_label(dates.month_number(day)), labels, "date")
 
 
+def test_microseconds_ignore_the_time_zone(strained):
+    times = [datetime.min, datetime(2025, 3, 9, 2, 30, 0, 1), datetime.max]
+    frame = literal_frame(strained, [(str(time),) for time in times], "text string")
+    micros = frame.select(dates.epoch_micros(dates.parse_time("text"))).collect()
+    assert [datetime(1970, 1, 1) + timedelta(microseconds=count) for (count,) in micros] == times
+
+
 def test_nan_is_never_a_valid_amount(apply):
     amounts = [0.01, math.inf, 0.0, -0.0, -1.0, math.nan, None]
     assert apply(money.is_positive, amounts, "double") == [True, True, False, False, False, False, False]

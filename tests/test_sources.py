@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import IncompleteTableError, MissingColumnsError, SourceNotFoundError
 from orderloom.operators.frames import literal_frame, materialize
-from orderloom.sources.change_log import ChangeLog
+from orderloom.sources.change_log import ChangeLog, Ledger
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.loading import load_table
 from orderloom.sources.readers import Source
@@ -66,7 +66,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_awkward_text_survives_csv(spark, target):
     texts = [" a ", "\ta\t", "a,b", '"', '""', 'a"b', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "a\r", "#a", "007"]
-    texts += ["Ю\N{GRINNING FACE}", "x" * 100_000, "null", "\\N", " ", "part"]
+    texts += ["Ю\N{GRINNING FACE}", "x" * 100_000, "null", "\\N", " ", "part", "\x00", "a\x00b", "\u2028\x85"]
     rows = [*enumerate(texts), (None, "no id"), (100, None)]
     write_csv(pairs(spark, *rows, (101, "")), target, mode="error")
     assert_same_rows(read_csv(spark, target, {"id": "bigint"}), [*rows, (101, None)])
@@ -142,3 +142,13 @@ def test_a_change_log_upserts_deletes_and_forgets_batches_before_its_snapshot(sp
         assert_same_rows(log.read(), state.items())
         assert_same_rows(log.read(before=batch_id), before.items())
     assert len({Path(path).parent for path in log.read().inputFiles()}) == 2
+
+
+def test_a_ledger_counts_a_repeated_batch_once_and_drops_empty_totals(spark, target):
+    schema = "id bigint, orders bigint, cents bigint"
+    ledger = Ledger(spark, target, schema, ["id"], snapshot_every=2)
+    batches = [[(1, 1, 500), (2, 1, 0), (3, 1, 70)], [(1, 1, 250), (3, -1, -70)], [(1, -1, -500)]]
+    for batch_id, rows in enumerate(batches):
+        for _attempt in range(2):
+            ledger.upsert(batch_id, literal_frame(spark, rows, schema))
+    assert_same_rows(ledger.read(), [(1, 1, 250), (2, 1, 0)])
