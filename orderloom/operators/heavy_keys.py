@@ -30,6 +30,7 @@ def heavy_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
+    # Grouping by a constant gives no row for empty input, where a plain aggregate would give an unusable sketch.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS})").alias("sketch"),
         F.sum("rows").alias("total"),

@@ -85,10 +85,10 @@ def lookup_join(
     The result has the columns of `rows`, then the lookup's other columns. With `null_safe`, null matches
     null. `condition` is a further test on matched pairs.
     """
+    broadcast = lookup.fits_broadcast
     left, right = rows, lookup.rows
-    if lookup.fits_broadcast:
-        right = F.broadcast(right)
-    elif not rows.isStreaming:
+    # A stream cannot be counted ahead, so it is joined without salt.
+    if not broadcast and not rows.isStreaming:
         salts = _salt_count(rows, keys)
         # The input partition, unlike a random number, is the same when a lost task runs again, and unlike a
         # hash of the row it also spreads identical copies.
@@ -101,8 +101,8 @@ def lookup_join(
     tests = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     if condition is not None:
         tests.append(condition)
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, tests), how)
-    return joined.drop("_salt", *renamed.values())
+    right = right.withColumnsRenamed(renamed).hint("broadcast" if broadcast else "merge")
+    return left.join(right, reduce(operator.and_, tests), how).drop("_salt", *renamed.values())
 
 
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -1,4 +1,5 @@
 """Merging change feeds into the stored tables.
 
-Every merge can be run again, after a stop or with the same feed, without losing or doubling a row.
+Every merge can be run again, after a stop or with the same feed, without losing or doubling a row. Versions are
+ordered within one feed, so a feed must keep a change for as long as an older one can still arrive after it.
 """

@@ -1,11 +1,12 @@
 """Incremental updates.
 
 Each job merges a feed into the table at `target`. A table that is not there yet is first built from the raw
-sources.
+sources. Feeds and rate keys are checked before anything is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.joins import Lookup
 from orderloom.plans.incremental.dimensions import merge_customers, merge_rates
 from orderloom.plans.incremental.facts import from_snapshot, merge_orders, restate, set_aside_keyless
@@ -24,18 +25,20 @@ RESTATEMENTS = "fx_restatements"
 
 def dim_customers_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge later customer records into the stored dimension, with the result of a full rebuild."""
-    return _merge_customer_feed(Shop(spark, source), Warehouse(spark, target))
+    shop = Shop(spark, source)
+    return _merge_customer_feed(shop, Warehouse(spark, target), shop.source.feed("customers"))
 
 
 def fct_orders_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge new, changed and voided orders into the stored facts."""
-    return _merge_order_feed(Shop(spark, source), Warehouse(spark, target))
+    """Merge new, changed and voided orders into the stored facts, converting them with the raw rates."""
+    shop = Shop(spark, source)
+    return _merge_order_feed(shop, Warehouse(spark, target), shop.source.feed("orders"), shop.rates)
 
 
 def rates_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge new, backfilled and restated exchange rates into the stored ones, keeping one rate per key."""
-    warehouse = Warehouse(spark, target)
-    _merge_rate_feed(Shop(spark, source), warehouse)
+    shop, warehouse = Shop(spark, source), Warehouse(spark, target)
+    _merge_rate_feed(warehouse, shop.source.feed("exchange_rates"), shop.rates)
     return warehouse.table(RATES).read()
 
 
@@ -45,33 +48,39 @@ def fx_restatement(spark: SparkSession, source: str, target: str | None = None)
     Each run keeps its list in a numbered folder of its own.
     """
     shop, warehouse = Shop(spark, source), Warehouse(spark, target)
-    rates = _merge_rate_feed(shop, warehouse)
+    feed, old_rates = shop.source.feed("exchange_rates"), shop.rates
+    facts, new_rates = side_by_side(
+        spark, lambda: _stored_facts(shop, warehouse), lambda: _merge_rate_feed(warehouse, feed, old_rates)
+    )
     run = len(files.matches(spark, f"{warehouse.location}/{RESTATEMENTS}/run=*/{files.SUCCESS_MARKER}")) + 1
-    return restate(_stored_facts(shop, warehouse), rates, warehouse.table(f"{RESTATEMENTS}/run={run}"))
+    return restate(facts, new_rates, warehouse.table(f"{RESTATEMENTS}/run={run}"))
 
 
 def clv_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the customer and order feeds, update the stored value report, and show what it said before."""
     shop, warehouse = Shop(spark, source), Warehouse(spark, target)
-    report = warehouse.table(REPORT).or_create(lambda: ranked_values(shop.accounts("full_name"), shop.facts))
-    return refresh_report(report, _merge_customer_feed(shop, warehouse), _merge_order_feed(shop, warehouse))
+    customer_feed, order_feed, rates = shop.source.feed("customers"), shop.source.feed("orders"), shop.rates
+    report, dimension, facts = side_by_side(
+        spark,
+        lambda: warehouse.table(REPORT).or_create(lambda: ranked_values(shop.accounts("full_name"), shop.facts)),
+        lambda: _merge_customer_feed(shop, warehouse, customer_feed),
+        lambda: _merge_order_feed(shop, warehouse, order_feed, rates),
+    )
+    return refresh_report(report, dimension, facts)
 
 
 def _stored_facts(shop: Shop, warehouse: Warehouse) -> Table:
     return warehouse.table(FACTS).or_create(lambda: from_snapshot(shop.facts))
 
 
-def _merge_customer_feed(shop: Shop, warehouse: Warehouse) -> DataFrame:
-    feed = shop.source.feed("customers")
+def _merge_customer_feed(shop: Shop, warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return merge_customers(warehouse.table(DIMENSION).or_create(lambda: shop.dimension), feed)
 
 
-def _merge_order_feed(shop: Shop, warehouse: Warehouse) -> DataFrame:
-    feed, rates = shop.source.feed("orders"), shop.rates
+def _merge_order_feed(shop: Shop, warehouse: Warehouse, feed: DataFrame, rates: Lookup) -> DataFrame:
     set_aside_keyless(warehouse.table(FEED_QUARANTINE), feed)
     return merge_orders(_stored_facts(shop, warehouse), feed, rates)
 
 
-def _merge_rate_feed(shop: Shop, warehouse: Warehouse) -> Lookup:
-    feed = shop.source.feed("exchange_rates")
-    return merge_rates(warehouse.table(RATES).or_create(lambda: shop.rates.rows), feed)
+def _merge_rate_feed(warehouse: Warehouse, feed: DataFrame, raw_rates: Lookup) -> Lookup:
+    return merge_rates(warehouse.table(RATES).or_create(lambda: raw_rates.rows), feed)

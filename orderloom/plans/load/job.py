@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from orderloom.operators.concurrency import side_by_side
 from orderloom.plans.load import audits
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
 from orderloom.plans.shop import Shop
@@ -39,9 +40,14 @@ def run_load(shop: Shop, warehouse: Warehouse) -> dict[str, LoadResult]:
 
 
 def _log_findings(shop: Shop, dimension: DataFrame, facts: DataFrame) -> None:
-    log.info("Customer cleaning: %s", audits.customer_metrics(shop.raw_customers, dimension).first().asDict())
-    log.info("Order cleaning: %s", audits.order_metrics(shop.raw_orders).first().asDict())
-    found = audits.fact_metrics(facts, dimension).first()
+    customers, orders, found = side_by_side(
+        facts.sparkSession,
+        audits.customer_metrics(shop.raw_customers, dimension).first,
+        audits.order_metrics(shop.raw_orders).first,
+        audits.fact_metrics(facts, dimension).first,
+    )
+    log.info("Customer cleaning: %s", customers.asDict())
+    log.info("Order cleaning: %s", orders.asDict())
     log.info("Rates: %d native, %d exact, %d assumed", found.native_usd, found.exact, found.assumed_usd)
     if found.without_rate:
         log.warning(

@@ -1,5 +1,7 @@
 """The order facts: valid orders in US dollars, each with the origin of its rate."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,13 @@ def dated(orders: DataFrame) -> DataFrame:
     return timed.withColumn("order_day", F.col("order_time").cast("date"))
 
 
-def sales(orders: DataFrame) -> DataFrame:
-    """The valid, completed and `dated` orders or facts."""
+def sales(orders: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
+    """The valid, completed and `dated` orders or facts, from the day `since` up to, but without, `before`."""
+    # Readable dates sort as their text does, and a test on the text reaches the scan, which can skip by it.
+    if since is not None:
+        orders = orders.where(F.col("order_date") >= since.isoformat())
+    if before is not None:
+        orders = orders.where(F.col("order_date") < before.isoformat())
     return dated(valid_orders(orders).where(is_completed()))
 
 

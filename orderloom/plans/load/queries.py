@@ -1,12 +1,15 @@
 """Cleaning and loading."""
 
 import logging
+from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import contacts
 from orderloom.functions.money import nan_to_null, normalized_currency
+from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.frames import literal_frame, materialize_observed
 from orderloom.plans.load import audits, drills
 from orderloom.plans.load.csv_ingest import ingest_order_files
@@ -14,7 +17,7 @@ from orderloom.plans.load.customers import newest_records
 from orderloom.plans.load.job import run_load
 from orderloom.plans.load.orders import convert_orders, valid_orders
 from orderloom.plans.load.rates import prepare_rates, repeated_rate_keys
-from orderloom.plans.load.warehouse import DIMENSION, FACTS, KEYS, Warehouse
+from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
 from orderloom.plans.shop import Shop
 from orderloom.sources.readers import Source
 from orderloom.workspace import scratch_path
@@ -81,16 +84,13 @@ def sink_overwrite(spark: SparkSession, source: str, target: str | None = None)
 def sink_unique_key(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the dimension, the facts and the order feed, each only if its key is unique."""
     shop, warehouse = Shop(spark, source), Warehouse(spark, target)
-    offers = [
-        (DIMENSION, shop.dimension, KEYS[DIMENSION]),
-        (FACTS, shop.facts, KEYS[FACTS]),
-        ("order_feed", shop.source.feed("orders"), "order_id"),
-    ]
-    summary = []
-    for name, rows, key in offers:
-        result = warehouse.load(name, rows, key)
-        keys = result.keys
-        summary.append((name, keys.row_count, keys.null_key_rows, keys.repeated_keys, result.loaded))
+    loads = {
+        DIMENSION: partial(warehouse.load, DIMENSION, shop.dimension),
+        FACTS: partial(warehouse.load, FACTS, shop.facts),
+        "order_feed": partial(warehouse.load, "order_feed", shop.source.feed("orders"), key="order_id"),
+    }
+    results = zip(loads, side_by_side(spark, *loads.values()), strict=True)
+    summary = [(name, *astuple(result.keys), result.loaded) for name, result in results]
     schema = "load_name string, row_count bigint, null_key_rows bigint, repeated_keys bigint, loaded boolean"
     return literal_frame(spark, summary, schema)
 

@@ -55,11 +55,10 @@ def _buyer_summaries(facts: DataFrame, as_of: date) -> DataFrame:
     """Per buyer: all cents so far, and their pattern and monthly spend within the calibration months."""
     age = F.col("months_ago")
     monthly = (
-        sales(facts)
+        sales(facts, before=as_of.replace(day=1))
         .dropna(subset="customer_id")
         .groupBy("customer_id", (month_number(F.lit(as_of)) - month_number("order_day")).alias("months_ago"))
         .agg(sum_cents("usd_amount", ~is_assumed()).alias("cents"))
-        .where(age > 0)
     )
     recent_age = F.when(age <= CALIBRATION_MONTHS, age)
     spend = F.when((age <= CALIBRATION_MONTHS) & (F.col("cents") > 0), F.col("cents"))

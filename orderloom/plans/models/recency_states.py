@@ -4,7 +4,7 @@ After Pfeifer and Carraway, "Modeling customer relationships as Markov chains" (
 state 0, and a month without one moves them one state on.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
@@ -40,8 +40,8 @@ def transitions(facts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """
     month, wait, buys = F.col("month"), F.col("wait"), F.col("buys")
     active = (
-        sales(facts)
-        .where(F.col("customer_id").isNotNull() & ~is_assumed() & F.col("order_day").between(first_day, last_day))
+        sales(facts, since=first_day, before=last_day + timedelta(days=1))
+        .where(F.col("customer_id").isNotNull() & ~is_assumed())
         .groupBy("customer_id", month_number("order_day").alias("month"))
         .agg(sum_cents("usd_amount").alias("cents"))
     )

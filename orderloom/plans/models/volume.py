@@ -27,9 +27,10 @@ def forecast_daily_orders(orders: DataFrame, start: date, days: int) -> DataFram
     """Forecast the sales on each of `days` days from `start`, from earlier ones only, beside the real counts."""
     if not 0 < days <= _MAX_FORECAST_DAYS:
         raise ValueError(f"days must be between 1 and {_MAX_FORECAST_DAYS}, not {days}")
-    position = F.datediff("order_day", F.lit(start)) + _HISTORY_DAYS
+    first_day = start - timedelta(days=_HISTORY_DAYS)
+    in_range = sales(orders, since=first_day, before=start + timedelta(days=days))
     counts = np.zeros(_HISTORY_DAYS + days)
-    for index, count in sales(orders).where(position.between(0, len(counts) - 1)).groupBy(position).count().collect():
+    for index, count in in_range.groupBy(F.datediff("order_day", F.lit(first_day))).count().collect():
         counts[index] = count
 
     history, actual = np.split(counts, [_HISTORY_DAYS])

@@ -1,10 +1,11 @@
 """Data quality."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.concurrency import side_by_side
 from orderloom.plans.load.warehouse import Warehouse
 from orderloom.plans.quality import customers, defects, feeds, orders, rates, tables
 from orderloom.plans.shop import Shop
@@ -120,21 +121,16 @@ PROFILE_CHECKS = (
 )
 
 
-def dq_profile_run(spark: SparkSession, source: str, target: str | None = None, parallel: int = 6) -> DataFrame:
-    """Run all checks of the raw sources, store each result under its name, and count the stored rows.
-
-    `parallel` checks run at a time, so that the small ones fill the gaps which the large ones leave.
-    """
+def dq_profile_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run all checks of the raw sources, store each result under its name, and count the stored rows."""
     # A missing table or column stops the run here, before any earlier result is replaced.
     Source(spark, source).snapshots()
     warehouse = Warehouse(spark, target)
 
-    @inheritable_thread_target(spark)
-    def run(check):
+    def run(check: Callable[[SparkSession, str], DataFrame]) -> tuple[str, DataFrame]:
         return check.__name__, warehouse.store(check.__name__, check(spark, source))
 
-    with ThreadPoolExecutor(parallel) as pool:
-        results = dict(pool.map(run, PROFILE_CHECKS))
+    results = dict(side_by_side(spark, *(partial(run, check) for check in PROFILE_CHECKS)))
     return tables.row_counts(results).toDF("check_name", "result_rows")
 
 

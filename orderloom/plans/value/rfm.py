@@ -17,8 +17,7 @@ TOP_SCORE = 5
 def measures(facts: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """For each known customer with a sale before `as_of`: days since the last, their number and their cents."""
     buyers = (
-        sales(facts)
-        .where(F.col("order_day") < as_of)
+        sales(facts, before=as_of)
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_day")).cast("bigint").alias("recency_days"),

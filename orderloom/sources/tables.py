@@ -62,8 +62,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that can be computed again without it."""
-        if self._pending() is not None:
-            files.write_text(self.spark, self._note, "")
+        # Staged rows that still waited would later be copied over the new table.
+        self._publish()
         self._save(self._grouped(rows), self.path)
 
     def rewrite(
@@ -82,6 +82,8 @@ class Table:
         self._save(staged, self._staged)
         files.write_text(self.spark, self._note, json.dumps({"partitions": partitions}))
         self._publish()
+        # The copy that this call staged has done its work and need not take up room.
+        staged.limit(0).write.parquet(self._staged, mode="overwrite")
 
     @property
     def _staged(self) -> str:

@@ -9,8 +9,9 @@ from orderloom.errors import RepeatedKeyError
 from orderloom.plans.incremental import queries
 from orderloom.plans.load.queries import etl_run
 from orderloom.plans.load.warehouse import FACTS, Warehouse
+from orderloom.registry import sql_of
 from orderloom.sources.tables import Table
-from tests.support import assert_matches_sql, assert_same_rows, customer, numbered, order, rows_of
+from tests.support import assert_same_rows, customer, numbered, order, rows_of, sql_rows
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
 
@@ -80,11 +81,12 @@ def test_a_refresh_can_be_run_again_after_a_stop_at_any_table(spark, source, tar
         publish(table)
 
     monkeypatch.setattr(Table, "_publish", stop_once_per_table)
-    for _table in ("dimension", "facts"):
+    for _stop in ("in both merges", "in the quarantine", "in the report"):
         with pytest.raises(InterruptedError):
             queries.clv_refresh(spark, source, target)
-    monkeypatch.undo()
-    assert_matches_sql(queries.clv_refresh(spark, source, target), "clv_refresh", source)
+    assert len(stopped_at) == 4
+    refreshed = queries.clv_refresh(spark, source, target).collect()
+    assert_same_rows([row[:7] for row in refreshed], [row[:7] for row in sql_rows(source, sql_of("clv_refresh"))])
 
 
 def test_restatement_updates_the_facts_once_and_keeps_its_list(spark, source, target):

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter only at scale, and that no result would reveal."""
 
 import re
+from datetime import date
 
 import pytest
 
 from orderloom.functions.text import WHITE_SPACE
 from orderloom.operators.joins import BROADCAST_LIMIT_SETTING
+from orderloom.plans.load.orders import sales
 from orderloom.plans.shop import Shop
 from orderloom.registry import all_queries
 
@@ -63,6 +65,11 @@ def test_customer_values_read_each_source_once_and_only_what_they_need(large, sa
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id", plan)) == 2
 
 
+def test_the_status_and_period_of_sales_reach_the_scan(large, sample, plan_of):
+    [orders] = scans(plan_of(sales(Shop(large, sample).facts, before=date(2024, 7, 1))), "raw_orders")
+    assert "LessThan(order_date,2024-07-01)" in orders and "EqualTo(status,COMPLETED)" in orders
+
+
 @pytest.mark.parametrize(
     "name",
     [
