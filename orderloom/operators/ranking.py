@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import materialize
 from orderloom.operators.joins import Lookup, lookup_join
 
-# A band holds at most 2**18 values. Non-negative values whose sum fits in 64 bits fill at most 2**23 bands.
-_BAND_BITS = 18
+# A band holds at most 2**14 values. Non-negative values whose sum fits in 64 bits fill at most 2**25 bands.
+_BAND_BITS = 14
 
 
 def value_distribution(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

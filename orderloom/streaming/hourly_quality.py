@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.plans.quality.defects import VALUE_DEFECTS, defect_counts, flag_value_defects, quoted_keys
-from orderloom.streaming.job import FeedJob
+from orderloom.streaming.job import PARTITIONS_SETTING, FeedJob
 
 _HOURS = (
     "hour_start timestamp_ntz, row_count bigint, "
@@ -23,6 +23,10 @@ class HourlyQuality(FeedJob):
         self.quoted = quoted_keys(usable_rates)
         self.hours = self.table("hourly_defects", _HOURS, ["hour_start"])
 
+    def settings(self) -> dict[str, str]:
+        # Rows are counted before the shuffle, and the state is one row per hour however large the feed is.
+        return super().settings() | {PARTITIONS_SETTING: "4"}
+
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         # `date_trunc` would go through the session's time zone, and shift the hour at a clock change.
         midnight = F.col("changed_at").cast("date").cast("timestamp_ntz")

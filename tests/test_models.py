@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from orderloom.operators.concurrency import side_by_side
 from orderloom.plans.models import queries
 from orderloom.plans.models.buy_till_gone import BuyTillGone, Patterns
 from orderloom.registry import queries_of, sql_of
@@ -165,17 +167,21 @@ def test_later_orders_have_no_influence(spark, sample, make_source, query, cutof
     later = f"coalesce(order_date BETWEEN '{cutoff}' AND '2025', false)"
     orders = f"FROM raw_orders WHERE NOT {later} UNION ALL SELECT * REPLACE ({change}) FROM raw_orders WHERE {later}"
     altered = make_source(raw_orders=sql_rows(sample, orders), raw_rates=sql_rows(sample, "FROM raw_rates"))
-    before, after = (
-        table(query(spark, source).select(predictions)).sort_values(predictions, ignore_index=True)
-        for source in (sample, altered)
-    )
+
+    def predict(source):
+        return table(query(spark, source).select(predictions)).sort_values(predictions, ignore_index=True)
+
+    before, after = side_by_side(spark, partial(predict, sample), partial(predict, altered))
     pd.testing.assert_frame_equal(before, after, rtol=1e-9)
 
 
 @pytest.mark.parametrize("query", queries_of(queries).values())
 def test_models_give_finite_answers_on_scant_or_dirty_data(spark, strained, empty, messy, make_source, query):
     one_order = make_source(raw_customers=numbered([customer()]), raw_orders=[order()])
-    for session, source in ((spark, empty), (spark, one_order), (strained, messy)):
+
+    def check(session, source):
         result = query(session, source)
         numbers = table(result)[[name for name, kind in result.dtypes if kind == "double"]].to_numpy(float)
         assert np.isfinite(numbers).all() and (numbers >= 0).all()
+
+    side_by_side(spark, partial(check, spark, empty), partial(check, spark, one_order), partial(check, strained, messy))

@@ -14,6 +14,7 @@ from orderloom.streaming import queries
 from orderloom.streaming.customer_value import LiveCustomerValue
 from orderloom.streaming.dimension import LiveDimension
 from orderloom.streaming.feeds import catch_up, read_feed
+from orderloom.streaming.job import PARTITIONS_SETTING
 from orderloom.streaming.orphans import OrphanWatch
 from orderloom.streaming.pending import PendingTimeouts
 from tests.support import assert_matches_sql, assert_same_rows, customer, numbered, order
@@ -86,6 +87,14 @@ def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, messy, targ
     assert_matches_sql(job.result(), "stream_dim_customers", messy)
 
 
+def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, empty):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, "3")
+    before = session.conf.getAll
+    queries.stream_dq_hourly(session, empty)
+    assert session.conf.getAll == before
+
+
 def test_repeated_rates_stop_the_order_log_before_any_write(spark, make_source, target):
     with pytest.raises(RepeatedKeyError):
         queries.stream_fct_orders(spark, make_source(raw_rates=[("EUR", 1.1, "2024-05-01")] * 2), target)
