@@ -1,3 +1 @@
 """Order cleaning, data quality and customer lifetime value on Apache Spark."""
-
-__version__ = "0.1.0"

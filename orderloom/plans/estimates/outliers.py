@@ -19,8 +19,8 @@ def amount_bounds(orders: DataFrame) -> DataFrame:
     """Per currency: the typical amount, the range of three standard deviations around it, and the outliers.
 
     Each pass removes for good the amounts that lie outside the range of those still kept, until a pass removes
-    nothing. The orders are read once; the passes work on the counts of distinct amounts, for all currencies
-    together that are not finished.
+    nothing. The orders are read once. The passes work on the counts of distinct amounts, and take all unfinished
+    currencies together.
     """
     amounts = materialize(
         valid_orders(orders)

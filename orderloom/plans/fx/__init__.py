@@ -1 +1,4 @@
-"""Gaps and errors in the exchange rates, what they do to the figures, and conversion that bridges the gaps."""
+"""Gaps and errors in the exchange rates, what they do to the figures, and conversion that bridges the gaps.
+
+Windows per currency run over rates or over days, which grow with the calendar. They never run over orders.
+"""

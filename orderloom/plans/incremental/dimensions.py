@@ -41,7 +41,7 @@ def _merged(stored: DataFrame, feed: DataFrame, keys: Sequence[str], precedence:
     """Each key's last record by `precedence` and then feed order, with the `_previous` one and the `change`.
 
     Stored rows have no place in the feed order and so lose every tie. One aggregate does the work of choosing
-    the latest feed record and of an outer join, and it reduces a hot key before the shuffle.
+    the latest feed record and of an outer join. It keeps the keys unique and reduces a hot one before the shuffle.
     """
     record = F.struct(*(named(name) for name in stored.columns if name not in keys))
     current, previous = F.col("_current"), F.col("_previous")

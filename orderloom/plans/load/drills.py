@@ -45,11 +45,8 @@ def load_again_after_stop(spark: SparkSession, source: str) -> DataFrame:
     """Run the load, stop a second run after its dimension, run it again, and measure what is stored."""
     warehouse = Warehouse(spark, new_folder(spark, "drill"))
     run_load(Shop(spark, source), warehouse)
-
-    stopped = load_steps(Shop(spark, source), warehouse)
-    next(stopped)
-    stopped.close()
-
+    # The second run gets no further than its first step.
+    load_steps(Shop(spark, source), warehouse)[DIMENSION]()
     results = run_load(Shop(spark, source), warehouse)
     return union_all(
         warehouse.read_written(name, result).agg(

@@ -1,7 +1,8 @@
 """The full load, from the three raw tables to the dimension and the facts."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,26 +15,20 @@ from orderloom.sources.loading import LoadResult
 log = logging.getLogger(__name__)
 
 
-def load_steps(shop: Shop, warehouse: Warehouse) -> Iterator[tuple[str, LoadResult]]:
-    """Load the dimension, then the facts, yielding each table's name and result when it is done.
+def load_steps(shop: Shop, warehouse: Warehouse) -> dict[str, Callable[[], LoadResult]]:
+    """The loads of the dimension and of the facts, by table name, ready to run.
 
-    Both plans are built first. That opens all sources and checks their columns and the rate keys, so bad
-    input stops the run before anything is written. Each table is replaced whole from the sources alone, so
-    a run that stopped at any point is repaired by running it again.
+    Preparing them opens all sources and checks their columns and the rate keys, so bad input stops a run before
+    anything is written. Each replaces its table whole from the sources alone, so a run that stopped at any point
+    is repaired by running it again.
     """
     plans = {DIMENSION: shop.dimension, FACTS: shop.facts}
-    for name, rows in plans.items():
-        yield name, warehouse.load(name, rows)
-
-
-def load_tables(shop: Shop, warehouse: Warehouse) -> dict[str, LoadResult]:
-    """Run all `load_steps`."""
-    return dict(load_steps(shop, warehouse))
+    return {name: partial(warehouse.load, name, rows) for name, rows in plans.items()}
 
 
 def run_load(shop: Shop, warehouse: Warehouse) -> dict[str, LoadResult]:
-    """Load both tables, and log what cleaning changed and which orders need attention."""
-    results = load_tables(shop, warehouse)
+    """Load the dimension and then the facts, and log what cleaning changed and which orders need attention."""
+    results = {name: load() for name, load in load_steps(shop, warehouse).items()}
     dimension, facts = (warehouse.read_written(name, result) for name, result in results.items())
     _log_findings(shop, dimension, facts)
     return results
@@ -51,13 +46,13 @@ def _log_findings(shop: Shop, dimension: DataFrame, facts: DataFrame) -> None:
     log.info("Rates: %d native, %d exact, %d assumed", found.native_usd, found.exact, found.assumed_usd)
     if found.without_rate:
         log.warning(
-            "Foreign orders counted as dollars for lack of a rate: %d, such as order %s",
+            "Foreign orders counted as dollars for lack of a rate: %d, such as order %s; see assumed_fx_orders",
             found.without_rate,
             found.without_rate_example,
         )
     if found.orphans:
         log.warning(
-            "Orphan orders, which stay in the facts but miss the value report: %d, such as order %s",
+            "Orphan orders, which stay in the facts but miss the value report: %d, such as order %s; see orphan_orders",
             found.orphans,
             found.orphan_example,
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_month, parse_time
 from orderloom.functions.money import USD, is_positive, nan_to_null, normalized_currency
+from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.frames import materialize
 from orderloom.operators.joins import Lookup, unknown_keys, with_match_flag
 from orderloom.plans.load.warehouse import Warehouse
@@ -66,8 +67,12 @@ def quarantine(flagged: DataFrame, warehouse: Warehouse) -> DataFrame:
         flagged.withColumns({"total_amount": nan_to_null("total_amount"), "reasons": reasons}).drop(*DEFECTS)
     )
     passes = F.col("reasons") == ""
-    warehouse.table(PASSED_TABLE).replace(judged.where(passes).drop("reasons"))
-    return warehouse.store(QUARANTINE_TABLE, judged.where(~passes))
+    _, quarantined = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.store(PASSED_TABLE, judged.where(passes).drop("reasons")),
+        lambda: warehouse.store(QUARANTINE_TABLE, judged.where(~passes)),
+    )
+    return quarantined
 
 
 def monthly_scorecard(flagged: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.ranking import with_ranks
-from orderloom.plans.load.job import load_tables
+from orderloom.plans.load.job import load_steps
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
 from orderloom.plans.shop import Shop
 from orderloom.plans.value import activity, cohorts, lifetime, revenue, rfm
@@ -20,7 +21,7 @@ def stored_clv_report(spark: SparkSession, target: str, fallback: str | None = N
 def clv_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the tables, then report each customer's lifetime value, cohort, rank and the part without a rate."""
     warehouse = Warehouse(spark, target)
-    load_tables(Shop(spark, source), warehouse)
+    side_by_side(spark, *load_steps(Shop(spark, source), warehouse).values())
     return stored_clv_report(spark, warehouse.location)
 
 

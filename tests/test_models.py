@@ -41,6 +41,14 @@ def test_churn_is_predicted_well(spark, larger_sample):
     assert ((result.churn_probability - result.churned) ** 2).mean() <= 0.5 * result.churned.var(ddof=0)
 
 
+@pytest.mark.parametrize("earlier_day", ["2023-03-01", "2023-12-01"], ids=["separable", "indistinguishable"])
+def test_churn_can_be_learned_from_two_customers(spark, make_source, earlier_day):
+    orders = [order(1, 1, earlier_day), order(2, 2, "2023-12-01"), order(3, 2, "2024-06-01")]
+    rows = queries.churn_prediction(spark, make_source(raw_orders=orders)).collect()
+    chances = {row.customer_id: row.churn_probability for row in rows}
+    assert 0 <= chances[2] <= chances[1] <= 1
+
+
 def test_future_value_is_predicted_well(spark, larger_sample):
     result = table(queries.future_value_prediction(spark, larger_sample))
     dollars = "sum(if(past, usd, 0))::DOUBLE, sum(if(ahead, usd, 0))::DOUBLE"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import near_matches
 from orderloom.operators.components import connected_components
+from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.frames import literal_frame, sorted_evenly
 from orderloom.operators.heavy_keys import heavy_keys
 from orderloom.operators.joins import Lookup, lookup_join
@@ -159,3 +160,10 @@ def test_sample_depends_only_on_rows_and_seed(spark):
 def test_sample_draws_its_share_of_identical_rows(spark):
     copies = spark.range(250_000).select(F.lit("same").alias("value"))
     assert repeatable_sample(copies, F.lit(0.1), seed=1).count() == 25_000
+
+
+def test_a_failing_step_is_reported_only_after_the_others_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
+    assert ended == [5]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -54,14 +55,27 @@ def test_unfit_sources_are_refused_by_name(spark, empty, tmp_path):
         Source(spark, str(tmp_path)).snapshot("customers")
 
 
-def test_intermediate_rows_lie_in_the_configured_shared_folder(spark):
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
+def test_intermediate_rows_lie_in_the_shared_folder(spark):
+    paths = materialize(spark.range(3)).inputFiles()
+    assert paths and all(urlparse(path).path.startswith(urlparse(shared_folder(spark)).path) for path in paths)
+
+
+def stand_in_session(master, settings):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    session = stand_in_session("local[2]", {})
+    folder = shared_folder(session)
+    assert Path(folder).is_dir() and shared_folder(session) == folder
 
 
 def test_awkward_text_survives_csv(spark, target):
