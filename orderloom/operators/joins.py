@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from orderloom.operators.frames import materialize_observed
 from orderloom.operators.heavy_keys import MIN_SHARE, heavy_keys
+from orderloom.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.orderloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -107,7 +108,7 @@ def lookup_join(
 
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression for the number of pieces into which a key is cut; each fills at most half a task."""
-    pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = 2 * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = heavy_keys(rows, key_hash, max(1 / pieces, MIN_SHARE)).collect()
     if not hot:

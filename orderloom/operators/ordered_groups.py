@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import materialize
 from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -25,12 +26,16 @@ class OrderedGroups:
     order: Sequence[str]
     # The last key of each slice. Only these groups can go on in another slice.
     cut_keys: Sequence[Any]
+    # Whether each slice already is one partition, as the windows need it.
+    placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Self:
-        # The input partition comes last in the range, so that even identical rows can be cut apart. Range
-        # bounds are sampled anew for every action, which is why the slices are stored.
-        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(key, *order, "_origin")
+        # The input partition comes last in the range, so that even identical rows can be cut apart. They compress
+        # so well that Spark would merge their slices again if the number were left open.
+        slices = shuffle_partitions(rows.sparkSession)
+        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, key, *order, "_origin")
+        # Range bounds are sampled anew for every action, so the slices are stored.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
         ends = sliced.groupBy("_slice").agg(F.max(key)).collect()
         return cls(sliced, key, order, sorted({last_key for _, last_key in ends}))
@@ -77,5 +82,8 @@ class OrderedGroups:
 
         cut_groups = self.sliced.where(F.col(self.key).isin(self.cut_keys))
         handovers = Lookup.stored(cut_groups.groupBy(self.key, "_slice").agg(*handed))
-        annotated = lookup_join(self.sliced, handovers, [self.key, "_slice"]).withColumns(combined)
-        return replace(self, sliced=annotated.drop(*(f"_{name}" for name in combined)))
+        # Placing slices by their number avoids the collisions of a hash, which would put several in one task.
+        slices = shuffle_partitions(self.sliced.sparkSession)
+        placed = self.sliced if self.placed else self.sliced.repartitionById(slices, "_slice")
+        annotated = lookup_join(placed, handovers, [self.key, "_slice"]).withColumns(combined)
+        return replace(self, sliced=annotated.drop(*(f"_{name}" for name in combined)), placed=True)

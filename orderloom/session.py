@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # No result depends on these, so the library also runs in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,3 +23,13 @@ SETTINGS = {
 def build_session(app_name: str = "orderloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `settings` add to the defaults and override them."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark will not merge small ones.
+
+    That is the session's setting, except that a local session which leaves it open gets one per core, not 200.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))

@@ -13,6 +13,7 @@ from orderloom.functions import named
 from orderloom.sources import files
 
 PARTITION_COLUMN = "partition_label"
+_PIECES = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -120,8 +121,14 @@ class Table:
         return rows if self.partition_by is None else rows.withColumn(PARTITION_COLUMN, self.partition_by)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Label and shuffle rows so that they make few, well-sized files. A large partition is split."""
-        return rows if self.partition_by is None else self._labelled(rows).hint("rebalance", PARTITION_COLUMN)
+        """Label and shuffle rows so that they make few, well-sized files.
+
+        Each partition is salted into a few pieces, and Spark splits those further as their size requires.
+        """
+        if self.partition_by is None:
+            return rows
+        salted = self._labelled(rows).withColumn("_piece", F.spark_partition_id() % _PIECES)
+        return salted.hint("rebalance", PARTITION_COLUMN, "_piece").drop("_piece")
 
     def _save(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
         writer = rows.write.mode("overwrite").options(**files.MARK_SUCCESS)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.plans.quality.defects import VALUE_DEFECTS, defect_counts, flag_value_defects, quoted_keys
-from orderloom.streaming.job import PARTITIONS_SETTING, FeedJob
+from orderloom.session import PARTITIONS_SETTING
+from orderloom.streaming.job import FeedJob
 
 _HOURS = (
     "hour_start timestamp_ntz, row_count bigint, "

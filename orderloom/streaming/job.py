@@ -9,11 +9,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.session import PARTITIONS_SETTING, shuffle_partitions
 from orderloom.sources.change_log import ChangeLog
 from orderloom.workspace import new_folder
 
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 # Without a watermark the state only grows, so it is kept on disk, and each batch saves only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,15 +37,12 @@ class FeedJob(ABC):
         """Process what has arrived and stop, or keep running with a batch `every` interval, such as `1 minute`."""
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.target}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _settings_while_starting(self.spark, self.settings()):
+        with _STARTING, _settings_while_starting(self.spark, self.settings()):
             return writer.start()
 
     def settings(self) -> dict[str, str]:
         """Settings for this query alone. By default they only fill in what the session leaves open."""
-        defaults, context = dict(_STATE_SETTINGS), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Every partition opens and commits a state store in every batch, and Spark never merges small ones.
-            defaults[PARTITIONS_SETTING] = str(context.defaultParallelism)
+        defaults = _STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
     @abstractmethod
@@ -64,15 +60,14 @@ class FeedJob(ABC):
 @contextmanager
 def _settings_while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change the session's settings just long enough for a starting query to copy them."""
-    with _STARTING:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -35,7 +35,7 @@ class OrphanWatch(FeedJob):
         return of_orders.unionByName(of_customers, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        strangers = unknown_keys(sightings, self.known_customers, "customer_id")
+        strangers = self._strangers(sightings)
         relevant = lookup_join(sightings, strangers, ["customer_id"], "left_semi")
         arrivals = self._record_arrivals(relevant, strangers, batch_id)
         self._revise_verdicts(relevant, strangers, arrivals, batch_id)
@@ -43,6 +43,13 @@ class OrphanWatch(FeedJob):
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
+    def _strangers(self, sightings: DataFrame) -> Lookup:
+        """The customers of a batch that are not known. Unless it is huge, the known ones are only scanned."""
+        sighted, known = Lookup.measured(sightings.select("customer_id").distinct()), self.known_customers
+        if sighted.fits_broadcast:
+            known = lookup_join(known, sighted, ["customer_id"], "left_semi")
+        return unknown_keys(sighted.rows, known, "customer_id")
+
     def _record_arrivals(self, sightings: DataFrame, strangers: Lookup, batch_id: int) -> Lookup:
         """The earliest record so far of each customer that the batch concerns."""
         earliest = (

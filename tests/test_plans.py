@@ -65,6 +65,11 @@ def test_customer_values_read_each_source_once_and_only_what_they_need(large, sa
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id", plan)) == 2
 
 
+def test_running_values_need_no_shuffle_by_customer(large, sample, plan_of):
+    plan = plan_of(all_queries()["customer_running_value"](large, sample))
+    assert "Window" in plan and "hashpartitioning" not in plan
+
+
 def test_the_status_and_period_of_sales_reach_the_scan(large, sample, plan_of):
     [orders] = scans(plan_of(sales(Shop(large, sample).facts, before=date(2024, 7, 1))), "raw_orders")
     assert "LessThan(order_date,2024-07-01)" in orders and "EqualTo(status,COMPLETED)" in orders

@@ -9,12 +9,12 @@ import pytest
 from orderloom.errors import RepeatedKeyError
 from orderloom.operators.frames import literal_frame
 from orderloom.plans.shop import Shop
+from orderloom.session import PARTITIONS_SETTING
 from orderloom.sources.schemas import FEED_TABLES, ddl, feed_columns
 from orderloom.streaming import queries
 from orderloom.streaming.customer_value import LiveCustomerValue
 from orderloom.streaming.dimension import LiveDimension
 from orderloom.streaming.feeds import catch_up, read_feed
-from orderloom.streaming.job import PARTITIONS_SETTING
 from orderloom.streaming.orphans import OrphanWatch
 from orderloom.streaming.pending import PendingTimeouts
 from tests.support import assert_matches_sql, assert_same_rows, customer, numbered, order
