@@ -22,13 +22,14 @@ class LiveCustomerValue(FeedJob):
     its own, even under another customer. A batch stores only the net change of each customer that it touches.
     """
 
+    name = "live_customer_value"
     roles = ("orders",)
 
     def __init__(self, spark: SparkSession, target: str | None, rates: Lookup):
         super().__init__(spark, target)
         self.rates = rates
         schema = ddl(dict.fromkeys(["customer_id", *TOTALS], "bigint"))
-        self.totals = Ledger(spark, f"{self.target}/customer_totals", schema, ["customer_id"])
+        self.totals = Ledger(spark, f"{self.folder}/customer_totals", schema, ["customer_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         shares = _shares(convert_orders(orders.dropna(subset="order_id"), self.rates))

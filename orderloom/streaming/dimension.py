@@ -16,6 +16,7 @@ class LiveDimension(FeedJob):
     Spark's state holds the winners so far, so a batch never reads the stored dimension.
     """
 
+    name = "live_dimension"
     roles = ("customers",)
 
     def __init__(self, spark: SparkSession, target: str | None):

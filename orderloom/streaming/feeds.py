@@ -37,7 +37,7 @@ def replay(job: FeedJob, source: Source, deliveries: int = REPLAY_DELIVERIES) ->
 
     A replay that was stopped goes on with the first part that it had not delivered.
     """
-    inbox = f"{job.target}/inbox"
+    inbox = f"{job.folder}/inbox"
     parts = {role: _in_arrival_order(source.feed(role), deliveries) for role in job.roles}
     for number in range(deliveries):
         for role in job.roles:

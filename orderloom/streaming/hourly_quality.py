@@ -17,6 +17,7 @@ _HOURS = (
 class HourlyQuality(FeedJob):
     """Counts rows and defects by the hour of `changed_at`. A late row corrects the hour that it belongs to."""
 
+    name = "hourly_quality"
     roles = ("orders",)
 
     def __init__(self, spark: SparkSession, target: str | None, usable_rates: DataFrame):

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a target folder with a checkpoint, and a way to start."""
+"""What all streaming jobs share: a folder with a checkpoint, and a way to start."""
 
 import threading
 from abc import ABC, abstractmethod
@@ -24,18 +24,19 @@ _STARTING = threading.Lock()
 
 
 class FeedJob(ABC):
-    """A job that keeps tables in the folder `target` current. Its checkpoint lies there too."""
+    """A job that keeps tables current. They and its checkpoint lie in `<target>/<name>`, apart from other jobs."""
 
+    name: ClassVar[str]
     # The roles of the feeds that the job reads, in the order in which `start` takes them.
     roles: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, target: str | None):
         self.spark = spark
-        self.target = target or new_folder(spark, "stream")
+        self.folder = f"{target or new_folder(spark, 'stream')}/{self.name}"
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch `every` interval, such as `1 minute`."""
-        writer = self.writer(*feeds).option("checkpointLocation", f"{self.target}/checkpoint")
+        writer = self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _STARTING, _settings_while_starting(self.spark, self.settings()):
             return writer.start()
@@ -54,7 +55,7 @@ class FeedJob(ABC):
         """The stored table after the batches so far."""
 
     def table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.target}/{name}", schema, keys)
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys)
 
 
 @contextmanager

@@ -18,12 +18,13 @@ class OrderLog(FeedJob):
     changes seen, however long ago.
     """
 
+    name = "live_order_log"
     roles = ("orders",)
 
     def __init__(self, spark: SparkSession, target: str | None, rates: Lookup):
         super().__init__(spark, target)
         self.rates = rates
-        self.log = BatchLog(spark, f"{self.target}/order_log", f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}")
+        self.log = BatchLog(spark, f"{self.folder}/order_log", f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         changes = _first_deliveries(valid_orders(orders).drop("feed_seq"))

@@ -21,6 +21,7 @@ class OrphanWatch(FeedJob):
     and a verdict is revised whenever an earlier row turns up.
     """
 
+    name = "orphan_watch"
     roles = ("orders", "customers")
 
     def __init__(self, spark: SparkSession, target: str | None, known_customers: DataFrame):

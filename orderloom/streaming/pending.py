@@ -29,12 +29,13 @@ class PendingTimeouts(FeedJob):
     log of all settlements searched.
     """
 
+    name = "pending_timeouts"
     roles = ("orders",)
 
     def __init__(self, spark: SparkSession, target: str | None, hours: int = TIMEOUT_HOURS):
         super().__init__(spark, target)
         self.hours = hours
-        self.settlements = BatchLog(spark, f"{self.target}/settlements", _SETTLEMENTS)
+        self.settlements = BatchLog(spark, f"{self.folder}/settlements", _SETTLEMENTS)
         self.cases = self.table("pending_cases", _CASES, ["order_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:

@@ -62,7 +62,7 @@ def test_feeds_in_reverse_with_a_batch_that_runs_twice(spark, messy, target, inb
         stream(spark, messy, target, inbox)
 
     # Without its commit record, the last batch looks as if the job had stopped right after writing its tables.
-    commit_files = list(Path(target, "checkpoint", "commits").glob("*1*"))
+    commit_files = list(Path(target).glob("*/checkpoint/commits/*1*"))
     assert commit_files
     for path in commit_files:
         path.unlink()
@@ -72,7 +72,13 @@ def test_feeds_in_reverse_with_a_batch_that_runs_twice(spark, messy, target, inb
 def test_a_replay_runs_in_several_batches_and_only_once(spark, messy, target):
     queries.stream_dq_hourly(spark, messy, target)
     assert_matches_sql(queries.stream_dq_hourly(spark, messy, target), "stream_dq_hourly", messy)
-    assert len(list(Path(target, "checkpoint", "commits").glob("[0-9]*"))) == 3
+    assert len(list(Path(target).glob("*/checkpoint/commits/[0-9]*"))) == 3
+
+
+def test_two_jobs_can_share_a_target(spark, target, deliver):
+    assert deliver(LiveDimension(spark, target), customers=[(0, customer(1))]).count() == 1
+    changes = [(0, order(1, status="PENDING")), (99, order(2))]
+    assert deliver(PendingTimeouts(spark, target), orders=changes).count() == 1
 
 
 def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, messy, target, inbox):
