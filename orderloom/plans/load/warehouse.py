@@ -63,9 +63,12 @@ class Warehouse:
         return self.table(name).read() if result.loaded else self.read_fallback(name)
 
     def read(self, name: str) -> DataFrame:
-        """The rows for reporting: the last good table or, only if there is none, its CSV fallback."""
-        table = self.table(name)
-        if table.is_complete() or not files.exists(self.spark, f"{self.csv_path(name)}/{files.SUCCESS_MARKER}"):
-            return table.read()
-        log.warning("There is no complete table %s; reading %s instead", table.path, self.csv_path(name))
-        return self.read_fallback(name)
+        """The rows for reporting: the table or, only if no load ever reached it, its CSV fallback.
+
+        A half-written table is refused even if there is a CSV, which may then be from an older run.
+        """
+        table, csv_path = self.table(name), self.csv_path(name)
+        if table.is_absent() and files.exists(self.spark, f"{csv_path}/{files.SUCCESS_MARKER}"):
+            log.warning("There is no table %s; reading %s instead", table.path, csv_path)
+            return self.read_fallback(name)
+        return table.read()

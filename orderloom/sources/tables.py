@@ -32,6 +32,10 @@ class Table:
         """Whether the table exists and no write to it is unfinished."""
         return files.exists(self.spark, f"{self.path}/{files.SUCCESS_MARKER}") and self._pending() is None
 
+    def is_absent(self) -> bool:
+        """Whether there is no trace of the table, not even an unfinished write."""
+        return not files.exists(self.spark, self.path) and self._pending() is None
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. A half-written table is refused."""
         if not self.is_complete():

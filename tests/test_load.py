@@ -110,6 +110,8 @@ def test_an_unwritable_target_sends_both_tables_to_csv(spark, make_source, targe
 
 
 def test_a_torn_table_is_refused_until_the_load_runs_again(spark, make_source, target):
+    # The CSV of this refused load is stale by the time the table is torn, and must not stand in for it.
+    queries.fct_orders(spark, make_source(raw_orders=[order(8)] * 2), target)
     queries.etl_run(spark, make_source(raw_orders=[order(9, day="2020-01-01")]), target)
     Path(target, FACTS, "_SUCCESS").unlink()
     with pytest.raises(IncompleteTableError):
