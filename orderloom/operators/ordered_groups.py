@@ -24,7 +24,7 @@ class OrderedGroups:
     sliced: DataFrame
     key: str
     order: Sequence[str]
-    # The last key of each slice. Only these groups can go on in another slice.
+    # The last key of each slice, so at most one per shuffle partition. Only these groups can go on in another slice.
     cut_keys: Sequence[Any]
     # Whether each slice already is one partition, as the windows need it.
     placed: bool = False

@@ -15,7 +15,7 @@ from orderloom.functions.money import sum_cents, to_dollars
 from orderloom.operators.frames import literal_frame
 from orderloom.plans.load.orders import is_assumed, sales
 
-# All customers who have been silent for this many months or more share the last state.
+# All customers who have been silent for this many months or more share the last state, which bounds the chain.
 LAST_STATE = 12
 
 _SCHEMA = (
