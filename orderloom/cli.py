@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,11 @@ def sql(spark: SparkSession, statement: str, source: str | None = None, target:
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("orderloom", description="Order cleaning, data quality and lifetime value.")
+def build_parser(queries: Mapping[str, registry.Query] | None = None) -> argparse.ArgumentParser:
+    """A command for each of the `queries`; by default, for all jobs and reports on a shop."""
+    parser = argparse.ArgumentParser("orderloom", description="Run a job or report on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, query in (registry.all_queries() | {"sql": sql}).items():
+    for name, query in (queries or registry.all_queries() | {"sql": sql}).items():
         summary = inspect.getdoc(query).partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(query))
         command.set_defaults(query=query)
@@ -50,8 +51,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, registry.Query] | None = None) -> int:
+    options = vars(build_parser(queries).parse_args(argv))
     query, output, show = options.pop("query"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)

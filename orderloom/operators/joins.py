@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from orderloom.operators.frames import materialize_observed
 from orderloom.operators.heavy_keys import MIN_SHARE, heavy_keys
@@ -28,6 +28,8 @@ def total_bytes(rows: DataFrame) -> Column:
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") * _SLOT_BYTES + _HEADER_BYTES
     if isinstance(data_type, ArrayType | MapType):
         raise TypeError(f"Cannot measure a value of type {data_type.simpleString()}")
     if isinstance(data_type, StructType):
