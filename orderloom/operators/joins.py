@@ -111,7 +111,7 @@ def lookup_join(
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression for the number of pieces into which a key is cut; each fills at most half a task."""
     pieces = 2 * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     # At most 1 / MIN_SHARE hashes come back, however large the table or long its keys.
     hot = heavy_keys(rows, key_hash, max(1 / pieces, MIN_SHARE)).collect()
     if not hot:
