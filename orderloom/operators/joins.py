@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from orderloom.operators.frames import materialize_observed
+from orderloom.operators.frames import materialize_observed, union_all
 from orderloom.operators.heavy_keys import MIN_SHARE, heavy_keys
 from orderloom.session import shuffle_partitions
 
@@ -80,6 +80,7 @@ def lookup_join(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join on the columns `keys` of both sides; `how` is `left`, `inner`, `left_semi` or `left_anti`.
 
@@ -87,15 +88,20 @@ def lookup_join(
     joined by a shuffle in which every hot key of `rows` is salted across as many tasks as its share needs.
     The result has the columns of `rows`, then the lookup's other columns. With `null_safe`, null matches
     null. `condition` is a further test on matched pairs.
+
+    Hot keys are counted in a pass of their own. If `rows` come from earlier joins, `keys_from` names the table
+    before those, so that they do not run again for it.
     """
     broadcast = lookup.fits_broadcast
     left, right = rows, lookup.rows
-    # A stream cannot be counted ahead, so it is joined without salt.
-    if not broadcast and not rows.isStreaming:
-        salts = _salt_count(rows, keys)
+    if not broadcast:
+        # A stream cannot be counted ahead.
+        salts = F.lit(1) if rows.isStreaming else _salt_count(rows if keys_from is None else keys_from, keys)
         # The input partition, unlike a random number, is the same when a lost task runs again, and unlike a
-        # hash of the row it also spreads identical copies.
-        left = left.withColumn("_salt", F.spark_partition_id() % salts)
+        # hash of the row it also spreads identical copies. A row that can match nothing may go anywhere.
+        unmatchable = F.lit(not null_safe) & reduce(operator.or_, map(F.isnull, keys))
+        origin = F.spark_partition_id()
+        left = left.withColumn("_salt", F.when(unmatchable, origin).otherwise(origin % salts))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
 
@@ -130,6 +136,31 @@ def with_match_flag(rows: DataFrame, lookup: Lookup, name: str, *, null_safe: bo
     return flagged.withColumn(name, F.col(name).isNotNull())
 
 
+def with_match_flags(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """`with_match_flag` for several lookups by name, in which null matches null. The rows are shuffled at most once.
+
+    Lookups too large to broadcast meet only the key columns, and what they find is joined to the rows in one go.
+    """
+    large = {name: lookup for name, lookup in lookups.items() if not lookup.fits_broadcast}
+    if len(large) == 1:
+        [(name, lookup)] = large.items()
+        rows = with_match_flag(rows, lookup, name, null_safe=True)
+    elif large:
+        keys = list(dict.fromkeys(key for lookup in large.values() for key in lookup.rows.columns))
+        matches = union_all(
+            lookup_join(rows.select(keys), lookup, lookup.rows.columns, "left_semi", null_safe=True).withColumns(
+                {flag: F.lit(flag == name) for flag in large}
+            )
+            for name, lookup in large.items()
+        )
+        found = Lookup.stored(matches.groupBy(keys).agg(*(F.max(name).alias(name) for name in large)))
+        rows = lookup_join(rows, found, keys, null_safe=True).fillna(False, list(large))
+    for name, lookup in lookups.items():
+        if name not in large:
+            rows = with_match_flag(rows, lookup, name, null_safe=True)
+    return rows
+
+
 def unknown_keys(rows: DataFrame, parents: DataFrame, key: str, *, null_safe: bool = False) -> Lookup:
     """The distinct values of `key` in `rows` that no parent has. Null is one, unless it matches null."""
     used = rows.select(key).distinct()

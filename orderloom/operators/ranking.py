@@ -54,13 +54,13 @@ def with_standings(rows: DataFrame, standings: Mapping[str, Mapping[str, Column]
     `standings` maps each value column to the columns to add for it, which are expressions over its
     `value_distribution`.
     """
-    result = materialize(rows)
-    values = result.unpivot([], list(standings), "_measure", "_value")
+    result = stored = materialize(rows)
+    values = stored.unpivot([], list(standings), "_measure", "_value")
     added = [column.alias(name) for columns in standings.values() for name, column in columns.items()]
     lookup = Lookup.stored(value_distribution(values, "_value", ["_measure"]).select("_measure", "_value", *added))
     for value, columns in standings.items():
         of_value = lookup.where(F.col("_measure") == value).select(F.col("_value").alias(value), *columns)
-        result = lookup_join(result, of_value, [value])
+        result = lookup_join(result, of_value, [value], keys_from=stored)
     return result
 
 

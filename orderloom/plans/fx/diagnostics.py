@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_day, parse_time
 from orderloom.functions.money import USD, normalized_currency, sum_dollars
-from orderloom.operators.joins import Lookup, lookup_join, with_match_flag
+from orderloom.operators.joins import Lookup, lookup_join, with_match_flags
 from orderloom.plans.load.orders import dated, is_assumed, valid_orders
 from orderloom.plans.load.rates import RATE_KEY
 
@@ -24,7 +24,7 @@ def assumption_causes(facts: DataFrame, rates: Lookup) -> DataFrame:
     currencies = Lookup(rates.rows.select("currency").distinct(), rates.size_bytes)
 
     assumed = facts.where(is_assumed()).withColumn("day", parse_day("order_date"))
-    flagged = with_match_flag(with_match_flag(assumed, currencies, "ever_quoted"), days, "quoted_that_day")
+    flagged = with_match_flags(assumed, {"ever_quoted": currencies, "quoted_that_day": days})
     cause = (
         F.when(F.col("currency").isNull(), "no_currency")
         .when(~F.col("ever_quoted"), "never_quoted")

@@ -41,8 +41,12 @@ def predict_currencies(orders: DataFrame, cutoff: date) -> DataFrame:
 
     fits = sizes.select("size", code.alias("usual"), (F.col("share") * total / F.col("of_currency")).alias("fit"))
     favourites = sizes.where(F.col("place") == 1).select("size", code.alias("favourite"), "share")
-    scored = lookup_join(labelled.where(~for_training), _habits(counts), ["customer_id"])
-    scored = lookup_join(lookup_join(scored, fits, ["size", "usual"]), favourites, ["size"])
+    to_predict = labelled.where(~for_training)
+    scored = lookup_join(to_predict, _habits(counts), ["customer_id"])
+    if not sizes.fits_broadcast:
+        # Counting the hot keys of the next joins would otherwise run this one again.
+        scored = materialize(scored)
+    scored = lookup_join(lookup_join(scored, fits, ["size", "usual"]), favourites, ["size"], keys_from=scored)
     stays = F.col("usual_orders") * F.col("fit") >= (F.col("strays") + _PRIOR_STRAYS) * F.col("share")
     return scored.select(
         "order_id",

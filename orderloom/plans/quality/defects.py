@@ -9,7 +9,7 @@ from orderloom.functions.dates import parse_month, parse_time
 from orderloom.functions.money import USD, is_positive, nan_to_null, normalized_currency
 from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.frames import materialize
-from orderloom.operators.joins import Lookup, unknown_keys, with_match_flag
+from orderloom.operators.joins import Lookup, unknown_keys, with_match_flag, with_match_flags
 from orderloom.plans.load.warehouse import Warehouse
 from orderloom.plans.quality.orders import duplicate_orders
 
@@ -29,7 +29,32 @@ def quoted_keys(rates: DataFrame) -> Lookup:
 
 def flag_value_defects(orders: DataFrame, quoted: Lookup) -> DataFrame:
     """Add a boolean column for each of `VALUE_DEFECTS`, given the `quoted_keys`. Works on streams too."""
-    keyed = orders.withColumns({"_currency": normalized_currency("currency"), "_time": parse_time("order_date")})
+    return _with_value_flags(with_match_flag(_with_rate_key(orders), quoted, "_quoted"))
+
+
+def flag_defects(orders: DataFrame, customers: DataFrame, rates: DataFrame, *, reused: bool = False) -> DataFrame:
+    """Add a boolean column for each of `DEFECTS`, keeping every order exactly once.
+
+    Only the offending ids are joined back to the orders. While those are few no order row is shuffled, and beyond
+    that each is shuffled once. A result that is `reused` is then stored, so that the shuffle is not repeated.
+    """
+    lookups = side_by_side(
+        orders.sparkSession,
+        lambda: Lookup.stored(duplicate_orders(orders).select("order_id").dropna()),
+        lambda: unknown_keys(orders, customers, "customer_id"),
+        lambda: quoted_keys(rates),
+    )
+    by_flag = dict(zip(["repeated_id", "unknown_customer", "_quoted"], lookups, strict=True))
+    matched = with_match_flags(_with_rate_key(orders), by_flag)
+    flagged = _with_value_flags(matched).withColumn("missing_id", F.col("order_id").isNull())
+    return materialize(flagged) if reused and not all(lookup.fits_broadcast for lookup in lookups) else flagged
+
+
+def _with_rate_key(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({"_currency": normalized_currency("currency"), "_time": parse_time("order_date")})
+
+
+def _with_value_flags(orders: DataFrame) -> DataFrame:
     currency = F.col("_currency")
     flags = {
         "bad_date": F.col("_time").isNull(),
@@ -37,19 +62,7 @@ def flag_value_defects(orders: DataFrame, quoted: Lookup) -> DataFrame:
         "missing_currency": currency.isNull(),
         "missing_rate": currency.isNotNull() & (currency != USD) & ~F.col("_quoted"),
     }
-    return with_match_flag(keyed, quoted, "_quoted").withColumns(flags).drop("_currency", "_time", "_quoted")
-
-
-def flag_defects(orders: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add a boolean column for each of `DEFECTS`, keeping every order exactly once.
-
-    Only the offending ids are joined back to the orders, so while those are few, no order row is shuffled.
-    """
-    repeated = Lookup.stored(duplicate_orders(orders).select("order_id").dropna())
-    unknown = unknown_keys(orders, customers, "customer_id")
-    flagged = with_match_flag(orders.withColumn("missing_id", F.col("order_id").isNull()), repeated, "repeated_id")
-    flagged = with_match_flag(flagged, unknown, "unknown_customer", null_safe=True)
-    return flag_value_defects(flagged, quoted_keys(rates))
+    return orders.withColumns(flags).drop("_currency", "_time", "_quoted")
 
 
 def defect_counts(defects: Sequence[str]) -> list[Column]:
@@ -63,9 +76,7 @@ def quarantine(flagged: DataFrame, warehouse: Warehouse) -> DataFrame:
     Both tables are replaced, and together they hold exactly the input. Returns the quarantine.
     """
     reasons = F.concat_ws(",", *(F.when(F.col(name), name) for name in DEFECTS))
-    judged = materialize(
-        flagged.withColumns({"total_amount": nan_to_null("total_amount"), "reasons": reasons}).drop(*DEFECTS)
-    )
+    judged = flagged.withColumns({"total_amount": nan_to_null("total_amount"), "reasons": reasons}).drop(*DEFECTS)
     passes = F.col("reasons") == ""
     _, quarantined = side_by_side(
         warehouse.spark,

@@ -45,13 +45,20 @@ def strained(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytest.ExitCode.USAGE_ERROR)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample(samples: str) -> str:
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample(samples: str) -> str:
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,13 @@
 """Helpers for building small source folders and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.registry import sql_of
 from orderloom.sources.schemas import FEED_TABLES, ROLE_COLUMNS, feed_columns
@@ -109,3 +109,17 @@ def assert_matches_sql(result: DataFrame, name: str, source: str) -> int:
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(result, expected)
     return len(expected)
+
+
+def executed_plans(spark: SparkSession, run: Callable[[], object]) -> list[str]:
+    """The physical plans of all that `run` makes Spark execute, eager passes included, as its listeners saw them."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def latest() -> int:
+        events.waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest()
+    run()
+    executions = map(history.execution, range(before + 1, latest() + 1))
+    return [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]

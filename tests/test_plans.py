@@ -10,6 +10,7 @@ from orderloom.operators.joins import BROADCAST_LIMIT_SETTING
 from orderloom.plans.load.orders import sales
 from orderloom.plans.shop import Shop
 from orderloom.registry import all_queries
+from tests.support import executed_plans
 
 
 @pytest.fixture
@@ -95,3 +96,14 @@ def test_reports_scan_the_orders_once_in_the_jvm_and_never_in_one_task(large, sa
     plan = plan_of(all_queries()[name](large, sample))
     assert len(scans(plan, "raw_orders")) == 1
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["orders_quarantine", "dq_monthly_scorecard"])
+def test_without_any_broadcast_whole_orders_are_read_and_joined_once(large, sample, name):
+    large.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    plans = executed_plans(large, lambda: all_queries()[name](large, sample).collect())
+    [of_whole_orders] = [plan for plan in plans if "raw_orders.parquet" in plan and "total_amount" in plan]
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", of_whole_orders)) == 1
+    counting_hot_keys = [plan for plan in plans if "approx_top_k" in plan]
+    assert counting_hot_keys and not any("Join" in plan for plan in counting_hot_keys)
