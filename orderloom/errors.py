@@ -19,3 +19,11 @@ class RepeatedKeyError(OrderloomError, ValueError):
 
 class IncompleteTableError(OrderloomError, RuntimeError):
     """A stored table is absent, or the job that was writing it has not finished."""
+
+
+class UnorderedSourceError(OrderloomError, ValueError):
+    """Ties are broken by the order of a source, but it has none."""
+
+
+class NotConvergedError(OrderloomError, RuntimeError):
+    """A model had not settled when its allowed steps were used up."""

@@ -5,11 +5,16 @@ A date is *readable* if it is exactly a real day `YYYY-MM-DD`, alone (midnight)
 result depends on the session's time zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.functions import as_column
 
+# What some systems write for an unknown date. It is readable, but models take no information about time from it.
+PLACEHOLDER_DAY = date(1970, 1, 1)
+
 # Spark's cast alone would also take padded text, `2023-5-1`, `2023-05` and zone offsets.
 _READABLE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
 _DAY_LENGTH = len("YYYY-MM-DD")

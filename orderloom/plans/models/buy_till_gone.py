@@ -8,13 +8,19 @@ The model sees a customer only through their *pattern*: the months `observed` si
 `repeats` among these with a purchase, and which was the `latest`. So it is fitted on the counts of the patterns.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
 
-_MAX_STEPS = 100
-_TOLERANCE = 1e-5
+from orderloom.errors import NotConvergedError
+
+# A log likelihood, its gradient in the four parameters, and its curvature.
+EVIDENCE_SIZE = 1 + 4 + 16
+
+_TOLERANCE = 1e-3
+_NUDGE = 1e-6
 # A weak normal prior on the logarithms of the parameters keeps them finite when there are few customers.
 _PRIOR_PRECISION = 0.1
 
@@ -36,29 +42,42 @@ class BuyTillGone:
     delta: float
 
     @classmethod
-    def fit(cls, patterns: Patterns, customers: np.ndarray) -> Self:
-        """Maximize the likelihood by Newton steps, with the outer product of the scores as curvature (BHHH)."""
-
-        def per_pattern(logs: np.ndarray) -> np.ndarray:
-            return np.logaddexp.reduce(cls(*np.exp(logs))._log_chances(patterns), axis=1)
-
-        def objective(logs: np.ndarray) -> float:
-            return customers @ per_pattern(logs) - _PRIOR_PRECISION * (logs @ logs) / 2
-
-        logs, nudge = np.zeros(4), 1e-6
-        for _ in range(_MAX_STEPS):
-            here = per_pattern(logs)
-            scores = np.array([(per_pattern(logs + nudge * axis) - here) / nudge for axis in np.eye(4)])
-            curvature = (scores * customers) @ scores.T + _PRIOR_PRECISION * np.eye(4)
-            step = np.linalg.solve(curvature, scores @ customers - _PRIOR_PRECISION * logs)
-            step /= max(1.0, np.abs(step).max())
-            reached = objective(logs)
-            while np.abs(step).max() > _TOLERANCE and objective(logs + step) <= reached:
+    def fit(cls, total_evidence: Callable[[Self], np.ndarray], max_passes: int = 200) -> Self:
+        """Maximize the likelihood by quasi-Newton steps (BFGS), starting from the outer product of the scores.
+
+        `total_evidence` sums a model's `evidence` over all patterns, wherever they are kept. Raises
+        `NotConvergedError` if the parameters still move after that many calls of it.
+        """
+        logs, step, best, slope, curvature = np.zeros(4), np.zeros(4), -np.inf, None, None
+        for _ in range(max_passes):
+            trial = logs + step
+            [likelihood], gradient, outer = np.split(total_evidence(cls(*np.exp(trial).tolist())), [1, 5])
+            objective = likelihood - _PRIOR_PRECISION * (trial @ trial) / 2
+            gradient = gradient - _PRIOR_PRECISION * trial
+            if objective > best:
+                if curvature is None or (bend := slope - gradient) @ step <= 0:
+                    curvature = outer.reshape(4, 4) + _PRIOR_PRECISION * np.eye(4)
+                else:
+                    foreseen = curvature @ step
+                    curvature += np.outer(bend, bend) / (bend @ step) - np.outer(foreseen, foreseen) / (foreseen @ step)
+                logs, best, slope = trial, objective, gradient
+                step = np.linalg.solve(curvature, slope)
+                step /= max(1.0, np.abs(step).max())
+            else:
                 step /= 2
             if np.abs(step).max() <= _TOLERANCE:
-                break
-            logs += step
-        return cls(*np.exp(logs).tolist())
+                return cls(*np.exp(logs).tolist())
+        raise NotConvergedError(f"The purchase model had not settled after {max_passes} passes")
+
+    def evidence(self, patterns: Patterns, customers: np.ndarray) -> np.ndarray:
+        """What these counted patterns add to the fit: `EVIDENCE_SIZE` numbers, in the parameters' logarithms."""
+
+        def per_pattern(factors: np.ndarray) -> np.ndarray:
+            return np.logaddexp.reduce(type(self)(*factors * astuple(self))._log_chances(patterns), axis=1)
+
+        here = per_pattern(np.ones(4))
+        scores = np.array([(per_pattern(np.exp(_NUDGE * axis)) - here) / _NUDGE for axis in np.eye(4)])
+        return np.concatenate([[customers @ here], scores @ customers, ((scores * customers) @ scores.T).ravel()])
 
     def chance_active(self, patterns: Patterns) -> np.ndarray:
         """The chance that a customer is still there in the month after their observed ones."""
@@ -68,10 +87,11 @@ class BuyTillGone:
 
     def expected_purchase_months(self, patterns: Patterns, months: int, discount: float) -> np.ndarray:
         """The number of the next `months` with a purchase, each discounted to the end of the observed ones."""
-        ages = np.arange(patterns.observed.max(initial=0) + 1)[:, None] + np.arange(1, months)
+        observed, of_pattern = np.unique(patterns.observed, return_inverse=True)
+        ages = observed[:, None] + np.arange(1, months)
         remaining = discount * (1 + np.cumprod(discount * self._chance_to_stay(ages), axis=1).sum(axis=1))
         chance_to_buy = (self.alpha + patterns.repeats) / (self.alpha + self.beta + patterns.observed)
-        return self.chance_active(patterns) * chance_to_buy * remaining[patterns.observed]
+        return self.chance_active(patterns) * chance_to_buy * remaining[of_pattern]
 
     def _chance_to_stay(self, months_stayed: np.ndarray) -> np.ndarray:
         return (self.delta + months_stayed) / (self.gamma + self.delta + months_stayed)

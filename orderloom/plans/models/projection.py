@@ -2,36 +2,43 @@
 
 import logging
 import math
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_number, parse_month
+from orderloom.functions.dates import PLACEHOLDER_DAY, month_number, parse_month
 from orderloom.functions.money import sum_cents, to_dollars
-from orderloom.operators.frames import literal_frame, materialize
+from orderloom.operators.frames import materialize
 from orderloom.operators.joins import Lookup, lookup_join
 from orderloom.plans.load.orders import is_assumed, sales
-from orderloom.plans.models.buy_till_gone import BuyTillGone, Patterns
+from orderloom.plans.models import buy_till_gone
+from orderloom.plans.models.buy_till_gone import EVIDENCE_SIZE, BuyTillGone, Patterns
 from orderloom.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
 
-# The model learns from this many months. They allow fewer than 8,000 patterns, however many customers there are.
-CALIBRATION_MONTHS = 36
+# The model's code is sent along with its tasks, so the executors need not have this package.
+cloudpickle.register_pickle_by_value(buy_till_gone)
+
 # A horizon beyond which nothing of any weight is left.
 WHOLE_LIFE_MONTHS = 1200
 
 _PATTERN = ["repeats", "latest", "observed"]
+# A task works on so many combinations of a pattern and a month at a time.
+_CELLS_AT_ONCE = 1 << 20
 
 
 def project_values(dimension: DataFrame, facts: DataFrame, as_of: date, months: int, discount: float) -> DataFrame:
     """For every customer: past value, the chance of being active, and the value to expect in the next `months`.
 
-    Only sales before the month of `as_of` are used, and future months lose value by `discount` each. A sale
-    without a rate shows that its customer was active, but its amount is not trusted. Customers who bought
-    nothing in the calibration months count as inactive.
+    All sales before the month of `as_of` are used, however old, and future months lose value by `discount` each.
+    A sale without a rate shows that its customer was active, but its amount is not trusted. One on the placeholder
+    day adds to the past value, but is in no month. Customers without a purchase month count as inactive.
     """
     buyers = materialize(_buyer_summaries(facts, as_of))
     outlook = lookup_join(buyers, _pattern_outlook(buyers, months, discount), _PATTERN).select(
@@ -52,21 +59,20 @@ def project_values(dimension: DataFrame, facts: DataFrame, as_of: date, months:
 
 
 def _buyer_summaries(facts: DataFrame, as_of: date) -> DataFrame:
-    """Per buyer: all cents so far, and their pattern and monthly spend within the calibration months."""
-    age = F.col("months_ago")
+    """Per buyer: all cents so far, their pattern, and their spend in a purchase month."""
+    age, day = F.col("months_ago"), F.nullif("order_day", F.lit(PLACEHOLDER_DAY))
     monthly = (
         sales(facts, before=as_of.replace(day=1))
         .dropna(subset="customer_id")
-        .groupBy("customer_id", (month_number(F.lit(as_of)) - month_number("order_day")).alias("months_ago"))
+        .groupBy("customer_id", (month_number(F.lit(as_of)) - month_number(day)).alias("months_ago"))
         .agg(sum_cents("usd_amount", ~is_assumed()).alias("cents"))
     )
-    recent_age = F.when(age <= CALIBRATION_MONTHS, age)
-    spend = F.when((age <= CALIBRATION_MONTHS) & (F.col("cents") > 0), F.col("cents"))
+    spend = F.when(age.isNotNull() & (F.col("cents") > 0), F.col("cents"))
     return monthly.groupBy("customer_id").agg(
         F.sum("cents").alias("past_cents"),
-        (F.count(recent_age) - 1).alias("repeats"),
-        (F.max(recent_age) - F.min(recent_age)).cast("bigint").alias("latest"),
-        (F.max(recent_age) - 1).cast("bigint").alias("observed"),
+        (F.count(age) - 1).alias("repeats"),
+        (F.max(age) - F.min(age)).cast("bigint").alias("latest"),
+        (F.max(age) - 1).cast("bigint").alias("observed"),
         F.count(spend).alias("spend_months"),
         F.coalesce(F.sum(spend), F.lit(0)).alias("spend_cents"),
         F.avg(F.ln(spend)).alias("log_mean"),
@@ -75,16 +81,38 @@ def _buyer_summaries(facts: DataFrame, as_of: date) -> DataFrame:
 
 
 def _pattern_outlook(buyers: DataFrame, months: int, discount: float) -> Lookup:
-    """Fit the model to the counts of the patterns, and score each pattern once."""
-    counts = sorted(buyers.dropna(subset="observed").groupBy(*_PATTERN).count().collect())
-    *columns, customers = np.array(counts, dtype=np.int64).reshape(-1, len(_PATTERN) + 1).T
-    patterns = Patterns(*columns)
-    model = BuyTillGone.fit(patterns, customers)
-    log.info("Fitted %s to %d purchase patterns", model, len(counts))
-
-    scores = model.chance_active(patterns), model.expected_purchase_months(patterns, months, discount)
+    """Fit the model to the counts of the patterns, which stay in Spark, and score each pattern once."""
+    counts = materialize(buyers.dropna(subset="observed").groupBy(*_PATTERN).count().sortWithinPartitions("observed"))
+
+    def total_evidence(trial: BuyTillGone) -> np.ndarray:
+        parts = _map_patterns(counts, lambda *counted: {"terms": [trial.evidence(*counted)]}, "terms array<double>")
+        sums = parts.agg(*(F.expr(f"coalesce(sum(terms[{term}]), 0)") for term in range(EVIDENCE_SIZE)))
+        return np.array(sums.first())
+
+    model = BuyTillGone.fit(total_evidence)
+    log.info("Fitted %s", model)
+
+    def score(patterns: Patterns, _customers: np.ndarray) -> dict[str, np.ndarray]:
+        return vars(patterns) | {
+            "active_probability": model.chance_active(patterns),
+            "expected_purchase_months": model.expected_purchase_months(patterns, months, discount),
+        }
+
     schema = f"{ddl(dict.fromkeys(_PATTERN, 'bigint'))}, active_probability double, expected_purchase_months double"
-    return Lookup.measured(literal_frame(buyers.sparkSession, zip(*columns, *scores, strict=True), schema))
+    return Lookup.stored(_map_patterns(counts, score, schema))
+
+
+def _map_patterns(counts: DataFrame, compute: Callable[[Patterns, np.ndarray], dict], schema: str) -> DataFrame:
+    """Apply `compute` to slices of the patterns and their counts; it returns the columns of `schema`."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = _CELLS_AT_ONCE // (batch["observed"].to_numpy().max() + 1)
+            for start in range(0, len(batch), size):
+                *columns, customers = (column.to_numpy() for column in batch.slice(start, size).columns)
+                yield pa.record_batch(compute(Patterns(*columns), customers))
+
+    return counts.mapInArrow(in_slices, schema)
 
 
 def _fit_monthly_cents(buyers: DataFrame) -> Column:

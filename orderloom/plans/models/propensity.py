@@ -1,7 +1,8 @@
 """Whether each customer will buy again within a horizon, and for how much.
 
 The models learn from the most recent outcome that is known at the cutoff: they look at the customers as they were
-one horizon earlier, and at what these then did up to the cutoff.
+one horizon earlier, and at what these then did up to the cutoff. A customer's whole history counts. Purchases on the
+placeholder day are left out of their pace and silence, unless they have no others.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import NotConvergedError
+from orderloom.functions.dates import PLACEHOLDER_DAY
 from orderloom.functions.money import sum_cents, to_dollars
 from orderloom.operators.frames import materialize
 from orderloom.plans.load.orders import is_assumed, sales
@@ -19,11 +22,8 @@ from orderloom.plans.load.orders import is_assumed, sales
 # A customer's pace is their purchases over the days that these span plus this many, so that a first purchase
 # alone suggests one per quarter.
 _PRIOR_DAYS = 90
-# Older dates are placeholders, such as 1970-01-01, more often than history.
-_MAX_DAYS = 3 * 365
-# Silence for more usual gaps than this adds no further certainty.
-_MAX_MISSED = 12.0
 _RIDGE = 1e-4
+_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,8 @@ def _histories(purchases: DataFrame, cutoff: date, months: int) -> _Histories:
         F.add_months(F.lit(cutoff), -months), F.lit(cutoff), F.lit(cutoff), F.add_months(F.lit(cutoff), months)
     )
     past = day < start
+    timed = past & (day != PLACEHOLDER_DAY)
+    first, last = (F.coalesce(pick(F.when(timed, day)), F.lit(PLACEHOLDER_DAY)) for pick in (F.min, F.max))
     summaries = materialize(
         purchases.dropna(subset="customer_id")
         .select("customer_id", day, "usd_amount", F.explode(periods).alias("start", "end"))
@@ -90,8 +92,9 @@ def _histories(purchases: DataFrame, cutoff: date, months: int) -> _Histories:
             F.count_if(~past).alias("next_purchases"),
             sum_cents("usd_amount", past).alias("past_cents"),
             sum_cents("usd_amount", ~past).alias("next_cents"),
-            F.least(F.datediff(start, F.min(day)), F.lit(_MAX_DAYS)).alias("days_since_first"),
-            F.least(F.datediff(start, F.max(F.when(past, day))), F.lit(_MAX_DAYS)).alias("days_since_last"),
+            F.greatest(F.count_if(timed), F.lit(1)).alias("timed_purchases"),
+            F.datediff(start, first).alias("days_since_first"),
+            F.datediff(start, last).alias("days_since_last"),
         )
         .where(F.col("past_purchases") > 0)
     )
@@ -100,13 +103,13 @@ def _histories(purchases: DataFrame, cutoff: date, months: int) -> _Histories:
 
 def _pace() -> Column:
     """Purchases per day while the customer was seen buying."""
-    return F.col("past_purchases") / (F.col("days_since_first") - F.col("days_since_last") + _PRIOR_DAYS)
+    return F.col("timed_purchases") / (F.col("days_since_first") - F.col("days_since_last") + _PRIOR_DAYS)
 
 
 def _fit_buying_chance(training: DataFrame) -> Column:
     """Fit a logistic regression on pace and silence, and return it as an expression over a history."""
     missed = _pace() * F.col("days_since_last")
-    features = {"pace": F.ln(_pace()), "missed": F.least(missed, F.lit(_MAX_MISSED)), "log_missed": F.log1p(missed)}
+    features = {"pace": F.ln(_pace()), "root_missed": F.sqrt(missed), "log_missed": F.log1p(missed)}
     examples = training.withColumns({**features, "label": (F.col("next_purchases") > 0).cast("double")})
 
     total, bought = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -114,8 +117,12 @@ def _fit_buying_chance(training: DataFrame) -> Column:
         # With one outcome or none there is nothing to tell apart; the rule of succession gives the chance.
         return F.lit((bought + 1) / (total + 2))
 
+    # Half an example of each outcome, spread over all, keeps the weights finite when the outcomes are separable.
+    examples = examples.withColumn("label", (F.col("label") * total + 0.5) / (total + 1))
     # Reweighted least squares needs a handful of passes, where gradient methods take dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4, maxIter=_MAX_PASSES)
     model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
+    if model.summary.numIterations >= _MAX_PASSES:
+        raise NotConvergedError(f"The regression had not settled after {_MAX_PASSES} passes")
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features.values(), strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

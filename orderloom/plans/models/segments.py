@@ -5,12 +5,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import NotConvergedError
 from orderloom.operators.frames import materialize_observed
 from orderloom.plans.value.rfm import reported_measures
 
 MEASURES = ["recency_days", "frequency", "monetary_usd"]
 
 _ATTEMPTS = 8
+_MAX_PASSES = 1000
 
 Point = list[float]
 
@@ -44,11 +46,13 @@ def _fit_centres(points: DataFrame, segments: int) -> list[Point]:
     """Cluster the counted points. In the rare case that a cluster ends up empty, start over from other points."""
     vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(points)
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=segments, weightCol="count", seed=attempt, initSteps=2 + attempt, tol=0.005, maxIter=100)
-        model = k_means.fit(vectors)
+        k_means = KMeans(k=segments, weightCol="count", seed=attempt, initSteps=2 + attempt, tol=0.005)
+        model = k_means.setMaxIter(_MAX_PASSES).fit(vectors)
+        if model.summary.numIter >= _MAX_PASSES:
+            raise NotConvergedError(f"k-means had not settled after {_MAX_PASSES} passes")
         if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
             return [centre.tolist() for centre in model.clusterCenters()]
-    raise RuntimeError(f"k-means found no {segments} separate segments in {_ATTEMPTS} attempts")
+    raise NotConvergedError(f"k-means found no {segments} separate segments in {_ATTEMPTS} attempts")
 
 
 def _nearest(point: list[Column], centres: list[Point]) -> Column:

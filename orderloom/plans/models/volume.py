@@ -1,7 +1,8 @@
 """A forecast of daily order volume, against which a short or doubled load stands out.
 
 Spark counts the sales per day. The model is a classical decomposition of those counts into weekday, time of year
-and a linear trend. It sees a fixed number of days, however many orders they had.
+and a linear trend. It sees every day since the first sale but the placeholder day: one number each, however many
+orders they had.
 """
 
 from datetime import date, timedelta
@@ -10,14 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import PLACEHOLDER_DAY
 from orderloom.operators.frames import literal_frame
 from orderloom.plans.load.orders import sales
 
 _WEEK = 7
 _YEAR = 365
-_TREND_DAYS = 16 * _WEEK
-# Enough for the trend days one year back, with half a year before them for their moving average.
-_HISTORY_DAYS = 96 * _WEEK
+# A day's weight in the trend halves with every so many days of age.
+_TREND_HALF_LIFE = 12 * _WEEK
 _MAX_FORECAST_DAYS = _YEAR // 2
 # Orders of even volume that are added to each ratio, so that sparse counts do not pass for a pattern.
 _PRIOR_ORDERS = 100.0
@@ -27,44 +28,47 @@ def forecast_daily_orders(orders: DataFrame, start: date, days: int) -> DataFram
     """Forecast the sales on each of `days` days from `start`, from earlier ones only, beside the real counts."""
     if not 0 < days <= _MAX_FORECAST_DAYS:
         raise ValueError(f"days must be between 1 and {_MAX_FORECAST_DAYS}, not {days}")
-    first_day = start - timedelta(days=_HISTORY_DAYS)
-    in_range = sales(orders, since=first_day, before=start + timedelta(days=days))
-    counts = np.zeros(_HISTORY_DAYS + days)
-    for index, count in in_range.groupBy(F.datediff("order_day", F.lit(first_day))).count().collect():
-        counts[index] = count
-
-    history, actual = np.split(counts, [_HISTORY_DAYS])
+    timed = sales(orders, before=start + timedelta(days=days)).where(F.col("order_day") != PLACEHOLDER_DAY)
+    by_day = dict(timed.groupBy(F.datediff("order_day", F.lit(start))).count().collect())
+    first = min([0, *by_day])
+    history, actual = np.split(np.array([by_day.get(day, 0.0) for day in range(first, days)]), [-first])
     forecast = _extrapolate(history, days)
     rows = [(start + timedelta(days=day), int(actual[day]), float(forecast[day])) for day in range(days)]
     return literal_frame(orders.sparkSession, rows, "order_day date, actual_orders bigint, forecast_orders double")
 
 
 def _extrapolate(history: np.ndarray, days: int) -> np.ndarray:
-    if not history.any():
+    if not len(history):
         return np.zeros(days)
-    opened = int(np.flatnonzero(history)[0])
-    known = np.arange(max(opened, len(history) - _TREND_DAYS), len(history))
-    ahead = np.arange(len(history), len(history) + days)
-
-    def pattern(positions: np.ndarray) -> np.ndarray:
-        seasons = [_seasonal_index(history[opened:], position - _YEAR - opened) for position in positions]
-        return _weekday_factors(history, opened)[positions % _WEEK] * seasons
+    positions = np.arange(len(history) + days)
+    pattern = _weekday_factors(history)[positions % _WEEK] * _seasonal_indexes(history)[positions % _YEAR]
+    known, ahead = np.split(positions, [len(history)])
 
     # A slope is fitted only if it rests on at least as many days as it is carried forward.
     degree = 1 if len(known) > days else 0
-    trend = np.polyfit(known, history[known] / pattern(known), degree)
-    return np.maximum(np.polyval(trend, ahead), 0.0) * pattern(ahead)
+    weights = 0.5 ** ((len(history) - known) / _TREND_HALF_LIFE)
+    trend = np.polyfit(known - len(history), history / pattern[known], degree, w=np.sqrt(weights))
+    return np.maximum(np.polyval(trend, ahead - len(history)), 0.0) * pattern[ahead]
+
+
+def _weekday_factors(history: np.ndarray) -> np.ndarray:
+    """Each weekday's volume relative to the weeks around it."""
+    return _pooled_ratios(history, _centred_means(history, _WEEK), _WEEK)
+
+
+def _seasonal_indexes(history: np.ndarray) -> np.ndarray:
+    """For each day of the year, the volume of the week around it relative to the year around it."""
+    return _pooled_ratios(_centred_means(history, _WEEK), _centred_means(history, _YEAR), _YEAR)
 
 
-def _weekday_factors(history: np.ndarray, opened: int) -> np.ndarray:
-    """Each weekday's volume relative to the average day, over the whole weeks since the first sale."""
-    totals = history.reshape(-1, _WEEK)[-(-opened // _WEEK) :].sum(axis=0) + _PRIOR_ORDERS / _WEEK
-    return totals / totals.mean()
+def _centred_means(history: np.ndarray, span: int) -> np.ndarray:
+    """The mean of the `span` days around each day; NaN where they are not all known."""
+    unknown = np.full(span // 2, np.nan)
+    return np.convolve(np.concatenate([unknown, history, unknown]), np.full(span, 1 / span), "valid")
 
 
-def _seasonal_index(history: np.ndarray, day: int) -> float:
-    """The volume of the week around a day relative to the year around it; 1 if that year is not all known."""
-    if day < _YEAR // 2:
-        return 1.0
-    week, year = (history[day - span // 2 : day + span // 2 + 1].mean() * _WEEK for span in (_WEEK, _YEAR))
-    return (week + _PRIOR_ORDERS) / (year + _PRIOR_ORDERS)
+def _pooled_ratios(volumes: np.ndarray, baselines: np.ndarray, period: int) -> np.ndarray:
+    """For each place in a period, the volumes over their baselines in all periods that have one; else 1."""
+    known = np.flatnonzero(~np.isnan(baselines))
+    volume, baseline = (np.bincount(known % period, series[known], period) for series in (volumes, baselines))
+    return (volume + _PRIOR_ORDERS / _WEEK) / (baseline + _PRIOR_ORDERS / _WEEK)

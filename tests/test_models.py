@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from orderloom.errors import NotConvergedError
 from orderloom.operators.concurrency import side_by_side
-from orderloom.plans.models import queries
+from orderloom.plans.models import propensity, queries, segments
 from orderloom.plans.models.buy_till_gone import BuyTillGone, Patterns
 from orderloom.registry import queries_of, sql_of
 from tests.support import assert_same_rows, customer, numbered, order, sql_rows
@@ -78,7 +79,7 @@ def test_the_dropout_model_recovers_known_parameters_and_future_purchases():
     distinct, customers = np.unique(seen, axis=0, return_counts=True)
     patterns = Patterns(*distinct.T)
 
-    model = BuyTillGone.fit(patterns, customers)
+    model = BuyTillGone.fit(lambda trial: trial.evidence(patterns, customers))
     assert (model.alpha, model.beta, model.gamma, model.delta) == pytest.approx((1.5, 2.0, 0.8, 9.0), rel=0.06)
     assert customers @ model.chance_active(patterns) == pytest.approx(there[:, past].sum(), rel=0.02)
     discounted = (buys[:, past:] * 0.9 ** months[:ahead]).sum()
@@ -193,3 +194,49 @@ def test_models_give_finite_answers_on_scant_or_dirty_data(spark, strained, empt
         assert np.isfinite(numbers).all() and (numbers >= 0).all()
 
     side_by_side(spark, partial(check, spark, empty), partial(check, spark, one_order), partial(check, strained, messy))
+
+
+@pytest.fixture
+def six_years(make_source):
+    """Sources with orders from 2019 to 2024: whole, without 2019, and with one more on the placeholder day."""
+    months = [f"{year}-{month:02}-15" for year in range(2019, 2025) for month in range(1, 13)]
+    days = {1: months[:12], 2: [*months[:12], "2023-12-01", "2024-06-01"], 3: ["2023-12-01", "2024-06-01"], 4: months}
+    days |= {buyer: months[buyer : 40 + buyer : 1 + buyer % 5] for buyer in range(5, 32)}
+    orders = [order(None, buyer, day) for buyer, own in days.items() for day in own]
+    variants = orders, [row for row in orders if row[2] >= "2020"], [*orders, order(None, 2, "1970-01-01")]
+    return [make_source(raw_customers=numbered(map(customer, days)), raw_orders=rows) for rows in variants]
+
+
+def of_customer_2(spark, query, sources, column):
+    results = side_by_side(spark, *(partial(query, spark, source) for source in sources))
+    return [result.where("customer_id = 2").first()[column] for result in results], results[0]
+
+
+def test_the_projection_counts_the_oldest_months(spark, six_years):
+    values, result = of_customer_2(spark, queries.lifetime_value_projection, six_years, "remaining_value_usd")
+    whole, recent, with_placeholder = values
+    assert whole != pytest.approx(recent, rel=0.05) and whole == pytest.approx(with_placeholder)
+    counted = result.where("customer_id <= 4").select("customer_id", "purchase_months", "past_value_usd")
+    assert_same_rows(counted, [(1, 12, 120.0), (2, 14, 140.0), (3, 2, 20.0), (4, 72, 720.0)])
+
+
+def test_the_pace_spans_the_whole_history_but_not_the_placeholder_day(spark, six_years):
+    chances, _ = of_customer_2(spark, queries.churn_prediction, six_years, "churn_probability")
+    whole, recent, with_placeholder = chances
+    assert whole != pytest.approx(recent, rel=0.01) and whole == pytest.approx(with_placeholder)
+
+
+def test_the_oldest_days_move_the_forecast(spark, six_years):
+    forecasts = (table(queries.daily_orders_forecast(spark, source)) for source in six_years)
+    whole, recent, with_placeholder = (forecast.forecast_orders for forecast in forecasts)
+    assert not np.allclose(whole, recent, rtol=1e-3) and np.allclose(whole, with_placeholder)
+
+
+def test_a_fit_that_has_not_settled_raises(spark, sample, monkeypatch):
+    patterns = Patterns(*np.array([[0, 3], [0, 5], [6, 6]]))
+    with pytest.raises(NotConvergedError):
+        BuyTillGone.fit(lambda trial: trial.evidence(patterns, np.array([90, 10])), max_passes=2)
+    for module, query in ((propensity, queries.churn_prediction), (segments, queries.customer_segments)):
+        monkeypatch.setattr(module, "_MAX_PASSES", 1)
+        with pytest.raises(NotConvergedError):
+            query(spark, sample)
