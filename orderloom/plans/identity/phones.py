@@ -18,6 +18,10 @@ _COUNTRY_CODE = r"\A(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 _MIN_DIGITS, _MAX_DIGITS = 8, 15
 # Countries in which all national numbers are equally long.
 _NATIONAL_LENGTHS = {"1": 10, "7": 10}
+# Larger countries in which no trunk zero is dialled before a national number.
+_WITHOUT_TRUNK_ZERO = ("1", "7", "30", "34", "39", "45", "47", "48", "52", "65", "351", "420", "852")
+# What is dialled to leave a country, before a country code.
+_EXIT_PREFIX = r"\A(?:00|011)(?=[1-9])"
 
 _EXTENSION = r"(?i)(?<![a-z])(?:x|ext\.?|extension|#)\s*+(\d++)\z"
 # A trunk zero that is written after the country code but not dialled, as in +44 (0)20.
@@ -41,14 +45,17 @@ def international_phones(customers: DataFrame, home_code: str, home_length: int)
 
     Digits of any script are read, and an extension is split off. A number has its own country code if it
     starts with `+`, `00` or `011`, or is longer than a number of the home country, whose calling code and
-    national length are given. Any other number gets the home code, and `country_assumed` says so.
+    national length are given. Any other number gets the home code, and `country_assumed` says so. It may start with
+    a trunk zero only if the home country has one.
     """
     text, number, digits = F.col("_text"), F.col("_number"), F.col("_digits")
     whole, code, national = F.col("_whole"), F.col("_code"), F.col("_national")
 
-    is_home = ~number.rlike(r"\A\D*\+") & digits.rlike(rf"\A0?\d{{0,{home_length}}}\z")
-    with_home_code = F.concat(F.lit(home_code), F.right(digits, F.lit(home_length)))
-    with_own_code = F.regexp_replace(digits, r"\A(?:00|011)", "")
+    trunk = "" if home_code in _WITHOUT_TRUNK_ZERO else "0?"
+    has_code = number.rlike(r"\A\D*\+") | digits.rlike(_EXIT_PREFIX)
+    is_home = ~has_code & digits.rlike(rf"\A{trunk}\d{{0,{home_length}}}\z")
+    with_home_code = F.concat(F.lit(home_code), F.regexp_replace(digits, rf"\A{trunk}", ""))
+    with_own_code = F.regexp_replace(digits, _EXIT_PREFIX, "")
     parts = (
         customers.withColumn("_text", _in_ascii(stripped("phone")))
         .withColumn("_number", F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _BRACKETED_TRUNK, ""))
@@ -70,6 +77,8 @@ def international_phones(customers: DataFrame, home_code: str, home_length: int)
         .when(F.length(whole) < F.coalesce(exact_length, F.lit(_MIN_DIGITS)), "too_short")
         .when(F.length(whole) > F.coalesce(exact_length, F.lit(_MAX_DIGITS)), "too_long")
         .when(national.rlike(r"\A(\d)\1*+\z"), "filler")
+        # No area code under country code 1 starts with 0 or 1.
+        .when((code == "1") & national.rlike(r"\A[01]"), "bad_area_code")
     )
     dialable = F.col("problem").isNull()
     return parts.withColumn("problem", problem).select(

@@ -27,6 +27,10 @@ def test_country_codes_of_every_length(spark, make_source):
         "011 44 20 7946 0001": ("+442079460001", "44"),
         "+45 20 00 00 01": ("+4520000001", "45"),
         "9995550100199": ("+9995550100199", "999"),
+        "+1 (555) 123-4567": ("+15551234567", "1"),
+        "555-987-6543": ("+15559876543", "1"),
+        "(555) 333 4444": ("+15553334444", "1"),
+        "+44 20 7123 1234": ("+442071231234", "44"),
     }
     rows = normalized(spark, make_source, expected)
     assert {phone: (row.international_phone, row.country_code) for phone, row in rows.items()} == expected
@@ -50,6 +54,11 @@ def test_numbers_that_cannot_be_dialled_say_why(spark, make_source):
         "1-555-010-SHOP": "has_letters",
         "+0 555 010 0199": "bad_country_code",
         "000-000-0000": "filler",
+        "020 7946 0000": "bad_country_code",
+        "011 683 4002": "too_short",
+        "1234567890": "bad_area_code",
+        "012 345 6789": "bad_area_code",
+        "1-800-555-DINO": "has_letters",
     }
     rows = normalized(spark, make_source, expected)
     assert {phone: row.problem for phone, row in rows.items()} == expected
