@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_month
+from orderloom.operators.keys import KeyCheck
 from orderloom.plans.load.orders import FACT_COLUMNS
 from orderloom.sources import files
 from orderloom.sources.csv_files import read_csv
@@ -50,9 +51,9 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def load(self, name: str, rows: DataFrame, key: str | None = None) -> LoadResult:
+    def load(self, name: str, rows: DataFrame, key: str | KeyCheck | None = None, **aggregates: Column) -> LoadResult:
         """Replace a table if its key is unique and it can be written; otherwise save the rows as CSV."""
-        return load_table(rows, self.table(name), key or KEYS[name], self.csv_path(name))
+        return load_table(rows, self.table(name), key or KEYS[name], self.csv_path(name), **aggregates)
 
     def read_fallback(self, name: str) -> DataFrame:
         """The rows that a load of the dimension or the facts saved as CSV."""

@@ -23,7 +23,10 @@ def write_csv(rows: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read CSV files by their header. Columns that `types` does not name are text; empty fields are null."""
-    text = spark.read.options(**QUOTING).csv(path, header=True, multiLine=True)
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
+    """Read CSV files by their header. Columns that `types` does not name are text; empty fields are null.
+
+    A file whose fields may hold `line_breaks` is read by one task. Any other is split like every large file.
+    """
+    text = spark.read.options(**QUOTING).csv(path, header=True, multiLine=line_breaks)
     return text.select(*(named(name).cast(types.get(name, "string")).alias(name) for name in text.columns))

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, when every part of a folder is in place.
@@ -59,3 +60,16 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return folder
+
+
+def is_write_failure(error: Py4JJavaError) -> bool:
+    """Whether a job failed on the storage that it writes to, rather than in reading or computing its rows."""
+    cause = error.java_exception
+    while cause is not None and "FAILED_READ_FILE" not in cause.toString():
+        kind = cause.getClass()
+        while kind is not None:
+            if kind.getName() == "java.io.IOException":
+                return True
+            kind = kind.getSuperclass()
+        cause = cause.getCause()
+    return False

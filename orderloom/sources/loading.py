@@ -1,13 +1,17 @@
 """Loading a table behind a unique key, with CSV as the way out when the load cannot go ahead."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderloom.operators.keys import KeyCheck, check_key
+from orderloom.sources import files
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.tables import Table
 
@@ -16,11 +20,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Where the rows of a load went, and the `reason` if that is not their table."""
+    """Where the rows of a load went, the `reason` if that is not their table, and what was `observed` on the way."""
 
     keys: KeyCheck
     location: str
     reason: str | None = None
+    observed: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def loaded(self) -> bool:
@@ -31,29 +36,37 @@ class LoadResult:
         return "table" if self.loaded else "csv"
 
 
-def load_table(rows: DataFrame, table: Table, key: str, csv_path: str) -> LoadResult:
-    """Replace `table` by `rows`, unless a non-null `key` repeats among them.
+def load_table(rows: DataFrame, table: Table, key: str | KeyCheck, csv_path: str, **aggregates: Column) -> LoadResult:
+    """Replace `table` by `rows`, unless a non-null `key` repeats among them. Its check may be passed in its place.
 
-    The key is checked first, so a refused load leaves the table as it was. The rows of a load that is
-    refused, or whose table cannot be written, replace the CSV at `csv_path`, so the work is not lost.
+    The key is checked first, so a refused load leaves the table as it was. The rows of a load that is refused, or
+    whose table cannot be written, replace the CSV at `csv_path`, so the work is not lost. An error in computing the
+    rows is raised, and nothing is replaced. `aggregates` over the rows are computed while they are written.
     """
-    keys = check_key(rows, key)
+    keys = check_key(rows, key) if isinstance(key, str) else key
+
+    def observe_while(write: Callable[[DataFrame], None]) -> dict[str, Any]:
+        # Spark can optimize an observation of no rows away.
+        if not (aggregates and keys.row_count):
+            write(rows)
+            return {}
+        observation = Observation()
+        write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+        return observation.get
+
     if keys.repeated_keys:
-        reason = f"{keys.repeated_keys} values of {key} occur more than once"
+        reason = f"{keys.repeated_keys} keys occur more than once"
     else:
         try:
-            table.replace(rows)
-        except (Py4JJavaError, PySparkException) as error:
-            reason = f"the table could not be written: {_first_line(error)}"
+            observed = observe_while(table.replace)
+        except Py4JJavaError as error:
+            if not files.is_write_failure(error):
+                raise
+            reason = f"the table could not be written: {error.java_exception.toString().splitlines()[0]}"
         else:
             log.info("%s now holds %d rows", table.path, keys.row_count)
-            return LoadResult(keys, table.path)
+            return LoadResult(keys, table.path, observed=observed)
 
-    write_csv(rows, csv_path, mode="overwrite")
+    observed = observe_while(partial(write_csv, path=csv_path, mode="overwrite"))
     log.warning("%d rows for %s went to %s, because %s", keys.row_count, table.path, csv_path, reason)
-    return LoadResult(keys, csv_path, reason)
-
-
-def _first_line(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.partition("\n")[0]
+    return LoadResult(keys, csv_path, reason, observed)

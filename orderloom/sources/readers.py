@@ -13,6 +13,7 @@ from orderloom.sources.schemas import FEED_TABLES, SNAPSHOT_TABLES, feed_columns
 
 CATALOG_PREFIX = "catalog:"
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
+CSV_LINE_BREAKS_SETTING = "spark.orderloom.csvLineBreaks"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Source:
                 if not files.exists(self.spark, path):
                     continue
                 if file_format == "csv":
-                    return read_csv(self.spark, path, {"source_seq": "bigint"})
+                    line_breaks = self.spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false"
+                    return read_csv(self.spark, path, {"source_seq": "bigint"}, line_breaks)
                 return self.spark.read.load(path, file_format)
         raise SourceNotFoundError(f"There is no table {table} at {self.location}")
 

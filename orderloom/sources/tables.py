@@ -37,10 +37,17 @@ class Table:
         return not files.exists(self.spark, self.path) and self._pending() is None
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions. A half-written table is refused."""
-        if not self.is_complete():
+        """The stored rows, or those of some partitions. A table whose first write did not finish is refused.
+
+        While staged rows wait to be copied in, they are read from where they are.
+        """
+        pending = self._pending()
+        if pending is not None:
+            rows = self._with_staged(pending["partitions"])
+        elif self.is_complete():
+            rows = self.spark.read.parquet(self.path)
+        else:
             raise IncompleteTableError(f"{self.path} is absent or half-written; run the job that writes it")
-        rows = self.spark.read.parquet(self.path)
         if partitions is not None:
             rows = rows.where(F.col(PARTITION_COLUMN).isin(list(partitions)))
         return rows.drop(PARTITION_COLUMN)
@@ -66,29 +73,37 @@ class Table:
         return sorted(label for (label,) in rows.select(self.partition_by).distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that can be computed again without it."""
-        # Staged rows that still waited would later be copied over the new table.
-        self._publish()
-        self._save(self._grouped(rows), self.path)
+        """Replace the whole table. The old rows are not touched until the new ones are complete."""
+        if self.recover():
+            self.rewrite(rows, shuffled=True)
+        else:
+            self._save(self._grouped(rows), self.path)
 
     def rewrite(
-        self, rows: DataFrame, partitions: Sequence[str] | None = None, added: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        partitions: Sequence[str] | None = None,
+        added: DataFrame | None = None,
+        *,
+        shuffled: bool = False,
     ) -> None:
         """Replace the table, or only `partitions`, by `rows` derived from it and any `added` ones.
 
         A stop must not lose such rows. They are first staged beside the table, and a note then marks them as
         pending. Until the note is written the table is untouched; from then on the copy can be repeated.
+
+        Rows from the table already lie together by partition. If they were `shuffled` since, they are brought
+        together again, or else every task would write a file into every partition.
         """
-        # Rows from the table already lie together by partition, so only the added ones are shuffled.
         staged = self._labelled(rows)
         if added is not None:
-            columns = map(named, staged.columns)
-            staged = staged.unionByName(self._grouped(added), allowMissingColumns=True).select(*columns)
-        self._save(staged, self._staged)
+            added = added if shuffled else self._grouped(added)
+            staged = staged.unionByName(added, allowMissingColumns=True).select(*map(named, staged.columns))
+        self._save(self._grouped(staged) if shuffled else staged, self._staged)
         files.write_text(self.spark, self._note, json.dumps({"partitions": partitions}))
         self._publish()
         # The copy that this call staged has done its work and need not take up room.
-        staged.limit(0).write.parquet(self._staged, mode="overwrite")
+        self.spark.range(0).write.parquet(self._staged, mode="overwrite")
 
     @property
     def _staged(self) -> str:
@@ -107,6 +122,15 @@ class Table:
         except json.JSONDecodeError:
             return None
 
+    def _with_staged(self, partitions: Sequence[str] | None) -> DataFrame:
+        """The table as it will be once the staged rows have replaced it, or these partitions."""
+        staged = self.spark.read.parquet(self._staged)
+        folders = [] if partitions is None else files.matches(self.spark, f"{self.path}/{PARTITION_COLUMN}=*")
+        spared = [folder for folder in folders if folder.rpartition("=")[2] not in partitions]
+        if not spared:
+            return staged
+        return staged.unionByName(self.spark.read.option("basePath", self.path).parquet(*spared))
+
     def _publish(self) -> None:
         pending = self._pending()
         if pending is None:

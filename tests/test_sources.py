@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.errors import IncompleteTableError, MissingColumnsError, SourceNotFoundError
+from orderloom.errors import MissingColumnsError, SourceNotFoundError
 from orderloom.operators.frames import literal_frame, materialize
 from orderloom.sources.change_log import ChangeLog, Ledger
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.loading import load_table
-from orderloom.sources.readers import Source
+from orderloom.sources.readers import CSV_LINE_BREAKS_SETTING, Source
 from orderloom.sources.schemas import ROLE_COLUMNS, ddl
 from orderloom.sources.tables import Table
 from orderloom.workspace import CHECKPOINT_SETTING, shared_folder
@@ -60,9 +60,8 @@ def test_intermediate_rows_lie_in_the_shared_folder(spark):
     assert paths and all(urlparse(path).path.startswith(urlparse(shared_folder(spark)).path) for path in paths)
 
 
-def stand_in_session(master, settings):
-    folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+def stand_in_session(master, settings, application="first"):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, applicationId=application)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -73,9 +72,18 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
-    session = stand_in_session("local[2]", {})
-    folder = shared_folder(session)
-    assert Path(folder).is_dir() and shared_folder(session) == folder
+    first, again, other = (shared_folder(stand_in_session("local[2]", {}, name)) for name in ("a", "a", "b"))
+    assert first == again != other and Path(first).parent.is_dir()
+
+
+def test_a_csv_source_without_line_breaks_in_its_fields_is_split(spark, tmp_path):
+    lines = (f"EUR,1.5,day {number}\n" for number in range(5000))
+    (tmp_path / "raw_rates.csv").write_text("".join(["currency,rate_to_usd,date\n", *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    session.conf.set(CSV_LINE_BREAKS_SETTING, "false")
+    rates = Source(session, str(tmp_path)).snapshot("exchange_rates")
+    assert rates.distinct().count() == 5000 and rates.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_awkward_text_survives_csv(spark, target):
@@ -127,7 +135,7 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(spark, target):
 @pytest.mark.parametrize("partitions", [None, ["a"]])
 def test_a_rewrite_that_stops_while_copying_is_finished_by_the_next_writer(spark, target, monkeypatch, partitions):
     table = Table(spark, target, F.col("part"))
-    table.replace(pairs(spark, (1, "a"), (2, "a")))
+    table.replace(pairs(spark, (1, "a"), (2, "a"), (0, "b")))
     save = Table._save
 
     def lose_rows_and_stop(self, rows, path, **options):
@@ -137,11 +145,23 @@ def test_a_rewrite_that_stops_while_copying_is_finished_by_the_next_writer(spark
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_save", lose_rows_and_stop)
-        table.rewrite(table.read().withColumn("id", F.col("id") * 10), partitions)
+        table.rewrite(table.read(partitions).withColumn("id", F.col("id") * 10), partitions)
+
+    # Until then, readers get the whole new rows and never the torn ones.
+    assert not table.is_complete()
+    for rows in (table.read, table.read_for_update, lambda: spark.read.parquet(target).select("id", "part")):
+        assert_same_rows(rows(), [(10, "a"), (20, "a"), (0, "b")])
 
-    with pytest.raises(IncompleteTableError):
-        table.read()
-    assert_same_rows(table.read_for_update(), [(10, "a"), (20, "a")])
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_load_whose_rows_fail_midway_keeps_the_old_table_and_writes_no_csv(spark, target, partition_by):
+    table = Table(spark, target, partition_by and F.col(partition_by))
+    table.replace(pairs(spark, (1, "a")))
+    part = F.when(F.col("id") == 999, F.raise_error("bad row")).otherwise("b")
+    with pytest.raises(PySparkException, match="bad row"):
+        load_table(spark.range(1000).withColumn("part", part), table, "id", f"{target}.csv")
+    assert_same_rows(table.read(), [(1, "a")])
+    assert not Path(f"{target}.csv").exists()
 
 
 def test_a_change_log_upserts_deletes_and_forgets_batches_before_its_snapshot(spark, target):
