@@ -2,19 +2,43 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderloom.errors import UnorderedSourceError
 from orderloom.functions.contacts import filled_email, phone_digits
 from orderloom.functions.dates import parse_time
 from orderloom.operators.keys import latest_per_key
 
+_STRETCH_BITS = 16
+
 
 def with_source_order(records: DataFrame) -> DataFrame:
-    """Make sure of `source_seq`. A source without it is numbered in the order in which it is scanned."""
+    """Make sure of `source_seq`, which sorts as the source does.
+
+    Without that column, files count in the order of their paths and rows in their order in the file, and rows in
+    memory in their own order. Any other source has no order, and raises `UnorderedSourceError`.
+    """
     if "source_seq" in records.columns:
         return records
-    return records.withColumn("source_seq", F.monotonically_increasing_id())
+    # This number rises within a block of a file, but says nothing across blocks: Spark reads the largest first.
+    place = F.monotonically_increasing_id().alias("place")
+    if records.isLocal():
+        return records.withColumn("source_seq", place)
+    try:
+        file = records.metadataColumn("_metadata")
+    except AnalysisException as error:
+        raise UnorderedSourceError("Customer records that are not read from files need a column source_seq") from error
+    block = F.struct(file["file_path"], file["file_block_start"]).alias("block")
+    return records.withColumn("source_seq", F.struct(block, place))
+
+
+def source_stretch(records: DataFrame) -> Column:
+    """For records `with_source_order`: a value that sorts as they do, and that a bounded run of them shares."""
+    by_file = isinstance(records.schema["source_seq"].dataType, StructType)
+    return F.col("source_seq.block") if by_file else F.shiftright("source_seq", _STRETCH_BITS)
 
 
 def record_order() -> list[Column]:

@@ -6,31 +6,40 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import is_plain_day
 from orderloom.functions.text import bracketed
 from orderloom.operators.frames import sorted_evenly
-from orderloom.plans.load.customers import with_source_order
+from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.operators.keys import repeated_keys
+from orderloom.operators.ordered_groups import OrderedGroups
+from orderloom.plans.load.customers import source_stretch, with_source_order
 
 # The loosest shape of an email address, as a LIKE pattern: something, `@`, something, `.`, something.
 EMAIL_SHAPE = "%_@_%._%"
 DATE_SEPARATOR = " | "
 
-# The dates of one customer are first joined within stretches of 2**16 source positions.
-_STRETCH_BITS = 16
-
 
 def duplicate_customers(records: DataFrame) -> DataFrame:
     """The ids with several records, and all their signup dates in source order. Null ids form one group.
 
-    A large account is joined piecewise in many tasks, and only the finished pieces meet in its result row.
+    A large account is joined piecewise in many tasks, and only the finished pieces meet in its result row. For one
+    whose dates outgrow a single value, use `duplicate_customer_records`.
     """
-    pieces = (
-        with_source_order(records)
-        .groupBy("customer_id", F.shiftright("source_seq", _STRETCH_BITS).alias("stretch"))
-        .agg(F.count("*").alias("records"), _joined("signup_date", order="source_seq").alias("dates"))
-    )
-    return (
-        pieces.groupBy("customer_id")
-        .agg(F.sum("records").alias("record_count"), _joined("dates", order="stretch").alias("signup_dates"))
-        .where(F.col("record_count") > 1)
+    repeated = _of_repeated_ids(records)
+    pieces = repeated.groupBy("customer_id", "record_count", source_stretch(repeated).alias("stretch")).agg(
+        _joined("signup_date", order="source_seq").alias("dates")
     )
+    return pieces.groupBy("customer_id", "record_count").agg(_joined("dates", order="stretch").alias("signup_dates"))
+
+
+def duplicate_customer_records(records: DataFrame) -> DataFrame:
+    """One row for each record of an id with several: their `record_count`, its number in source order and its date."""
+    repeated = _of_repeated_ids(records).withColumn("account", F.concat_ws("", "customer_id"))
+    numbered = OrderedGroups.of(repeated, "account", ["source_seq"]).annotate(running_sums={"record_number": F.lit(1)})
+    return numbered.rows.select("customer_id", "record_count", "record_number", "signup_date")
+
+
+def _of_repeated_ids(records: DataFrame) -> DataFrame:
+    counts = Lookup.stored(repeated_keys(records, ["customer_id"], "record_count"))
+    dates = with_source_order(records).select("customer_id", "signup_date", "source_seq")
+    return lookup_join(dates, counts, ["customer_id"], "inner", null_safe=True)
 
 
 def _joined(text: str, order: str) -> Column:

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.concurrency import side_by_side
+from orderloom.plans.incremental.facts import latest_versions
 from orderloom.plans.load.warehouse import Warehouse
-from orderloom.plans.quality import customers, defects, feeds, orders, rates, tables
+from orderloom.plans.quality import customers, defects, drift, feeds, orders, rates, tables
 from orderloom.plans.shop import Shop
 from orderloom.sources.readers import Source
 from orderloom.sources.schemas import FEED_TABLES
@@ -33,6 +34,11 @@ def dq_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
     return customers.duplicate_customers(Shop(spark, source).raw_customers)
 
 
+def dq_duplicate_customer_records(spark: SparkSession, source: str) -> DataFrame:
+    """List every raw record of the customer ids that have several, for accounts too large to show in one row."""
+    return customers.duplicate_customer_records(Shop(spark, source).raw_customers)
+
+
 def dq_email_quality(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing, blank and malformed raw emails."""
     return customers.email_quality(Shop(spark, source).raw_customers)
@@ -136,7 +142,7 @@ def dq_profile_run(spark: SparkSession, source: str, target: str | None = None)
 
 def orders_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Test every raw order for all defects at once, and set the failing ones aside with their reasons."""
-    return defects.quarantine(_flagged_orders(Shop(spark, source)), Warehouse(spark, target))
+    return defects.quarantine(_flagged_orders(Shop(spark, source), reused=True), Warehouse(spark, target))
 
 
 def dq_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:
@@ -144,6 +150,12 @@ def dq_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return defects.monthly_scorecard(_flagged_orders(Shop(spark, source)))
 
 
+def dq_order_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how far the orders in the feed differ from the history in currency mix, status mix and amounts."""
+    shop = Shop(spark, source)
+    return drift.order_drift(shop.raw_orders, latest_versions(shop.source.feed("orders")))
+
+
 def dq_feed_delivery(spark: SparkSession, source: str) -> DataFrame:
     """Measure how often and how late each change feed delivers rows out of order."""
     return feeds.lateness({table: Source(spark, source).feed(role) for role, table in FEED_TABLES.items()})
@@ -154,5 +166,5 @@ def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     return feeds.status_transitions(Source(spark, source).feed("orders"))
 
 
-def _flagged_orders(shop: Shop) -> DataFrame:
-    return defects.flag_defects(shop.raw_orders, shop.raw_customers, shop.usable_rates)
+def _flagged_orders(shop: Shop, reused: bool = False) -> DataFrame:
+    return defects.flag_defects(shop.raw_orders, shop.raw_customers, shop.usable_rates, reused=reused)

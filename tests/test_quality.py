@@ -76,3 +76,14 @@ def test_quarantine_and_passed_rows_together_are_the_input(spark, make_source, t
     quarantined = queries.orders_quarantine(spark, source, target)
     assert_same_rows(quarantined, [(*row, reasons) for row, reasons in failing.items()])
     assert_same_rows(spark.read.parquet(f"{target}/{PASSED_TABLE}"), passing)
+
+
+def test_both_forms_of_the_duplicate_check_hold_every_record_of_a_hot_id(strained, make_source):
+    dates = [None if number % 10 == 0 else f"day {number}" for number in range(3000)]
+    hot = [(number * 100, *customer(7, signup=day)) for number, day in enumerate(dates)]
+    others = [(1, *customer(1)), (2, *customer(None, signup=None)), (3, *customer(None, signup=None))]
+    source = make_source(raw_customers=[*hot[::-1], *others])
+    listed = [(7, 3000, " | ".join(filter(None, dates))), (None, 2, None)]
+    assert_same_rows(queries.dq_duplicate_customers(strained, source), listed)
+    each = [(7, 3000, number, day) for number, day in enumerate(dates, 1)] + [(None, 2, 1, None), (None, 2, 2, None)]
+    assert_same_rows(queries.dq_duplicate_customer_records(strained, source), each)
