@@ -53,9 +53,13 @@ def to_dollars(cents: Column | str) -> Column:
 
 
 def sum_cents(dollars: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum in cents, over the rows that meet `where` if given; 0 without rows."""
+    """Aggregate: the exact sum in cents, over the rows that meet `where` if given; 0 without rows.
+
+    A sum beyond 64 bits raises in every session, where a plain one would wrap around without ANSI mode.
+    """
     cents = to_cents(dollars) if where is None else F.when(where, to_cents(dollars))
-    return F.coalesce(F.sum(cents), F.lit(0))
+    overflow = F.raise_error("Total too large to sum in cents")
+    return F.coalesce(F.try_sum(cents), F.when(F.count(cents) > 0, overflow).otherwise(0))
 
 
 def sum_dollars(dollars: Column | str, where: Column | None = None) -> Column:

@@ -20,13 +20,18 @@ from orderloom.plans.load.orders import (
 RECONCILIATION_BUCKETS = ("invalid_amount", "unknown_customer", "not_completed", "counted_assumed", "counted")
 
 
+def contact_findings() -> dict[str, Column]:
+    """Aggregates over the dimension: the customers whose email was filled in, and those without a phone."""
+    return {
+        "placeholder_emails": F.count_if(F.col("email") == PLACEHOLDER_EMAIL),
+        "missing_phones": F.count_if(F.col("phone").isNull()),
+    }
+
+
 def customer_metrics(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row that counts records, customers, removed duplicates, placeholder emails and missing phones."""
-    cleaned = dimension.agg(
-        F.count("*").alias("unique_customers"),
-        F.count_if(F.col("email") == PLACEHOLDER_EMAIL).alias("placeholder_emails"),
-        F.count_if(F.col("phone").isNull()).alias("missing_phones"),
-    )
+    findings = (count.alias(name) for name, count in contact_findings().items())
+    cleaned = dimension.agg(F.count("*").alias("unique_customers"), *findings)
     counts = records.agg(F.count("*").alias("raw_rows")).unionByName(cleaned, allowMissingColumns=True)
     return counts.agg(*(F.sum(name).alias(name) for name in counts.columns)).select(
         "raw_rows",
@@ -67,28 +72,20 @@ def orphaned_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orphans(ids, customers, "customer_id", null_safe=True)
 
 
-def fact_metrics(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row for the run log, from a single pass over the facts.
+def conversion_findings() -> dict[str, Column]:
+    """Aggregates over facts: their number by rate source, and the number and one id of those without a rate."""
+    counts = {source: F.count_if(F.col("fx_rate_source") == source) for source in (NATIVE_USD, EXACT, ASSUMED_USD)}
+    example = F.min(F.when(_lacks_rate(), F.col("order_id")))
+    return counts | {"without_rate": F.count_if(_lacks_rate()), "without_rate_example": example}
 
-    Counts the facts by rate source, those without a rate and the orphans, and gives the id of one example of
-    the last two. `facts_without_rate` and `orphaned_orders` give the full lists.
-    """
-    counts = {source: F.col("fx_rate_source") == source for source in (NATIVE_USD, EXACT, ASSUMED_USD)}
-    counts["without_rate"] = _lacks_rate()
-    per_customer = facts.groupBy("customer_id").agg(
-        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        F.min(F.when(_lacks_rate(), F.col("order_id"))).alias("without_rate_example"),
-        F.count("*").alias("orders"),
-        F.min("order_id").alias("example"),
-    )
-    known = dimension.select(F.col("customer_id").alias("known_id"), F.lit(True).alias("known"))
-    orphan = F.col("known").isNull()
-    return per_customer.join(known, F.col("customer_id").eqNullSafe(F.col("known_id")), "left").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-        F.min("without_rate_example").alias("without_rate_example"),
-        F.coalesce(F.sum(F.when(orphan, F.col("orders"))), F.lit(0)).alias("orphans"),
-        F.min(F.when(orphan, F.col("example"))).alias("orphan_example"),
-    )
+
+def count_orphans(orders: DataFrame, customers: DataFrame) -> tuple[int, int | None]:
+    """The number of `orphaned_orders` and the id of one, from a single pass that shuffles no order."""
+    by_customer = valid_orders(orders).groupBy("customer_id")
+    per_customer = by_customer.agg(F.count("*").alias("n"), F.min("order_id").alias("id"))
+    known = customers.select(F.col("customer_id").alias("known_id")).distinct()
+    unknown = per_customer.join(known, F.col("customer_id").eqNullSafe(F.col("known_id")), "left_anti")
+    return tuple(unknown.agg(F.coalesce(F.sum("n"), F.lit(0)), F.min("id")).first())
 
 
 def reconcile(orders: DataFrame, customers: DataFrame, rates: Lookup) -> DataFrame:

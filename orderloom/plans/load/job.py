@@ -1,14 +1,18 @@
 """The full load, from the three raw tables to the dimension and the facts."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from orderloom.operators.concurrency import side_by_side
+from orderloom.operators.keys import KeyCheck, check_key
 from orderloom.plans.load import audits
-from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
+from orderloom.plans.load.orders import ASSUMED_USD, EXACT, NATIVE_USD
+from orderloom.plans.load.run_log import RunLog
+from orderloom.plans.load.warehouse import DIMENSION, FACTS, KEYS, Warehouse
 from orderloom.plans.shop import Shop
 from orderloom.sources.loading import LoadResult
 
@@ -16,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def load_steps(shop: Shop, warehouse: Warehouse) -> dict[str, Callable[[], LoadResult]]:
-    """The loads of the dimension and of the facts, by table name, ready to run.
+    """The bare loads of the dimension and of the facts, by table name, ready to run.
 
     Preparing them opens all sources and checks their columns and the rate keys, so bad input stops a run before
     anything is written. Each replaces its table whole from the sources alone, so a run that stopped at any point
@@ -26,33 +30,67 @@ def load_steps(shop: Shop, warehouse: Warehouse) -> dict[str, Callable[[], LoadR
     return {name: partial(warehouse.load, name, rows) for name, rows in plans.items()}
 
 
-def run_load(shop: Shop, warehouse: Warehouse) -> dict[str, LoadResult]:
-    """Load the dimension and then the facts, and log what cleaning changed and which orders need attention."""
-    results = {name: load() for name, load in load_steps(shop, warehouse).items()}
-    dimension, facts = (warehouse.read_written(name, result) for name, result in results.items())
-    _log_findings(shop, dimension, facts)
-    return results
+def run_load(shop: Shop, warehouse: Warehouse, run: RunLog | None = None) -> dict[str, LoadResult]:
+    """Load both tables step by step, and log what cleaning changed and which orders need attention.
 
+    Nothing is written until every source and key is checked. Those checks read only the ids, and all other
+    findings are counted while the tables are written.
+    """
+    run, spark = run or RunLog(), warehouse.spark
+
+    def extract(step: str, read: Callable[[], DataFrame]) -> int:
+        with run.step(step) as record:
+            record.row_count = read().count()
+        return record.row_count
+
+    def transform(step: str, name: str, build: Callable[[], DataFrame]) -> KeyCheck:
+        with run.step(step) as record:
+            keys = check_key(build(), KEYS[name])
+            record.row_count = keys.row_count
+        return keys
+
+    def load(step: str, name: str, rows: DataFrame, keys: KeyCheck, findings: dict[str, Column]) -> LoadResult:
+        with run.step(step) as record:
+            result = warehouse.load(name, rows, keys, **findings)
+            record.outcome = "ok" if result.loaded else result.written_to
+            record.row_count, record.message = keys.row_count, result.reason
+        return result
 
-def _log_findings(shop: Shop, dimension: DataFrame, facts: DataFrame) -> None:
-    customers, orders, found = side_by_side(
-        facts.sparkSession,
-        audits.customer_metrics(shop.raw_customers, dimension).first,
-        audits.order_metrics(shop.raw_orders).first,
-        audits.fact_metrics(facts, dimension).first,
+    records = extract("extract_customers", lambda: shop.raw_customers)
+    orders = extract("extract_orders", lambda: shop.raw_orders)
+    extract("extract_rates", lambda: shop.raw_rates)
+    customer_keys = transform("transform_customers", DIMENSION, lambda: shop.dimension)
+    order_keys = transform("transform_orders", FACTS, lambda: shop.facts)
+    with run.step("check_orphan_orders") as record:
+        record.row_count = _report_orphans(shop)
+    dimension, facts = side_by_side(
+        spark,
+        lambda: load("load_customers", DIMENSION, shop.dimension, customer_keys, audits.contact_findings()),
+        lambda: load("load_orders", FACTS, shop.facts, order_keys, audits.conversion_findings()),
     )
-    log.info("Customer cleaning: %s", customers.asDict())
-    log.info("Order cleaning: %s", orders.asDict())
-    log.info("Rates: %d native, %d exact, %d assumed", found.native_usd, found.exact, found.assumed_usd)
-    if found.without_rate:
+
+    log.info("Customer cleaning: %s", {"duplicates_removed": records - customer_keys.row_count, **dimension.observed})
+    log.info("Order cleaning: %s", {"removed_orders": orders - order_keys.row_count})
+    _report_conversion(Counter(facts.observed))
+    return {DIMENSION: dimension, FACTS: facts}
+
+
+def _report_orphans(shop: Shop) -> int:
+    orphans, example = audits.count_orphans(shop.raw_orders, shop.raw_customers)
+    if orphans:
         log.warning(
-            "Foreign orders counted as dollars for lack of a rate: %d, such as order %s; see assumed_fx_orders",
-            found.without_rate,
-            found.without_rate_example,
+            "Orphan orders, which stay in the facts but miss the value report: %d, such as order %s; see orphan_orders",
+            orphans,
+            example,
         )
-    if found.orphans:
+    return orphans
+
+
+def _report_conversion(found: Counter) -> None:
+    log.info("Rates: %d native, %d exact, %d assumed", found[NATIVE_USD], found[EXACT], found[ASSUMED_USD])
+    if found["without_rate"]:
         log.warning(
-            "Orphan orders, which stay in the facts but miss the value report: %d, such as order %s; see orphan_orders",
-            found.orphans,
-            found.orphan_example,
+            "Foreign orders counted as dollars for lack of a rate: %d, such as order %s; see assumed_fx_orders",
+            found["without_rate"],
+            found["without_rate_example"],
         )

@@ -17,6 +17,7 @@ from orderloom.plans.load.customers import newest_records
 from orderloom.plans.load.job import run_load
 from orderloom.plans.load.orders import convert_orders, valid_orders
 from orderloom.plans.load.rates import prepare_rates, repeated_rate_keys
+from orderloom.plans.load.run_log import recorded_run
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
 from orderloom.plans.shop import Shop
 from orderloom.sources.readers import Source
@@ -25,24 +26,35 @@ from orderloom.workspace import scratch_path
 log = logging.getLogger(__name__)
 
 
-def etl_run(spark: SparkSession, source: str, target: str | None = None, fallback: str | None = None) -> DataFrame:
+def etl_run(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    fallback: str | None = None,
+    run_log: str | None = None,
+    run_name: str | None = None,
+) -> DataFrame:
     """Run the whole load: check and clean three sources, then replace the dimension and the facts.
 
-    Returns each table's number of rows and whether they went to the table or to CSV in `fallback`.
+    Returns each table's number of rows and whether they went to the table or to CSV in `fallback`. If `run_log`
+    names a folder, the outcome of every step is added to the table there, also when the run fails.
     """
-    results = run_load(Shop(spark, source), Warehouse(spark, target, fallback))
+    with recorded_run(spark, run_log, run_name) as run:
+        results = run_load(Shop(spark, source), Warehouse(spark, target, fallback), run)
     summary = [(name, result.keys.row_count, result.written_to) for name, result in results.items()]
     return literal_frame(spark, summary, "table_name string, row_count bigint, written_to string")
 
 
-def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_customers(
+    spark: SparkSession, source: str, target: str | None = None, fallback: str | None = None
+) -> DataFrame:
     """Load the customer dimension: the newest record per customer, with phone and email standardized."""
-    return _load(Warehouse(spark, target), DIMENSION, Shop(spark, source).dimension)
+    return _load(Warehouse(spark, target, fallback), DIMENSION, Shop(spark, source).dimension)
 
 
-def fct_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fct_orders(spark: SparkSession, source: str, target: str | None = None, fallback: str | None = None) -> DataFrame:
     """Load the order facts: valid orders in US dollars, with the origin of each rate."""
-    return _load(Warehouse(spark, target), FACTS, Shop(spark, source).facts)
+    return _load(Warehouse(spark, target, fallback), FACTS, Shop(spark, source).facts)
 
 
 def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

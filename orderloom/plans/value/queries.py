@@ -9,7 +9,7 @@ from orderloom.operators.ranking import with_ranks
 from orderloom.plans.load.job import load_steps
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
 from orderloom.plans.shop import Shop
-from orderloom.plans.value import activity, cohorts, lifetime, revenue, rfm
+from orderloom.plans.value import activity, cohorts, lifetime, repeat_purchases, revenue, rfm
 
 
 def stored_clv_report(spark: SparkSession, target: str, fallback: str | None = None) -> DataFrame:
@@ -18,11 +18,14 @@ def stored_clv_report(spark: SparkSession, target: str, fallback: str | None = N
     return lifetime.value_report(warehouse.read(DIMENSION), warehouse.read(FACTS))
 
 
-def clv_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the tables, then report each customer's lifetime value, cohort, rank and the part without a rate."""
-    warehouse = Warehouse(spark, target)
-    side_by_side(spark, *load_steps(Shop(spark, source), warehouse).values())
-    return stored_clv_report(spark, warehouse.location)
+def clv_report(spark: SparkSession, source: str, target: str | None = None, fallback: str | None = None) -> DataFrame:
+    """Load the tables, then report each customer's lifetime value, cohort, rank and the part without a rate.
+
+    The report is on the rows of this load, even where they went to CSV and the table still holds older ones.
+    """
+    warehouse = Warehouse(spark, target, fallback)
+    loads = load_steps(Shop(spark, source), warehouse)
+    return lifetime.value_report(*map(warehouse.read_written, loads, side_by_side(spark, *loads.values())))
 
 
 def customer_order_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -81,3 +84,8 @@ def customer_running_value(spark: SparkSession, source: str) -> DataFrame:
 def monthly_customer_flows(spark: SparkSession, source: str) -> DataFrame:
     """Split each month's buyers into new, retained and returning, and count those who lapsed."""
     return activity.monthly_flows(Shop(spark, source).raw_orders)
+
+
+def repeat_purchase_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Show how long first-time buyers take to buy again, allowing for those who have not had the time yet."""
+    return repeat_purchases.waiting_curves(Shop(spark, source).raw_orders)

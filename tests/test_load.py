@@ -6,16 +6,19 @@ import math
 import re
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.errors import IncompleteTableError, RepeatedKeyError, SourceNotFoundError
+from orderloom.errors import IncompleteTableError, RepeatedKeyError, SourceNotFoundError, UnorderedSourceError
 from orderloom.operators.frames import literal_frame
 from orderloom.plans.load import queries
 from orderloom.plans.load.csv_ingest import ACCEPTED_TABLE, HEADER, REJECTED_TABLE
 from orderloom.plans.load.customers import build_dimension
 from orderloom.plans.load.orders import build_facts
 from orderloom.plans.load.warehouse import FACTS, Warehouse
+from orderloom.plans.quality.queries import dq_duplicate_customers
 from orderloom.plans.shop import Shop
 from orderloom.plans.value.queries import clv_report, stored_clv_report
 from orderloom.sources.schemas import ROLE_COLUMNS, ddl
@@ -48,6 +51,26 @@ def test_without_a_source_position_the_last_row_read_wins_a_tie(spark):
     assert [row.full_name for row in build_dimension(records).collect()] == ["19"]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+@pytest.mark.parametrize("sizes", [(3, 3000), (3000, 3)])
+def test_without_a_source_position_the_last_file_wins_a_tie_whichever_is_largest(spark, tmp_path, file_format, sizes):
+    folder = tmp_path / f"raw_customers.{file_format}"
+    folder.mkdir()
+    for part, size in enumerate(sizes):
+        records = [customer(name=f"{part}-{row}", signup=f"day {part}-{row}") for row in range(size)]
+        frame = pd.DataFrame(records, columns=list(ROLE_COLUMNS["customers"])).fillna("x")
+        getattr(frame, f"to_{file_format}")(folder / f"part-{part}.{file_format}", index=False)
+    assert queries.latest_customer(spark, str(tmp_path)).first().full_name == f"1-{sizes[1] - 1}"
+    in_order = " | ".join(f"day {part}-{row}" for part, size in enumerate(sizes) for row in range(size))
+    assert dq_duplicate_customers(spark, str(tmp_path)).first().signup_dates == in_order
+
+
+def test_a_source_without_any_order_is_refused(spark):
+    records = literal_frame(spark, [customer()], ddl(ROLE_COLUMNS["customers"])).distinct()
+    with pytest.raises(UnorderedSourceError):
+        build_dimension(records)
+
+
 def test_each_order_records_how_its_rate_was_chosen(spark, make_source):
     cases = [
         (order(amount=200.0, currency=" eur"), ("EUR", 1.1, 220.0, "exact")),
@@ -101,6 +124,34 @@ def test_repeated_order_ids_go_to_csv_and_reports_keep_the_good_table(spark, mak
     assert stored_clv_report(spark, target, f"{target}-csv").first().lifetime_value_usd == 10.0
 
 
+def test_the_report_of_a_load_is_on_its_own_rows_even_if_the_table_refused_them(spark, make_source, target, tmp_path):
+    records = numbered([customer()])
+    clv_report(spark, make_source(raw_customers=records, raw_orders=[order()]), target)
+    repeated = make_source(raw_customers=records, raw_orders=[order(2, amount=70.0)] * 2)
+    assert rows_of(clv_report(spark, repeated, target, f"{tmp_path}/csv")) == [(1, "Ann", 2, 140.0, "2024-01", 0.0, 1)]
+    assert Path(tmp_path, "csv", "clean_orders.csv").is_dir()
+
+
+def test_every_step_of_every_run_is_stored_and_a_failure_is_named(spark, make_source, target, tmp_path, caplog):
+    tables = {"raw_customers": numbered([customer()] * 2), "raw_orders": [order(1), order(1, 9), order(2, amount=0.0)]}
+    folder = f"{tmp_path}/log"
+    queries.etl_run(spark, make_source(**tables, raw_rates=[EURO_RATE]), target, run_log=folder, run_name="first")
+    with pytest.raises(RepeatedKeyError):
+        queries.etl_run(spark, make_source(**tables, raw_rates=[EURO_RATE] * 2), target, f"{tmp_path}/csv", folder)
+
+    steps = spark.read.parquet(folder).orderBy("started_at", "position").collect()
+    assert [step.outcome for step in steps] == ["ok"] * 7 + ["csv"] + ["ok"] * 4 + ["failed"] + ["skipped"] * 3
+    assert [step.row_count for step in steps] == [2, 3, 1, 1, 2, 1, 1, 2] + [2, 3, 2, 1] + [None] * 4
+    assert "more than once" in steps[7].message and "EUR at 2024-05-01" in steps[12].message
+    assert "transform_orders failed" in caplog.text and not Path(tmp_path, "csv").exists()
+
+
+def test_a_total_beyond_64_bits_raises_without_ansi_mode_too(strained, make_source):
+    source = make_source(raw_customers=numbered([customer()]), raw_orders=[order(n, amount=9e16) for n in (1, 2)])
+    with pytest.raises(PySparkException, match="too large"):
+        clv_report(strained, source).collect()
+
+
 def test_an_unwritable_target_sends_both_tables_to_csv(spark, make_source, target):
     Path(target).write_text("a file where the folder should be")
     summary = queries.etl_run(spark, make_source(raw_customers=numbered([customer()]), raw_orders=[order()]), target)
