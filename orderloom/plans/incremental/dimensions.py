@@ -1,4 +1,8 @@
-"""Merges into the tables that hold one current row per key: the customer dimension and the rates."""
+"""Merges into the tables that hold one current row per key: the customer dimension and the rates.
+
+A row that came from a feed keeps its `changed_at` and `feed_seq` in the table, so an older version changes
+nothing, however many deliveries later it arrives.
+"""
 
 from collections.abc import Sequence
 
@@ -23,7 +27,7 @@ def merge_customers(dimension: Table, feed: DataFrame) -> DataFrame:
     stored = dimension.read_for_update().drop("change")
     merged = _merged(stored, clean_contacts(feed), ["customer_id"], [parse_time("signup_date")])
     dimension.rewrite(merged.drop("_previous"))
-    return dimension.read()
+    return dimension.read().drop(*FEED_ORDER)
 
 
 def merge_rates(rates: Table, feed: DataFrame) -> Lookup:
@@ -31,28 +35,32 @@ def merge_rates(rates: Table, feed: DataFrame) -> Lookup:
 
     In the table, `previous_rate` and `change` say what this merge did. Returns its rates with their keys checked.
     """
-    stored = checked_rates(rates.read_for_update().select(*RATE_KEY, "rate_to_usd")).rows
+    stored = rates.read_for_update().drop("previous_rate", "change")
+    checked_rates(stored)
     merged = _merged(stored, prepare_rates(feed, keep=FEED_ORDER), RATE_KEY)
-    rates.rewrite(merged.select(*stored.columns, F.col("_previous.rate_to_usd").alias("previous_rate"), "change"))
+    previous = F.col("_previous.rate_to_usd").alias("previous_rate")
+    rates.rewrite(merged.select(*RATE_KEY, "rate_to_usd", previous, "change", *FEED_ORDER))
     return checked_rates(rates.read())
 
 
 def _merged(stored: DataFrame, feed: DataFrame, keys: Sequence[str], precedence: Sequence[Column] = ()) -> DataFrame:
     """Each key's last record by `precedence` and then feed order, with the `_previous` one and the `change`.
 
-    Stored rows have no place in the feed order and so lose every tie. One aggregate does the work of choosing
-    the latest feed record and of an outer join. It keeps the keys unique and reduces a hot one before the shuffle.
+    Rows from a full load have no place in the feed order and so lose every tie. One aggregate does the work of
+    choosing the latest record and of an outer join. It keeps the keys unique and reduces a hot one before the shuffle.
     """
-    record = F.struct(*(named(name) for name in stored.columns if name not in keys))
-    current, previous = F.col("_current"), F.col("_previous")
+    columns = stored.drop(*FEED_ORDER).columns
+    record = F.struct(*(named(name) for name in columns if name not in keys)).alias("record")
+    current, previous = F.col("_current.record"), F.col("_previous")
     versions = (
-        stored.unionByName(feed, allowMissingColumns=True)
+        stored.withColumn("_stored", F.lit(True))
+        .unionByName(feed, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            F.max_by(record, F.struct(*precedence, *FEED_ORDER)).alias("_current"),
-            F.any_value(F.when(F.col("feed_seq").isNull(), record), ignoreNulls=True).alias("_previous"),
+            F.max_by(F.struct(record, *FEED_ORDER), F.struct(*precedence, *FEED_ORDER)).alias("_current"),
+            F.any_value(F.when(F.col("_stored"), record), ignoreNulls=True).alias("_previous"),
         )
     )
     change = F.when(previous.isNull(), "inserted").when(previous == current, "unchanged").otherwise("updated")
-    columns = (name if name in keys else current[name].alias(name) for name in stored.columns)
-    return versions.select(*columns, previous, change.alias("change"))
+    values = (name if name in keys else current[name].alias(name) for name in columns)
+    return versions.select(*values, previous, change.alias("change"), *(f"_current.{name}" for name in FEED_ORDER))

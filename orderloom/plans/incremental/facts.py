@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import materialize_observed
+from orderloom.operators.frames import materialize_observed, union_all
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.load.orders import build_facts, convert_orders
 from orderloom.sources.schemas import FEED_ORDER
 from orderloom.sources.tables import Table
 
+_VERSION = ["order_id", *FEED_ORDER]
+
 
 def from_snapshot(facts: DataFrame) -> DataFrame:
     """Mark facts as coming from a full load, not from the feed."""
@@ -21,28 +23,48 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed.dropna(subset="order_id"), ["order_id"], FEED_ORDER)
 
 
-def merge_orders(facts: Table, feed: DataFrame, rates: Lookup) -> DataFrame:
-    """Replace the stored facts of each order in the feed by its latest version, and return the whole table.
+def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: bool = False) -> DataFrame:
+    """Replace the stored facts of each order by its latest version in the feed, and return the whole table.
+
+    A version counts only if it is later than the last one applied to its order, so a late or repeated one neither
+    overwrites nor revives anything. One without a valid amount voids the order. With `reconvert`, the other facts
+    are brought to these rates too.
 
-    A latest version without a valid amount voids the order. `origin` tells merged facts from loaded ones; the
-    first merge into a table without that column writes all months, to add it.
+    `origin` tells merged facts from loaded ones; the first merge into a table without that column writes all
+    months, to add it.
     """
     stored = facts.read_for_update()
-    versions = latest_versions(feed).drop(*FEED_ORDER)
-    versions, observed = materialize_observed(versions, size=total_bytes(versions.select("order_id")))
-    changed_ids = Lookup(versions.select("order_id"), observed["size"])
-    added = build_facts(versions, rates).withColumn("origin", F.lit("feed"))
+    # Readers pass over this subfolder, and a full load replaces it along with the facts.
+    applied = Table(facts.spark, f"{facts.path}/_applied_versions")
+    earlier = applied.read() if applied.recover() else feed.select(_VERSION).limit(0)
+    versions, changed_ids = _newer_versions(feed, earlier)
+    added = build_facts(versions.drop(*FEED_ORDER), rates).withColumn("origin", F.lit("feed"))
 
     if "origin" in stored.columns:
-        replaced = lookup_join(stored, changed_ids, ["order_id"], "left_semi")
-        months = facts.partitions_of(replaced.unionByName(added, allowMissingColumns=True))
+        touched = [added, lookup_join(stored, changed_ids, ["order_id"], "left_semi")]
+        touched += [_converted_otherwise(stored, rates)] if reconvert else []
+        months = facts.partitions_of(union_all(rows.select("order_date") for rows in touched))
         affected = facts.read(months)
     else:
         months, affected = None, from_snapshot(stored)
-    facts.rewrite(lookup_join(affected, changed_ids, ["order_id"], "left_anti"), months, added)
+    if months != []:
+        kept = convert_orders(affected, rates) if reconvert else affected
+        kept = lookup_join(kept, changed_ids, ["order_id"], "left_anti", keys_from=affected)
+        facts.rewrite(kept, months, added, shuffled=not (changed_ids.fits_broadcast and rates.fits_broadcast))
+    # After a stop at this point, the next run applies the same versions again, to the same effect.
+    if changed_ids.size_bytes:
+        applied.replace(latest_per_key(earlier.unionByName(versions.select(_VERSION)), ["order_id"], FEED_ORDER))
     return facts.read()
 
 
+def _newer_versions(feed: DataFrame, applied: DataFrame) -> tuple[DataFrame, Lookup]:
+    """Each order's last version in the feed if that is later than the `applied` one, and the ids of these orders."""
+    together = feed.dropna(subset="order_id").unionByName(applied.withColumn("_applied", F.lit(True)), True)
+    newer = latest_per_key(together, ["order_id"], [*FEED_ORDER, "_applied"]).where(F.isnull("_applied"))
+    newer, observed = materialize_observed(newer.drop("_applied"), size=total_bytes(newer.select("order_id")))
+    return newer, Lookup(newer.select("order_id"), observed["size"])
+
+
 def set_aside_keyless(quarantine: Table, feed: DataFrame) -> None:
     """Add the feed rows without an order id to the quarantine, unless they are there already."""
     keyless = feed.where(F.col("order_id").isNull())
@@ -58,15 +80,8 @@ def restate(facts: Table, rates: Lookup, changes: Table) -> DataFrame:
 
     The list goes to `changes` before any fact is updated, so a stop cannot leave a change unrecorded.
     """
-    stored = facts.read_for_update()
-    old = F.struct("exchange_rate", "usd_amount", "fx_rate_source")
-    differs = (F.col("exchange_rate") != F.col("old.exchange_rate")) | (
-        F.col("fx_rate_source") != F.col("old.fx_rate_source")
-    )
     changes.replace(
-        convert_orders(stored.withColumn("old", old), rates)
-        .where(differs)
-        .select(
+        _converted_otherwise(facts.read_for_update(), rates).select(
             "order_id",
             "order_date",
             "currency",
@@ -78,5 +93,12 @@ def restate(facts: Table, rates: Lookup, changes: Table) -> DataFrame:
     )
     changed = changes.read()
     if months := facts.partitions_of(changed):
-        facts.rewrite(convert_orders(facts.read(months), rates), months)
+        facts.rewrite(convert_orders(facts.read(months), rates), months, shuffled=not rates.fits_broadcast)
     return changed
+
+
+def _converted_otherwise(facts: DataFrame, rates: Lookup) -> DataFrame:
+    """The facts to which these rates give another rate or rate source, with their `old` conversion."""
+    old = F.struct("exchange_rate", "usd_amount", "fx_rate_source")
+    converted = convert_orders(facts.withColumn("old", old), rates)
+    return converted.where(F.struct("exchange_rate", "fx_rate_source") != F.col("old").dropFields("usd_amount"))

@@ -4,22 +4,28 @@ Each job merges a feed into the table at `target`. A table that is not there yet
 sources. Feeds and rate keys are checked before anything is written.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.concurrency import side_by_side
 from orderloom.operators.joins import Lookup
+from orderloom.plans.incremental import ledger
 from orderloom.plans.incremental.dimensions import merge_customers, merge_rates
 from orderloom.plans.incremental.facts import from_snapshot, merge_orders, restate, set_aside_keyless
-from orderloom.plans.incremental.report import refresh_report
+from orderloom.plans.incremental.report import control_totals, refresh_report
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
 from orderloom.plans.shop import Shop
 from orderloom.plans.value.lifetime import ranked_values
 from orderloom.sources import files
+from orderloom.sources.readers import Source
+from orderloom.sources.schemas import FEED_ORDER, FEED_TABLES
 from orderloom.sources.tables import Table
 
 RATES = "exchange_rates"
 REPORT = "clv_report"
 FEED_QUARANTINE = "order_feed_quarantine"
+LEDGER = "revenue_ledger"
 RESTATEMENTS = "fx_restatements"
 
 
@@ -39,7 +45,7 @@ def rates_upsert(spark: SparkSession, source: str, target: str | None = None) ->
     """Merge new, backfilled and restated exchange rates into the stored ones, keeping one rate per key."""
     shop, warehouse = Shop(spark, source), Warehouse(spark, target)
     _merge_rate_feed(warehouse, shop.source.feed("exchange_rates"), shop.rates)
-    return warehouse.table(RATES).read()
+    return warehouse.table(RATES).read().drop(*FEED_ORDER)
 
 
 def fx_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -69,6 +75,48 @@ def clv_refresh(spark: SparkSession, source: str, target: str | None = None) ->
     return refresh_report(report, dimension, facts)
 
 
+def revenue_ledger(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Post every order change as signed revenue entries, with each month's revenue as it stood after the change."""
+    shop = Shop(spark, source)
+    entries = ledger.revenue_entries(shop.facts, shop.source.feed("orders"), shop.rates)
+    return Warehouse(spark, target).store(LEDGER, entries)
+
+
+def open_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the dimension, rates, facts and value report that `apply_delivery` keeps current, and measure them."""
+    shop, warehouse = Shop(spark, source), Warehouse(spark, target)
+    plans = {DIMENSION: shop.dimension, RATES: shop.rates.rows, FACTS: from_snapshot(shop.facts)}
+    side_by_side(spark, *(partial(warehouse.table(name).replace, rows) for name, rows in plans.items()))
+    return _report_and_measure(warehouse)
+
+
+def apply_delivery(spark: SparkSession, delivery: str, target: str) -> DataFrame:
+    """Apply one delivery of all three feeds to an opened warehouse, replace its value report, and measure it.
+
+    The run needs nothing but the feed tables at `delivery` and what is stored. Deliveries may come late, twice or
+    in any order, and a run that stopped is finished by starting it again. Every fact ends up converted with the
+    merged rates. Orders without an id go to the quarantine once.
+    """
+    feeds, warehouse = {role: Source(spark, delivery).feed(role) for role in FEED_TABLES}, Warehouse(spark, target)
+
+    def merge_facts() -> None:
+        rates = merge_rates(warehouse.table(RATES), feeds["exchange_rates"])
+        merge_orders(warehouse.table(FACTS), feeds["orders"], rates, reconvert=True)
+
+    side_by_side(
+        spark,
+        merge_facts,
+        lambda: merge_customers(warehouse.table(DIMENSION), feeds["customers"]),
+        lambda: set_aside_keyless(warehouse.table(FEED_QUARANTINE), feeds["orders"]),
+    )
+    return _report_and_measure(warehouse)
+
+
+def _report_and_measure(warehouse: Warehouse) -> DataFrame:
+    dimension, rates, facts = (warehouse.table(name).read() for name in (DIMENSION, RATES, FACTS))
+    return control_totals(dimension, rates, facts, warehouse.store(REPORT, ranked_values(dimension, facts)))
+
+
 def _stored_facts(shop: Shop, warehouse: Warehouse) -> Table:
     return warehouse.table(FACTS).or_create(lambda: from_snapshot(shop.facts))
 
@@ -78,8 +126,12 @@ def _merge_customer_feed(shop: Shop, warehouse: Warehouse, feed: DataFrame) -> D
 
 
 def _merge_order_feed(shop: Shop, warehouse: Warehouse, feed: DataFrame, rates: Lookup) -> DataFrame:
-    set_aside_keyless(warehouse.table(FEED_QUARANTINE), feed)
-    return merge_orders(_stored_facts(shop, warehouse), feed, rates)
+    _, facts = side_by_side(
+        warehouse.spark,
+        lambda: set_aside_keyless(warehouse.table(FEED_QUARANTINE), feed),
+        lambda: merge_orders(_stored_facts(shop, warehouse), feed, rates),
+    )
+    return facts
 
 
 def _merge_rate_feed(warehouse: Warehouse, feed: DataFrame, raw_rates: Lookup) -> Lookup:

@@ -1,8 +1,12 @@
 """Bringing the stored lifetime value report up to date."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import sum_dollars
+from orderloom.operators.frames import literal_frame
 from orderloom.plans.value.lifetime import ranked_values
 from orderloom.sources.tables import Table
 
@@ -22,3 +26,20 @@ def refresh_report(report: Table, dimension: DataFrame, facts: DataFrame) -> Dat
     same_customer = F.col("customer_id").eqNullSafe(F.col("previous_id"))
     report.rewrite(ranked_values(dimension, facts).join(previous, same_customer, "left").drop("previous_id"))
     return report.read()
+
+
+def control_totals(dimension: DataFrame, rates: DataFrame, facts: DataFrame, report: DataFrame) -> DataFrame:
+    """One row of counts and sums by which two states of a warehouse can be compared. It is computed at once."""
+    totals = [
+        dimension.agg(F.count("*").alias("customer_count"), F.count_if(F.isnull("phone")).alias("missing_phones")),
+        rates.agg(F.count("*").alias("rate_count")),
+        facts.agg(F.count("*").alias("fact_count"), sum_dollars("usd_amount").alias("usd_total")),
+        report.agg(
+            *(sum_dollars(name).alias(name) for name in ("lifetime_value_usd", "assumed_fx_value_usd")),
+            F.coalesce(F.sum("clv_rank"), F.lit(0)).alias("rank_total"),
+        ),
+    ]
+    counts = ["customer_count", "rate_count", "fact_count"]
+    apart = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    together = apart.agg(*(F.max(name).alias(name) for name in [*counts, *apart.drop(*counts).columns]))
+    return literal_frame(report.sparkSession, together.collect(), together.schema.toDDL())

@@ -1,11 +1,13 @@
 """Merges into tables that already exist: repeated, stopped halfway, and limited to what changed."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from orderloom.errors import RepeatedKeyError
+from orderloom.operators.joins import BROADCAST_LIMIT_SETTING
 from orderloom.plans.incremental import queries
 from orderloom.plans.load.queries import etl_run
 from orderloom.plans.load.warehouse import FACTS, Warehouse
@@ -101,3 +103,71 @@ def test_restatement_updates_the_facts_once_and_keeps_its_list(spark, source, ta
 def test_repeated_stored_rates_fail_the_merge(spark, make_source):
     with pytest.raises(RepeatedKeyError):
         queries.rates_upsert(spark, make_source(raw_rates=[("EUR", 1.1, "2024-04-09")] * 2))
+
+
+def test_an_older_version_in_a_later_feed_neither_overwrites_nor_revives(spark, source, make_source, target):
+    merged = rows_of(queries.fct_orders_upsert(spark, source, target))
+    january = set(Path(target, FACTS).glob("*=2024-01/*"))
+    late = [(90, EARLY, *order(2, amount=77.0)), (91, EARLY, *order(3, amount=77.0)), (92, EARLY, *order(5))]
+    result = queries.fct_orders_upsert(spark, make_source(order_feed=late), target)
+    assert_same_rows(result, [*merged, (*order(5), 1.0, 10.0, "native_usd", "feed")])
+    assert set(Path(target, FACTS).glob("*=2024-01/*")) == january
+
+
+def test_a_full_load_forgets_which_versions_were_applied(spark, source, target):
+    merged = rows_of(queries.fct_orders_upsert(spark, source, target))
+    etl_run(spark, source, target)
+    assert_same_rows(queries.fct_orders_upsert(spark, source, target), merged)
+
+
+def test_merging_again_keeps_restated_facts(spark, make_source, target):
+    source = make_source(
+        order_feed=numbered([(EARLY, *order(amount=100.0, currency="EUR"))]),
+        rate_feed=numbered([(LATE, "EUR", 1.5, "2024-05-01")]),
+    )
+    for job in (queries.fct_orders_upsert, queries.fx_restatement, queries.fct_orders_upsert, queries.clv_refresh):
+        job(spark, source, target)
+    assert_same_rows(Warehouse(spark, target).read(FACTS).select("usd_amount", "fx_rate_source"), [(150.0, "exact")])
+
+
+def test_without_broadcasts_the_files_do_not_multiply_with_the_tasks(spark, sample, target):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = queries.fct_orders_upsert(session, sample, target).inputFiles()
+    assert max(Counter(Path(file).parent for file in files).values()) <= 4
+
+
+def test_deliveries_in_any_order_and_twice_leave_the_same_warehouse(spark, source, make_source, target):
+    older = make_source(
+        customer_feed=[(50, EARLY, *customer(1, "outdated", phone="555"))],
+        order_feed=[(50, EARLY, *order(3, 2, amount=77.0)), (51, EARLY, *order(None))],
+        rate_feed=[(50, EARLY, "EUR", 9.0, "2024-04-10")],
+    )
+    assert rows_of(queries.open_warehouse(spark, source, target)) == [(2, 1, 4, 2, 130.0, 30.0, 0.0, 3)]
+    for delivery in (source, older, source):
+        assert rows_of(queries.apply_delivery(spark, delivery, target)) == [(3, 2, 3, 3, 180.0, 180.0, 0.0, 6)]
+    assert spark.read.parquet(f"{target}/{queries.FEED_QUARANTINE}").count() == 2
+
+
+def test_the_ledger_posts_net_changes_once(spark, make_source, target):
+    changes = [
+        (1, LATE, *order(1, 2, amount=30.0)),
+        (2, EARLY, *order(1, 1, amount=25.0)),
+        (3, LATE, *order(1, 2, amount=30.0)),
+        (4, LATE, *order(1, 2, "soon", 30.0)),
+        (5, LATE, *order(2, status="CANCELLED")),
+        (6, LATE, *order(None)),
+    ]
+    source = make_source(raw_orders=[order(1), order(1), order(2), order(None)], order_feed=changes)
+    expected = [
+        (2, EARLY, 1, 1, "2024-05", 5.0, 45.0),
+        (1, LATE, 1, 1, "2024-05", -25.0, 50.0),
+        (1, LATE, 1, 2, "2024-05", 30.0, 50.0),
+        (4, LATE, 1, 2, "2024-05", -30.0, 20.0),
+        (4, LATE, 1, 2, None, 30.0, 30.0),
+        (5, LATE, 2, 1, "2024-05", -10.0, 10.0),
+    ]
+    for _run in range(2):
+        assert_same_rows(queries.revenue_ledger(spark, source, target), expected)
