@@ -1,7 +1,8 @@
 """The tables that streams write, stored as one Parquet folder per batch.
 
 A batch writes only its own rows, never the whole table. It owns its folder and reads a table as it was `before`
-itself, so running it again after a stop gives the same table.
+itself, so running it again after a stop gives the same table. Files are sorted by a key, so that a batch which
+looks for `WantedKeys` can skip most of them.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import literal_frame
-from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.operators.key_ranges import WantedKeys
 from orderloom.operators.keys import latest_per_key
 from orderloom.sources import files
 
@@ -19,15 +20,17 @@ from orderloom.sources import files
 class BatchLog:
     """A table that only grows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sorted_by: str):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sorted_by = sorted_by
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of a batch, in place of those from an earlier attempt at it."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        typed.write.options(**files.MARK_SUCCESS).parquet(self._folder(batch_id), mode="overwrite")
+        writer = typed.sortWithinPartitions(self.sorted_by).write.options(**files.MARK_SUCCESS)
+        writer.parquet(self._folder(batch_id), mode="overwrite")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The completely written batches, in order."""
@@ -56,15 +59,13 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 50):
         self.keys = keys
         self.snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, _batch bigint, _deleted boolean")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", self._changes.schema)
+        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, _batch bigint, _deleted boolean", keys[0])
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", self._changes.schema, keys[0])
 
-    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: WantedKeys | None = None) -> DataFrame:
         """The current rows, or those as they were `before` a batch; `only` for some values of key columns."""
         entries = self._entries(before)
-        if only is not None:
-            entries = lookup_join(entries, only, only.rows.columns, "left_semi")
-        return self._current(entries).drop("_batch", "_deleted")
+        return self._current(entries if only is None else only.pick(entries)).drop("_batch", "_deleted")
 
     def upsert(self, batch_id: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store a batch's rows, at most one per key. A row that meets `delete_where` removes its key instead."""

@@ -4,22 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.functions.dates import epoch_micros
 from orderloom.functions.money import is_positive, to_cents
 from orderloom.operators.joins import Lookup
-from orderloom.operators.retractions import latest_with_retractions
+from orderloom.operators.key_ranges import WantedKeys
+from orderloom.operators.keys import latest_per_key
 from orderloom.plans.load.orders import convert_orders, is_assumed, is_completed
 from orderloom.plans.value.lifetime import TOTALS, totals_in_dollars
 from orderloom.sources.change_log import Ledger
-from orderloom.sources.schemas import ddl
+from orderloom.sources.schemas import FEED_ORDER, ddl
 from orderloom.streaming.job import FeedJob
 
 
 class LiveCustomerValue(FeedJob):
     """Totals the latest version of every order per customer, converted with the given `checked_rates`.
 
-    Spark's state holds the share that each order has in the totals. A newer version takes that share back and adds
-    its own, even under another customer. A batch stores only the net change of each customer that it touches.
+    Spark's state picks each order's latest version. A batch stores the share that this has in the totals, and takes
+    back the share that was stored for the order before, even under another customer. The totals get only the net
+    change of each customer that the batch touches.
     """
 
     name = "live_customer_value"
@@ -29,16 +30,20 @@ class LiveCustomerValue(FeedJob):
         super().__init__(spark, target)
         self.rates = rates
         schema = ddl(dict.fromkeys(["customer_id", *TOTALS], "bigint"))
+        self.shares = self.table("order_shares", f"order_id bigint, {schema}", ["order_id"])
         self.totals = Ledger(spark, f"{self.folder}/customer_totals", schema, ["customer_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         shares = _shares(convert_orders(orders.dropna(subset="order_id"), self.rates))
-        changes = latest_with_retractions(shares, "order_id", ["changed_micros", "feed_seq"])
-        return changes.writeStream.outputMode("update").foreachBatch(self.apply)
+        latest = latest_per_key(shares, ["order_id"], FEED_ORDER)
+        return latest.writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        net = changes.groupBy("customer_id").agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in TOTALS))
-        self.totals.upsert(batch_id, net)
+    def apply(self, latest: DataFrame, batch_id: int) -> None:
+        self.shares.upsert(batch_id, latest)
+        added = self.shares.changed_in(batch_id)
+        replaced = self.shares.read(before=batch_id, only=WantedKeys.of(added.select("order_id")))
+        signed = added.unionByName(replaced.withColumns({name: -F.col(name) for name in TOTALS}))
+        self.totals.upsert(batch_id, signed.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in TOTALS)))
 
     def result(self) -> DataFrame:
         return totals_in_dollars(self.totals.read())
@@ -53,9 +58,8 @@ def _shares(versions: DataFrame) -> DataFrame:
 
     return versions.select(
         "order_id",
-        epoch_micros("changed_at").alias("changed_micros"),
-        "feed_seq",
-        F.coalesce("customer_id", F.lit(0)).alias("customer_id"),
+        *FEED_ORDER,
+        "customer_id",
         live.cast("int").alias("total_orders_placed"),
         cents_if(is_completed()).alias("value_cents"),
         cents_if(is_completed() & is_assumed()).alias("assumed_cents"),

@@ -1,10 +1,12 @@
 """Feeds as streams: from an inbox where files arrive, or replayed from a stored feed table."""
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.sources import files
 from orderloom.sources.readers import Source
 from orderloom.sources.schemas import FEED_TABLES, ddl, feed_columns
 from orderloom.sources.tables import Table
@@ -12,39 +14,50 @@ from orderloom.streaming.job import FeedJob
 
 # A backlog is worked off in batches of about this size.
 BATCH_BYTES = 64 * 1024**3
+BATCH_FILES = 512
 REPLAY_DELIVERIES = 3
 
 
-def read_feed(spark: SparkSession, inbox: str, role: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The stream of Parquet files that arrive anywhere below `<inbox>/<feed table>`, in the declared schema."""
-    reader = spark.readStream.schema(ddl(feed_columns(role)))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(
-        f"{inbox}/{FEED_TABLES[role]}"
-    )
+def read_feed(
+    spark: SparkSession, inbox: str, role: str, batch_bytes: int = BATCH_BYTES, batch_files: int | None = None
+) -> DataFrame:
+    """The stream of Parquet files that arrive anywhere below `<inbox>/<feed table>`, in the declared schema.
+
+    A batch takes about `batch_bytes`, or `batch_files` if that is given.
+    """
+    limit = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(ddl(feed_columns(role))).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(f"{inbox}/{FEED_TABLES[role]}")
 
 
 def catch_up(job: FeedJob, inbox: str) -> None:
     """Resume the job from its checkpoint, process every file that is new in the inbox, and stop."""
-    query = job.start(*(read_feed(job.spark, inbox, role) for role in job.roles))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run_once(job, *(read_feed(job.spark, inbox, role) for role in job.roles))
 
 
 def replay(job: FeedJob, source: Source, deliveries: int = REPLAY_DELIVERIES) -> None:
-    """Backfill a job from stored feed tables: deliver them in arrival order, and catch up after each part.
+    """Backfill a job from stored feed tables: deliver them in arrival order, and work them off in several batches.
 
-    A replay that was stopped goes on with the first part that it had not delivered.
+    A replay that was stopped goes on with the first part that it had not delivered or processed.
     """
-    inbox = f"{job.folder}/inbox"
-    parts = {role: _in_arrival_order(source.feed(role), deliveries) for role in job.roles}
-    for number in range(deliveries):
-        for role in job.roles:
-            delivery = Table(job.spark, f"{inbox}/{FEED_TABLES[role]}/delivery-{number}")
+    inbox, feeds = f"{job.folder}/inbox", []
+    for role in job.roles:
+        folder = f"{inbox}/{FEED_TABLES[role]}"
+        for number, part in enumerate(_in_arrival_order(source.feed(role), deliveries)):
+            delivery = Table(job.spark, f"{folder}/delivery-{number}")
             if not delivery.is_complete():
-                delivery.replace(parts[role][number])
-        catch_up(job, inbox)
+                delivery.replace(part)
+        per_delivery = math.ceil(len(files.matches(job.spark, f"{folder}/*/*.parquet")) / deliveries)
+        feeds.append(read_feed(job.spark, inbox, role, batch_files=min(per_delivery, BATCH_FILES)))
+    _run_once(job, *feeds)
+
+
+def _run_once(job: FeedJob, *feeds: DataFrame) -> None:
+    query = job.start(*feeds)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _in_arrival_order(feed: DataFrame, parts: int) -> list[DataFrame]:

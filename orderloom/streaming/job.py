@@ -72,3 +72,12 @@ def _settings_while_starting(spark: SparkSession, settings: dict[str, str]) -> I
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def kept_for_batch(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch reads several times, and free them when it ends. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.operators.joins import Lookup
+from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.operators.key_ranges import WantedKeys
 from orderloom.plans.load.orders import FACT_COLUMNS, convert_orders, valid_orders
 from orderloom.sources.change_log import BatchLog
 from orderloom.sources.schemas import ddl
-from orderloom.streaming.job import FeedJob
+from orderloom.streaming.job import FeedJob, kept_for_batch
+
+# What tells one change from another. Currencies are compared as they were delivered.
+_CHANGE = ["order_id", "changed_at", "customer_id", "order_date", "total_amount", "raw_currency", "status"]
 
 
 class OrderLog(FeedJob):
     """Appends each change with a valid amount once, converted with the given `checked_rates`.
 
-    Rows that differ only in `feed_seq` are one change that was delivered again. Spark's state remembers the
-    changes seen, however long ago.
+    Rows that differ only in `feed_seq` are one change that was delivered again. Spark's state counts the deliveries
+    of each change, however long ago, and merges them before the shuffle, which `dropDuplicates` would not. A change
+    with one delivery is new. Only the few others are looked for in the log.
     """
 
     name = "live_order_log"
@@ -24,25 +29,19 @@ class OrderLog(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, rates: Lookup):
         super().__init__(spark, target)
         self.rates = rates
-        self.log = BatchLog(spark, f"{self.folder}/order_log", f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}")
+        schema = f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}, raw_currency string"
+        self.log = BatchLog(spark, f"{self.folder}/order_log", schema, "order_id")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
-        changes = _first_deliveries(valid_orders(orders).drop("feed_seq"))
-        return convert_orders(changes, self.rates).writeStream.outputMode("update").foreachBatch(self.apply)
+        deliveries = valid_orders(orders).withColumnRenamed("currency", "raw_currency").groupBy(_CHANGE).count()
+        return deliveries.writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        self.log.append(batch_id, changes)
+    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        with kept_for_batch(deliveries) as changes:
+            if batch_id and (repeated := WantedKeys.of(changes.where(F.col("count") > 1).select(_CHANGE))):
+                logged = Lookup(repeated.pick(self.log.read(batch_id).select(_CHANGE)), repeated.lookup.size_bytes)
+                changes = lookup_join(changes, logged, _CHANGE, "left_anti", null_safe=True)
+            self.log.append(batch_id, convert_orders(changes.withColumn("currency", F.col("raw_currency")), self.rates))
 
     def result(self) -> DataFrame:
-        return self.log.read()
-
-
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each different row of a stream once, in the batch in which it first arrives.
-
-    On a stream `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them before
-    the shuffle. The current timestamp identifies the batch, and stays the same if that batch is run again.
-    """
-    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
-    seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns).agg(in_one_batch.alias("_new"))
-    return seen.where(F.col("_new")).drop("_new")
+        return self.log.read().drop("raw_currency")

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.operators.joins import Lookup, lookup_join, unknown_keys
-from orderloom.streaming.job import FeedJob
+from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.operators.key_ranges import WantedKeys
+from orderloom.sources.tables import Table
+from orderloom.streaming.job import FeedJob, kept_for_batch
 
 GRACE_HOURS = 24
 
@@ -19,6 +21,9 @@ class OrphanWatch(FeedJob):
     The verdict is `orphan` until the customer feed has the customer. From then on it compares the earliest
     change of the two: `known` if the customer came first, `within_day` or `late`. Either feed may run ahead,
     and a verdict is revised whenever an earlier row turns up.
+
+    The known ids are stored when the job first starts; later customers come through the feed. They, the arrivals
+    and the verdicts are all sorted by customer, and a batch reads only the ranges of its own customers.
     """
 
     name = "orphan_watch"
@@ -27,31 +32,29 @@ class OrphanWatch(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, known_customers: DataFrame):
         super().__init__(spark, target)
         self.known_customers = known_customers
+        self.known_ids = Table(spark, f"{self.folder}/known_ids")
         self.arrivals = self.table("customer_arrivals", _ARRIVALS, ["customer_id"])
-        self.verdicts = self.table("orphan_verdicts", _VERDICTS, ["order_id", "customer_id"])
+        self.verdicts = self.table("orphan_verdicts", _VERDICTS, ["customer_id", "order_id"])
 
     def writer(self, orders: DataFrame, customers: DataFrame) -> DataStreamWriter:
+        self.known_ids.or_create(lambda: self.known_customers.select("customer_id").distinct().orderBy("customer_id"))
         of_orders = orders.select("order_id", "customer_id", F.col("changed_at").alias("order_seen")).dropna()
         of_customers = customers.select("customer_id", F.col("changed_at").alias("customer_seen")).dropna()
         return of_orders.unionByName(of_customers, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        strangers = self._strangers(sightings)
-        relevant = lookup_join(sightings, strangers, ["customer_id"], "left_semi")
-        arrivals = self._record_arrivals(relevant, strangers, batch_id)
-        self._revise_verdicts(relevant, strangers, arrivals, batch_id)
+        with kept_for_batch(sightings.select("customer_id").distinct()) as sighted:
+            known = WantedKeys.of(sighted).pick(self.known_ids.read())
+            with kept_for_batch(sighted.join(known, "customer_id", "left_anti")) as unknown:
+                strangers = WantedKeys.of(unknown)
+                relevant = strangers.pick(sightings)
+                arrivals = self._record_arrivals(relevant, strangers, batch_id)
+                self._revise_verdicts(relevant, strangers, arrivals, batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _strangers(self, sightings: DataFrame) -> Lookup:
-        """The customers of a batch that are not known. Unless it is huge, the known ones are only scanned."""
-        sighted, known = Lookup.measured(sightings.select("customer_id").distinct()), self.known_customers
-        if sighted.fits_broadcast:
-            known = lookup_join(known, sighted, ["customer_id"], "left_semi")
-        return unknown_keys(sighted.rows, known, "customer_id")
-
-    def _record_arrivals(self, sightings: DataFrame, strangers: Lookup, batch_id: int) -> Lookup:
+    def _record_arrivals(self, sightings: DataFrame, strangers: WantedKeys, batch_id: int) -> Lookup:
         """The earliest record so far of each customer that the batch concerns."""
         earliest = (
             self.arrivals.read(before=batch_id, only=strangers)
@@ -62,7 +65,7 @@ class OrphanWatch(FeedJob):
         self.arrivals.upsert(batch_id, earliest)
         return Lookup.measured(self.arrivals.changed_in(batch_id))
 
-    def _revise_verdicts(self, sightings: DataFrame, strangers: Lookup, arrivals: Lookup, batch_id: int) -> None:
+    def _revise_verdicts(self, sightings: DataFrame, strangers: WantedKeys, arrivals: Lookup, batch_id: int) -> None:
         """Store the verdicts that are new or whose times have changed."""
         times = F.struct("order_seen", "customer_seen")
         pairs = (

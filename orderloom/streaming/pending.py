@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.operators.frames import materialize_observed
-from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.functions.dates import epoch_micros
+from orderloom.operators.joins import lookup_join
+from orderloom.operators.key_ranges import WantedKeys
+from orderloom.sources import files
 from orderloom.sources.change_log import BatchLog
-from orderloom.streaming.job import FeedJob
+from orderloom.streaming.job import FeedJob, kept_for_batch
 
 PENDING = "PENDING"
 SETTLED = ("COMPLETED", "CANCELLED", "SYSTEM_ERROR")
 TIMEOUT_HOURS = 72
 
+_MICROS_PER_HOUR = 3_600_000_000
+_BEFORE_ALL_TIMES = -(2**63)
 _SETTLEMENTS = "order_id bigint, settled_at timestamp_ntz"
 _CASES = "order_id bigint, pending_since timestamp_ntz, settled_at timestamp_ntz, alert boolean"
 
@@ -26,7 +30,8 @@ class PendingTimeouts(FeedJob):
 
     Spark's state holds three times per order: first pending, first settled and last settled. They tell when the
     order was settled, unless that happened both before and after it was pending. Only for such an order is the
-    log of all settlements searched.
+    log of settlements searched, by ranges of ids. Open cases are also listed by the time at which they fall due,
+    so a batch reads only those that fall due in the stretch by which it moves the time on.
     """
 
     name = "pending_timeouts"
@@ -35,40 +40,52 @@ class PendingTimeouts(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, hours: int = TIMEOUT_HOURS):
         super().__init__(spark, target)
         self.hours = hours
-        self.settlements = BatchLog(spark, f"{self.folder}/settlements", _SETTLEMENTS)
+        self.settlements = BatchLog(spark, f"{self.folder}/settlements", _SETTLEMENTS, "order_id")
+        self.deadlines = BatchLog(spark, f"{self.folder}/deadlines", "due bigint, order_id bigint", "due")
         self.cases = self.table("pending_cases", _CASES, ["order_id"])
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         return _running_summaries(orders).writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, summaries: DataFrame, batch_id: int) -> None:
-        # The time is passed as text, because a Python datetime would come back as one in the session's zone.
-        summaries, observed = materialize_observed(summaries, now=F.max("last_change").cast("string"))
-        self.settlements.append(batch_id, summaries.dropna(subset="settled_at"))
-
-        now = F.lit(observed["now"]).cast("timestamp_ntz")
-        overdue = F.coalesce("settled_at", now) > F.col("pending_since") + F.make_dt_interval(hours=F.lit(self.hours))
-        changed = summaries.where(F.col("order_id").isNotNull() & F.col("pending_since").isNotNull())
-        expired = self.cases.read(before=batch_id).where(overdue & ~F.col("alert")).drop("alert")
-        cases = self._settled(changed, batch_id).unionByName(expired.join(changed, "order_id", "left_anti"))
-        self.cases.upsert(
-            batch_id, cases.withColumn("alert", overdue), delete_where=F.col("settled_at").isNotNull() & ~overdue
-        )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with kept_for_batch(batch) as summaries:
+            earlier, now = self._advance_time(summaries, batch_id)
+            self.settlements.append(batch_id, summaries.dropna(subset="settled_at"))
+
+            due, is_open = epoch_micros("pending_since") + self.hours * _MICROS_PER_HOUR, F.isnull("settled_at")
+            overdue = F.coalesce(epoch_micros("settled_at"), F.lit(now)) > due
+            changed = summaries.dropna(subset=["order_id", "pending_since"])
+            cases = self._settled(changed, batch_id)
+            passed = self.deadlines.read(before=batch_id).where((F.col("due") >= earlier) & (F.col("due") < now))
+            if falling_due := WantedKeys.of(passed.select("order_id")):
+                expired = self.cases.read(batch_id, only=falling_due).where(overdue & ~F.col("alert")).drop("alert")
+                cases = cases.unionByName(expired.join(changed, "order_id", "left_anti"))
+
+            self.cases.upsert(batch_id, cases.withColumn("alert", overdue), delete_where=~is_open & ~overdue)
+            self.deadlines.append(batch_id, self.cases.changed_in(batch_id).where(~overdue).withColumn("due", due))
 
     def result(self) -> DataFrame:
         return self.cases.read().where(F.col("alert")).drop("alert")
 
+    def _advance_time(self, summaries: DataFrame, batch_id: int) -> tuple[int, int]:
+        """The feed's time in microseconds before this batch and after it."""
+        times = f"{self.folder}/times"
+        earlier = int(files.read_text(self.spark, f"{times}/{batch_id - 1}")) if batch_id else _BEFORE_ALL_TIMES
+        [now] = summaries.agg(F.greatest(F.max(epoch_micros("last_change")), F.lit(earlier))).first()
+        files.write_text(self.spark, f"{times}/{batch_id}", str(now))
+        return earlier, now
+
     def _settled(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """Each pending order with its first settlement at or after `pending_since`."""
         since, first, last = F.col("pending_since"), F.col("first_settled"), F.col("last_settled")
         on_both_sides = first.isNotNull() & (first < since) & (since <= last)
         first_if_later = F.when(first >= since, first).alias("settled_at")
         plain = orders.where(~on_both_sides).select("order_id", since, first_if_later)
-        unclear = Lookup.measured(orders.where(on_both_sides).select("order_id", since))
-        if not unclear.size_bytes:
+        unclear = orders.where(on_both_sides).select("order_id", since)
+        if not (wanted := WantedKeys.of(unclear)):
             return plain
-        settlements = self.settlements.read(before=batch_id + 1)
-        later = lookup_join(settlements, unclear, ["order_id"], "inner", condition=F.col("settled_at") >= since)
+        settlements = self.settlements.read(before=batch_id + 1).where(wanted.cover)
+        later = lookup_join(settlements, wanted.lookup, ["order_id"], "inner", condition=F.col("settled_at") >= since)
         return plain.unionByName(later.groupBy("order_id", since).agg(F.min("settled_at").alias("settled_at")))
 
 

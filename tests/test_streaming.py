@@ -1,5 +1,6 @@
 """Streams give the same tables however their feeds are cut, and after a stop at the worst moment."""
 
+import re
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 
 from orderloom.errors import RepeatedKeyError
 from orderloom.operators.frames import literal_frame
+from orderloom.operators.key_ranges import WantedKeys
 from orderloom.plans.shop import Shop
 from orderloom.session import PARTITIONS_SETTING
 from orderloom.sources.schemas import FEED_TABLES, ddl, feed_columns
@@ -17,7 +19,8 @@ from orderloom.streaming.dimension import LiveDimension
 from orderloom.streaming.feeds import catch_up, read_feed
 from orderloom.streaming.orphans import OrphanWatch
 from orderloom.streaming.pending import PendingTimeouts
-from tests.support import assert_matches_sql, assert_same_rows, customer, numbered, order
+from orderloom.workspace import CHECKPOINT_SETTING
+from tests.support import assert_matches_sql, assert_same_rows, customer, executed_plans, numbered, order
 
 STREAMS = [
     queries.stream_fct_orders,
@@ -130,3 +133,22 @@ def test_alerts_rise_with_the_feed_time_and_late_rows_withdraw_them(spark, targe
     assert_same_rows(deliver(job, orders=[(90, order(1))]), [(1, hour(10), hour(90))])
     # An earlier start makes the settlement at hour 5 count.
     assert_same_rows(deliver(job, orders=[(0, order(1, status="PENDING"))]), [])
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_stream_runs_no_python_and_leaves_no_scratch_folder(spark, messy, target, tmp_path, stream):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, f"{tmp_path}/shared")
+    plans = executed_plans(session, lambda: stream(session, messy, target))
+    assert len(plans) > 6 and not re.search("Python|Pandas|Arrow", "".join(plans))
+    assert not Path(tmp_path, "shared").exists()
+
+
+def test_wanted_keys_are_covered_by_a_few_tight_ranges(spark):
+    keys = [None, -(2**63), -5, *range(10**6, 10**6 + 500), *(7**power for power in range(22)), 2**63 - 1]
+    wanted = WantedKeys.of(literal_frame(spark, zip(keys), "id bigint"))
+    table = literal_frame(spark, zip({*keys, *range(0, 10**18, 10**14)}), "id bigint")
+    assert_same_rows(wanted.pick(table), zip(keys))
+    assert table.where(wanted.cover).count() < len(keys) + 10
+    assert not WantedKeys.of(table.limit(0))
