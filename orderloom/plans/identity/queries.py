@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.frames import materialize
 from orderloom.plans.identity import clusters, duplicates, phones, records
 from orderloom.plans.load.warehouse import Warehouse
 from orderloom.plans.shop import Shop
@@ -12,6 +13,12 @@ def customer_history(spark: SparkSession, source: str, target: str | None = None
     return Warehouse(spark, target).store("customer_history", records.history(Shop(spark, source).raw_customers))
 
 
+def order_customer_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Link every order to the version of its customer that was valid when it was placed."""
+    shop = Shop(spark, source)
+    return records.link_to_versions(shop.facts, materialize(records.history(shop.raw_customers)))
+
+
 def duplicate_customer_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Show where a customer's records disagree, and what keeping only the newest one loses."""
     return records.conflicts(Shop(spark, source).raw_customers)

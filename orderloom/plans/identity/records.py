@@ -85,3 +85,37 @@ def conflicts(records: DataFrame) -> DataFrame:
         lost("phone"),
         F.coalesce(F.max("month") > F.min("month"), F.lit(False)).alias("cohort_moved"),
     )
+
+
+def link_to_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each fact the `version`, email and phone of the customer's `history` that was valid at its time.
+
+    `link` is `matched`, or says why there is none: `no_history`, `no_date` or `before_first`. Facts and versions
+    are put on one timeline per customer and the latest version is carried forward, so no fact meets more than one
+    version, and a hot customer is cut into slices.
+    """
+
+    def event(time: Column, turn: int, version: Column, *contacts: Column) -> list[Column]:
+        email, phone = contacts or [F.lit(None).cast("string")] * 2
+        state = F.struct(version.cast("bigint").alias("version"), email.alias("email"), phone.alias("phone"))
+        return [F.col("customer_id"), time.alias("order_time"), F.lit(turn).alias("turn"), state.alias("state")]
+
+    # Version 0 opens the timeline of every customer with a history. At equal times, versions go before facts.
+    openings = versions.where(F.col("version") == 1).select(*event(F.lit(None).cast("timestamp_ntz"), 0, F.lit(0)))
+    changes = versions.select(*event(F.col("valid_from"), 0, *map(F.col, ("version", "email", "phone"))))
+    orders = facts.select(*event(parse_time("order_date"), 1, F.lit(-1)), "order_id", "usd_amount")
+    events = orders.unionByName(openings.unionByName(changes), allowMissingColumns=True)
+    events = events.withColumn("account", F.concat_ws("", "customer_id"))
+    timeline = OrderedGroups.of(events, "account", ["order_time", "turn"])
+    timeline = timeline.annotate(running_maxima={"valid": F.col("state")})
+
+    version = F.col("valid.version")
+    link = (
+        F.when(version < 0, "no_history")
+        .when(F.isnull("order_time"), "no_date")
+        .when(version == 0, "before_first")
+        .otherwise("matched")
+    )
+    details = (F.when(version > 0, F.col("valid")[name]).alias(name) for name in ("version", "email", "phone"))
+    linked = timeline.rows.where(F.col("turn") == 1)
+    return linked.select("order_id", "customer_id", "order_time", "usd_amount", link.alias("link"), *details)
