@@ -92,9 +92,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     `loss_sha256` cover the unescaped text under the loss mask. A digest cannot be split, so the chunks of a long
     conversation stream through one task, one at a time.
     """
-    chunks = formatted.select(
-        "conv_id", "chunk", "is_whole", "formatted", "loss_spans", "n_tokens", F.size("attachments").alias("n_attachments")
-    ).withColumn("formatted_chars", F.length("formatted"))
+    sizes = {"formatted_chars": F.length("formatted"), "n_attachments": F.size("attachments")}
+    chunks = formatted.withColumns(sizes).select("conv_id", "chunk", "is_whole", "formatted", "loss_spans", *_TOTALS)
     in_order = chunks.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "chunk")
     schema = ", ".join([_DIGESTS, *(f"{name} long" for name in _TOTALS)])
     digest = partial(_digest, to_arrow_type(StructType.fromDDL(schema)))
@@ -109,7 +108,8 @@ def _with_chunks(turns: DataFrame, chunk_bytes: int) -> DataFrame:
     if not long_ones.size_bytes:
         return turns.withColumns(whole)
 
-    short, long = (lookup_join(turns, long_ones, ["conv_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
+    short = lookup_join(turns, long_ones, ["conv_id"], "left_anti", null_safe=True)
+    long = lookup_join(turns, long_ones, ["conv_id"], "left_semi", null_safe=True)
     ordered = OrderedGroups.of(long.withColumn("key", F.concat_ws("", "conv_id")), "key", ["turn"])
     summed = ordered.annotate(running_sums={"end": F.col("size")}).rows
     chunk = F.floor((F.col("end") - F.col("size")) / chunk_bytes)

@@ -81,7 +81,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     of those that share their text too, only one stays.
     """
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    verdicts = jaccard_join(docs, width, percent).groupBy("doc_id").agg(F.max(leads).alias("stays"), F.count("*").alias("n"))
+    by_id = jaccard_join(docs, width, percent).groupBy("doc_id")
+    verdicts = by_id.agg(F.max(leads).alias("stays"), F.count("*").alias("n"))
     special = verdicts.where(~F.col("stays") | (F.col("n") > 1)).drop("n")
     stored, observed = materialize_observed(special, size=total_bytes(special), repeated=F.count_if("stays"))
     special = Lookup(stored, observed["size"])
@@ -104,7 +105,8 @@ class _Join:
 
     def profile(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """The size, digest and margins of each document's set, and the size of all sets together."""
-        profiles = map_batches(texts, self._profiles, "doc_id long, n_shingles long, digest binary, margins array<long>")
+        schema = "doc_id long, n_shingles long, digest binary, margins array<long>"
+        profiles = map_batches(texts, self._profiles, schema)
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         profiles = profiles.withColumn("digest", F.when(takes_part, F.col("digest")))
         stored, observed = materialize_observed(profiles, shingles=F.sum("n_shingles"))
@@ -128,8 +130,8 @@ class _Join:
     def _subsets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for batch in text_slices(batches):
             segments = self.partitioning.segment(shingle_sets(batch["text"], self.width))
-            doc_ids, counts = batch["doc_id"].to_numpy()[segments.sets], segments.sizes.lengths
-            yield {"signature": segments.signatures, "doc_id": doc_ids.repeat(counts), "step": segments.steps.repeat(counts)}
+            doc_ids, placement = batch["doc_id"].to_numpy()[segments.sets], segments.sizes.rows
+            yield {"signature": segments.signatures, "doc_id": doc_ids[placement], "step": segments.steps[placement]}
 
     def load_sets(self, texts: DataFrame, classes: DataFrame) -> tuple[DataFrame, int]:
         """These classes with their shingles as `content` and their `spare` units, and the size of all together."""
@@ -166,7 +168,7 @@ class _Join:
                 yield entries | {"node": batch["node"][part].to_numpy()[entries["set"]]}
 
     def choose_probes(self, postings: DataFrame, sets: DataFrame, shingle_count: int) -> DataFrame:
-        """The lists that each `node` probes, by `signature` and `is_subset`, and the `group` in which it is verified."""
+        """The lists that each `node` probes, by `signature` and `is_subset`, and the `group` that verifies it."""
         lengths = F.count_if("is_subset").alias("subsets"), F.count_if(~F.col("is_subset")).alias("deletions")
         lists = Lookup.stored(postings.groupBy("signature").agg(*lengths, F.min("node").alias("head")))
         priced = lookup_join(postings.where("is_own").drop("is_own"), lists, ["signature"], "inner")
@@ -181,7 +183,8 @@ class _Join:
     def match(self, left: pa.Table, right: pa.Table) -> np.ndarray:
         """The similar pairs in which the left set is the larger, or has the higher node."""
         left_sets, right_sets = _shingles_of(left), _shingles_of(right)
-        common, size, other_size = _intersection_sizes(left_sets, right_sets), left_sets.lengths[:, None], right_sets.lengths
+        common = _intersection_sizes(left_sets, right_sets)
+        size, other_size = left_sets.lengths[:, None], right_sets.lengths
         is_later = left["node"].to_numpy()[:, None] > right["node"].to_numpy()
         similar = 100 * common >= self.partitioning.percent * (size + other_size - common)
         return similar & ((size > other_size) | ((size == other_size) & is_later))
@@ -223,7 +226,8 @@ def _probes(priced: pa.Table, budgets: pa.Table) -> pa.Table:
     groups = probers.copy()
     np.minimum.at(groups, prober_of, head[chosen])
     in_subsets = np.arange(len(chosen)) < len(among_subsets)
-    return pa.table({"node": node[chosen], "signature": signature[chosen], "is_subset": in_subsets, "group": groups[prober_of]})
+    columns = [node[chosen], signature[chosen], in_subsets, groups[prober_of]]
+    return pa.table(columns, ["node", "signature", "is_subset", "group"])
 
 
 def _candidate_groups(probes: DataFrame, postings: DataFrame) -> Lookup:

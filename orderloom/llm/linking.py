@@ -134,7 +134,8 @@ def _tiled(members: DataFrame, shapes: Lookup) -> DataFrame:
     down = F.when(F.col("right"), F.sequence(column, rows * columns - 1, columns)).otherwise(F.array())
     shaped = lookup_join(members, shapes.select("group", "rows", "columns"), ["group"], "inner")
     placed = shaped.withColumn("tile", F.explode(F.array_union(along, down)))
-    roles = {"left": F.col("left") & (F.floor(tile / columns) == row), "right": F.col("right") & (tile % columns == column)}
+    in_row, in_column = F.floor(tile / columns) == row, tile % columns == column
+    roles = {"left": F.col("left") & in_row, "right": F.col("right") & in_column}
     return placed.withColumns(roles).drop("rows", "columns", "weight")
 
 

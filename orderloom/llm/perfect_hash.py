@@ -9,6 +9,7 @@ which tells it apart by its fingerprint. That is one to one, so there are no fal
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 from orderloom.llm.arrays import runs, scramble
 
@@ -46,6 +47,10 @@ def in_memory(buffer: bytes) -> ReadItems:
     return lambda item, positions: data[positions[:, None] + np.arange(item.itemsize)].view(item)[:, 0]
 
 
+def in_file(file: pa.NativeFile) -> ReadItems:
+    return lambda item, positions: np.frombuffer(b"".join(file.read_at(item.itemsize, at) for at in positions), item)
+
+
 def _bucket_count(size: int) -> int:
     return size // 2 + 1
 

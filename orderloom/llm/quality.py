@@ -212,7 +212,8 @@ def _try_rules(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iter
             started = time.process_time()
             rejected = int(rule.rejects(Texts(batch["text"])).sum())
             seconds = time.process_time() - started
-            yield pa.record_batch({"rule": [number], "docs": [len(batch)], "rejected": [rejected], "seconds": [seconds]})
+            trial = {"rule": number, "docs": len(batch), "rejected": rejected, "seconds": seconds}
+            yield pa.RecordBatch.from_pylist([trial])
 
 
 def with_measures(docs: DataFrame) -> DataFrame:

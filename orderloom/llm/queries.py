@@ -33,7 +33,8 @@ def embedding_recall(spark: SparkSession, source: str) -> DataFrame:
 
 def formatted_chats(spark: SparkSession, source: str, tokenizer: str = recipe.TRAINING_TOKENIZER) -> DataFrame:
     """Format the conversations for training, with their loss masks, attachments and token counts."""
-    return chat.format_conversations(recipe.read_table(spark, source, "conversations"), Vocabulary.load(spark, tokenizer))
+    turns = recipe.read_table(spark, source, "conversations")
+    return chat.format_conversations(turns, Vocabulary.load(spark, tokenizer))
 
 
 def text_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +49,8 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     return pii.with_spans(recipe.read_table(spark, source, "documents")).select(
         "doc_id",

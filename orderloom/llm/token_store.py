@@ -45,6 +45,7 @@ _SHARDS_PER_TASK = 1 << 24
 # The seed of Spark's `xxhash64`.
 _PART_SEED = 42
 _PLACE = ("shard", "offset", "n_tokens")
+_PLACES = "doc_id long, shard long, offset long, n_tokens long"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class TokenStore:
         order = F.asc_nulls_last("doc_id"), F.col("origin")
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text").drop("origin")
         write_shards = partial(store._write_shards, vocabulary, end_id, shard_tokens)
-        listing = map_batches(ordered, write_shards, "doc_id long, shard long, offset long, n_tokens long, file string")
+        listing = map_batches(ordered, write_shards, f"{_PLACES}, file string")
         listing.write.parquet(f"{store.location}/documents")
         store._write_tables(store._table(spark, "documents"))
 
@@ -108,7 +109,7 @@ class TokenStore:
         """
         wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct().transform(self._with_part)
         routed = lookup_join(wanted, Lookup.measured(self._table(keys.sparkSession, "parts")), ["part"], "inner")
-        return self._read(map_groups(routed, ["part"], self._look_up, "doc_id long, shard long, offset long, n_tokens long"))
+        return self._read(map_groups(routed, ["part"], self._look_up, _PLACES))
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """Every stored document as `fetch` gives it, also those that no key leads to."""
@@ -121,9 +122,7 @@ class TokenStore:
         if part is None:
             return None
         with self._open(part["file"]) as index:
-            [record], [found] = perfect_hash.look_up(
-                lambda item, at: np.frombuffer(index.read_at(item.itemsize, at[0]), item), part["size"], np.array([doc_id])
-            )
+            [record], [found] = perfect_hash.look_up(perfect_hash.in_file(index), part["size"], np.array([doc_id]))
         if not found:
             return None
         return self._read_ids(self._manifests["shard"][record["shard"]]["file"], record["offset"], record["n_tokens"])
@@ -131,8 +130,8 @@ class TokenStore:
     @cached_property
     def _manifests(self) -> dict[str, dict[int, dict]]:
         file_system, root = _locate(self.location)
-        tables = {key: pyarrow.parquet.read_table(f"{root}/{key}s", filesystem=file_system) for key in ("part", "shard")}
-        return {key: {row[key]: row for row in table.to_pylist()} for key, table in tables.items()}
+        read = partial(pyarrow.parquet.read_table, filesystem=file_system)
+        return {key: {row[key]: row for row in read(f"{root}/{key}s").to_pylist()} for key in ("part", "shard")}
 
     def _table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.location}/{name}")

@@ -15,8 +15,8 @@ from tests.support import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "kept rate copies target weight size digest node group content left right row document rule verdict host path"
-CLASHING += " host_tail chunk parts pii_spans n_tokens n_words failed_rule stays origin part shard _row _salt a.b"
+CLASHING = """kept rate copies target weight size digest node group content left right row document rule verdict host
+    path host_tail chunk parts pii_spans n_tokens n_words failed_rule stays origin part shard _row _salt a.b"""
 
 
 def words_of(text: str | None) -> list[str]:

@@ -19,7 +19,7 @@ def clustered(seed, centres, copies, spread):
 
 
 def as_table(spark, points, labels):
-    return table(spark, [(i, point.tolist(), int(label)) for i, (point, label) in enumerate(zip(points, labels))], VECTORS)
+    return table(spark, list(zip(range(len(points)), points.tolist(), labels.tolist())), VECTORS)
 
 
 def brute_force(points, labels):
@@ -47,7 +47,8 @@ def test_with_all_lists_probed_a_crowd_in_small_tiles_equals_brute_force(straine
     labels = (np.arange(len(points)) % 9 == 0).astype(int)
     settings = IndexSettings(sample_size=40, recall=math.inf, tile_size=25)
     result = near_duplicate_vectors(as_table(strained, points, labels), settings=settings)
-    assert_same_rows(result, [(i, count, first, i == first) for i, (count, first) in brute_force(points, labels).items()])
+    expected = [(i, count, first, i == first) for i, (count, first) in brute_force(points, labels).items()]
+    assert_same_rows(result, expected)
 
 
 def test_table_distances_are_within_the_error_of_each_code():
@@ -67,7 +68,7 @@ def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(10 + 2 * i + copy, vector, 1) for i, vector in enumerate(unusable) for copy in (0, 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [4.0, 3.0], 1), (3, [3e300, 4e300], 1), (4, [1.0, 0.0, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], 1)] * 2 + [(2, [4.0, 3.0], 1), (3, [3e300, 4e300], 1), (4, [1.0, 0.0, 0.0], 1)]
     rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0], 2), (None, [1.0, 0.0], 1)]
     alone += [(vec_id, 0, vec_id, True) for vec_id in (4, 5, 6, 7, None)]
     result = near_duplicate_vectors(with_clashing_columns(table(spark, rows, VECTORS)), min_cosine=0.8)

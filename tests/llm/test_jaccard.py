@@ -57,8 +57,7 @@ def test_small_tiles_and_shuffled_joins_change_nothing(strained, width, percent)
 
 
 def test_exactly_the_threshold_links_and_chains_connect(spark):
-    words = prose(9, 104).split()
-    texts = [" ".join(words[:count]) for count in (104, 79, 61)] + [" ".join(prose(10, 104).split()[:n]) for n in (104, 78)]
+    texts = [prose(9, 104), prose(9, 79), prose(9, 61), prose(10, 104), prose(10, 78)]
     expected = [(0, 100, 0, 1), (1, 75, 0, 2), (2, 57, 0, 1), (3, 100, 3, 0), (4, 74, 4, 0)]
     assert_same_rows(jaccard_join(documents(spark, texts)), expected)
 

@@ -43,7 +43,8 @@ def test_only_long_documents_are_cut(size, lengths):
 
 
 def test_the_sample_is_packed_whole_gapless_and_tightly(spark, larger_sample, plain_ids):
-    ids = {row.doc_id: [*plain_ids(row.text), 2] for row in spark.read.parquet(f"{larger_sample}/documents.parquet").collect()}
+    docs = spark.read.parquet(f"{larger_sample}/documents.parquet").collect()
+    ids = {row.doc_id: [*plain_ids(row.text), 2] for row in docs}
     pieces = queries.packed_pieces(spark, larger_sample).collect()
     covered, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.piece):
@@ -64,7 +65,8 @@ def test_nulls_long_texts_repeats_and_clashing_columns(spark, vocabulary, plain_
     ids = defaultdict(list)
     for piece in sequence_pieces(sequences).orderBy("piece").collect():
         ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
-    assert ids == {None: [*plain_ids("a b"), 2], 1: [2], 2: [2], 3: [*plain_ids("twice"), 2] * 2, 4: [*plain_ids(long), 2]}
+    expected = {doc_id: [*plain_ids(text), 2] for doc_id, text, _, _ in rows}
+    assert ids == expected | {3: expected[3] * 2}
 
 
 def test_an_empty_table(spark, vocabulary):

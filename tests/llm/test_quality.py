@@ -84,7 +84,7 @@ def test_verdicts_agree_with_the_labels(spark, larger_sample):
 
 
 def test_nulls_long_texts_repeats_and_clashing_columns(spark):
-    rows = [(None, CLEAN, None, None), (1, CLEAN, "en", "a"), (1, CLEAN, "en", "a"), *((2, text, "en", "a") for text in ODD)]
+    rows = [(None, CLEAN, None, None), *[(1, CLEAN, "en", "a")] * 2, *((2, text, "en", "a") for text in ODD)]
     docs = with_clashing_columns(table(spark, rows))
     cascade = Cascade.planned(docs)
     assert_same_rows(cascade.keep(docs), docs.where("length(text) > 100"))

@@ -5,7 +5,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.llm import pii, quality, queries, recipe
-from orderloom.llm.token_counts import KEYS, NegativeTotalError, TokenTotals, deletes, inserts, revisions, with_token_counts
+from orderloom.llm.token_counts import (
+    KEYS,
+    NegativeTotalError,
+    TokenTotals,
+    deletes,
+    inserts,
+    revisions,
+    with_token_counts,
+)
 from tests.llm.support import documents, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -19,7 +27,8 @@ def totals(spark, target):
 
 
 def test_signed_batches_apply_once_each(spark, totals):
-    counted = table(spark, [("a", "en", "v1", 10), ("a", "en", "v1", 5), ("a", "en", "v2", 7), (None, None, "v1", 3)], COUNTED)
+    rows = [("a", "en", "v1", 10), ("a", "en", "v1", 5), ("a", "en", "v2", 7), (None, None, "v1", 3)]
+    counted = table(spark, rows, COUNTED)
     changes = deletes(counted.where("n_tokens = 5")).unionByName(revisions(counted.where("n_tokens = 10"), F.lit(4)))
     assert totals.commit("day 1/a-b", inserts(counted)) and totals.commit(2, changes)
     assert not totals.commit("day 1/a-b", inserts(counted)) and not TokenTotals(spark, totals.path).commit(2, changes)
@@ -48,7 +57,8 @@ def test_a_batch_that_stops_or_overdraws_leaves_no_trace(spark, totals):
 
 def test_the_totals_equal_a_recount_for_each_tokenizer(spark, sample, target, plain_ids):
     docs = recipe.read_table(spark, sample, "documents")
-    corpora = {"inserted_tokens": docs.collect(), "n_tokens": pii.redact(quality.Cascade(quality.RULES).keep(docs)).collect()}
+    cleaned = pii.redact(quality.Cascade(quality.RULES).keep(docs))
+    corpora = {"inserted_tokens": docs.collect(), "n_tokens": cleaned.collect()}
     for file in (recipe.TRAINING_TOKENIZER, recipe.STORE_TOKENIZER, recipe.TRAINING_TOKENIZER):
         result = queries.token_totals(spark, sample, target, file)
         own = result.where(F.col("tokenizer").startswith(file.removesuffix(".json"))).collect()
