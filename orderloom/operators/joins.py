@@ -13,11 +13,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 
 from orderloom.operators.frames import materialize_observed, union_all
 from orderloom.operators.heavy_keys import MIN_SHARE, heavy_keys
-from orderloom.session import shuffle_partitions
+from orderloom.session import heap_bytes, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.orderloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Building a hash table takes several times the size of its rows, and a job holds a few of them at once.
+_HEAP_PER_BROADCAST_BYTE = 24
 _SLOT_BYTES = 8
 _HEADER_BYTES = 24
 
@@ -60,8 +62,9 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        spark = self.rows.sparkSession
+        default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _HEAP_PER_BROADCAST_BYTE)
+        return self.size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
 
     def select(self, *columns: Column | str) -> Self:
         """Pick or rename columns. The size is carried over, so the rows must not get much wider."""

@@ -36,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap of the application's own JVM, in which broadcasts are built."""
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give these values to the settings that the session leaves open."""
