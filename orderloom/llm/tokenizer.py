@@ -22,9 +22,9 @@ END_ID = 2
 
 _REMEMBERED_PIECES = 1 << 20
 _PIECES_PER_CALL = 512
-# The word pattern of the word-level BPE vocabularies. No match of it holds white space.
+# The word pattern of the word-level BPE vocabularies. No match of it holds white space or goes on past letters.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Normalizing steps that treat the text after a space the same, whatever stands before it.
+# Normalizing steps that treat the text after a word the same, whatever that word is.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -57,8 +57,8 @@ class Vocabulary:
 class Encoder:
     """Encodes each different word once and looks it up from then on, in a memory of bounded size.
 
-    Texts are cut in front of every space that follows a visible character. That gives the same ids as encoding
-    them whole only if the tokenizer splits there itself, so any other tokenizer gets whole texts.
+    Texts are cut where white space follows a visible character, or punctuation a letter. That gives the same ids as
+    encoding them whole only if the tokenizer splits there itself, so any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -68,14 +68,14 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self.by_word = _splits_at_spaces(json.loads(definition))
+        self.by_word = _splits_after_words(json.loads(definition))
         self._known = pa.array([], pa.large_string())
         self._known_ids = self._encode_each(self._known).to_lists()
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.by_word:
             return self._encode_each(texts)
-        pieces, text_offsets = _cut_before_spaces(texts)
+        pieces, text_offsets = _cut_after_words(texts)
         # The known pieces come first, so they keep their numbers and the new ones follow.
         coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
         new_ids = self._encode_each(coded.dictionary[len(self._known) :])
@@ -105,7 +105,7 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_after_words(definition: dict) -> bool:
     normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {"type": None}
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers") or [splitter]
@@ -120,15 +120,16 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts in one array over the same bytes, and where those of each text start."""
     data = Ragged.of_texts(texts)
-    spaces = np.flatnonzero(data.values[2:] == 0x20) + 2
-    last, second_last = data.values[spaces - 1], data.values[spaces - 2]
+    places = np.flatnonzero(data.values[2:] <= ord(".")) + 2
+    byte, last, second_last = (data.values[places - back] for back in range(3))
     # Visible for certain are printable ASCII and the two-byte characters from U+00C0 on.
-    visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data.values) + 1, bool)
-    is_cut[spaces[visible]] = True
+    is_cut[places] = after_letter | (after_visible & ((byte == ord(" ")) | (byte == ord("\n"))))
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from orderloom.llm import recipe, tokenizer
 from orderloom.llm.tokenizer import Encoder
 
-SCRAPS = [*"    \n\t\r \u0085 　'.,!-1éΣİß語😀́\x00\x1f", "'s", "'ll", "The", "word", "42", "<|endoftext|>"]
+SCRAPS = [*"    \n\t\r \u0085 　'.,!-1éΣİß語😀́\x00\x1f", "'s", "'ll", "The", "word", "42", "×", "$#", "t", "<|endoftext|>"]
 
 
 def definition_of(file):
