@@ -120,7 +120,7 @@ class _Join:
 
     def screen(self, texts: DataFrame, profiles: DataFrame, shingle_count: int) -> DataFrame:
         """The documents, as `first_id`, that share more segments in some band than their margin allows."""
-        named = texts.where(F.col("doc_id").isNotNull())
+        named = texts.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id", "text")
         shared = matched_entries(named, self._subsets, "signature int, doc_id long, step byte", shingle_count)
         margins = profiles.select("doc_id", F.posexplode("margins").alias("step", "margin"))
         balances = margins.unionByName(shared.select("doc_id", "step", F.lit(-1).alias("margin")))

@@ -36,6 +36,8 @@ def matched_entries(
     `schema` gives the columns of an entry; a narrower type for the signature saves bytes and lets more others
     through. `roles` names boolean columns, each of which must be true for some entry of a signature.
     `entry_count` is about how many entries there are.
+
+    The rows of a partition must always come in the same order, so that a lost task sends each entry the same way again.
     """
     fields = StructType.fromDDL(schema)
     types = {field.name: field.type.to_pandas_dtype() for field in to_arrow_schema(fields)}
