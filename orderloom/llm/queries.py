@@ -1,9 +1,12 @@
 """The corpus operators applied to the whole tables of a source, with the settings for production."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import chat, mixing, packing, pii, quality, recipe, token_counts, urls
+from orderloom.llm.columns import attach
 from orderloom.llm.embeddings import measure_recall, near_duplicate_vectors
 from orderloom.llm.jaccard import jaccard_join
 from orderloom.llm.token_store import TokenStore
@@ -70,8 +73,8 @@ def token_totals(
 ) -> DataFrame:
     """Total the tokens of all documents, then book what the quality rules delete and what redaction revises.
 
-    These are three batches per tokenizer version. Running again on the same target changes nothing, and running
-    with another tokenizer adds its totals beside the first.
+    These are three batches per source location and tokenizer version. Running again on the same target changes
+    nothing. Another location adds to the totals, and another tokenizer puts its own beside them.
     """
     docs, vocabulary = recipe.read_table(spark, source, "documents"), Vocabulary.load(spark, tokenizer)
     judged = quality.Cascade.planned(docs).judge(token_counts.with_token_counts(docs, vocabulary))
@@ -84,18 +87,22 @@ def token_totals(
         "redaction": token_counts.revisions(changed, token_counts.token_count(spark, vocabulary, F.col("redaction"))),
     }
     totals = token_counts.TokenTotals(spark, target or new_folder(spark, "token-totals"))
+    location = hashlib.sha256(source.encode()).hexdigest()[:16]
     for step, deltas in batches.items():
-        totals.commit(f"{step} {vocabulary.version}", deltas)
+        totals.commit(f"{step} {location} {vocabulary.version}", deltas)
     return totals.read()
 
 
 def source_mix(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Mix the sources to their weights, and tell how many words the mix takes from each document."""
     docs = recipe.read_table(spark, source, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-    planned = mixing.with_copies(sized, recipe.plan_mix(sized, "size"), seed)
-    taken = F.col("size") * F.col("copies")
-    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sized = materialize(sizes.withColumn("row", F.monotonically_increasing_id()))
+    plan = recipe.plan_mix(sized, "size")
+    mixed, planned = mixing.mix(sized, plan, seed), attach(sized, plan, {"source": F.col("source")})
+    emitted = mixed.groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    listed = planned.join(emitted, "row", "left").fillna(0, ["taken", "copies"])
+    return listed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
