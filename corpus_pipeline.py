@@ -5,9 +5,12 @@ return the columns of the documents. The operators in `orderloom.llm` state what
 texts, repeated rows and extra columns; an empty table passes through every stage.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom import cli
 from orderloom.llm import jaccard, mixing, pii, quality, recipe
 from orderloom.llm.words import word_count
 from orderloom.operators.frames import materialize
@@ -53,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(queries={"run": run}))
