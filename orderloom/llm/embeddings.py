@@ -1,9 +1,10 @@
 """Near duplicates among embeddings, through an inverted index with product-quantized residuals.
 
-Every vector is filed in its nearest inverted list with a short code of its residual, and probes the few lists
-nearest to it. There, lookup tables give its distance to each code. A code stays a candidate unless that distance,
-less the code's own error, is too large, so only the choice of lists can lose a link. Candidates are then decided by
-their exact cosine. The number of lists grows with the largest label, and that of the probes is calibrated to a recall.
+Every vector is filed in its nearest inverted list and gets a short code of its residual there. Only this code
+travels to the other lists that it probes, where lookup tables give its distance to each vector filed. A pair stays
+a candidate unless that distance, less the code's own error, is too large, so only the choice of lists can lose a
+link. The few vectors with a candidate are then fetched whole and decided by their exact cosine. The number of lists
+grows with the largest label, and that of the probes is calibrated to a recall.
 """
 
 import logging
@@ -19,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Ragged, places_in_runs
-from orderloom.llm.linking import collapse_copies, find_links, label_rows, map_tiles
-from orderloom.llm.quantizers import CoarseQuantizer, ProductQuantizer
+from orderloom.llm.linking import collapse_copies, find_links, label_rows, map_tiles, screen_members
+from orderloom.llm.quantizers import CoarseQuantizer, ProductQuantizer, asymmetric_distances
 from orderloom.llm.tasks import bounded_sample, map_batches
 from orderloom.operators.frames import materialize
 
@@ -30,6 +31,8 @@ MIN_COSINE = 0.93
 
 _FEWEST_LISTS = 8
 _VECTORS_AT_ONCE = 1024
+# A tile takes so many times more codes than whole vectors.
+_CODES_PER_VECTOR = 64
 # Covers the rounding of the single-precision tables.
 _TABLE_SLACK = 1e-4
 
@@ -70,14 +73,20 @@ def near_duplicate_vectors(
     classes = collapse_copies(rows, "vec_id", "label", "content")
     index = _Index.fit(classes, min_cosine, settings)
 
-    # The label's own type never has to cross into Python, and neither has the length that goes with it.
     scoped = classes.select("node", "first_id", "copies", _scope().alias("scope"), "content")
-    schema = f"{scoped.schema.toDDL()}, lists array<long>, code binary, error float"
+    schema = f"{scoped.schema.toDDL()}, lists array<long>, own_list long, code binary, error float"
     filed = materialize(map_batches(scoped, index.file, schema))
-    members = filed.select("*", F.posexplode("lists").alias("probe", "list")).withColumns(
-        {"group": F.struct("scope", "list"), "left": F.lit(True), "right": F.col("probe") == 0, "weight": F.lit(1)}
+    is_own = F.col("list") == F.col("own_list")
+    probes = filed.withColumn("list", F.explode("lists")).select(
+        F.struct("scope", "list").alias("group"),
+        *("node", "own_list", "code", "error"),
+        F.lit(True).alias("left"),
+        is_own.alias("right"),
+        F.lit(1).alias("weight"),
+        F.when(is_own, F.col("content")).alias("content"),
     )
-    links = find_links(members.drop("scope", "probe"), index.match, index.is_close, settings.tile_size)
+    candidates = screen_members(probes, index.candidates, _CODES_PER_VECTOR * settings.tile_size, settings.tile_size)
+    links = find_links(filed.drop("scope"), candidates, index.match, index.is_close, settings.tile_size)
 
     labelled = label_rows(rows.select("vec_id", "digest"), "vec_id", classes, links)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
@@ -144,34 +153,38 @@ class _Index:
         return cls(coarse, product, sample.shape[1], probes, min_cosine)
 
     def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the `lists` that each vector probes, its own first, and its `code` and that code's `error` there."""
+        """Add the `lists` that each vector probes, its `own_list`, and its `code` there with that code's `error`."""
         for batch in batches:
-            for start in range(0, len(batch), _VECTORS_AT_ONCE):
-                some = batch.slice(start, _VECTORS_AT_ONCE)
+            for some in _blocks(batch):
                 lists, residuals = self.coarse.nearest(self._points(some), self.probes)
-                codes, errors = self.product.encode(residuals)
+                codes = self.product.encode(residuals)
                 added = {
                     "lists": Ragged(lists.ravel(), np.arange(len(some) + 1) * self.probes).to_lists(),
+                    "own_list": lists[:, 0],
                     "code": pa.array(map(bytes, codes), pa.binary()),
-                    "error": errors,
+                    "error": np.linalg.norm(residuals - self.product.decode(codes), axis=1),
                 }
                 yield pa.record_batch(dict(zip(some.column_names, some.columns)) | added)
 
-    def match(self, left: pa.Table, right: pa.Table) -> np.ndarray:
-        """Which of the vectors that probe a list link with which of those filed in it."""
-        if not len(left) or not len(right):
-            return np.zeros((len(left), len(right)), bool)
-        queries = self._points(left) - self.coarse.centroid(right["list"][0].as_py())
-        codes = np.frombuffer(b"".join(right["code"].to_pylist()), np.uint8).reshape(len(right), -1)
-        reach = math.sqrt(2 - 2 * self.min_cosine) + right["error"].to_numpy()
-        linked = self.product.squared_distances(queries, codes) <= reach**2 + _TABLE_SLACK
+    def candidates(self, probing: pa.Table, filed: pa.Table) -> np.ndarray:
+        """Which of the codes that probe a list may link with which of the vectors filed in it."""
+        points, near = self._points(filed), []
+        for some in _blocks(probing):
+            codes = np.frombuffer(b"".join(some["code"].to_numpy()), np.uint8).reshape(len(some), -1)
+            distances = asymmetric_distances(self.coarse, self.product, some["own_list"].to_numpy(), codes, points)
+            reach = math.sqrt(2 - 2 * self.min_cosine) + some["error"].to_numpy()[:, None]
+            is_other = some["node"].to_numpy()[:, None] != filed["node"].to_numpy()
+            near.append(is_other & (distances <= reach**2 + _TABLE_SLACK))
+        return np.vstack(near)
 
+    def match(self, left: pa.Table, right: pa.Table) -> np.ndarray:
+        """The `candidates` whose exact cosine is high enough."""
+        linked = self.candidates(left, right)
         # Two vectors that probe each other's lists meet twice, and only the lower node counts.
-        own = Ragged.of_lists(left["lists"]).values[:: self.probes, None]
-        probed = Ragged.of_lists(right["lists"]).values.reshape(len(right), -1)
+        own = left["own_list"].to_numpy()[:, None]
         is_lower = left["node"].to_numpy()[:, None] < right["node"].to_numpy()
-        for lists in probed.T:
-            linked &= is_lower | (own != lists)
+        for probed in Ragged.of_lists(right["lists"]).values.reshape(len(right), -1).T:
+            linked &= is_lower | (own != probed)
 
         rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
         linked[np.ix_(rows, columns)] &= _cosines(left.take(rows), right.take(columns)) >= self.min_cosine
@@ -190,6 +203,10 @@ class _Index:
         return _unit_vectors(Ragged.of_lists(rows["content"]), self.dimensions).astype(np.float32)
 
 
+def _blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (rows.slice(start, _VECTORS_AT_ONCE) for start in range(0, len(rows), _VECTORS_AT_ONCE))
+
+
 def _scaled(vectors: Ragged) -> np.ndarray:
     """The components in double precision, each vector scaled by a power of two so that no square overflows."""
     values = vectors.values.astype(np.float64)

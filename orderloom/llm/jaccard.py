@@ -68,8 +68,9 @@ def jaccard_join(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, ti
         sets, shingle_count = join.load_sets(texts, classes.join(contested, "first_id", "left_semi"))
         postings = join.index(sets, shingle_count)
         groups = _candidate_groups(join.choose_probes(postings, sets, shingle_count), postings)
-        members = lookup_join(sets.drop("spare"), groups, ["node"], "inner")
-        links = find_links(members, join.match, join.is_close, tile_sets * _SET_WEIGHT)
+        weights = sets.select("node", (F.col("size") + _SET_WEIGHT).alias("weight"))
+        members = materialize(lookup_join(weights, groups, ["node"], "inner"))
+        links = find_links(sets.drop("size", "spare"), members, join.match, join.is_close, tile_sets * _SET_WEIGHT)
         labelled = label_rows(profiles, "doc_id", classes, links)
     return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -137,9 +138,9 @@ class _Join:
         """These classes with their shingles as `content` and their `spare` units, and the size of all together."""
         wanted = Lookup.stored(classes)
         firsts = lookup_join(texts.withColumnRenamed("doc_id", "first_id"), wanted, ["first_id"], "inner")
-        schema = "node long, first_id long, copies long, weight long, spare long, content array<long>"
+        schema = "node long, first_id long, copies long, size long, spare long, content array<long>"
         sets = map_batches(firsts, self._sets, schema).dropDuplicates(["node"])
-        stored, observed = materialize_observed(sets, shingles=F.sum(F.array_size("content")))
+        stored, observed = materialize_observed(sets, shingles=F.sum("size"))
         return stored, observed["shingles"] or 0
 
     def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +150,7 @@ class _Join:
             own = np.flatnonzero(pc.equal(_digests(sets), batch["digest"]))
             sets = sets.take(own)
             added = {
-                "weight": sets.lengths + _SET_WEIGHT,
+                "size": sets.lengths,
                 "spare": self.partitioning.spare_units(sets),
                 "content": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
             }

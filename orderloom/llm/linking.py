@@ -1,15 +1,15 @@
 """What the similarity joins share: classes of copies, comparison in bounded tiles, link counts and components.
 
-Identical rows form one *node*, so a group of exact copies is compared only once. A join then hands over *members*:
-nodes placed in candidate groups, with these columns.
+Identical rows form one *node*, so a group of exact copies is compared only once. A node has the columns of
+`collapse_copies` and the `content` that is compared. A join places nodes in candidate groups, as *members*:
 
-    group                     any value; the `left` members of a group are compared with its `right` members
-    node, first_id, copies    from `collapse_copies`
-    left, right               the member's roles in this group; it can have both
-    weight                    its share of a tile's capacity
-    content                   what is compared
+    group          any value; the `left` members of a group are compared with its `right` members
+    node           the node's number
+    left, right    the member's roles in this group; it can have both
+    weight         its share of a tile's capacity
 
-Pairs never become rows. A tile reports for each member only its number of links and one node that it is connected to.
+Tiles are laid out on these narrow rows, and the contents are joined last. Pairs never become rows: a tile reports
+for each member only its number of links and one node that it is connected to.
 """
 
 from collections.abc import Callable
@@ -30,6 +30,8 @@ Match = Callable[[pa.Table, pa.Table], np.ndarray]
 # Tells whether a content lies within half the linking distance of another.
 IsClose = Callable[[Column, Column], Column]
 
+_MEMBER = ["group", "node", "left", "right", "weight"]
+
 
 def collapse_copies(rows: DataFrame, id_column: str, *carried: str) -> DataFrame:
     """One stored row per `digest`: a unique `node`, the `first_id` and number of `copies`, and the carried columns.
@@ -42,27 +44,41 @@ def collapse_copies(rows: DataFrame, id_column: str, *carried: str) -> DataFrame
     return materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def find_links(members: DataFrame, match: Match, is_close: IsClose, capacity: int) -> DataFrame:
+def find_links(nodes: DataFrame, members: DataFrame, match: Match, is_close: IsClose, capacity: int) -> DataFrame:
     """Rows of `node`, `first_id`, some of its `links` to other nodes' rows, and the first id of an `anchor`.
 
-    A group too heavy for one tile may be a crowd of near copies. Its members that are close to one of them all link
-    with each other, by the triangle inequality, so this core is counted and only the rest is compared.
+    A group too heavy for one tile on both sides may be a *crowd* of near copies. Its members that are close to one
+    of them all link with each other, by the triangle inequality, so this core is counted and only the rest compared.
     """
-    shapes, crowds = _measure_groups(members, capacity)
+    shapes, crowds = _measure_groups(members, capacity, capacity)
     found = []
     if crowds:
-        cores = _find_cores(members, shapes.where(_is_crowd()), is_close)
+        cores = _find_cores(nodes, members, shapes.where(_is_crowd()), is_close)
         found.append(_links_within(cores))
-        members = _around(members, cores)
-        shapes, _ = _measure_groups(members, capacity)
+        members = materialize(_around(members, cores))
+        shapes, _ = _measure_groups(members, capacity, capacity)
+    tiles = _with_nodes(_tiled(members, shapes), nodes)
     schema = "node long, first_id long, links long, anchor long"
-    found.append(map_groups(_tiled(members, shapes), ["group", "tile"], partial(_link_tile, match), schema))
-    return materialize(union_all(found))
+    return materialize(union_all([*found, map_groups(tiles, ["group", "tile"], partial(_link_tile, match), schema)]))
+
+
+def screen_members(members: DataFrame, may_match: Match, left_capacity: int, right_capacity: int) -> DataFrame:
+    """Store the members that `may_match` one of the other side, going by columns that the members carry themselves.
+
+    That is for summaries much smaller than the contents. Crowds pass whole, since `find_links` has a cheaper way.
+    """
+    shapes, _ = _measure_groups(members, left_capacity, right_capacity)
+    narrow = members.select(_MEMBER)
+    in_crowds = lookup_join(narrow, shapes.where(_is_crowd()).select("group"), ["group"], "left_semi")
+    tiles = _tiled(members, shapes.where(~_is_crowd()))
+    screened = map_groups(tiles, ["group", "tile"], partial(_screen_tile, may_match), narrow.schema.simpleString())
+    merged = (F.max(name).alias(name) for name in ("left", "right", "weight"))
+    return materialize(screened.unionByName(in_crowds).groupBy("group", "node").agg(*merged))
 
 
 def map_tiles(members: DataFrame, capacity: int, transform: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply `transform` to tiles in which every left member of a group meets every right member exactly once."""
-    shapes, _ = _measure_groups(members, capacity)
+    shapes, _ = _measure_groups(members, capacity, capacity)
     return map_groups(_tiled(members, shapes), ["group", "tile"], transform, schema)
 
 
@@ -87,9 +103,10 @@ def _is_crowd() -> Column:
     return (F.col("rows") > 1) & (F.col("columns") > 1)
 
 
-def _measure_groups(members: DataFrame, capacity: int) -> tuple[Lookup, int]:
+def _measure_groups(members: DataFrame, left_capacity: int, right_capacity: int) -> tuple[Lookup, int]:
     """The `rows` and `columns` of tiles of each group that has a pair to compare, and the number of crowds."""
-    rows, columns = (F.ceil(F.sum(F.when(F.col(role), F.col("weight"))) / capacity) for role in ("left", "right"))
+    rows = F.ceil(F.sum(F.when(F.col("left"), F.col("weight"))) / left_capacity)
+    columns = F.ceil(F.sum(F.when(F.col("right"), F.col("weight"))) / right_capacity)
     pivot = F.min(F.when(F.col("left") & F.col("right"), F.col("node")))
     shapes = (
         members.groupBy("group")
@@ -101,11 +118,17 @@ def _measure_groups(members: DataFrame, capacity: int) -> tuple[Lookup, int]:
     return Lookup(stored, observed["size"]), observed["crowds"]
 
 
-def _find_cores(members: DataFrame, crowds: Lookup, is_close: IsClose) -> Lookup:
+def _with_nodes(narrow: DataFrame, nodes: DataFrame) -> DataFrame:
+    return lookup_join(nodes, Lookup.stored(narrow), ["node"], "inner")
+
+
+def _find_cores(nodes: DataFrame, members: DataFrame, crowds: Lookup, is_close: IsClose) -> Lookup:
     """The members with both roles that are close to the pivot of their crowd."""
-    pivots = lookup_join(members, crowds.select("group", F.col("pivot").alias("node")), ["group", "node"], "left_semi")
+    pivots = lookup_join(nodes, crowds.select("group", F.col("pivot").alias("node")), ["node"], "inner")
     pivots = Lookup.stored(pivots.select("group", F.col("content").alias("pivot")))
-    beside = lookup_join(members.where(F.col("left") & F.col("right")), pivots, ["group"], "inner")
+    eligible = members.where(F.col("left") & F.col("right")).select("group", "node")
+    in_crowds = _with_nodes(lookup_join(eligible, crowds.select("group"), ["group"], "left_semi"), nodes)
+    beside = lookup_join(in_crowds, pivots, ["group"], "inner", keys_from=eligible)
     close = beside.where(is_close(F.col("content"), F.col("pivot")))
     return Lookup.stored(close.select("group", "node", "first_id", "copies"))
 
@@ -136,12 +159,25 @@ def _tiled(members: DataFrame, shapes: Lookup) -> DataFrame:
     placed = shaped.withColumn("tile", F.explode(F.array_union(along, down)))
     in_row, in_column = F.floor(tile / columns) == row, tile % columns == column
     roles = {"left": F.col("left") & in_row, "right": F.col("right") & in_column}
-    return placed.withColumns(roles).drop("rows", "columns", "weight")
+    return placed.withColumns(roles).drop("rows", "columns")
 
 
-def _link_tile(match: Match, tile: pa.Table) -> pa.Table:
+def _matches(match: Match, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a tile's left and right members, and which pairs of them match."""
     left, right = (np.flatnonzero(tile[role].to_numpy()) for role in ("left", "right"))
-    rows, columns = np.nonzero(match(tile.take(left), tile.take(right)))
+    if not len(left) or not len(right):
+        return left, right, np.zeros((len(left), len(right)), bool)
+    return left, right, match(tile.take(left), tile.take(right))
+
+
+def _screen_tile(may_match: Match, tile: pa.Table) -> pa.Table:
+    left, right, pairs = _matches(may_match, tile)
+    return tile.select(_MEMBER).take(np.union1d(left[pairs.any(1)], right[pairs.any(0)]))
+
+
+def _link_tile(match: Match, tile: pa.Table) -> pa.Table:
+    left, right, pairs = _matches(match, tile)
+    rows, columns = np.nonzero(pairs)
     a, b = left[rows], right[columns]
     nodes, first_ids, copies = (tile[name].to_numpy() for name in ("node", "first_id", "copies"))
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))

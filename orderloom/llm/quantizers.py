@@ -4,7 +4,6 @@ After Jégou, Douze and Schmid, "Product quantization for nearest neighbor searc
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -68,8 +67,8 @@ class CoarseQuantizer:
             residuals = np.take_along_axis(residuals, parents[..., None], 1) - centroids[children]
         return lists, residuals[:, 0]
 
-    def centroid(self, number: int) -> np.ndarray:
-        places = np.unravel_index(number, [len(centroids) for centroids in self.levels])
+    def centroids(self, lists: np.ndarray) -> np.ndarray:
+        places = np.unravel_index(lists, [len(centroids) for centroids in self.levels])
         return sum(centroids[place] for centroids, place in zip(self.levels, places))
 
     def sufficient_probes(self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> int:
@@ -103,15 +102,28 @@ class ProductQuantizer:
         subspaces = np.array_split(residuals, math.ceil(residuals.shape[1] / _DIMENSIONS_PER_CODE), axis=1)
         return cls(tuple(k_means(subspace, _CODES, random) for subspace in subspaces))
 
-    def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code of each residual, and how far the point that it stands for lies from the residual."""
-        codes = np.stack([table.argmin(1) for table in self._tables(residuals)], axis=1).astype(np.uint8)
-        decoded = np.hstack([codebook[code] for codebook, code in zip(self.codebooks, codes.T)])
-        return codes, np.linalg.norm(residuals - decoded, axis=1)
+    def encode(self, residuals: np.ndarray) -> np.ndarray:
+        tables = map(squared_distances, self._subspaces(residuals), self.codebooks)
+        return np.stack([table.argmin(1) for table in tables], axis=1).astype(np.uint8)
 
-    def squared_distances(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """From each exact query to each coded point, as a sum of one table lookup per byte."""
-        return sum(table[:, code] for table, code in zip(self._tables(queries), codes.T))
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return np.hstack([codebook[code] for codebook, code in zip(self.codebooks, codes.T)])
 
-    def _tables(self, points: np.ndarray) -> Iterator[np.ndarray]:
-        return map(squared_distances, np.array_split(points, len(self.codebooks), axis=1), self.codebooks)
+    def inner_products(self, codes: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Of each coded residual with each exact point, as a sum of one table lookup per byte."""
+        tables = (codebook @ part.T for codebook, part in zip(self.codebooks, self._subspaces(points)))
+        return sum(table[code] for table, code in zip(tables, codes.T))
+
+    def _subspaces(self, points: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(points, len(self.codebooks), axis=1)
+
+
+def asymmetric_distances(
+    coarse: CoarseQuantizer, product: ProductQuantizer, lists: np.ndarray, codes: np.ndarray, points: np.ndarray
+) -> np.ndarray:
+    """The squared distance from what each list and code stand for to each exact point."""
+    different, of_code = np.unique(lists, return_inverse=True)
+    centroids = coarse.centroids(different)
+    inner_products = (centroids @ points.T)[of_code] + product.inner_products(codes, points)
+    coded_norms = ((centroids[of_code] + product.decode(codes)) ** 2).sum(1, keepdims=True)
+    return coded_norms - 2 * inner_products + (points**2).sum(1)

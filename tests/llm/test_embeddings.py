@@ -3,7 +3,7 @@ import math
 import numpy as np
 
 from orderloom.llm.embeddings import IndexSettings, measure_recall, near_duplicate_vectors
-from orderloom.llm.quantizers import CoarseQuantizer, ProductQuantizer
+from orderloom.llm.quantizers import CoarseQuantizer, ProductQuantizer, asymmetric_distances
 from tests.llm.support import components, table, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -56,12 +56,13 @@ def test_table_distances_are_within_the_error_of_each_code():
     points = chance.standard_normal((900, 20), np.float32)
     coarse = CoarseQuantizer.fit(points, 100, chance)
     lists, residuals = coarse.nearest(points, 3)
-    assert len(coarse.levels) == 2 and np.allclose(points[7] - coarse.centroid(lists[7, 0]), residuals[7], atol=1e-5)
+    assert len(coarse.levels) == 2 and np.allclose(points - coarse.centroids(lists[:, 0]), residuals, atol=1e-5)
 
-    quantizer = ProductQuantizer.fit(residuals, chance)
-    codes, errors = quantizer.encode(residuals)
-    looked_up = np.sqrt(quantizer.squared_distances(residuals[:50], codes).clip(0))
-    assert (np.abs(looked_up - np.linalg.norm(residuals[:50, None] - residuals, axis=2)) <= errors + 1e-2).all()
+    product = ProductQuantizer.fit(residuals, chance)
+    codes = product.encode(residuals)
+    errors = np.linalg.norm(residuals - product.decode(codes), axis=1, keepdims=True)
+    looked_up = np.sqrt(asymmetric_distances(coarse, product, lists[:, 0], codes, points[:50]).clip(0))
+    assert (np.abs(looked_up - np.linalg.norm(points[:, None] - points[:50], axis=2)) <= errors + 1e-2).all()
 
 
 def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
