@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, runs
 
-# Array code needs some twenty times the size of its text, so this keeps a worker within about 100 MB.
-SLICE_BYTES = 4 << 20
+# Array code needs some twenty times the size of its text, so this keeps its working memory near 50 MB.
+SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY_FOLDER = str(Path(__file__).resolve().parents[2])
 _DRAWS = 1 << 53
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the application does, if they can see that folder.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the application does, and send them small batches.
 
-    Executors on other machines need it installed, or shipped with `--py-files`.
+    Executors that cannot see that folder need the library installed, or shipped with `--py-files`. The batch size
+    is set only if the session leaves it open. It stays set, because Spark reads it when a plan runs.
     """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if _LIBRARY_FOLDER not in folders:
@@ -50,7 +54,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable:
     """A column function that applies `compute` to slices of a column of texts, and reads null as empty."""
-    expose_library(spark)
+    prepare_workers(spark)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         batch = pa.record_batch({"text": texts.fill_null("")})
@@ -61,7 +65,7 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array],
 
 def sized_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable:
     """Like `text_function`, for values of any type. The column function takes their size in bytes as well."""
-    expose_library(spark)
+    prepare_workers(spark)
 
     def in_slices(values: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(values[part]) for part in slices(sizes.to_numpy(), SLICE_BYTES)])
@@ -71,13 +75,13 @@ def sized_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array],
 
 def map_batches(rows: DataFrame, transform: Callable, schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: transform(batches), schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], transform: Callable, schema: str) -> DataFrame:
     """`applyInArrow` with a function of this library. The caller sees to it that groups are of bounded size."""
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: transform(group), schema)
 
 

@@ -10,6 +10,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,7 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The id that closes every document.
 END_ID = 2
 
-_REMEMBERED_PIECES = 1 << 20
+_MEMORY_BYTES = 32 << 20
+_MEMORY_CHUNKS = 256
 _PIECES_PER_CALL = 512
 # The word pattern of the word-level BPE vocabularies. No match of it holds white space or goes on past letters.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,25 +71,35 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.by_word = _splits_after_words(json.loads(definition))
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = self._encode_each(self._known).to_lists()
+        self._known = self._with_ids(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.by_word:
             return self._encode_each(texts)
         pieces, text_offsets = _cut_after_words(texts)
-        # The known pieces come first, so they keep their numbers and the new ones follow.
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        new_ids = self._encode_each(coded.dictionary[len(self._known) :])
-        table = pa.concat_arrays([self._known_ids, new_ids.to_lists()])
-        ids = Ragged.of_lists(table.take(coded.indices[len(self._known) :]))
-
-        # Frequent words turn up early, so a full memory forgets its later half.
-        remembered = len(table) if len(table) <= _REMEMBERED_PIECES else _REMEMBERED_PIECES // 2
-        remembered = min(remembered, np.searchsorted(table.offsets.to_numpy(), 8 * _REMEMBERED_PIECES) - 1)
-        self._known, self._known_ids = coded.dictionary[:remembered], table[:remembered]
+        coded = pieces.dictionary_encode()
+        ids = Ragged.of_lists(self._recall(coded.dictionary).take(coded.indices))
         return Ragged(ids.values, ids.offsets[text_offsets])
 
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of different pieces. Those that are not known yet are encoded and remembered."""
+        # Looking for the known pieces among these, and not the other way round, needs only a small hash table.
+        places = pc.index_in(self._known["piece"], pieces)
+        old = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(old, minlength=len(pieces)) == 0)
+        added = self._with_ids(pieces.take(new))
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *added["ids"].chunks])
+
+        known = pa.concat_tables([self._known, added])
+        if known.nbytes > _MEMORY_BYTES:
+            # Frequent words turn up early, so a full memory forgets its later half.
+            known = known.slice(0, len(known) // 2)
+        self._known = known.combine_chunks() if known["piece"].num_chunks > _MEMORY_CHUNKS else known
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _with_ids(self, pieces: pa.Array) -> pa.Table:
+        return pa.table({"piece": pieces, "ids": self._encode_each(pieces).to_lists()})
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         strings = texts.to_numpy(zero_copy_only=False).tolist()

@@ -24,7 +24,7 @@ def random_texts(seed):
 
 @pytest.mark.parametrize("file", [recipe.TRAINING_TOKENIZER, recipe.STORE_TOKENIZER])
 def test_remembered_words_give_the_ids_of_whole_texts(plain_ids, monkeypatch, file):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_PIECES", 3000)
+    monkeypatch.setattr(tokenizer, "_MEMORY_BYTES", 200_000)
     encoder = Encoder(definition_of(file))
     assert encoder.by_word
     for texts in ([], [""], [" ", ""], *map(random_texts, range(4))):
