@@ -67,7 +67,7 @@ def format_conversations(
     ignored. An empty table gives an empty result.
     """
     parts = F.array(part("text", text=F.make_valid_utf8("text"))) if parts is None else as_column(parts)
-    role, parts = F.coalesce("role", F.lit("")), F.coalesce(F.array_compact(parts), F.array())
+    role, parts = F.coalesce(F.make_valid_utf8("role"), F.lit("")), F.coalesce(F.array_compact(parts), F.array())
     size = F.aggregate(
         parts,
         F.octet_length(role).cast("bigint") + _MARKER_BYTES,

@@ -86,7 +86,7 @@ def near_duplicate_vectors(
         F.when(is_own, F.col("content")).alias("content"),
     )
     candidates = screen_members(probes, index.candidates, _CODES_PER_VECTOR * settings.tile_size, settings.tile_size)
-    links = find_links(filed.drop("scope"), candidates, index.match, index.is_close, settings.tile_size)
+    links = find_links(filed.drop("scope"), candidates, index, settings.tile_size)
 
     labelled = label_rows(rows.select("vec_id", "digest"), "vec_id", classes, links)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
@@ -190,19 +190,29 @@ class _Index:
         linked[np.ix_(rows, columns)] &= _cosines(left.take(rows), right.take(columns)) >= self.min_cosine
         return linked
 
-    def is_close(self, vector: Column, other: Column) -> Column:
-        """Whether two vectors lie within half the linking angle, with room for rounding."""
+    def median(self, a: Column, b: Column, c: Column) -> Column:
+        a, b, c = map(_at_length_one, (a, b, c))
+        lower, upper = F.zip_with(a, b, lambda x, y: F.least(x, y)), F.zip_with(a, b, lambda x, y: F.greatest(x, y))
+        return F.zip_with(lower, F.zip_with(upper, c, lambda x, y: F.least(x, y)), lambda x, y: F.greatest(x, y))
 
-        def dot(a: Column, b: Column) -> Column:
-            return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
-
-        cosine = F.try_divide(dot(vector, other), F.sqrt(dot(vector, vector)) * F.sqrt(dot(other, other)))
+    def is_close(self, content: Column, centre: Column) -> Column:
+        """Whether the two lie within half the linking angle, with room for rounding."""
+        cosine = _dot(_at_length_one(content), _at_length_one(centre))
         return cosine.between(math.sqrt((1 + self.min_cosine) / 2) + 1e-9, 1 + 1e-9)
 
     def _points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         return _unit_vectors(Ragged.of_lists(rows["content"]), self.dimensions).astype(np.float32)
 
 
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _at_length_one(vector: Column) -> Column:
+    length = F.aggregate(vector, F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
+    return F.zip_with(vector, F.array_repeat(length, F.array_size(vector)), lambda x, norm: F.try_divide(x, norm))
+
+
 def _blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
     return (rows.slice(start, _VECTORS_AT_ONCE) for start in range(0, len(rows), _VECTORS_AT_ONCE))
 

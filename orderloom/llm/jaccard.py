@@ -57,32 +57,20 @@ def jaccard_join(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, ti
     and rows that share only their id are each judged by their own text. Other columns are ignored. An empty table
     gives an empty result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be at least 1, and percent between 1 and 100")
-    join = _Join(width, Partitioning(percent))
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
-        profiles, shingle_count = join.profile(texts)
-        contested = join.screen(texts, profiles, shingle_count)
-        classes = collapse_copies(profiles, "doc_id")
-        sets, shingle_count = join.load_sets(texts, classes.join(contested, "first_id", "left_semi"))
-        postings = join.index(sets, shingle_count)
-        groups = _candidate_groups(join.choose_probes(postings, sets, shingle_count), postings)
-        weights = sets.select("node", (F.col("size") + _SET_WEIGHT).alias("weight"))
-        members = materialize(lookup_join(weights, groups, ["node"], "inner"))
-        links = find_links(sets.drop("size", "spare"), members, join.match, join.is_close, tile_sets * _SET_WEIGHT)
-        labelled = label_rows(profiles, "doc_id", classes, links)
-    return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
-
-
-def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    return _Join(width, Partitioning(percent)).run(docs, tile_sets)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, tile_sets: int = TILE_SETS
+) -> DataFrame:
     """Keep the document with the smallest id of each `jaccard_join` component, with the columns that it came with.
 
     Blank texts and rows without an id link with nothing and stay. Rows that share an id stay or go together, and
-    of those that share their text too, only one stays.
+    of those that share their text too, only one stays. No links are counted, which spares most comparisons within a
+    large group of near copies.
     """
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    by_id = jaccard_join(docs, width, percent).groupBy("doc_id")
+    by_id = _ComponentsOnly(width, Partitioning(percent)).run(docs, tile_sets).groupBy("doc_id")
     verdicts = by_id.agg(F.max(leads).alias("stays"), F.count("*").alias("n"))
     special = verdicts.where(~F.col("stays") | (F.col("n") > 1)).drop("n")
     stored, observed = materialize_observed(special, size=total_bytes(special), repeated=F.count_if("stays"))
@@ -104,6 +92,23 @@ class _Join:
     width: int
     partitioning: Partitioning
 
+    def run(self, docs: DataFrame, tile_sets: int) -> DataFrame:
+        if self.width < 1 or not 0 < self.partitioning.percent <= 100:
+            raise ValueError("width must be at least 1, and percent between 1 and 100")
+        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+        with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+            profiles, shingle_count = self.profile(texts)
+            contested = self.screen(texts, profiles, shingle_count)
+            classes = collapse_copies(profiles, "doc_id")
+            sets, shingle_count = self.load_sets(texts, classes.join(contested, "first_id", "left_semi"))
+            postings = self.index(sets, shingle_count)
+            groups = _candidate_groups(self.choose_probes(postings, sets, shingle_count), postings)
+            weights = sets.select("node", (F.col("size") + _SET_WEIGHT).alias("weight"))
+            members = materialize(lookup_join(weights, groups, ["node"], "inner"))
+            links = find_links(sets.drop("size", "spare"), members, self, tile_sets * _SET_WEIGHT)
+            labelled = label_rows(profiles, "doc_id", classes, links)
+        return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
+
     def profile(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """The size, digest and margins of each document's set, and the size of all sets together."""
         schema = "doc_id long, n_shingles long, digest binary, margins array<long>"
@@ -190,10 +195,29 @@ class _Join:
         similar = 100 * common >= self.partitioning.percent * (size + other_size - common)
         return similar & ((size > other_size) | ((size == other_size) & is_later))
 
-    def is_close(self, shingles: Column, others: Column) -> Column:
-        common = F.array_size(F.array_intersect(shingles, others)).cast("bigint")
-        either = F.array_size(shingles) - common + F.array_size(others)
-        return 200 * common >= (100 + self.partitioning.percent) * either
+    def median(self, a: Column, b: Column, c: Column) -> Column:
+        return F.array_union(F.array_intersect(a, b), F.array_intersect(F.array_union(a, b), c))
+
+    def is_close(self, content: Column, centre: Column) -> Column:
+        return _is_similar(content, centre, 100 + self.partitioning.percent)
+
+
+class _ComponentsOnly(_Join):
+    """The same components, with link counts that mean nothing.
+
+    A crowd's centre is one of its sets here. All that link with it are connected, and so need not be compared.
+    """
+
+    def median(self, a: Column, b: Column, c: Column) -> Column:
+        return a
+
+    def is_close(self, content: Column, centre: Column) -> Column:
+        return _is_similar(content, centre, 2 * self.partitioning.percent)
+
+
+def _is_similar(a: Column, b: Column, half_percents: int) -> Column:
+    common = F.array_size(F.array_intersect(a, b)).cast("bigint")
+    return 200 * common >= half_percents * (F.array_size(a) - common + F.array_size(b))
 
 
 def _digests(sets: Ragged) -> pa.Array:

@@ -14,6 +14,7 @@ for each member only its number of links and one node that it is connected to.
 
 from collections.abc import Callable
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,25 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.frames import materialize, materialize_observed, union_all
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes, with_match_flag
 
-# Tells for the left and right members of a tile which pairs link. It marks a pair in one group and direction only.
+# Marks pairs of the left and the right members of a tile.
 Match = Callable[[pa.Table, pa.Table], np.ndarray]
-# Tells whether a content lies within half the linking distance of another.
-IsClose = Callable[[Column, Column], Column]
 
 _MEMBER = ["group", "node", "left", "right", "weight"]
 
 
+class Similarity(Protocol):
+    """How a join compares contents. Its distance must obey the triangle inequality."""
+
+    def match(self, left: pa.Table, right: pa.Table) -> np.ndarray:
+        """The pairs that link. Each is marked in one group and direction only."""
+
+    def median(self, a: Column, b: Column, c: Column) -> Column:
+        """A content in the middle of three."""
+
+    def is_close(self, content: Column, centre: Column) -> Column:
+        """Whether a content lies within half the linking distance of the centre."""
+
+
 def collapse_copies(rows: DataFrame, id_column: str, *carried: str) -> DataFrame:
     """One stored row per `digest`: a unique `node`, the `first_id` and number of `copies`, and the carried columns.
 
@@ -44,22 +56,23 @@ def collapse_copies(rows: DataFrame, id_column: str, *carried: str) -> DataFrame
     return materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def find_links(nodes: DataFrame, members: DataFrame, match: Match, is_close: IsClose, capacity: int) -> DataFrame:
+def find_links(nodes: DataFrame, members: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
     """Rows of `node`, `first_id`, some of its `links` to other nodes' rows, and the first id of an `anchor`.
 
-    A group too heavy for one tile on both sides may be a *crowd* of near copies. Its members that are close to one
-    of them all link with each other, by the triangle inequality, so this core is counted and only the rest compared.
+    A group too heavy for one tile on both sides may be a *crowd* of near copies. Its members that are close to its
+    centre all link with each other, by the triangle inequality, so this core is counted and only the rest compared.
     """
     shapes, crowds = _measure_groups(members, capacity, capacity)
     found = []
     if crowds:
-        cores = _find_cores(nodes, members, shapes.where(_is_crowd()), is_close)
+        cores = _find_cores(nodes, members, shapes.where(_is_crowd()), similarity)
         found.append(_links_within(cores))
         members = materialize(_around(members, cores))
         shapes, _ = _measure_groups(members, capacity, capacity)
     tiles = _with_nodes(_tiled(members, shapes), nodes)
     schema = "node long, first_id long, links long, anchor long"
-    return materialize(union_all([*found, map_groups(tiles, ["group", "tile"], partial(_link_tile, match), schema)]))
+    found.append(map_groups(tiles, ["group", "tile"], partial(_link_tile, similarity.match), schema))
+    return materialize(union_all(found))
 
 
 def screen_members(members: DataFrame, may_match: Match, left_capacity: int, right_capacity: int) -> DataFrame:
@@ -107,10 +120,11 @@ def _measure_groups(members: DataFrame, left_capacity: int, right_capacity: int)
     """The `rows` and `columns` of tiles of each group that has a pair to compare, and the number of crowds."""
     rows = F.ceil(F.sum(F.when(F.col("left"), F.col("weight"))) / left_capacity)
     columns = F.ceil(F.sum(F.when(F.col("right"), F.col("weight"))) / right_capacity)
-    pivot = F.min(F.when(F.col("left") & F.col("right"), F.col("node")))
+    third = F.when(F.col("left") & F.col("right"), F.pmod(F.xxhash64("node"), F.lit(3)))
+    drawn = F.array_compact(F.array(*(F.min(F.when(third == number, F.col("node"))) for number in range(3))))
     shapes = (
         members.groupBy("group")
-        .agg(rows.alias("rows"), columns.alias("columns"), pivot.alias("pivot"), F.count("*").alias("members"))
+        .agg(rows.alias("rows"), columns.alias("columns"), drawn.alias("drawn"), F.count("*").alias("members"))
         .where((F.col("rows") * F.col("columns") > 0) & (F.col("members") > 1))
         .drop("members")
     )
@@ -122,14 +136,16 @@ def _with_nodes(narrow: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup_join(nodes, Lookup.stored(narrow), ["node"], "inner")
 
 
-def _find_cores(nodes: DataFrame, members: DataFrame, crowds: Lookup, is_close: IsClose) -> Lookup:
-    """The members with both roles that are close to the pivot of their crowd."""
-    pivots = lookup_join(nodes, crowds.select("group", F.col("pivot").alias("node")), ["node"], "inner")
-    pivots = Lookup.stored(pivots.select("group", F.col("content").alias("pivot")))
+def _find_cores(nodes: DataFrame, members: DataFrame, crowds: Lookup, similarity: Similarity) -> Lookup:
+    """The members with both roles that are close to the centre of their crowd, the median of three of them."""
+    drawn = lookup_join(nodes, crowds.select("group", F.explode("drawn").alias("node")), ["node"], "inner")
+    three = (F.get("contents", number % F.array_size("contents")) for number in range(3))
+    centres = drawn.groupBy("group").agg(F.collect_list("content").alias("contents"))
+    centres = Lookup.stored(centres.select("group", similarity.median(*three).alias("centre")))
     eligible = members.where(F.col("left") & F.col("right")).select("group", "node")
     in_crowds = _with_nodes(lookup_join(eligible, crowds.select("group"), ["group"], "left_semi"), nodes)
-    beside = lookup_join(in_crowds, pivots, ["group"], "inner", keys_from=eligible)
-    close = beside.where(is_close(F.col("content"), F.col("pivot")))
+    beside = lookup_join(in_crowds, centres, ["group"], "inner", keys_from=eligible)
+    close = beside.where(similarity.is_close(F.col("content"), F.col("centre")))
     return Lookup.stored(close.select("group", "node", "first_id", "copies"))
 
 

@@ -117,7 +117,7 @@ class TokenStore:
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document, or None. This takes two small reads from the index and one from a shard."""
-        hashed = xxhash.xxh64_digest(doc_id.to_bytes(8, "little", signed=True), _PART_SEED)
+        hashed = xxhash.xxh64_digest(int(doc_id).to_bytes(8, "little", signed=True), _PART_SEED)
         part = self._manifests["part"].get(int.from_bytes(hashed, "big", signed=True) % self.parts)
         if part is None:
             return None

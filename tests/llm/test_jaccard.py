@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm import queries
+from orderloom.llm import linking, queries
 from orderloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from orderloom.llm.segments import Partitioning, allocate
 from orderloom.llm.words import shingle_sets
@@ -56,6 +56,20 @@ def test_small_tiles_and_shuffled_joins_change_nothing(strained, width, percent)
     assert_same_rows(result, brute_force(texts, width, percent))
 
 
+def test_dropping_keeps_the_first_of_each_true_component(spark):
+    texts = families(3)
+    kept = drop_near_duplicates(documents(spark, texts), tile_sets=16).select("doc_id")
+    assert_same_rows(kept, {(component,) for _, _, component, _ in brute_force(texts)})
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    words = prose(14, 200).split()
+    texts = [" ".join([*words[:place], "changed", *words[place + 1 :]]) for place in range(0, 200, 5)]
+    monkeypatch.setattr(linking, "_link_tile", lambda match, tile: 1 / 0)
+    result = jaccard_join(documents(spark, texts * 2), tile_sets=8)
+    assert_same_rows(result, [(doc_id, 196, 0, 79) for doc_id in range(80)])
+
+
 def test_exactly_the_threshold_links_and_chains_connect(spark):
     texts = [prose(9, 104), prose(9, 79), prose(9, 61), prose(10, 104), prose(10, 78)]
     expected = [(0, 100, 0, 1), (1, 75, 0, 2), (2, 57, 0, 1), (3, 100, 3, 0), (4, 74, 4, 0)]

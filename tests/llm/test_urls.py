@@ -1,3 +1,5 @@
+"""All URLs here are made up for the tests."""
+
 import hashlib
 import re
 from itertools import count
