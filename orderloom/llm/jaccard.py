@@ -26,11 +26,11 @@ from orderloom.llm.arrays import Ragged, runs
 from orderloom.llm.linking import collapse_copies, find_links, label_rows
 from orderloom.llm.segments import WHOLE_BAND, Partitioning, allocate
 from orderloom.llm.sieve import Entries, matched_entries
-from orderloom.llm.tasks import map_batches, slices, text_slices, whole_text
+from orderloom.llm.tasks import bucket_count, dealt_evenly, map_batches, slices, text_slices, whole_text
 from orderloom.llm.words import shingle_sets
 from orderloom.operators.frames import materialize, materialize_observed
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes
-from orderloom.session import default_settings, shuffle_partitions
+from orderloom.session import default_settings
 
 WIDTH = 5
 PERCENT = 75
@@ -178,9 +178,10 @@ class _Join:
         lengths = F.count_if("is_subset").alias("subsets"), F.count_if(~F.col("is_subset")).alias("deletions")
         lists = Lookup.stored(postings.groupBy("signature").agg(*lengths, F.min("node").alias("head")))
         priced = lookup_join(postings.where("is_own").drop("is_own"), lists, ["signature"], "inner")
-        chunks = max(shingle_count // _SHINGLES_AT_ONCE, 4 * shuffle_partitions(sets.sparkSession))
+        chunks = bucket_count(sets.sparkSession, shingle_count / _SHINGLES_AT_ONCE)
+        chunk = F.pmod(F.xxhash64("node"), F.lit(chunks)).cast("int")
         entries, budgets = (
-            rows.withColumn("chunk", F.pmod(F.xxhash64("node"), F.lit(chunks))).groupBy("chunk")
+            dealt_evenly(rows.withColumn("chunk", chunk), "chunk").groupBy("chunk")
             for rows in (priced, sets.select("node", "spare"))
         )
         schema = "node long, signature long, is_subset boolean, group long"

@@ -14,8 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.llm.arrays import Ragged, places_in_runs, runs, scramble
-from orderloom.llm.tasks import map_batches, map_groups
-from orderloom.session import shuffle_partitions
+from orderloom.llm.tasks import bucket_count, dealt_evenly, map_batches, map_groups
 
 Entries = dict[str, np.ndarray]
 
@@ -41,14 +40,14 @@ def matched_entries(
     """
     fields = StructType.fromDDL(schema)
     types = {field.name: field.type.to_pandas_dtype() for field in to_arrow_schema(fields)}
-    buckets = max(entry_count // _ENTRIES_PER_BUCKET, 4 * shuffle_partitions(rows.sparkSession))
+    buckets = bucket_count(rows.sparkSession, entry_count / _ENTRIES_PER_BUCKET)
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
     packets = map_batches(
         rows,
         lambda batches: (_scatter(entries, types, roles, buckets) for entries in make_entries(batches)),
-        f"bucket long, {arrays}, matched array<boolean>",
+        f"bucket int, {arrays}, matched array<boolean>",
     )
-    return map_groups(packets, ["bucket"], partial(_keep_matched, list(types), roles), schema)
+    return map_groups(dealt_evenly(packets, "bucket"), ["bucket"], partial(_keep_matched, list(types), roles), schema)
 
 
 def _scatter(entries: Entries, types: dict[str, type], roles: Sequence[str], buckets: int) -> pa.RecordBatch:
@@ -65,7 +64,7 @@ def _scatter(entries: Entries, types: dict[str, type], roles: Sequence[str], buc
     offsets = np.append(starts, len(order))
     columns = {name: entries[name].astype(kind, copy=False) for name, kind in types.items()} | {"matched": matched}
     arrays = {name: Ragged(values[order], offsets).to_lists() for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64)} | arrays)
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32)} | arrays)
 
 
 def _keep_matched(names: Sequence[str], roles: Sequence[str], packets: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 """Running array code in Spark tasks, on slices whose size does not depend on how long the rows are."""
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, runs
+from orderloom.session import shuffle_partitions
 
 # Array code needs some twenty times the size of its text, so this keeps its working memory near 50 MB.
 SLICE_BYTES = 2 << 20
@@ -85,6 +87,17 @@ def map_groups(rows: DataFrame, keys: Sequence[str], transform: Callable, schema
     return rows.groupBy(*keys).applyInArrow(lambda group: transform(group), schema)
 
 
+def bucket_count(spark: SparkSession, at_least: float) -> int:
+    """A number of buckets that gives every shuffle partition equally many."""
+    partitions = shuffle_partitions(spark)
+    return partitions * max(1, math.ceil(at_least / partitions))
+
+
+def dealt_evenly(rows: DataFrame, bucket: str) -> DataFrame:
+    """Deal numbered buckets out to the partitions in turn. A hash would give some three times their share."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), bucket)
+
+
 def bounded_sample(rows: DataFrame, key: Column | str, size: int, row_count: int) -> DataFrame:
     """At most `size` of the `row_count` rows, the same in every run: those whose `key` hashes lowest."""
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
