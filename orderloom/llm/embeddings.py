@@ -5,6 +5,9 @@ travels to the other lists that it probes, where lookup tables give its distance
 a candidate unless that distance, less the code's own error, is too large, so only the choice of lists can lose a
 link. The few vectors with a candidate are then fetched whole and decided by their exact cosine. The number of lists
 grows with the largest label, and that of the probes is calibrated to a recall.
+
+A large crowd of near copies gets a list of its own, so that no boundary cuts it and its links can be counted at
+once. Every vector that could link with one in that list probes it.
 """
 
 import logging
@@ -19,9 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, places_in_runs
+from orderloom.llm.arrays import Ragged, offsets_of, places_in_runs
 from orderloom.llm.linking import collapse_copies, find_links, label_rows, map_tiles, screen_members
-from orderloom.llm.quantizers import CoarseQuantizer, ProductQuantizer, asymmetric_distances
+from orderloom.llm.quantizers import (
+    CoarseQuantizer,
+    ProductQuantizer,
+    asymmetric_distances,
+    crowd_centres,
+    squared_distances,
+)
 from orderloom.llm.tasks import bounded_sample, map_batches
 from orderloom.operators.frames import materialize
 
@@ -74,12 +83,12 @@ def near_duplicate_vectors(
     index = _Index.fit(classes, min_cosine, settings)
 
     scoped = classes.select("node", "first_id", "copies", _scope().alias("scope"), "content")
-    schema = f"{scoped.schema.toDDL()}, lists array<long>, own_list long, code binary, error float"
+    schema = f"{scoped.schema.toDDL()}, lists array<long>, cell long, code binary, error float"
     filed = materialize(map_batches(scoped, index.file, schema))
-    is_own = F.col("list") == F.col("own_list")
-    probes = filed.withColumn("list", F.explode("lists")).select(
+    is_own = F.col("probe") == 0
+    probes = filed.select("*", F.posexplode("lists").alias("probe", "list")).select(
         F.struct("scope", "list").alias("group"),
-        *("node", "own_list", "code", "error"),
+        *("node", "cell", "code", "error"),
         F.lit(True).alias("left"),
         is_own.alias("right"),
         F.lit(1).alias("weight"),
@@ -130,6 +139,7 @@ class _Index:
 
     coarse: CoarseQuantizer
     product: ProductQuantizer
+    crowds: np.ndarray
     dimensions: int
     probes: int
     min_cosine: float
@@ -150,17 +160,18 @@ class _Index:
         probes = coarse.sufficient_probes(sample, min_cosine, settings.recall, random)
         log.info("The embedding index probes %d of %d lists", probes, coarse.list_count)
         product = ProductQuantizer.fit(coarse.nearest(sample, 1)[1], random)
-        return cls(coarse, product, sample.shape[1], probes, min_cosine)
+        return cls(coarse, product, crowd_centres(sample, min_cosine), sample.shape[1], probes, min_cosine)
 
     def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the `lists` that each vector probes, its `own_list`, and its `code` there with that code's `error`."""
+        """Add the `lists` that each vector probes, its own first, and its `cell` and `code` with their `error`."""
         for batch in batches:
             for some in _blocks(batch):
-                lists, residuals = self.coarse.nearest(self._points(some), self.probes)
+                points = self._points(some)
+                cells, residuals = self.coarse.nearest(points, self.probes)
                 codes = self.product.encode(residuals)
                 added = {
-                    "lists": Ragged(lists.ravel(), np.arange(len(some) + 1) * self.probes).to_lists(),
-                    "own_list": lists[:, 0],
+                    "lists": self._lists(points, cells).to_lists(),
+                    "cell": cells[:, 0],
                     "code": pa.array(map(bytes, codes), pa.binary()),
                     "error": np.linalg.norm(residuals - self.product.decode(codes), axis=1),
                 }
@@ -171,7 +182,7 @@ class _Index:
         points, near = self._points(filed), []
         for some in _blocks(probing):
             codes = np.frombuffer(b"".join(some["code"].to_numpy()), np.uint8).reshape(len(some), -1)
-            distances = asymmetric_distances(self.coarse, self.product, some["own_list"].to_numpy(), codes, points)
+            distances = asymmetric_distances(self.coarse, self.product, some["cell"].to_numpy(), codes, points)
             reach = math.sqrt(2 - 2 * self.min_cosine) + some["error"].to_numpy()[:, None]
             is_other = some["node"].to_numpy()[:, None] != filed["node"].to_numpy()
             near.append(is_other & (distances <= reach**2 + _TABLE_SLACK))
@@ -181,10 +192,10 @@ class _Index:
         """The `candidates` whose exact cosine is high enough."""
         linked = self.candidates(left, right)
         # Two vectors that probe each other's lists meet twice, and only the lower node counts.
-        own = left["own_list"].to_numpy()[:, None]
-        is_lower = left["node"].to_numpy()[:, None] < right["node"].to_numpy()
-        for probed in Ragged.of_lists(right["lists"]).values.reshape(len(right), -1).T:
-            linked &= is_lower | (own != probed)
+        left_lists, right_lists = Ragged.of_lists(left["lists"]), Ragged.of_lists(right["lists"])
+        own_lists, of_left = np.unique(left_lists.values[left_lists.offsets[:-1]], return_inverse=True)
+        meet_twice = np.array([right_lists.count(right_lists.values == own) > 0 for own in own_lists])[of_left]
+        linked &= ~meet_twice | (left["node"].to_numpy()[:, None] < right["node"].to_numpy())
 
         rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
         linked[np.ix_(rows, columns)] &= _cosines(left.take(rows), right.take(columns)) >= self.min_cosine
@@ -200,6 +211,19 @@ class _Index:
         cosine = _dot(_at_length_one(content), _at_length_one(centre))
         return cosine.between(math.sqrt((1 + self.min_cosine) / 2) + 1e-9, 1 + 1e-9)
 
+    def _lists(self, points: np.ndarray, cells: np.ndarray) -> Ragged:
+        """A point in a crowd has the crowds within reach, nearest first. Any other has its cells before those.
+
+        Crowds have negative numbers.
+        """
+        radius = math.sqrt(2 - 2 * self.min_cosine) / 2
+        distances = squared_distances(points, self.crowds)
+        nearest_first = np.argsort(distances, 1)
+        within_reach = np.sort(distances, 1) <= (3 * radius) ** 2 + _TABLE_SLACK
+        outside = (distances > radius**2).all(1, keepdims=True)
+        probed = np.hstack([np.broadcast_to(outside, cells.shape), within_reach])
+        return Ragged(np.hstack([cells, ~nearest_first])[probed], offsets_of(probed.sum(1)))
+
     def _points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         return _unit_vectors(Ragged.of_lists(rows["content"]), self.dimensions).astype(np.float32)
 

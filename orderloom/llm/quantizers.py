@@ -14,6 +14,8 @@ _CODES = 256
 _DIMENSIONS_PER_CODE = 8
 _SETTLED = 0.995
 _TRIAL_PAIRS = 1024
+# A crowd shows as at least so many neighbours among so many sample vectors, which allows 256 crowds at most.
+_CROWD_SIZE, _CROWD_SAMPLE = 8, 2048
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -35,6 +37,17 @@ def k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.n
         error_before = error
 
 
+def crowd_centres(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The means of the groups of near copies that are large enough to show in a random sample of unit vectors."""
+    sample, centres = sample[:_CROWD_SAMPLE], []
+    near = sample @ sample.T >= cosine
+    while (counts := near.sum(1)).max() >= _CROWD_SIZE:
+        crowd = np.flatnonzero(near[counts.argmax()])
+        centres.append(sample[crowd].mean(0))
+        near[:, crowd] = False
+    return np.array(centres, np.float32).reshape(-1, sample.shape[1])
+
+
 @dataclass(frozen=True)
 class CoarseQuantizer:
     """Inverted lists whose centroids are sums of one vector from each level.
