@@ -59,7 +59,7 @@ def sum_cents(dollars: Column | str, where: Column | None = None) -> Column:
     """
     cents = to_cents(dollars) if where is None else F.when(where, to_cents(dollars))
     overflow = F.raise_error("Total too large to sum in cents")
-    return F.coalesce(F.try_sum(cents), F.when(F.count(cents) > 0, overflow).otherwise(0))
+    return F.coalesce(F.try_sum(F.coalesce(cents, F.lit(0))), F.when(F.count("*") > 0, overflow).otherwise(0))
 
 
 def sum_dollars(dollars: Column | str, where: Column | None = None) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import NotConvergedError
 from orderloom.functions.dates import PLACEHOLDER_DAY
 from orderloom.functions.money import sum_cents, to_dollars
-from orderloom.operators.frames import materialize
+from orderloom.operators.frames import materialize_observed
 from orderloom.plans.load.orders import is_assumed, sales
 
 # A customer's pace is their purchases over the days that these span plus this many, so that a first purchase
@@ -32,6 +32,9 @@ class _Histories:
 
     training: DataFrame
     current: DataFrame
+    # The number of buyers in the training set, and of those among them who bought again.
+    examples: int
+    bought_again: int
 
 
 def churn(orders: DataFrame, cutoff: date, months: int) -> DataFrame:
@@ -41,7 +44,7 @@ def churn(orders: DataFrame, cutoff: date, months: int) -> DataFrame:
         "customer_id",
         "past_purchases",
         (F.col("next_purchases") == 0).alias("churned"),
-        (1 - _fit_buying_chance(histories.training)).alias("churn_probability"),
+        (1 - _fit_buying_chance(histories)).alias("churn_probability"),
     )
 
 
@@ -54,7 +57,7 @@ def future_value(facts: DataFrame, cutoff: date, months: int) -> DataFrame:
     histories = _histories(sales(facts).where(~is_assumed()), cutoff, months)
     # The mean of a Poisson count, given that it is not zero.
     due = _pace() * F.col("horizon_days")
-    purchases = _fit_buying_chance(histories.training) * due / -F.expm1(-due)
+    purchases = _fit_buying_chance(histories) * due / -F.expm1(-due)
 
     usual_cents = F.col("past_cents") / F.col("past_purchases")
     # Weights keep the few giant accounts from deciding the correction for everyone.
@@ -82,7 +85,7 @@ def _histories(purchases: DataFrame, cutoff: date, months: int) -> _Histories:
     past = day < start
     timed = past & (day != PLACEHOLDER_DAY)
     first, last = (F.coalesce(pick(F.when(timed, day)), F.lit(PLACEHOLDER_DAY)) for pick in (F.min, F.max))
-    summaries = materialize(
+    summaries, counts = materialize_observed(
         purchases.dropna(subset="customer_id")
         .select("customer_id", day, "usd_amount", F.explode(periods).alias("start", "end"))
         .where(day < end)
@@ -96,9 +99,11 @@ def _histories(purchases: DataFrame, cutoff: date, months: int) -> _Histories:
             F.datediff(start, first).alias("days_since_first"),
             F.datediff(start, last).alias("days_since_last"),
         )
-        .where(F.col("past_purchases") > 0)
+        .where(F.col("past_purchases") > 0),
+        examples=F.count_if(start < cutoff),
+        bought_again=F.count_if((start < cutoff) & (F.col("next_purchases") > 0)),
     )
-    return _Histories(training=summaries.where(start < cutoff), current=summaries.where(start == cutoff))
+    return _Histories(training=summaries.where(start < cutoff), current=summaries.where(start == cutoff), **counts)
 
 
 def _pace() -> Column:
@@ -106,19 +111,18 @@ def _pace() -> Column:
     return F.col("timed_purchases") / (F.col("days_since_first") - F.col("days_since_last") + _PRIOR_DAYS)
 
 
-def _fit_buying_chance(training: DataFrame) -> Column:
+def _fit_buying_chance(histories: _Histories) -> Column:
     """Fit a logistic regression on pace and silence, and return it as an expression over a history."""
     missed = _pace() * F.col("days_since_last")
     features = {"pace": F.ln(_pace()), "root_missed": F.sqrt(missed), "log_missed": F.log1p(missed)}
-    examples = training.withColumns({**features, "label": (F.col("next_purchases") > 0).cast("double")})
-
-    total, bought = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    total, bought = histories.examples, histories.bought_again
     if bought in (0, total):
         # With one outcome or none there is nothing to tell apart; the rule of succession gives the chance.
         return F.lit((bought + 1) / (total + 2))
 
     # Half an example of each outcome, spread over all, keeps the weights finite when the outcomes are separable.
-    examples = examples.withColumn("label", (F.col("label") * total + 0.5) / (total + 1))
+    label = ((F.col("next_purchases") > 0).cast("double") * total + 0.5) / (total + 1)
+    examples = histories.training.withColumns({**features, "label": label})
     # Reweighted least squares needs a handful of passes, where gradient methods take dozens.
     regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4, maxIter=_MAX_PASSES)
     model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.errors import MissingColumnsError, SourceNotFoundError
 from orderloom.sources import files
@@ -44,6 +45,13 @@ class Source:
                 return self.spark.read.load(path, file_format)
         raise SourceNotFoundError(f"There is no table {table} at {self.location}")
 
+    def is_parquet_of(self, table: str, schema: StructType) -> bool:
+        """Whether the files of `<table>.parquet` hold just this schema, and need neither casts nor folder names."""
+        path = f"{self.location}/{table}.parquet"
+        if self.location.startswith(CATALOG_PREFIX) or not files.exists(self.spark, path):
+            return False
+        return self.spark.read.parquet(path, recursiveFileLookup=True).schema == schema
+
     def read(self, table: str, required: Mapping[str, str]) -> DataFrame:
         """The whole table, with the required columns present and of their declared types. Others pass on."""
         rows = self.open(table)

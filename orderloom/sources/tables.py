@@ -125,12 +125,17 @@ class Table:
     def _with_staged(self, partitions: Sequence[str] | None) -> DataFrame:
         """The table as it will be once the staged rows have replaced it, or these partitions."""
         staged = self.spark.read.parquet(self._staged)
-        folders = [] if partitions is None else files.matches(self.spark, f"{self.path}/{PARTITION_COLUMN}=*")
-        spared = [folder for folder in folders if folder.rpartition("=")[2] not in partitions]
+        folders = {} if partitions is None else self._folders(self.path)
+        spared = [folder for label, folder in folders.items() if label not in partitions]
         if not spared:
             return staged
         return staged.unionByName(self.spark.read.option("basePath", self.path).parquet(*spared))
 
+    def _folders(self, path: str) -> dict[str, str]:
+        """The subfolder of each partition below a path, by its label."""
+        folders = files.matches(self.spark, f"{path}/{PARTITION_COLUMN}=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders}
+
     def _publish(self) -> None:
         pending = self._pending()
         if pending is None:
@@ -140,8 +145,7 @@ class Table:
             self._save(staged, self.path)
         else:
             self._save(staged, self.path, overwrite_mode="dynamic")
-            filled = {label for (label,) in staged.select(PARTITION_COLUMN).distinct().collect()}
-            for label in set(pending["partitions"]) - filled:
+            for label in pending["partitions"] - self._folders(self._staged).keys():
                 self._save_empty(staged, self.path, label)
         files.write_text(self.spark, self._note, "")
 
@@ -164,7 +168,7 @@ class Table:
             writer.parquet(path)
             return
         writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(PARTITION_COLUMN).parquet(path)
-        if not files.matches(self.spark, f"{path}/{PARTITION_COLUMN}=*"):
+        if not self._folders(path):
             # Without rows Spark writes no file at all, and the table would lose its schema.
             self._save_empty(rows, path, "empty")
 

@@ -1,7 +1,6 @@
 """Feeds as streams: from an inbox where files arrive, or replayed from a stored feed table."""
 
 import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +14,12 @@ from orderloom.streaming.job import FeedJob
 # A backlog is worked off in batches of about this size.
 BATCH_BYTES = 64 * 1024**3
 BATCH_FILES = 512
-REPLAY_DELIVERIES = 3
+REPLAY_BATCHES = 3
 
 
-def read_feed(
-    spark: SparkSession, inbox: str, role: str, batch_bytes: int = BATCH_BYTES, batch_files: int | None = None
-) -> DataFrame:
-    """The stream of Parquet files that arrive anywhere below `<inbox>/<feed table>`, in the declared schema.
-
-    A batch takes about `batch_bytes`, or `batch_files` if that is given.
-    """
-    limit = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": batch_bytes}
-    reader = spark.readStream.schema(ddl(feed_columns(role))).options(recursiveFileLookup=True, **limit)
-    return reader.parquet(f"{inbox}/{FEED_TABLES[role]}")
+def read_feed(spark: SparkSession, inbox: str, role: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of Parquet files that arrive anywhere below `<inbox>/<feed table>`, in the declared schema."""
+    return _stream(spark, f"{inbox}/{FEED_TABLES[role]}", role, maxBytesPerTrigger=batch_bytes)
 
 
 def catch_up(job: FeedJob, inbox: str) -> None:
@@ -35,23 +27,30 @@ def catch_up(job: FeedJob, inbox: str) -> None:
     _run_once(job, *(read_feed(job.spark, inbox, role) for role in job.roles))
 
 
-def replay(job: FeedJob, source: Source, deliveries: int = REPLAY_DELIVERIES) -> None:
-    """Backfill a job from stored feed tables: deliver them in arrival order, and work them off in several batches.
+def replay(job: FeedJob, source: Source, batches: int = REPLAY_BATCHES) -> None:
+    """Backfill a job from stored feed tables, in about so many batches, or more if they would be too large.
 
-    A replay that was stopped goes on with the first part that it had not delivered or processed.
+    A table of enough Parquet files in the declared types is streamed where it lies. Any other is first copied into
+    the job's folder, cut by arrival position. A replay that was stopped goes on with the files that it had not read.
     """
-    inbox, feeds = f"{job.folder}/inbox", []
+    spark, feeds = job.spark, []
     for role in job.roles:
-        folder = f"{inbox}/{FEED_TABLES[role]}"
-        for number, part in enumerate(_in_arrival_order(source.feed(role), deliveries)):
-            delivery = Table(job.spark, f"{folder}/delivery-{number}")
-            if not delivery.is_complete():
-                delivery.replace(part)
-        per_delivery = math.ceil(len(files.matches(job.spark, f"{folder}/*/*.parquet")) / deliveries)
-        feeds.append(read_feed(job.spark, inbox, role, batch_files=min(per_delivery, BATCH_FILES)))
+        table, feed = FEED_TABLES[role], source.feed(role)
+        folder = f"{source.location}/{table}.parquet"
+        if len(feed.inputFiles()) < batches or not source.is_parquet_of(table, feed.schema):
+            folder = f"{job.folder}/inbox/{table}"
+            if not Table(spark, folder).is_complete():
+                _copy_in_parts(feed, folder, batches)
+        file_count = len(spark.read.schema(feed.schema).parquet(folder).inputFiles())
+        per_batch = min(max(1, math.ceil(file_count / batches)), BATCH_FILES)
+        feeds.append(_stream(spark, folder, role, maxFilesPerTrigger=per_batch))
     _run_once(job, *feeds)
 
 
+def _stream(spark: SparkSession, folder: str, role: str, **limit: int) -> DataFrame:
+    return spark.readStream.schema(ddl(feed_columns(role))).options(recursiveFileLookup=True, **limit).parquet(folder)
+
+
 def _run_once(job: FeedJob, *feeds: DataFrame) -> None:
     query = job.start(*feeds)
     try:
@@ -60,8 +59,8 @@ def _run_once(job: FeedJob, *feeds: DataFrame) -> None:
         query.stop()
 
 
-def _in_arrival_order(feed: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut a feed into equal ranges of `feed_seq`."""
+def _copy_in_parts(feed: DataFrame, folder: str, parts: int) -> None:
+    """Write a feed in one pass, with a subfolder for each of some equal ranges of `feed_seq`."""
     first, last = (position or 0 for position in feed.agg(F.min("feed_seq"), F.max("feed_seq")).first())
-    starts = [first + (last - first + 1) * part // parts for part in range(parts + 1)]
-    return [feed.where(F.col("feed_seq").between(start, end - 1)) for start, end in pairwise(starts)]
+    numbered = feed.withColumn("part", F.width_bucket("feed_seq", F.lit(first), F.lit(last + 1), parts))
+    numbered.write.options(**files.MARK_SUCCESS).parquet(folder, mode="overwrite", partitionBy="part")

@@ -37,11 +37,17 @@ class OrderLog(FeedJob):
         return deliveries.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        if not batch_id:
+            self._append(deliveries, batch_id)
+            return
         with kept_for_batch(deliveries) as changes:
-            if batch_id and (repeated := WantedKeys.of(changes.where(F.col("count") > 1).select(_CHANGE))):
+            if repeated := WantedKeys.of(changes.where(F.col("count") > 1).select(_CHANGE)):
                 logged = Lookup(repeated.pick(self.log.read(batch_id).select(_CHANGE)), repeated.lookup.size_bytes)
                 changes = lookup_join(changes, logged, _CHANGE, "left_anti", null_safe=True)
-            self.log.append(batch_id, convert_orders(changes.withColumn("currency", F.col("raw_currency")), self.rates))
+            self._append(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("raw_currency")
+
+    def _append(self, changes: DataFrame, batch_id: int) -> None:
+        self.log.append(batch_id, convert_orders(changes.withColumn("currency", F.col("raw_currency")), self.rates))

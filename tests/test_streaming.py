@@ -78,6 +78,12 @@ def test_a_replay_runs_in_several_batches_and_only_once(spark, messy, target):
     assert len(list(Path(target).glob("*/checkpoint/commits/[0-9]*"))) == 3
 
 
+def test_a_feed_that_keeps_a_column_in_its_folder_names_is_replayed_whole(spark, messy, tmp_path):
+    feed = spark.read.parquet(f"{messy}/customer_feed.parquet")
+    feed.write.parquet(f"{tmp_path}/customer_feed.parquet", partitionBy="customer_id")
+    assert_matches_sql(queries.stream_dim_customers(spark, str(tmp_path)), "stream_dim_customers", messy)
+
+
 def test_two_jobs_can_share_a_target(spark, target, deliver):
     assert deliver(LiveDimension(spark, target), customers=[(0, customer(1))]).count() == 1
     changes = [(0, order(1, status="PENDING")), (99, order(2))]
@@ -140,8 +146,8 @@ def test_a_stream_runs_no_python_and_leaves_no_scratch_folder(spark, messy, targ
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_SETTING, f"{tmp_path}/shared")
-    plans = executed_plans(session, lambda: stream(session, messy, target))
-    assert len(plans) > 6 and not re.search("Python|Pandas|Arrow", "".join(plans))
+    plans = "".join(executed_plans(session, lambda: stream(session, messy, target)))
+    assert all(f"batch={number}" in plans for number in range(3)) and not re.search("Python|Pandas|Arrow", plans)
     assert not Path(tmp_path, "shared").exists()
 
 
