@@ -118,8 +118,12 @@ def _is_crowd() -> Column:
 
 def _measure_groups(members: DataFrame, left_capacity: int, right_capacity: int) -> tuple[Lookup, int]:
     """The `rows` and `columns` of tiles of each group that has a pair to compare, and the number of crowds."""
-    rows = F.ceil(F.sum(F.when(F.col("left"), F.col("weight"))) / left_capacity)
-    columns = F.ceil(F.sum(F.when(F.col("right"), F.col("weight"))) / right_capacity)
+
+    def blocks(role: str, capacity: int) -> Column:
+        # A member cannot be split, so even the heaviest needs only one block.
+        return F.ceil(F.sum(F.when(F.col(role), F.least("weight", F.lit(capacity)))) / capacity)
+
+    rows, columns = blocks("left", left_capacity), blocks("right", right_capacity)
     third = F.when(F.col("left") & F.col("right"), F.pmod(F.xxhash64("node"), F.lit(3)))
     drawn = F.array_compact(F.array(*(F.min(F.when(third == number, F.col("node"))) for number in range(3))))
     shapes = (

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import chat, mixing, packing, pii, quality, recipe, token_counts, urls
+from orderloom.llm import chat, mixing, pii, quality, recipe, token_counts, urls
 from orderloom.llm.columns import attach
 from orderloom.llm.embeddings import measure_recall, near_duplicate_vectors
 from orderloom.llm.jaccard import jaccard_join

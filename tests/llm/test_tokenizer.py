@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from orderloom.llm import recipe, tokenizer
 from orderloom.llm.tokenizer import Encoder
 
-SCRAPS = [*"    \n\t\r \u0085 　'.,!-1éΣİß語😀́\x00\x1f", "'s", "'ll", "The", "word", "42", "×", "$#", "t", "<|endoftext|>"]
+SCRAPS = [*"    \n\t\r\u00a0\u0085\u2028\u3000'.,!-1éΣİß語😀\u0301\x00\x1f×t"]
+SCRAPS += ["'s", "'ll", "The", "word", "42", "$#", "<|endoftext|>"]
 
 
 def definition_of(file):
