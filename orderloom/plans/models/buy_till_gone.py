@@ -10,7 +10,6 @@ The model sees a customer only through their *pattern*: the months `observed` si
 
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
-from typing import Self
 
 import numpy as np
 
@@ -41,34 +40,6 @@ class BuyTillGone:
     gamma: float
     delta: float
 
-    @classmethod
-    def fit(cls, total_evidence: Callable[[Self], np.ndarray], max_passes: int = 200) -> Self:
-        """Maximize the likelihood by quasi-Newton steps (BFGS), starting from the outer product of the scores.
-
-        `total_evidence` sums a model's `evidence` over all patterns, wherever they are kept. Raises
-        `NotConvergedError` if the parameters still move after that many calls of it.
-        """
-        logs, step, best, slope, curvature = np.zeros(4), np.zeros(4), -np.inf, None, None
-        for _ in range(max_passes):
-            trial = logs + step
-            [likelihood], gradient, outer = np.split(total_evidence(cls(*np.exp(trial).tolist())), [1, 5])
-            objective = likelihood - _PRIOR_PRECISION * (trial @ trial) / 2
-            gradient = gradient - _PRIOR_PRECISION * trial
-            if objective > best:
-                if curvature is None or (bend := slope - gradient) @ step <= 0:
-                    curvature = outer.reshape(4, 4) + _PRIOR_PRECISION * np.eye(4)
-                else:
-                    foreseen = curvature @ step
-                    curvature += np.outer(bend, bend) / (bend @ step) - np.outer(foreseen, foreseen) / (foreseen @ step)
-                logs, best, slope = trial, objective, gradient
-                step = np.linalg.solve(curvature, slope)
-                step /= max(1.0, np.abs(step).max())
-            else:
-                step /= 2
-            if np.abs(step).max() <= _TOLERANCE:
-                return cls(*np.exp(logs).tolist())
-        raise NotConvergedError(f"The purchase model had not settled after {max_passes} passes")
-
     def evidence(self, patterns: Patterns, customers: np.ndarray) -> np.ndarray:
         """What these counted patterns add to the fit: `EVIDENCE_SIZE` numbers, in the parameters' logarithms."""
 
@@ -109,3 +80,31 @@ class BuyTillGone:
         staying = log_rising(self.delta) - log_rising(self.gamma + self.delta)
         leaving = np.where(stayed < observed, np.log1p(-self._chance_to_stay(stayed)), 0.0)
         return np.where((latest <= stayed) & (stayed <= observed), buying + staying + leaving, -np.inf)
+
+
+def fit(total_evidence: Callable[[BuyTillGone], np.ndarray], max_passes: int = 200) -> BuyTillGone:
+    """Maximize the likelihood by quasi-Newton steps (BFGS), starting from the outer product of the scores.
+
+    `total_evidence` sums a model's `evidence` over all patterns, wherever they are kept. Raises
+    `NotConvergedError` if the parameters still move after that many calls of it.
+    """
+    logs, step, best, slope, curvature = np.zeros(4), np.zeros(4), -np.inf, None, None
+    for _ in range(max_passes):
+        trial = logs + step
+        [likelihood], gradient, outer = np.split(total_evidence(BuyTillGone(*np.exp(trial).tolist())), [1, 5])
+        objective = likelihood - _PRIOR_PRECISION * (trial @ trial) / 2
+        gradient = gradient - _PRIOR_PRECISION * trial
+        if objective > best:
+            if curvature is None or (bend := slope - gradient) @ step <= 0:
+                curvature = outer.reshape(4, 4) + _PRIOR_PRECISION * np.eye(4)
+            else:
+                foreseen = curvature @ step
+                curvature += np.outer(bend, bend) / (bend @ step) - np.outer(foreseen, foreseen) / (foreseen @ step)
+            logs, best, slope = trial, objective, gradient
+            step = np.linalg.solve(curvature, slope)
+            step /= max(1.0, np.abs(step).max())
+        else:
+            step /= 2
+        if np.abs(step).max() <= _TOLERANCE:
+            return BuyTillGone(*np.exp(logs).tolist())
+    raise NotConvergedError(f"The purchase model had not settled after {max_passes} passes")

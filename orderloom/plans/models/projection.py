@@ -89,7 +89,7 @@ def _pattern_outlook(buyers: DataFrame, months: int, discount: float) -> Lookup:
         sums = parts.agg(*(F.expr(f"coalesce(sum(terms[{term}]), 0)") for term in range(EVIDENCE_SIZE)))
         return np.array(sums.first())
 
-    model = BuyTillGone.fit(total_evidence)
+    model = buy_till_gone.fit(total_evidence)
     log.info("Fitted %s", model)
 
     def score(patterns: Patterns, _customers: np.ndarray) -> dict[str, np.ndarray]:

@@ -1,5 +1,7 @@
 """Models are judged on held-out orders, must not see those, and cope with too little data."""
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import date
 from functools import partial
@@ -7,11 +9,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from orderloom.errors import NotConvergedError
 from orderloom.operators.concurrency import side_by_side
 from orderloom.plans.models import propensity, queries, segments
-from orderloom.plans.models.buy_till_gone import BuyTillGone, Patterns
+from orderloom.plans.models.buy_till_gone import BuyTillGone, Patterns, fit
 from orderloom.registry import queries_of, sql_of
 from tests.support import assert_same_rows, customer, numbered, order, sql_rows
 
@@ -79,7 +82,7 @@ def test_the_dropout_model_recovers_known_parameters_and_future_purchases():
     distinct, customers = np.unique(seen, axis=0, return_counts=True)
     patterns = Patterns(*distinct.T)
 
-    model = BuyTillGone.fit(lambda trial: trial.evidence(patterns, customers))
+    model = fit(lambda trial: trial.evidence(patterns, customers))
     assert (model.alpha, model.beta, model.gamma, model.delta) == pytest.approx((1.5, 2.0, 0.8, 9.0), rel=0.06)
     assert customers @ model.chance_active(patterns) == pytest.approx(there[:, past].sum(), rel=0.02)
     discounted = (buys[:, past:] * 0.9 ** months[:ahead]).sum()
@@ -235,8 +238,14 @@ def test_the_oldest_days_move_the_forecast(spark, six_years):
 def test_a_fit_that_has_not_settled_raises(spark, sample, monkeypatch):
     patterns = Patterns(*np.array([[0, 3], [0, 5], [6, 6]]))
     with pytest.raises(NotConvergedError):
-        BuyTillGone.fit(lambda trial: trial.evidence(patterns, np.array([90, 10])), max_passes=2)
+        fit(lambda trial: trial.evidence(patterns, np.array([90, 10])), max_passes=2)
     for module, query in ((propensity, queries.churn_prediction), (segments, queries.customer_segments)):
         monkeypatch.setattr(module, "_MAX_PASSES", 1)
         with pytest.raises(NotConvergedError):
             query(spark, sample)
+
+
+def test_the_dropout_model_reaches_a_worker_that_lacks_this_package():
+    worker = "import pickle, sys; sys.modules['orderloom'] = None; print(pickle.load(sys.stdin.buffer).delta)"
+    model = cloudpickle.dumps(BuyTillGone(1, 2, 3, 4))
+    assert subprocess.check_output([sys.executable, "-c", worker], input=model).split() == [b"4"]
