@@ -8,7 +8,6 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from orderloom.operators.keys import KeyCheck, check_key
 from orderloom.sources import files

@@ -57,6 +57,12 @@ class FeedJob(ABC):
     def table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def held(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that a batch reads several times. Every batch uses the same folder, so none pile up."""
+        path = f"{self.folder}/current_batch/{name}"
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
 
 @contextmanager
 def _settings_while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -72,12 +78,3 @@ def _settings_while_starting(spark: SparkSession, settings: dict[str, str]) -> I
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-@contextmanager
-def kept_for_batch(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch reads several times, and free them when it ends. A lost part is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

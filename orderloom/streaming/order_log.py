@@ -9,7 +9,7 @@ from orderloom.operators.key_ranges import WantedKeys
 from orderloom.plans.load.orders import FACT_COLUMNS, convert_orders, valid_orders
 from orderloom.sources.change_log import BatchLog
 from orderloom.sources.schemas import ddl
-from orderloom.streaming.job import FeedJob, kept_for_batch
+from orderloom.streaming.job import FeedJob
 
 # What tells one change from another. Currencies are compared as they were delivered.
 _CHANGE = ["order_id", "changed_at", "customer_id", "order_date", "total_amount", "raw_currency", "status"]
@@ -20,7 +20,7 @@ class OrderLog(FeedJob):
 
     Rows that differ only in `feed_seq` are one change that was delivered again. Spark's state counts the deliveries
     of each change, however long ago, and merges them before the shuffle, which `dropDuplicates` would not. A change
-    with one delivery is new. Only the few others are looked for in the log.
+    with one delivery is new. The few others are stored as doubtful, and count once they prove not to be in the log.
     """
 
     name = "live_order_log"
@@ -29,25 +29,25 @@ class OrderLog(FeedJob):
     def __init__(self, spark: SparkSession, target: str | None, rates: Lookup):
         super().__init__(spark, target)
         self.rates = rates
-        schema = f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}, raw_currency string"
+        schema = f"changed_at timestamp_ntz, {ddl(FACT_COLUMNS)}, raw_currency string, doubtful boolean"
         self.log = BatchLog(spark, f"{self.folder}/order_log", schema, "order_id")
+        self.confirmed = BatchLog(spark, f"{self.folder}/confirmed", schema, "order_id")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         deliveries = valid_orders(orders).withColumnRenamed("currency", "raw_currency").groupBy(_CHANGE).count()
         return deliveries.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        if not batch_id:
-            self._append(deliveries, batch_id)
-            return
-        with kept_for_batch(deliveries) as changes:
-            if repeated := WantedKeys.of(changes.where(F.col("count") > 1).select(_CHANGE)):
-                logged = Lookup(repeated.pick(self.log.read(batch_id).select(_CHANGE)), repeated.lookup.size_bytes)
-                changes = lookup_join(changes, logged, _CHANGE, "left_anti", null_safe=True)
-            self._append(changes, batch_id)
+        added = {"currency": F.col("raw_currency"), "doubtful": (F.col("count") > 1) & (batch_id > 0)}
+        self.log.append(batch_id, convert_orders(deliveries.withColumns(added), self.rates))
+        doubtful = self.log.read(batch_id + 1, since=batch_id).where("doubtful")
+        if batch_id and (wanted := WantedKeys.of(doubtful.select(_CHANGE))):
+            # Only keys that are wanted can be found, so these are no larger than those.
+            logged = Lookup(wanted.pick(self._logged(batch_id).select(_CHANGE)), wanted.lookup.size_bytes)
+            self.confirmed.append(batch_id, lookup_join(doubtful, logged, _CHANGE, "left_anti", null_safe=True))
 
     def result(self) -> DataFrame:
-        return self.log.read().drop("raw_currency")
+        return self._logged().drop("raw_currency", "doubtful")
 
-    def _append(self, changes: DataFrame, batch_id: int) -> None:
-        self.log.append(batch_id, convert_orders(changes.withColumn("currency", F.col("raw_currency")), self.rates))
+    def _logged(self, before: int | None = None) -> DataFrame:
+        return self.log.read(before).where(~F.col("doubtful")).unionByName(self.confirmed.read(before))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderloom.operators.joins import Lookup, lookup_join
 from orderloom.operators.key_ranges import WantedKeys
 from orderloom.sources.tables import Table
-from orderloom.streaming.job import FeedJob, kept_for_batch
+from orderloom.streaming.job import FeedJob
 
 GRACE_HOURS = 24
 
@@ -43,13 +43,12 @@ class OrphanWatch(FeedJob):
         return of_orders.unionByName(of_customers, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        with kept_for_batch(sightings.select("customer_id").distinct()) as sighted:
-            known = WantedKeys.of(sighted).pick(self.known_ids.read())
-            with kept_for_batch(sighted.join(known, "customer_id", "left_anti")) as unknown:
-                strangers = WantedKeys.of(unknown)
-                relevant = strangers.pick(sightings)
-                arrivals = self._record_arrivals(relevant, strangers, batch_id)
-                self._revise_verdicts(relevant, strangers, arrivals, batch_id)
+        sighted = sightings.select("customer_id").distinct()
+        known = WantedKeys.of(sighted).pick(self.known_ids.read())
+        strangers = WantedKeys.of(self.held("strangers", sighted.join(known, "customer_id", "left_anti")))
+        relevant = strangers.pick(sightings)
+        arrivals = self._record_arrivals(relevant, strangers, batch_id)
+        self._revise_verdicts(relevant, strangers, arrivals, batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
