@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import materialize_observed, union_all
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes
+from orderloom.operators.key_ranges import WantedKeys
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.load.orders import build_facts, convert_orders
 from orderloom.sources.schemas import FEED_ORDER
@@ -36,8 +37,7 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: boo
     stored = facts.read_for_update()
     # Readers pass over this subfolder, and a full load replaces it along with the facts.
     applied = Table(facts.spark, f"{facts.path}/_applied_versions")
-    earlier = applied.read() if applied.recover() else feed.select(_VERSION).limit(0)
-    versions, changed_ids = _newer_versions(feed, earlier)
+    versions, changed_ids = _newer_versions(feed.dropna(subset="order_id"), applied)
     added = build_facts(versions.drop(*FEED_ORDER), rates).withColumn("origin", F.lit("feed"))
 
     if "origin" in stored.columns:
@@ -53,13 +53,16 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: boo
         facts.rewrite(kept, months, added, shuffled=not (changed_ids.fits_broadcast and rates.fits_broadcast))
     # After a stop at this point, the next run applies the same versions again, to the same effect.
     if changed_ids.size_bytes:
-        applied.replace(latest_per_key(earlier.unionByName(versions.select(_VERSION)), ["order_id"], FEED_ORDER))
+        applied.append(versions.select(_VERSION).sortWithinPartitions("order_id"))
     return facts.read()
 
 
-def _newer_versions(feed: DataFrame, applied: DataFrame) -> tuple[DataFrame, Lookup]:
-    """Each order's last version in the feed if that is later than the `applied` one, and the ids of these orders."""
-    together = feed.dropna(subset="order_id").unionByName(applied.withColumn("_applied", F.lit(True)), True)
+def _newer_versions(feed: DataFrame, applied: Table) -> tuple[DataFrame, Lookup]:
+    """Each order's last version in the feed if that is later than all `applied` ones, and the ids of these orders."""
+    earlier = feed.select(_VERSION).limit(0)
+    if applied.is_complete():
+        earlier = WantedKeys.of(feed.select("order_id").distinct()).pick(applied.read())
+    together = feed.unionByName(earlier.withColumn("_applied", F.lit(True)), allowMissingColumns=True)
     newer = latest_per_key(together, ["order_id"], [*FEED_ORDER, "_applied"]).where(F.isnull("_applied"))
     newer, observed = materialize_observed(newer.drop("_applied"), size=total_bytes(newer.select("order_id")))
     return newer, Lookup(newer.select("order_id"), observed["size"])

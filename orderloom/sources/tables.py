@@ -79,6 +79,10 @@ class Table:
         else:
             self._save(self._grouped(rows), self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table without partitions. After a stop, only some of them may be there."""
+        rows.write.options(**files.MARK_SUCCESS).parquet(self.path, mode="append")
+
     def rewrite(
         self,
         rows: DataFrame,
