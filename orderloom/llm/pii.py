@@ -1,6 +1,6 @@
 """Finding and redacting personal data by anchor expansion.
 
-One Aho-Corasick pass over a text finds the anchors: at-signs, digits, URL schemes and cue words such as `iban`.
+One Aho-Corasick pass over a text finds the anchors: at-signs, digits, URL schemes and cue words such as `ssn`.
 Each anchor has a parser that looks only at its neighbourhood, expands it to the whole item and validates that.
 Prose without anchors costs nothing more, and no parser reads the same stretch twice.
 
@@ -12,9 +12,10 @@ fails its test is dropped whole.
     card   [0-9]([ -]?[0-9])+             with 16 to 19 digits that pass the Luhn check
     phone  \\+[0-9][ ().0-9-]+[0-9]        with 8 to 15 digits
 
-Three more kinds are added to them: `account` (IBANs, numbers after a cue, cards that touch other numbers),
-`address` (street and IPv6 addresses, and phone numbers known by a cue or beside other numbers) and `secret`
-(values assigned to keys and passwords, well-known key formats, credentials in URLs).
+Three more kinds are added to them: `account` (IBANs, numbers after a cue, cards that are shorter or touch other
+numbers), `address` (street and IPv6 addresses, email addresses with accents or a spelled at-sign, and phone numbers
+known by a cue or beside other numbers) and `secret` (values assigned to keys and passwords, well-known key formats,
+credentials in URLs).
 
 Every row is handled on its own, so repeated rows get the same result and nothing is shuffled. A null or empty text
 has no spans and stays as it is. Texts of any length are read whole. Other columns pass through, except that one

@@ -7,7 +7,7 @@ the bounds of what it found, and the position before which it need not be called
 import ipaddress
 import re
 from collections.abc import Callable, Sequence
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
 from typing import NamedTuple
 
 Expansion = tuple[list[tuple[int, int]], int]
@@ -17,6 +17,8 @@ SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "a
 ACCOUNT_CUES = ("account", "acct", "passport", "routing", "social security", "ssn")
 PHONE_CUES = ("fax", "mobile", "phone", "tel", "telephone")
 STREET_WORDS = ("avenue", "boulevard", "drive", "lane", "road", "street")
+# How an at-sign is written in URLs, and by people who hide their address from crawlers.
+SPELLED_AT_SIGNS = ("%40", "(at)", "[at]", "{at}")
 # The published shapes of common access keys, by their prefix in lower case.
 KEY_SHAPES = {
     "akia": r"AKIA[0-9A-Z]{16}",
@@ -26,19 +28,26 @@ KEY_SHAPES = {
 }
 
 _MAILBOX_CHARACTERS = frozenset(ascii_letters + digits + "._%+-")
+# Letters that have a case, and accents. Other scripts may run on without spaces, and would be taken for a mailbox.
+_CASED_LETTERS = "".join(letter for letter in map(chr, range(0xC0, 0x2000)) if letter.lower() != letter.upper())
+_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
+_WIDE_MAILBOX_CHARACTERS = _MAILBOX_CHARACTERS.union(_CASED_LETTERS, _ACCENTS)
+_WIDE_LETTERS = f"A-Za-z{_CASED_LETTERS}{_ACCENTS}"
 _IPV6_CHARACTERS = frozenset(hexdigits + ":")
 _DIGITS = frozenset(digits)
 _STREET_REACH = 80
 
 # Each of these is tried at one position only, and reads forward without going back over more than a few characters.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_WIDE_DOMAIN = re.compile(rf"(?:[{_WIDE_LETTERS}0-9-]++(?:\.| ?[(\[{{](?i:dot)[)\]}}] ?))+[{_WIDE_LETTERS}]{{2,}}+")
 _THREE_MORE_PARTS = re.compile(r"(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIAL_RUN = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CARD_GROUPS = re.compile(r"(?<![0-9])[3-6][0-9]{3}(?:[0-9]{12,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
+_SHORT_CARD = re.compile(r"3(?:[47][0-9]{2}([ -]?)[0-9]{6}\1[0-9]{5}|[068][0-9]{2}([ -])[0-9]{6}\2[0-9]{4})(?!\w)")
 _DIAL_HEAD = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?= )")
 _CUED_NUMBER = re.compile(r"(?: (?i:number|no\.?))?[ :#.=]{1,3}(\(?[0-9](?:[ ().-]{0,2}[0-9]){6,19})(?![0-9])")
-_IBAN = re.compile(r"[ :#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _IPV6_TAIL = re.compile(r"[0-9A-Fa-f:]*+")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,])[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w.']{1,20}){1,3}\Z")
 _ASSIGNED = re.compile(r"""["']?[ \t]{0,8}[=:][ \t]{0,8}(?:(["'])([^\s"']{6,})\1|([^\s"',;&]{6,}))""")
@@ -68,10 +77,10 @@ def _digits_of(text: str) -> list[int]:
     return [int(character) for character in text if character in _DIGITS]
 
 
-def _is_card(text: str) -> bool:
+def _is_card(text: str, fewest_digits: int = 16) -> bool:
     number = _digits_of(text)
     luhn = sum(number[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
-    return 16 <= len(number) <= 19 and luhn % 10 == 0
+    return fewest_digits <= len(number) <= 19 and luhn % 10 == 0
 
 
 def _email(text: str, start: int, end: int, floor: int) -> Expansion:
@@ -79,6 +88,17 @@ def _email(text: str, start: int, end: int, floor: int) -> Expansion:
     return ([(first, domain.end())], domain.end()) if domain and first < start else ([], floor)
 
 
+def _wide_email(text: str, start: int, end: int, floor: int) -> Expansion:
+    """An email address with accents or a spelled at-sign, which `_email` misses or finds only a part of."""
+    if text[start] in "([{":
+        start, end = start - text.endswith(" ", floor, start), end + text.startswith(" ", end)
+    first, domain = _reach_left(text, start, floor, _WIDE_MAILBOX_CHARACTERS), _WIDE_DOMAIN.match(text, end)
+    if not domain or first == start:
+        return [], end
+    is_plain = text[start] == "@" and text[first : domain.end()].isascii()
+    return [] if is_plain else [(first, domain.end())], domain.end()
+
+
 def _ipv4(text: str, start: int, end: int, floor: int) -> Expansion:
     first, rest = _reach_left(text, start, floor, _DIGITS), _THREE_MORE_PARTS.match(text, start)
     if not rest or first == start:
@@ -108,6 +128,13 @@ def _card_among_numbers(text: str, start: int, end: int, floor: int) -> Expansio
     return [card.span() for card in _CARD_GROUPS.finditer(text, *run.span()) if _is_card(card[0])], run.end()
 
 
+def _short_card(text: str, start: int, end: int, floor: int) -> Expansion:
+    """A card of 15 digits, or one of 14 in its usual groups."""
+    card = _starts_word(text, start) and _SHORT_CARD.match(text, start)
+    is_fraction = start > 1 and text[start - 1] in ".," and text[start - 2] in _DIGITS
+    return ([card.span()], card.end()) if card and not is_fraction and _is_card(card[0], 14) else ([], floor)
+
+
 def _phone_before_numbers(text: str, start: int, end: int, floor: int) -> Expansion:
     """A phone number that a following number makes too long for `_phone`."""
     head = _DIAL_HEAD.match(text, start)
@@ -122,13 +149,18 @@ def _cued_number(text: str, start: int, end: int, floor: int) -> Expansion:
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Expansion:
-    """The longest stretch after the cue whose check digits are right, since capitals may follow an IBAN."""
-    match = _IBAN.match(text, end)
-    for last in range(match.end(), match.start(1) + 14, -1) if match else ():
-        code = text[match.start(1) : last].replace(" ", "")
-        number = int("".join(str(int(character, 36)) for character in code[4:] + code[:4]))
-        if number % 97 == 1 and text[last - 1] != " " and not text[last : last + 1].isalnum():
-            return [(match.start(1), last)], last
+    """The longest stretch whose check digits are right, since capitals may follow an IBAN.
+
+    Its anchor is where the country code meets the check digits, so it needs no cue.
+    """
+    first = start - 1
+    match = first >= floor and _starts_word(text, first) and _IBAN.match(text, first)
+    for last in range(match.end(), first + 14, -1) if match else ():
+        if text[last - 1] == " " or text[last : last + 1].isalnum():
+            continue
+        code = text[first:last].replace(" ", "")
+        if int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1:
+            return [(first, last)], last
     return [], floor
 
 
@@ -176,7 +208,9 @@ PARSERS = (
     Parser("phone", [f"+{digit}" for digit in digits], _phone),
     Parser("account", digits, _card_among_numbers),
     Parser("account", ACCOUNT_CUES, _cued_number),
-    Parser("account", ["iban"], _iban),
+    Parser("account", ["30", "34", "36", "37", "38"], _short_card),
+    Parser("account", [letter + digit for letter in ascii_lowercase for digit in digits], _iban),
+    Parser("address", ["@", *SPELLED_AT_SIGNS], _wide_email),
     Parser("address", [f"+{digit}" for digit in digits], _phone_before_numbers),
     Parser("address", PHONE_CUES, _cued_number),
     Parser("address", [f":{digit}" for digit in digits + "abcdef"], _ipv6),
