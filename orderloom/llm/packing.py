@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, offsets_of
+from orderloom.llm.arrays import Ragged, offsets_of, places_in_runs, runs
 from orderloom.llm.tasks import map_batches, text_slices, whole_text
 from orderloom.llm.tokenizer import END_ID, Vocabulary
 
@@ -91,10 +91,10 @@ def pack_documents(
     without padding, and its `pieces` in order. Each piece has its `doc_id`, its number `piece` and its `start` in
     that document, its `length`, and its `offset` in the sequence.
 
-    A null or empty text is the end id alone. Repeated rows are packed as often as they occur, and a null `doc_id`
-    stays null. Of equally full bins, the one used last is taken. Other columns are ignored. An empty table gives no
-    sequence. Each input partition is packed by itself and leaves a few sequences short, so it should hold some
-    thousand documents.
+    A null or empty text is the end id alone. Repeated rows are packed as often as they occur, with other documents
+    between them, so that they seldom share a sequence. A null `doc_id` stays null. Of equally full bins, the one
+    used last is taken. Other columns are ignored. An empty table gives no sequence. Each input partition is packed
+    by itself and leaves a few sequences short, so it should hold some thousand documents.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be at least 1")
@@ -118,14 +118,24 @@ def _pack(
         end = np.array([end_id], np.uint32)
         for batch in text_slices(batches):
             encoded = vocabulary.encode(batch["text"])
-            for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                yield from cut(doc_id, np.concatenate([encoded[row], end]), capacity)
+            doc_ids = batch["doc_id"].to_pylist()
+            for row in _copies_apart(batch["doc_id"]):
+                yield from cut(doc_ids[row], np.concatenate([encoded[row], end]), capacity)
 
     bins = best_fit(pieces(), capacity, open_bins)
     while some := list(islice(bins, max(1, _IDS_PER_BATCH // capacity))):
         yield _as_sequences(some)
 
 
+def _copies_apart(doc_ids: pa.Array) -> list[int]:
+    """The places of sorted ids: the first copy of each, then every second copy, and so on.
+
+    Copies that came in a row would often share a sequence, where a model could read one off the other.
+    """
+    _, copies = runs(doc_ids.is_null().to_numpy(zero_copy_only=False), doc_ids.fill_null(0).to_numpy())
+    return np.argsort(places_in_runs(copies), kind="stable").tolist()
+
+
 def _as_sequences(bins: list[list[Piece]]) -> pa.RecordBatch:
     doc_ids, numbers, starts, ids = zip(*(piece for contents in bins for piece in contents))
     lengths, counts = np.array([len(some) for some in ids]), np.array([len(contents) for contents in bins])

@@ -69,5 +69,13 @@ def test_nulls_long_texts_repeats_and_clashing_columns(spark, vocabulary, plain_
     assert ids == expected | {3: expected[3] * 2}
 
 
+def test_copies_seldom_share_a_sequence(spark, vocabulary):
+    rows = [(doc_id, prose(doc_id, 5 + doc_id % 40), "en", "web") for doc_id in range(400)]
+    sequences = pack_documents(table(spark, rows * 2).coalesce(1), vocabulary).collect()
+    held = [[piece.doc_id for piece in sequence.pieces] for sequence in sequences]
+    assert sorted(doc_id for ids in held for doc_id in ids) == sorted([*range(400)] * 2)
+    assert sum(len(ids) - len(set(ids)) for ids in held) <= 4
+
+
 def test_an_empty_table(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).collect() == []
