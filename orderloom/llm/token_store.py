@@ -14,7 +14,7 @@ files that the committed Parquet tables name belong to the store, so a lost or r
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from itertools import groupby
 from typing import Self
 from urllib.parse import quote
@@ -105,11 +105,12 @@ class TokenStore:
         """Look each different `doc_id` up in the index, and read the documents that are there.
 
         Returns `doc_id`, `start`, the number of ids stored before it, `n_tokens`, and `token_ids` as little-endian
-        unsigned 32-bit integers.
+        unsigned 32-bit integers. The keys stream past their part of the index, so there can be any number of them.
         """
         wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct().transform(self._with_part)
         routed = lookup_join(wanted, Lookup.measured(self._table(keys.sparkSession, "parts")), ["part"], "inner")
-        return self._read(map_groups(routed, ["part"], self._look_up, _PLACES))
+        by_part = routed.repartition("part").sortWithinPartitions("part")
+        return self._read(map_batches(by_part, self._look_up, _PLACES))
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """Every stored document as `fetch` gives it, also those that no key leads to."""
@@ -194,12 +195,19 @@ class TokenStore:
             stream.write(table)
         return pa.table({"part": [part], "file": [file], "size": [len(keyed)]})
 
-    def _look_up(self, wanted: pa.Table) -> pa.Table:
-        with self._open(wanted["file"][0].as_py()) as index:
-            read = perfect_hash.in_memory(index.read())
-        keys = wanted["doc_id"].to_numpy()
-        records, found = perfect_hash.look_up(read, wanted["size"][0].as_py(), keys)
-        return pa.table({"doc_id": keys[found]} | {name: records[name][found].astype(np.int64) for name in _PLACE})
+    def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=1)
+        def load(file: str) -> perfect_hash.ReadItems:
+            with self._open(file) as index:
+                return perfect_hash.in_memory(index.read())
+
+        for batch in batches:
+            for first, count in zip(*runs(batch["part"].to_numpy())):
+                keys = batch["doc_id"].slice(first, count).to_numpy()
+                file, size = (batch[name][first].as_py() for name in ("file", "size"))
+                records, found = perfect_hash.look_up(load(file), size, keys)
+                places = {name: records[name][found].astype(np.int64) for name in _PLACE}
+                yield pa.record_batch({"doc_id": keys[found]} | places)
 
     def _read(self, places: DataFrame) -> DataFrame:
         shards = Lookup.measured(self._table(places.sparkSession, "shards").drop("n_tokens"))

@@ -51,6 +51,7 @@ def test_shards_hold_raw_ids_in_order_and_keys_lead_to_them(strained, vocabulary
     assert [store.get(doc_id) for doc_id in range(-31, 90, 2)] == [None] * 61
     keys = table(strained, [(4,), (4,), (5,), (None,), (-30,)], "doc_id long")
     assert ids_of(store.fetch(keys)) == [(-30, expected[-30]), (4, expected[4])]
+    assert dict(ids_of(store.fetch(strained.range(-2000, 2000).toDF("doc_id")))).keys() == set(range(-30, 90, 2))
     with pytest.raises(FileExistsError):
         TokenStore.write(documents(strained, texts), vocabulary, str(folder))
 
