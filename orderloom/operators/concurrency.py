@@ -1,7 +1,7 @@
 """Running independent steps of a job side by side."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     The steps keep the caller's job group and tags. An error is raised only once no step is running any more.
     """
+    return [outcome.result() for outcome in outcomes_of(spark, *steps)]
+
+
+def outcomes_of(spark: SparkSession, *steps: Callable[[], Any]) -> list[Future]:
+    """Like `side_by_side`, but return each step's finished future, so that the caller can tell which one failed."""
     with ThreadPoolExecutor(_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in running]
+        return [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

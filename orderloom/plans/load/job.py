@@ -3,11 +3,12 @@
 import logging
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from orderloom.operators.concurrency import side_by_side
+from orderloom.operators.concurrency import outcomes_of, side_by_side
 from orderloom.operators.keys import KeyCheck, check_key
 from orderloom.plans.load import audits
 from orderloom.plans.load.orders import ASSUMED_USD, EXACT, NATIVE_USD
@@ -34,18 +35,19 @@ def run_load(shop: Shop, warehouse: Warehouse, run: RunLog | None = None) -> dic
     """Load both tables step by step, and log what cleaning changed and which orders need attention.
 
     Nothing is written until every source and key is checked. Those checks read only the ids, and all other
-    findings are counted while the tables are written.
+    findings are counted while the tables are written. Independent steps run side by side but are recorded in
+    order, so every step after the first that fails counts as skipped.
     """
     run, spark = run or RunLog(), warehouse.spark
 
-    def extract(step: str, read: Callable[[], DataFrame]) -> int:
+    def extract(step: str, counted: Future) -> int:
         with run.step(step) as record:
-            record.row_count = read().count()
+            record.row_count = counted.result()
         return record.row_count
 
-    def transform(step: str, name: str, build: Callable[[], DataFrame]) -> KeyCheck:
+    def transform(step: str, checked: Future) -> KeyCheck:
         with run.step(step) as record:
-            keys = check_key(build(), KEYS[name])
+            keys = checked.result()
             record.row_count = keys.row_count
         return keys
 
@@ -56,13 +58,19 @@ def run_load(shop: Shop, warehouse: Warehouse, run: RunLog | None = None) -> dic
             record.row_count, record.message = keys.row_count, result.reason
         return result
 
-    records = extract("extract_customers", lambda: shop.raw_customers)
-    orders = extract("extract_orders", lambda: shop.raw_orders)
-    extract("extract_rates", lambda: shop.raw_rates)
-    customer_keys = transform("transform_customers", DIMENSION, lambda: shop.dimension)
-    order_keys = transform("transform_orders", FACTS, lambda: shop.facts)
+    counts = outcomes_of(
+        spark, lambda: shop.raw_customers.count(), lambda: shop.raw_orders.count(), lambda: shop.raw_rates.count()
+    )
+    records, orders, _ = map(extract, ("extract_customers", "extract_orders", "extract_rates"), counts)
+    *key_checks, orphans = outcomes_of(
+        spark,
+        lambda: check_key(shop.dimension, KEYS[DIMENSION]),
+        lambda: check_key(shop.facts, KEYS[FACTS]),
+        lambda: audits.count_orphans(shop.raw_orders, shop.raw_customers),
+    )
+    customer_keys, order_keys = map(transform, ("transform_customers", "transform_orders"), key_checks)
     with run.step("check_orphan_orders") as record:
-        record.row_count = _report_orphans(shop)
+        record.row_count = _report_orphans(*orphans.result())
     dimension, facts = side_by_side(
         spark,
         lambda: load("load_customers", DIMENSION, shop.dimension, customer_keys, audits.contact_findings()),
@@ -75,8 +83,7 @@ def run_load(shop: Shop, warehouse: Warehouse, run: RunLog | None = None) -> dic
     return {DIMENSION: dimension, FACTS: facts}
 
 
-def _report_orphans(shop: Shop) -> int:
-    orphans, example = audits.count_orphans(shop.raw_orders, shop.raw_customers)
+def _report_orphans(orphans: int, example: int | None) -> int:
     if orphans:
         log.warning(
             "Orphan orders, which stay in the facts but miss the value report: %d, such as order %s; see orphan_orders",
