@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from orderloom.workspace import scratch_path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute the rows once, into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns
@@ -21,7 +21,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

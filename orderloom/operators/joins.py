@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
@@ -24,6 +24,12 @@ _SLOT_BYTES = 8
 _HEADER_BYTES = 24
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _HEAP_PER_BROADCAST_BYTE)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
 def total_bytes(rows: DataFrame) -> Column:
     """Aggregate: about how many bytes the rows take in memory, going by the real length of each value."""
     return F.coalesce(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema)), F.lit(0))
@@ -62,9 +68,7 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        spark = self.rows.sparkSession
-        default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _HEAP_PER_BROADCAST_BYTE)
-        return self.size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: Column | str) -> Self:
         """Pick or rename columns. The size is carried over, so the rows must not get much wider."""

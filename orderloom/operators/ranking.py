@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import materialize
 from orderloom.operators.joins import Lookup, lookup_join
+from orderloom.sources.files import COMPACT_PARQUET
 
 # A band holds at most 2**14 values. Non-negative values whose sum fits in 64 bits fill at most 2**25 bands.
 _BAND_BITS = 14
+# The ranks of up to 2**9 neighbouring values share one row of their lookup.
+_RUN_BITS = 9
 
 
 def value_distribution(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -54,10 +57,9 @@ def with_standings(rows: DataFrame, standings: Mapping[str, Mapping[str, Column]
     `standings` maps each value column to the columns to add for it, which are expressions over its
     `value_distribution`.
     """
-    result = stored = materialize(rows)
-    values = stored.unpivot([], list(standings), "_measure", "_value")
+    result = stored = materialize(rows, **COMPACT_PARQUET)
     added = [column.alias(name) for columns in standings.values() for name, column in columns.items()]
-    lookup = Lookup.stored(value_distribution(values, "_value", ["_measure"]).select("_measure", "_value", *added))
+    lookup = Lookup.stored(_distributions(stored, list(standings)).select("_measure", "_value", *added))
     for value, columns in standings.items():
         of_value = lookup.where(F.col("_measure") == value).select(F.col("_value").alias(value), *columns)
         result = lookup_join(result, of_value, [value], keys_from=stored)
@@ -65,8 +67,29 @@ def with_standings(rows: DataFrame, standings: Mapping[str, Mapping[str, Column]
 
 
 def with_ranks(rows: DataFrame, **value_by_rank: str) -> DataFrame:
-    """Add each named rank: 1 plus the number of rows with a higher value. Ties share a rank and leave gaps."""
-    return with_standings(rows, {value: {rank: F.col("rows_above") + 1} for rank, value in value_by_rank.items()})
+    """Add each named rank: 1 plus the number of rows with a higher value. Ties share a rank and leave gaps.
+
+    Ranks are looked up in short arrays. So packed, several times as many can be broadcast, and the rows stay in place.
+    """
+    result = stored = materialize(rows, **COMPACT_PARQUET)
+    runs = (
+        _distributions(stored, sorted(set(value_by_rank.values())))
+        .groupBy("_measure", F.shiftright("_value", _RUN_BITS).alias("_run"))
+        .agg(F.collect_list(F.struct("_value", (F.col("rows_above") + 1).alias("_rank"))).alias("entries"))
+    )
+    lookup = Lookup.stored(runs.select("_measure", "_run", "entries._value", "entries._rank"))
+    for rank, value in value_by_rank.items():
+        run = {"_run": F.shiftright(value, _RUN_BITS)}
+        of_value = lookup.where(F.col("_measure") == value).select("_run", "_value", "_rank")
+        found = lookup_join(result.withColumns(run), of_value, ["_run"], keys_from=stored.withColumns(run))
+        place = F.array_position("_value", F.col(value)).cast("int") - 1
+        result = found.withColumn(rank, F.get("_rank", place)).drop("_run", "_value", "_rank")
+    return result
+
+
+def _distributions(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The `value_distribution` of each column's `_value`, under the column's name as `_measure`."""
+    return value_distribution(rows.unpivot([], values, "_measure", "_value"), "_value", ["_measure"])
 
 
 def medians(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import named
 from orderloom.functions.dates import parse_time
 from orderloom.operators.joins import Lookup
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.plans.load.customers import clean_contacts
 from orderloom.plans.load.rates import RATE_KEY, checked_rates, prepare_rates
 from orderloom.sources.schemas import FEED_ORDER
@@ -22,11 +23,14 @@ def merge_customers(dimension: Table, feed: DataFrame) -> DataFrame:
     """Merge customer records into the stored dimension, with the result that a full rebuild would give.
 
     The latest signup date wins, so a record that arrives later but is dated earlier changes nothing. Returns
-    the whole table, whose `change` column says what this merge did to each customer.
+    the whole table, whose `change` column says what this merge did to each customer. Only the customers that the
+    feed may name are shuffled.
     """
     stored = dimension.read_for_update().drop("change")
-    merged = _merged(stored, clean_contacts(feed), ["customer_id"], [parse_time("signup_date")])
-    dimension.rewrite(merged.drop("_previous"))
+    in_feed = KeyFilter.of(feed.select("customer_id"))
+    merged = _merged(in_feed.candidates(stored), clean_contacts(feed), ["customer_id"], [parse_time("signup_date")])
+    untouched = in_feed.others(stored).withColumn("change", F.lit("unchanged"))
+    dimension.rewrite(merged.drop("_previous").unionByName(untouched, allowMissingColumns=True))
     return dimension.read().drop(*FEED_ORDER)
 
 

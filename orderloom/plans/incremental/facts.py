@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import materialize_observed, union_all
+from orderloom.operators.frames import materialize, materialize_observed, union_all
 from orderloom.operators.joins import Lookup, lookup_join, total_bytes
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.key_ranges import WantedKeys
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.load.orders import build_facts, convert_orders
+from orderloom.sources.files import COMPACT_PARQUET
 from orderloom.sources.schemas import FEED_ORDER
 from orderloom.sources.tables import Table
 
@@ -33,6 +35,8 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: boo
 
     `origin` tells merged facts from loaded ones; the first merge into a table without that column writes all
     months, to add it.
+
+    If the changed ids are too many to broadcast, only the facts that a filter of them lets through are shuffled.
     """
     stored = facts.read_for_update()
     # Readers pass over this subfolder, and a full load replaces it along with the facts.
@@ -40,17 +44,30 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: boo
     versions, changed_ids = _newer_versions(feed.dropna(subset="order_id"), applied)
     added = build_facts(versions.drop(*FEED_ORDER), rates).withColumn("origin", F.lit("feed"))
 
+    marked = stored if "origin" in stored.columns else from_snapshot(stored)
+    id_filter = None if changed_ids.fits_broadcast else KeyFilter.of(changed_ids.rows)
+    candidates = materialize(id_filter.candidates(marked), **COMPACT_PARQUET) if id_filter else marked
+
     if "origin" in stored.columns:
-        touched = [added, lookup_join(stored, changed_ids, ["order_id"], "left_semi")]
+        touched = [added, lookup_join(candidates, changed_ids, ["order_id"], "left_semi")]
         touched += [_converted_otherwise(stored, rates)] if reconvert else []
         months = facts.partitions_of(union_all(rows.select("order_date") for rows in touched))
         affected = facts.read(months)
     else:
-        months, affected = None, from_snapshot(stored)
+        months, affected = None, marked
+
+    def unchanged(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, changed_ids, ["order_id"], "left_anti")
+
+    def current(rows: DataFrame) -> DataFrame:
+        return convert_orders(rows, rates) if reconvert else rows
+
     if months != []:
-        kept = convert_orders(affected, rates) if reconvert else affected
-        kept = lookup_join(kept, changed_ids, ["order_id"], "left_anti", keys_from=affected)
-        facts.rewrite(kept, months, added, shuffled=not (changed_ids.fits_broadcast and rates.fits_broadcast))
+        kept = id_filter.others(affected) if id_filter else unchanged(affected)
+        if id_filter:
+            cleared = unchanged(candidates if months is None else candidates.where(facts.partition_by.isin(months)))
+            added = current(cleared).unionByName(added, allowMissingColumns=True)
+        facts.rewrite(current(kept), months, added, shuffled=not rates.fits_broadcast)
     # After a stop at this point, the next run applies the same versions again, to the same effect.
     if changed_ids.size_bytes:
         applied.append(versions.select(_VERSION).sortWithinPartitions("order_id"))
@@ -61,7 +78,11 @@ def _newer_versions(feed: DataFrame, applied: Table) -> tuple[DataFrame, Lookup]
     """Each order's last version in the feed if that is later than all `applied` ones, and the ids of these orders."""
     earlier = feed.select(_VERSION).limit(0)
     if applied.is_complete():
-        earlier = WantedKeys.of(feed.select("order_id").distinct()).pick(applied.read())
+        wanted = WantedKeys.of(feed.select("order_id").distinct())
+        if wanted.lookup.fits_broadcast:
+            earlier = wanted.pick(applied.read())
+        else:
+            earlier = KeyFilter.of(feed.select("order_id")).candidates(applied.read().where(wanted.cover))
     together = feed.unionByName(earlier.withColumn("_applied", F.lit(True)), allowMissingColumns=True)
     newer = latest_per_key(together, ["order_id"], [*FEED_ORDER, "_applied"]).where(F.isnull("_applied"))
     newer, observed = materialize_observed(newer.drop("_applied"), size=total_bytes(newer.select("order_id")))

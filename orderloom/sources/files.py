@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, when every part of a folder is in place.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Ids and amounts hardly shrink under Spark's default codec, Snappy, and a large dictionary of them only takes memory.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.dictionary.page.size": str(64 * 1024)}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

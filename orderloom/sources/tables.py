@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import IncompleteTableError
 from orderloom.functions import named
+from orderloom.session import default_settings
 from orderloom.sources import files
 
 PARTITION_COLUMN = "partition_label"
 _PIECES = 4
+_MIN_ROWS_PER_FILE = 10_000
+_WRITE_OPTIONS = files.MARK_SUCCESS | files.COMPACT_PARQUET
+# With a file open for each partition, a task need not sort, and spill, its rows. Past this many it sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,14 +79,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The old rows are not touched until the new ones are complete."""
-        if self.recover():
-            self.rewrite(rows, shuffled=True)
+        exists, scattered = self.recover(), self._is_scattered(rows)
+        if exists:
+            self.rewrite(rows, shuffled=scattered)
         else:
-            self._save(self._grouped(rows), self.path)
+            self._save(self._grouped(rows) if scattered else self._labelled(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without partitions. After a stop, only some of them may be there."""
-        rows.write.options(**files.MARK_SUCCESS).parquet(self.path, mode="append")
+        rows.write.options(**_WRITE_OPTIONS).parquet(self.path, mode="append")
 
     def rewrite(
         self,
@@ -156,6 +162,15 @@ class Table:
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows if self.partition_by is None else rows.withColumn(PARTITION_COLUMN, self.partition_by)
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether writing the rows from the tasks that hold them would make many small files. Reads only the labels."""
+        if self.partition_by is None:
+            return False
+        per_file = rows.select(F.spark_partition_id().alias("task"), self.partition_by.alias("label"))
+        per_label = per_file.groupBy("label").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("files"))
+        row_count, file_count, labels = per_label.agg(F.sum("rows"), F.sum("files"), F.count("*")).first()
+        return labels > 0 and file_count > max(_PIECES * labels, row_count / _MIN_ROWS_PER_FILE)
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Label and shuffle rows so that they make few, well-sized files.
 
@@ -167,11 +182,12 @@ class Table:
         return salted.hint("rebalance", PARTITION_COLUMN, "_piece").drop("_piece")
 
     def _save(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
-        writer = rows.write.mode("overwrite").options(**files.MARK_SUCCESS)
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
         if self.partition_by is None:
             writer.parquet(path)
             return
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(PARTITION_COLUMN).parquet(path)
+        with default_settings(rows.sparkSession, _OPEN_FILES):
+            writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(PARTITION_COLUMN).parquet(path)
         if not self._folders(path):
             # Without rows Spark writes no file at all, and the table would lose its schema.
             self._save_empty(rows, path, "empty")

@@ -1,6 +1,7 @@
 """Helpers for building small source folders and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -123,3 +124,9 @@ def executed_plans(spark: SparkSession, run: Callable[[], object]) -> list[str]:
     run()
     executions = map(history.execution, range(before + 1, latest() + 1))
     return [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+def shuffle_sizes(spark: SparkSession, run: Callable[[], object]) -> list[float]:
+    """The rows in each shuffle that `run` causes, to three digits."""
+    plans = "\n".join(executed_plans(spark, run))
+    return [float(rows) for rows in re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plans)]
