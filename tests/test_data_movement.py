@@ -77,3 +77,9 @@ def test_thinly_scattered_rows_are_gathered_into_few_compact_files(spark, target
     files = list(Path(target).glob("*/*.parquet"))
     assert 2 <= len(files) <= 8
     assert {pyarrow.parquet.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_refresh_with_a_large_feed_never_shuffles_the_facts(tight, shop):
+    name = "clv_refresh"
+    sizes = shuffle_sizes(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
+    assert max(sizes) == CUSTOMERS
