@@ -83,3 +83,11 @@ def test_a_refresh_with_a_large_feed_never_shuffles_the_facts(tight, shop):
     name = "clv_refresh"
     sizes = shuffle_sizes(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
     assert max(sizes) == CUSTOMERS
+
+
+@pytest.mark.parametrize(("limit", "share"), [(2000, 0.1), (200, 0.4)])
+def test_a_large_order_merge_shuffles_only_candidates_and_is_exact_with_a_crowded_filter(tight, shop, limit, share):
+    tight.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+    name = "fct_orders_upsert"
+    sizes = shuffle_sizes(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
+    assert max(sizes) < share * ORDERS
