@@ -103,7 +103,7 @@ def lookup_join(
     left, right = rows, lookup.rows
     if not broadcast:
         # A stream cannot be counted ahead.
-        salts = F.lit(1) if rows.isStreaming else _salt_count(rows if keys_from is None else keys_from, keys)
+        salts = F.lit(1) if rows.isStreaming else salt_count(rows if keys_from is None else keys_from, keys)
         # The input partition, unlike a random number, is the same when a lost task runs again, and unlike a
         # hash of the row it also spreads identical copies. A row that can match nothing may go anywhere.
         unmatchable = F.lit(not null_safe) & reduce(operator.or_, map(F.isnull, keys))
@@ -121,9 +121,9 @@ def lookup_join(
     return left.join(right, reduce(operator.and_, tests), how).drop("_salt", *renamed.values())
 
 
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+def salt_count(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
     """An expression for the number of pieces into which a key is cut; each fills at most half a task."""
-    pieces = 2 * shuffle_partitions(rows.sparkSession)
+    pieces = 2 * (partitions or shuffle_partitions(rows.sparkSession))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     # At most 1 / MIN_SHARE hashes come back, however large the table or long its keys.
     hot = heavy_keys(rows, key_hash, max(1 / pieces, MIN_SHARE)).collect()

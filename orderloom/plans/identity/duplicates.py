@@ -7,8 +7,11 @@ from orderloom.functions.dates import parse_day
 from orderloom.functions.money import normalized_currency
 from orderloom.functions.text import stripped
 from orderloom.operators.near_matches import near_pairs
+from orderloom.operators.spread import measure_spread
 from orderloom.plans.load.orders import sales
 
+_SAME_SALE = ["customer_id", "order_day", "currency", "total_amount"]
+
 
 def similar_names(dimension: DataFrame) -> DataFrame:
     """The pairs of customers with the same signup day whose names are equal or one edit apart.
@@ -29,11 +32,25 @@ def similar_names(dimension: DataFrame) -> DataFrame:
 
 
 def double_orders(orders: DataFrame) -> DataFrame:
-    """The groups of sales with different ids but the same customer, day, currency and amount."""
-    return (
+    """The groups of sales with different ids but the same customer, day, currency and amount.
+
+    Nearly every sale is a group of its own, so sales are dealt into partitions of bounded size before they are
+    grouped. Only a hot group is reduced where its rows lie, and then spread over the tasks by order id.
+    """
+    rows = (
         sales(orders)
         .dropna(subset=["order_id", "customer_id"])
-        .groupBy("customer_id", "order_day", normalized_currency("currency").alias("currency"), "total_amount")
+        .withColumn("currency", normalized_currency("currency"))
+        .select(*_SAME_SALE, "order_id")
+    )
+    partitions, pieces = measure_spread(rows, _SAME_SALE, orders.count())
+    ordinary, hot = rows.where(pieces == 1).repartition(partitions, *_SAME_SALE), rows.where(pieces > 1)
+    return _with_several_ids(ordinary).unionByName(_with_several_ids(hot))
+
+
+def _with_several_ids(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*_SAME_SALE)
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             F.min("order_id").alias("first_order_id"),

@@ -91,3 +91,25 @@ def test_a_large_order_merge_shuffles_only_candidates_and_is_exact_with_a_crowde
     name = "fct_orders_upsert"
     sizes = shuffle_sizes(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
     assert max(sizes) < share * ORDERS
+
+
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    """Orders of many customers, some entered twice, and one sale that is repeated under 700 ids."""
+    orders = [order(n, n % 5900 - 100, amount=5.0, status=("COMPLETED", None)[n % 7 == 0]) for n in range(ORDERS)]
+    for n in range(3000):
+        orders.insert(3 * n, order(n % 700, 3) if n % 5 else order(n, None, "soon", currency=None))
+    return support.write_source(tmp_path_factory.mktemp("lopsided"), raw_orders=orders)
+
+
+def assert_tasks_grow_with_the_rows(spark, source, name):
+    for rows_per_task, tasks in ((180, 50), (90, 100)):
+        spark.conf.set("spark.orderloom.rowsPerTask", str(rows_per_task))
+        plans = support.executed_plans(
+            spark, lambda: support.assert_matches_sql(JOBS[name](spark, source), name, source)
+        )
+        assert f", {max(tasks, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plans[-1]
+
+
+def test_double_orders_are_grouped_in_tasks_of_bounded_size(tight, lopsided):
+    assert_tasks_grow_with_the_rows(tight, lopsided, "suspected_double_orders")
