@@ -58,15 +58,25 @@ def run_load(shop: Shop, warehouse: Warehouse, run: RunLog | None = None) -> dic
             record.row_count, record.message = keys.row_count, result.reason
         return result
 
-    counts = outcomes_of(
-        spark, lambda: shop.raw_customers.count(), lambda: shop.raw_orders.count(), lambda: shop.raw_rates.count()
+    *counts, facts_plan = outcomes_of(
+        spark,
+        lambda: shop.raw_customers.count(),
+        lambda: shop.raw_orders.count(),
+        lambda: shop.raw_rates.count(),
+        lambda: shop.facts,
     )
+
+    def count_orphans() -> tuple[int, int | None]:
+        # Repeated rate keys end the run before this step, so its shuffle would be wasted.
+        facts_plan.result()
+        return audits.count_orphans(shop.raw_orders, shop.raw_customers)
+
     records, orders, _ = map(extract, ("extract_customers", "extract_orders", "extract_rates"), counts)
     *key_checks, orphans = outcomes_of(
         spark,
         lambda: check_key(shop.dimension, KEYS[DIMENSION]),
-        lambda: check_key(shop.facts, KEYS[FACTS]),
-        lambda: audits.count_orphans(shop.raw_orders, shop.raw_customers),
+        lambda: check_key(facts_plan.result(), KEYS[FACTS]),
+        count_orphans,
     )
     customer_keys, order_keys = map(transform, ("transform_customers", "transform_orders"), key_checks)
     with run.step("check_orphan_orders") as record:

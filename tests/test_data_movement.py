@@ -7,6 +7,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.errors import RepeatedKeyError
 from orderloom.operators.joins import BROADCAST_LIMIT_SETTING
 from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.ranking import with_ranks
@@ -113,3 +114,13 @@ def assert_tasks_grow_with_the_rows(spark, source, name):
 
 def test_double_orders_are_grouped_in_tasks_of_bounded_size(tight, lopsided):
     assert_tasks_grow_with_the_rows(tight, lopsided, "suspected_double_orders")
+
+
+def test_a_load_that_fails_on_its_rates_does_not_shuffle_orders_for_the_steps_it_skips(tight, make_source):
+    source = make_source(raw_orders=[order(n, n) for n in range(500)], raw_rates=[("EUR", 1.1, "2024-04-09")] * 2)
+
+    def fail():
+        with pytest.raises(RepeatedKeyError):
+            JOBS["etl_run"](tight, source)
+
+    assert max(shuffle_sizes(tight, fail)) < 10
