@@ -124,3 +124,10 @@ def test_a_load_that_fails_on_its_rates_does_not_shuffle_orders_for_the_steps_it
             JOBS["etl_run"](tight, source)
 
     assert max(shuffle_sizes(tight, fail)) < 10
+
+
+def test_loading_and_reloading_neither_shuffle_nor_sort_the_facts_to_write_them(tight, shop):
+    name = "etl_rerun_after_stop"
+    plans = support.executed_plans(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
+    writes = [plan for plan in plans if "WriteFiles" in plan and "partition_label" in plan]
+    assert len(writes) == 3 and not any("REBALANCE" in plan or ") Sort" in plan for plan in writes)
