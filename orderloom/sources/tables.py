@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import IncompleteTableError
 from orderloom.functions import named
-from orderloom.session import default_settings
 from orderloom.sources import files
 
 PARTITION_COLUMN = "partition_label"
@@ -18,7 +17,8 @@ _PIECES = 4
 _MIN_ROWS_PER_FILE = 10_000
 _WRITE_OPTIONS = files.MARK_SUCCESS | files.COMPACT_PARQUET
 # With a file open for each partition, a task need not sort, and spill, its rows. Past this many it sorts the rest.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+_OPEN_FILES = 64
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True, eq=False)
@@ -186,8 +186,10 @@ class Table:
         if self.partition_by is None:
             writer.parquet(path)
             return
-        with default_settings(rows.sparkSession, _OPEN_FILES):
-            writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(PARTITION_COLUMN).parquet(path)
+        # The setting stays: taking it back would break a write that another thread has just planned without a sort.
+        if rows.sparkSession.conf.get(_OPEN_FILES_SETTING, None) is None:
+            rows.sparkSession.conf.set(_OPEN_FILES_SETTING, str(_OPEN_FILES))
+        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(PARTITION_COLUMN).parquet(path)
         if not self._folders(path):
             # Without rows Spark writes no file at all, and the table would lose its schema.
             self._save_empty(rows, path, "empty")

@@ -115,6 +115,15 @@ def test_replacing_a_table_leaves_no_stale_partition_whatever_the_session_prefer
         assert_same_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "64"), ("0", "0")])
+def test_a_finished_write_leaves_the_open_file_limit_that_other_threads_planned_with(spark, target, chosen, expected):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if chosen:
+        session.conf.set(setting, chosen)
+    Table(session, target, F.col("part")).replace(pairs(session, (1, "a"), (2, "b")))
+    assert session.conf.get(setting) == expected
+
+
 def test_a_rewrite_touches_only_its_partitions_and_can_empty_one(spark, target):
     table = Table(spark, target, F.col("part"))
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c"), (4, "c")))
