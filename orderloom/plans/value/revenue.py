@@ -1,12 +1,11 @@
 """Revenue over time and by currency and status."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_month
 from orderloom.functions.money import sum_cents, to_dollars
+from orderloom.operators.spread import measure_spread
 from orderloom.plans.load.orders import is_assumed, sales
 
 CUBE_DIMENSIONS = ("order_month", "currency", "status")
@@ -22,23 +21,42 @@ def cube(facts: DataFrame) -> DataFrame:
     a total from a real null.
 
     Customers are counted exactly, as bits: 64 neighbouring ids share one word, so far fewer rows are copied into
-    the eight levels than a distinct count would need.
+    the eight levels than a distinct count would need. Facts are dealt by word into partitions of bounded size, in
+    which all levels are worked out. A hot word is cut into pieces, whose bits are put together afterwards.
     """
+    rows = facts.withColumn("order_month", parse_month("order_date")).select(
+        *CUBE_DIMENSIONS,
+        F.shiftright("customer_id", 6).alias("word"),
+        F.expr("shiftleft(1L, CAST(customer_id & 63 AS INT))").alias("bits"),
+        "usd_amount",
+        is_assumed().alias("assumed"),
+    )
+    partitions, pieces = measure_spread(rows, ["word"], facts.count())
     measures = {
         "order_count": F.count("*"),
         "cents": sum_cents("usd_amount"),
-        "assumed_cents": sum_cents("usd_amount", is_assumed()),
+        "assumed_cents": sum_cents("usd_amount", F.col("assumed")),
+    }
+    sums, bits = [F.sum(name).alias(name) for name in measures], F.bit_or("bits").alias("bits")
+    cell, is_cut = ["grouping_level", *CUBE_DIMENSIONS], F.col("piece").isNotNull()
+    levels = F.lit(list(range(2 ** len(CUBE_DIMENSIONS)))).cast("array<bigint>")
+    shown = {
+        name: F.when(F.bit_get("grouping_level", F.lit(place)) == 0, F.col(name))
+        for place, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
-    sums = [F.sum(name).alias(name) for name in measures]
-    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
-    customer_bit = F.expr("shiftleft(1L, CAST(customer_id & 63 AS INT))")
+    customers = F.when(F.bool_or(is_cut), F.bit_count(F.bit_or("bits"))).otherwise(F.sum(F.bit_count("bits")))
     return (
-        facts.withColumns({"order_month": parse_month("order_date"), "word": F.shiftright("customer_id", 6)})
-        .groupBy("word", *CUBE_DIMENSIONS)
-        .agg(F.bit_or(customer_bit).alias("bits"), *(measure.alias(name) for name, measure in measures.items()))
-        .groupingSets([["word", *subset] for subset in subsets], "word", *CUBE_DIMENSIONS)
-        .agg(F.grouping_id().alias("grouping_level"), F.bit_count(F.bit_or("bits")).alias("customers"), *sums)
-        .groupBy("grouping_level", *CUBE_DIMENSIONS)
+        rows.withColumn("piece", F.when(pieces > 1, F.spark_partition_id() % pieces))
+        .repartition(partitions, "word", "piece")
+        .groupBy("word", "piece", *CUBE_DIMENSIONS)
+        .agg(bits, *(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("grouping_level", F.explode(levels))
+        .withColumns(shown)
+        .groupBy("word", "piece", *cell)
+        .agg(bits, *sums)
+        .groupBy(*cell, is_cut, F.when(is_cut, F.col("word")))
+        .agg(customers.alias("customers"), *sums)
+        .groupBy(*cell)
         .agg(F.coalesce(F.sum("customers"), F.lit(0)).alias("customer_count"), *sums)
         .select(
             "grouping_level",

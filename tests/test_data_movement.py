@@ -116,6 +116,10 @@ def test_double_orders_are_grouped_in_tasks_of_bounded_size(tight, lopsided):
     assert_tasks_grow_with_the_rows(tight, lopsided, "suspected_double_orders")
 
 
+def test_the_cube_is_totalled_in_tasks_of_bounded_size(tight, lopsided):
+    assert_tasks_grow_with_the_rows(tight, lopsided, "revenue_cube")
+
+
 def test_a_load_that_fails_on_its_rates_does_not_shuffle_orders_for_the_steps_it_skips(tight, make_source):
     source = make_source(raw_orders=[order(n, n) for n in range(500)], raw_rates=[("EUR", 1.1, "2024-04-09")] * 2)
 
