@@ -10,6 +10,8 @@ from orderloom.operators.frames import literal_frame
 from orderloom.plans.value.lifetime import ranked_values
 from orderloom.sources.tables import Table
 
+_PREVIOUS = {"previous_value_usd": "lifetime_value_usd", "previous_rank": "clv_rank"}
+
 
 def refresh_report(report: Table, dimension: DataFrame, facts: DataFrame) -> DataFrame:
     """Replace the stored report by that of the current tables, keeping each customer's previous value and rank.
@@ -18,16 +20,26 @@ def refresh_report(report: Table, dimension: DataFrame, facts: DataFrame) -> Dat
     takes a pass over the facts anyway, any change can move every rank, and totals that are taken again cannot
     be applied twice.
     """
-    previous = report.read_for_update().select(
-        F.col("customer_id").alias("previous_id"),
-        F.col("lifetime_value_usd").alias("previous_value_usd"),
-        F.col("clv_rank").alias("previous_rank"),
-    )
-    same_customer = F.col("customer_id").eqNullSafe(F.col("previous_id"))
-    report.rewrite(ranked_values(dimension, facts).join(previous, same_customer, "left").drop("previous_id"))
+    report.rewrite(ranked_values(_with_previous(dimension, report.read_for_update()), facts, list(_PREVIOUS)))
     return report.read()
 
 
+def _with_previous(dimension: DataFrame, stored: DataFrame) -> DataFrame:
+    """The customers with their value and rank in the stored report. Null matches null.
+
+    A plain join shares its shuffle with the join to the order totals, which a null-safe one cannot. So the one
+    stored row without an id is looked up apart.
+    """
+    figures = F.struct(*_PREVIOUS.values())
+    keyless = stored.where(F.isnull("customer_id")).select(F.col("customer_id").alias("_id"), figures.alias("_keyless"))
+    return (
+        dimension.join(stored.select("customer_id", figures.alias("_keyed")), "customer_id", "left")
+        .join(F.broadcast(keyless), F.col("customer_id").eqNullSafe(F.col("_id")), "left")
+        .withColumns({name: F.coalesce("_keyed", "_keyless")[figure] for name, figure in _PREVIOUS.items()})
+        .drop("_id", "_keyed", "_keyless")
+    )
+
+
 def control_totals(dimension: DataFrame, rates: DataFrame, facts: DataFrame, report: DataFrame) -> DataFrame:
     """One row of counts and sums by which two states of a warehouse can be compared. It is computed at once."""
     totals = [

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from orderloom.errors import UnorderedSourceError
 from orderloom.functions.contacts import filled_email, phone_digits
 from orderloom.functions.dates import parse_time
-from orderloom.operators.keys import latest_per_key
+from orderloom.operators.frames import materialize
+from orderloom.operators.key_filter import KeyFilter
+from orderloom.operators.keys import latest_per_key, repeated_keys
 
 _STRETCH_BITS = 16
 
@@ -63,5 +65,11 @@ def clean_contacts(records: DataFrame) -> DataFrame:
 
 
 def build_dimension(records: DataFrame) -> DataFrame:
-    """One cleaned row per customer. A detail that only an older record has is not brought back."""
-    return clean_contacts(newest_records(records))
+    """One cleaned row per customer. A detail that only an older record has is not brought back.
+
+    A first pass over the ids finds the customers with several records. Only theirs are sorted and shuffled.
+    """
+    ordered = with_source_order(records)
+    repeated = KeyFilter.of(materialize(repeated_keys(records, ["customer_id"], "records").drop("records")))
+    single = repeated.others(ordered).drop("source_seq")
+    return clean_contacts(newest_records(repeated.candidates(ordered)).union(single))

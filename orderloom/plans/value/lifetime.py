@@ -48,11 +48,14 @@ def customer_values(dimension: DataFrame, facts: DataFrame, details: Sequence[st
     return customers.join(order_totals(facts), "customer_id", "left").fillna(0, TOTALS)
 
 
-def ranked_values(dimension: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows of the lifetime value report, in no order. Values that are equal to the cent tie."""
-    return with_ranks(customer_values(dimension, facts, ["full_name"]), clv_rank="value_cents").select(
-        "customer_id", "full_name", "total_orders_placed", value_usd(), "customer_cohort", assumed_usd(), "clv_rank"
-    )
+def ranked_values(dimension: DataFrame, facts: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The rows of the lifetime value report, in no order. Values that are equal to the cent tie.
+
+    The `carried` columns of the dimension follow those of the report.
+    """
+    ranked = with_ranks(customer_values(dimension, facts, ["full_name", *carried]), clv_rank="value_cents")
+    figures = "total_orders_placed", value_usd(), "customer_cohort", assumed_usd(), "clv_rank"
+    return ranked.select("customer_id", "full_name", *figures, *carried)
 
 
 def value_report(dimension: DataFrame, facts: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from orderloom.errors import RepeatedKeyError
 from orderloom.operators.joins import BROADCAST_LIMIT_SETTING
 from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.ranking import with_ranks
+from orderloom.plans.incremental.report import refresh_report
+from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
+from orderloom.plans.shop import Shop
 from orderloom.registry import all_queries
 from orderloom.sources.tables import Table
 from tests import support
@@ -135,3 +138,22 @@ def test_loading_and_reloading_neither_shuffle_nor_sort_the_facts_to_write_them(
     plans = support.executed_plans(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
     writes = [plan for plan in plans if "WriteFiles" in plan and "partition_label" in plan]
     assert len(writes) == 3 and not any("REBALANCE" in plan or ") Sort" in plan for plan in writes)
+
+
+def test_the_dimension_shuffles_whole_records_only_of_customers_with_several(tight, make_source):
+    again = [customer(key, "newer") for key in (None, *range(10))]
+    records = numbered([*map(customer, [None, *range(CUSTOMERS)]), *again])
+    dimension = Shop(tight, make_source(raw_customers=records)).dimension.select("customer_id", "full_name")
+    expected = [row[:2] for row in (*again, *map(customer, range(10, CUSTOMERS)))]
+    assert max(shuffle_sizes(tight, lambda: assert_same_rows(dimension, expected))) < 0.1 * CUSTOMERS
+
+
+def test_a_refresh_does_not_shuffle_the_new_report_again_to_add_the_previous_figures(tight, shop, target):
+    JOBS["open_warehouse"](tight, shop, target)
+    warehouse = Warehouse(tight, target)
+    report = warehouse.table("clv_report")
+    expected = [(*row, row.lifetime_value_usd, row.clv_rank) for row in report.read().collect()]
+    sizes = shuffle_sizes(tight, lambda: refresh_report(report, warehouse.read(DIMENSION), warehouse.read(FACTS)))
+    assert_same_rows(report.read(), expected)
+    # One shuffle takes the customers' names and one their previous figures.
+    assert [size for size in sizes if size >= CUSTOMERS] == [CUSTOMERS] * 2
