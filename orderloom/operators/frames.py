@@ -1,6 +1,6 @@
 """Storing intermediate results, and small helpers for putting frames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -25,10 +25,13 @@ def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_observed(
+    rows: DataFrame, write_options: Mapping[str, str] | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates over the rows that are computed in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    stored = materialize(observed, **(write_options or {}))
     return stored, observation.get
 
 

@@ -1,10 +1,12 @@
 """Changes to the stored order facts. Only the months that a change touches are written again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import materialize, materialize_observed, union_all
-from orderloom.operators.joins import Lookup, lookup_join, total_bytes
+from orderloom.operators.joins import Lookup, lookup_join, total_bytes, unknown_keys
 from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.key_ranges import WantedKeys
 from orderloom.operators.keys import latest_per_key
@@ -36,7 +38,8 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: boo
     `origin` tells merged facts from loaded ones; the first merge into a table without that column writes all
     months, to add it.
 
-    If the changed ids are too many to broadcast, only the facts that a filter of them lets through are shuffled.
+    If the changed ids are too many to broadcast, a filter of them picks the facts that may be changed. Only the ids
+    of those are shuffled, to find the few that the filter let through by mistake.
     """
     stored = facts.read_for_update()
     # Readers pass over this subfolder, and a full load replaces it along with the facts.
@@ -47,18 +50,22 @@ def merge_orders(facts: Table, feed: DataFrame, rates: Lookup, *, reconvert: boo
     marked = stored if "origin" in stored.columns else from_snapshot(stored)
     id_filter = None if changed_ids.fits_broadcast else KeyFilter.of(changed_ids.rows)
     candidates = materialize(id_filter.candidates(marked), **COMPACT_PARQUET) if id_filter else marked
+    if id_filter:
+        mistaken = unknown_keys(candidates, changed_ids.rows, "order_id")
+        changed = partial(lookup_join, lookup=mistaken, keys=["order_id"], how="left_anti", null_safe=True)
+        unchanged = partial(changed, how="left_semi")
+    else:
+        changed = partial(lookup_join, lookup=changed_ids, keys=["order_id"], how="left_semi")
+        unchanged = partial(changed, how="left_anti")
 
     if "origin" in stored.columns:
-        touched = [added, lookup_join(candidates, changed_ids, ["order_id"], "left_semi")]
+        touched = [added, changed(candidates)]
         touched += [_converted_otherwise(stored, rates)] if reconvert else []
         months = facts.partitions_of(union_all(rows.select("order_date") for rows in touched))
         affected = facts.read(months)
     else:
         months, affected = None, marked
 
-    def unchanged(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, changed_ids, ["order_id"], "left_anti")
-
     def current(rows: DataFrame) -> DataFrame:
         return convert_orders(rows, rates) if reconvert else rows
 
@@ -85,7 +92,8 @@ def _newer_versions(feed: DataFrame, applied: Table) -> tuple[DataFrame, Lookup]
             earlier = KeyFilter.of(feed.select("order_id")).candidates(applied.read().where(wanted.cover))
     together = feed.unionByName(earlier.withColumn("_applied", F.lit(True)), allowMissingColumns=True)
     newer = latest_per_key(together, ["order_id"], [*FEED_ORDER, "_applied"]).where(F.isnull("_applied"))
-    newer, observed = materialize_observed(newer.drop("_applied"), size=total_bytes(newer.select("order_id")))
+    size = total_bytes(newer.select("order_id"))
+    newer, observed = materialize_observed(newer.drop("_applied"), COMPACT_PARQUET, size=size)
     return newer, Lookup(newer.select("order_id"), observed["size"])
 
 

@@ -157,3 +157,19 @@ def test_a_refresh_does_not_shuffle_the_new_report_again_to_add_the_previous_fig
     assert_same_rows(report.read(), expected)
     # One shuffle takes the customers' names and one their previous figures.
     assert [size for size in sizes if size >= CUSTOMERS] == [CUSTOMERS] * 2
+
+
+def test_a_large_order_merge_joins_by_shuffle_once_and_only_on_bare_ids(tight, shop):
+    name = "fct_orders_upsert"
+    plans = support.executed_plans(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
+    [exact_test] = [plan for plan in plans if "SortMergeJoin" in plan]
+    assert "order_date" not in exact_test and "total_amount" not in exact_test
+
+
+def test_a_large_order_merge_keeps_null_and_repeated_ids_that_pass_its_filter(tight, make_source):
+    tight.conf.set(BROADCAST_LIMIT_SETTING, "200")
+    source = make_source(
+        raw_orders=map(order, [None, None, -1, -1, 5, 5]),
+        order_feed=numbered((CHANGED, *order(n, amount=20.0)) for n in range(3000)),
+    )
+    assert support.assert_matches_sql(JOBS["fct_orders_upsert"](tight, source), "fct_orders_upsert", source) == 3004
