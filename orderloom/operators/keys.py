@@ -5,9 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderloom.functions import named
 
+# Up to 2**6 neighbouring whole numbers are the bits of one word.
+_WORD_BITS = 6
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole row that comes last in `order`, for each key. Nulls sort first; null keys form one group.
@@ -37,12 +41,23 @@ class KeyCheck:
     repeated_keys: int
 
 
-def check_key(rows: DataFrame, key: str) -> KeyCheck:
-    """Count rows, null keys and repeated keys in one pass that shuffles only the key."""
-    has_key, copies = F.col(key).isNotNull(), F.col("count")
-    totals = rows.groupBy(key).count().agg(
-        F.sum(copies),
-        F.sum(F.when(~has_key, copies)),
-        F.count_if(has_key & (copies > 1)),
+def count_keys(rows: DataFrame, key: str) -> tuple[int, int, int]:
+    """The exact numbers of rows, of rows with a key, and of different keys.
+
+    Whole numbers are shuffled as bits, so neighbours share a row. Keys that lie far apart take a row each.
+    """
+    word, bit = F.col(key), F.when(F.col(key).isNotNull(), 0)
+    if isinstance(rows.select(key).schema[0].dataType, IntegralType):
+        word, bit = F.shiftright(key, _WORD_BITS), F.col(key).bitwiseAND(2**_WORD_BITS - 1).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = rows.groupBy(word.alias("word")).agg(
+        F.count("*").alias("rows"), F.count(key).alias("keyed"), F.bit_count(F.bit_or(mask)).alias("keys")
     )
-    return KeyCheck(*(total or 0 for total in totals.first()))
+    return tuple(total or 0 for total in words.agg(F.sum("rows"), F.sum("keyed"), F.sum("keys")).first())
+
+
+def check_key(rows: DataFrame, key: str) -> KeyCheck:
+    """Count rows, null keys and repeated keys. Only if some key repeats does a second pass count each one."""
+    row_count, keyed, different = count_keys(rows, key)
+    repeated = repeated_keys(rows.where(F.col(key).isNotNull()), [key], "_copies").count() if different < keyed else 0
+    return KeyCheck(row_count, row_count - keyed, repeated)

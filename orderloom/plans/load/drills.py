@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import sum_dollars
 from orderloom.operators.frames import literal_frame, union_all
+from orderloom.operators.keys import count_keys
 from orderloom.plans.load.job import load_steps, run_load
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, KEYS, Warehouse
 from orderloom.plans.shop import Shop
@@ -48,12 +49,13 @@ def load_again_after_stop(spark: SparkSession, source: str) -> DataFrame:
     # The second run gets no further than its first step.
     load_steps(Shop(spark, source), warehouse)[DIMENSION]()
     results = run_load(Shop(spark, source), warehouse)
+    stored = {name: warehouse.read_written(name, result) for name, result in results.items()}
     return union_all(
-        warehouse.read_written(name, result).agg(
+        rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(KEYS[name]).alias("distinct_keys"),
+            F.lit(count_keys(rows, KEYS[name])[-1]).cast("bigint").alias("distinct_keys"),
             (sum_dollars("usd_amount") if name == FACTS else F.lit(None).cast("double")).alias("usd_total"),
         )
-        for name, result in results.items()
+        for name, rows in stored.items()
     )

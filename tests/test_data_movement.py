@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.errors import RepeatedKeyError
+from orderloom.operators.frames import literal_frame
 from orderloom.operators.joins import BROADCAST_LIMIT_SETTING
 from orderloom.operators.key_filter import KeyFilter
+from orderloom.operators.keys import KeyCheck, check_key, count_keys
 from orderloom.operators.ranking import with_ranks
 from orderloom.plans.incremental.report import refresh_report
 from orderloom.plans.load.warehouse import DIMENSION, FACTS, Warehouse
@@ -173,3 +175,19 @@ def test_a_large_order_merge_keeps_null_and_repeated_ids_that_pass_its_filter(ti
         order_feed=numbered((CHANGED, *order(n, amount=20.0)) for n in range(3000)),
     )
     assert support.assert_matches_sql(JOBS["fct_orders_upsert"](tight, source), "fct_orders_upsert", source) == 3004
+
+
+def test_loading_and_reloading_count_the_keys_without_shuffling_a_row_for_each_order(tight, shop):
+    name = "etl_rerun_after_stop"
+    sizes = shuffle_sizes(tight, lambda: support.assert_matches_sql(JOBS[name](tight, shop), name, shop))
+    assert max(sizes) == CUSTOMERS
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize(("repeats", "repeated"), [([], 0), ([63, 63, -1, -(2**63)], 3)])
+def test_packed_keys_are_counted_exactly_however_they_lie(spark, kind, repeats, repeated):
+    different = [*range(-130, 130), -(2**63), 2**63 - 1, 2**32, 2**32 + 32, 10**15]
+    keys = [*different, None, None, *repeats]
+    rows = literal_frame(spark, [(key,) for key in keys], "key bigint").select(F.col("key").cast(kind))
+    assert count_keys(rows, "key") == (len(keys), len(keys) - 2, len(different))
+    assert check_key(rows, "key") == KeyCheck(len(keys), 2, repeated)
